@@ -11,6 +11,7 @@ from tallyhouse.functions.parsing import finite
 QUALITY_TIERS = {"star": 8, "good": 7, "average": 6, "bad": None}
 
 _EXACT = "decimal(28,18)"
+_EXACT_SUM = "decimal(38,18)"
 
 
 def exact_mean(measure: Column) -> Column:
@@ -31,7 +32,8 @@ def tier_of_mean(measure: Column, tiers: Mapping[str, float | None] = QUALITY_TI
     for name, bound in tiers.items():
         if bound is None:
             return tier.otherwise(name)
-        exactly_above = total > F.lit(bound).cast("decimal(16,6)") * count
+        # Both sides have one type. Given two, Spark would drop decimal places to compare them.
+        exactly_above = total > (F.lit(bound).cast("decimal(16,6)") * count).cast(_EXACT_SUM)
         tier = tier.when(F.coalesce(exactly_above, F.avg(value) > bound), name)
     return tier
 

@@ -28,8 +28,8 @@ def browser_days(events: DataFrame, devices: DataFrame) -> DataFrame:
 def first_event_per_day(events: DataFrame, devices: DataFrame) -> DataFrame:
     """The earliest event of each browser, user and day. Ties go to the least device, host and url."""
     first = F.min(F.struct("event_time", "device_id", "host", "url")).alias("_first")
-    group = ["browser_type", "user_id", "event_date"]
-    return browser_events(events, devices).groupBy(*group).agg(first).select(*group, "_first.*")
+    firsts = browser_events(events, devices).groupBy("user_id", "event_date", "browser_type").agg(first)
+    return firsts.select("browser_type", "user_id", "event_date", "_first.*")
 
 
 def collect_activity_map(days: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ aggregates and joins that tolerate hot keys. Every iteration is written to the s
 """
 
 import logging
+import math
 from functools import reduce
 
 import numpy as np
@@ -17,7 +18,10 @@ from tallyhouse.session import materialize
 
 log = logging.getLogger(__name__)
 
-_STEPS_PER_CYCLE = 12
+_MAX_DEGREE = 12
+_STEPS_PER_STAGE = 3
+# Walks that carry less than this share of a score cannot matter, even to a member of a trillion groups.
+_NEGLIGIBLE = 1e-14
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -66,7 +70,7 @@ def hop_distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, [level.withColumn("distance", F.lit(hops)) for hops, level in enumerate(levels)])
 
 
-def influence_scores(memberships: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+def influence_scores(memberships: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each ``member`` with its number of ``groups`` and its PageRank ``score``, within a relative tolerance.
 
     A member shares its score equally among its groups, and a group shares what it gets equally among
@@ -76,47 +80,59 @@ def influence_scores(memberships: DataFrame, damping: float = 0.85, tolerance: f
     there solves the system in about a quarter of the steps of plain iteration. It is applied to the
     residual until that is small for every member, which bounds every member's relative error.
     """
-    members = memberships.groupBy("member").agg(F.count("*").alias("groups"))
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("members"))
-    shares = materialize(lookup_join(lookup_join(memberships, members, "member"), sizes, "group"))
-    members = materialize(members)
-
-    def spread(values: DataFrame) -> DataFrame:
-        """The terms of P * values, not yet added up."""
-        given = lookup_join(shares.select("member", "group", "groups"), values, "member")
-        pots = given.groupBy("group").agg(F.expr("sum(value / groups) AS pot"))
-        return lookup_join(shares.select("member", "group", "members"), pots, "group").selectExpr("member", "pot / members AS value")
-
-    base = members.select("member", F.lit(1 - damping).alias("value"))
-    scores, residual = [], base
+    members, links = _numbered(memberships)
+    base = members.select("node", F.lit(1 - damping).alias("value"))
+    # Half of the tolerance covers a residual that is flat, and half one in proportion to the score.
+    horizon = math.log(_NEGLIGIBLE, damping)
+    allowed = tolerance / 2 * (1 - damping + F.abs("score") / horizon)
+    gain_per_step = (1 + math.sqrt(1 - damping)) / (1 - math.sqrt(1 - damping))
+
+    scores = materialize(_approximate_solution(links, base, damping, _MAX_DEGREE))
     while True:
-        leading, *coefficients = _inverse_polynomial(damping)
-        correction = _scaled(residual, leading)
-        for coefficient in coefficients:
-            correction = _added(spread(correction), _scaled(residual, coefficient))
-        solved = materialize(_added(correction, *scores) if scores else correction)
-        scores = [solved]
-        residual = _added(base, _scaled(spread(solved), damping), _scaled(solved, -1.0))
-        # The second term allows for floating-point error in scores of many millions.
-        allowed = tolerance * (1 - damping) + 1e-9 * F.col("score")
-        scored = solved.withColumnRenamed("value", "score")
-        unsettled = residual.join(scored, "member").where(F.abs("value") > allowed).count()
-        log.info("influence: %d members are not settled", unsettled)
-        if not unsettled:
-            return members.join(scored, "member")
-        residual = materialize(residual)
-
-
-def _inverse_polynomial(damping: float) -> list[float]:
-    """The polynomial that meets 1 / (1 - damping * t) at the Chebyshev points of [0, 1], highest power first."""
-    points = (np.polynomial.chebyshev.chebpts2(_STEPS_PER_CYCLE + 1) + 1) / 2
-    fitted = np.polynomial.Chebyshev.fit(points, 1 / (1 - damping * points), _STEPS_PER_CYCLE)
-    return fitted.convert(kind=np.polynomial.Polynomial).coef[::-1].tolist()
+        scored = scores.withColumnRenamed("value", "score")
+        residual = _added(base, _scaled(_spread(links, scores), damping), _scaled(scores, -1.0))
+        excess = residual.join(scored, "node").agg(F.max(F.abs("value") / allowed)).first()[0] or 0.0
+        log.info("influence: the worst residual is %.2g times what is allowed", excess)
+        if excess <= 1:
+            return members.join(scored, "node").drop("node")
+        degree = min(_MAX_DEGREE, math.ceil(math.log(excess, gain_per_step)) + 2)
+        scores = materialize(_added(scores, _approximate_solution(links, materialize(residual), damping, degree)))
+
+
+def _numbered(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members as numbered ``node`` rows, and their links to numbered hubs. Numbers join faster than text."""
+
+    def counted(key: str, size: str, number: str) -> DataFrame:
+        sizes = memberships.groupBy(key).agg(F.count("*").alias(size))
+        return materialize(sizes.withColumn(number, F.monotonically_increasing_id()))
+
+    members, groups = counted("member", "groups", "node"), counted("group", "members", "hub")
+    links = lookup_join(lookup_join(memberships, members, "member"), groups, "group")
+    return members, materialize(links.select("node", "hub", "groups", "members"))
+
+
+def _approximate_solution(links: DataFrame, target: DataFrame, damping: float, degree: int) -> DataFrame:
+    """Nearly solve x = target + damping * P x, by Horner's rule on a Chebyshev interpolant."""
+    points = (np.polynomial.chebyshev.chebpts2(degree + 1) + 1) / 2
+    fitted = np.polynomial.Chebyshev.fit(points, 1 / (1 - damping * points), degree)
+    leading, *coefficients = fitted.convert(kind=np.polynomial.Polynomial).coef[::-1].tolist()
+    solution = _scaled(target, leading)
+    for step, coefficient in enumerate(coefficients):
+        if step and step % _STEPS_PER_STAGE == 0:
+            solution = materialize(solution)
+        solution = _added(_spread(links, solution), _scaled(target, coefficient))
+    return solution
+
+
+def _spread(links: DataFrame, values: DataFrame) -> DataFrame:
+    """The terms of P * values, not yet added up."""
+    pots = lookup_join(links, values, "node").groupBy("hub").agg(F.expr("sum(value / groups / members) AS value"))
+    return lookup_join(links, pots, "hub").select("node", "value")
 
 
 def _scaled(values: DataFrame, factor: float) -> DataFrame:
-    return values.select("member", (F.col("value") * factor).alias("value"))
+    return values.select("node", (F.col("value") * factor).alias("value"))
 
 
 def _added(*terms: DataFrame) -> DataFrame:
-    return reduce(DataFrame.union, terms).groupBy("member").agg(F.sum("value").alias("value"))
+    return reduce(DataFrame.union, terms).groupBy("node").agg(F.sum("value").alias("value"))

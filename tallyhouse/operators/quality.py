@@ -5,7 +5,6 @@ condition that gives null finds no fault.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +12,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.aggregates import total
 from tallyhouse.functions.containers import sorted_entries
 
-# The column type in which each source type is profiled. Any other type is profiled as text.
-_PROFILE_TYPES = {
-    "int": "bigint",
-    "bigint": "bigint",
-    "double": "double",
-    "date": "timestamp_ntz",
-    "timestamp_ntz": "timestamp_ntz",
-    "string": "string",
-}
+# A profiled cell fills one of these columns. A type that is not listed is profiled as text.
+_PROFILE_SLOTS = {"whole": "bigint", "fractional": "double", "moment": "timestamp_ntz", "text": "string"}
+_SLOT_OF_TYPE = {"int": "whole", "bigint": "whole", "double": "fractional", "date": "moment", "timestamp_ntz": "moment"}
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
@@ -81,33 +74,36 @@ def profile_source(tables: Mapping[str, DataFrame]) -> DataFrame:
     Cells become narrow rows that are counted per value. Asking for all the distinct counts in one
     aggregate would instead copy the whole row once for each column.
     """
-    cells = reduce(DataFrame.unionByName, [_cells(name, rows) for name, rows in tables.items()])
-    slots = [f"as_{data_type}" for data_type in dict.fromkeys(_PROFILE_TYPES.values())]
-    missing = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots))
-    values = cells.groupBy("table_name", "column_name", *slots).agg(F.sum("weight").alias("weight"))
-    return values.groupBy("table_name", "column_name").agg(
-        F.sum("weight").alias("row_count"),
-        F.sum(F.when(missing, F.col("weight"))).alias("null_count"),
-        F.count_if(~missing).alias("distinct_count"),
-        F.min("as_timestamp_ntz").alias("earliest"),
-        F.max("as_timestamp_ntz").alias("latest"),
+    names = [(table, column) for table, rows in tables.items() for column in rows.columns]
+    spark = next(iter(tables.values())).sparkSession
+    # One weightless null per column, so that an empty table is reported too.
+    cells = spark.range(0, len(names), 1, 1).selectExpr("int(id) AS position", "0 AS weight")
+    for table, rows in tables.items():
+        row_cells = [_cell(names.index((table, column)), column, data_type) for column, data_type in rows.dtypes]
+        found = rows.selectExpr(f"stack({len(row_cells)}, {', '.join(row_cells)}) AS (position, {', '.join(_PROFILE_SLOTS)})", "1 AS weight")
+        cells = cells.unionByName(found, allowMissingColumns=True)
+
+    missing = F.expr(" AND ".join(f"{slot} IS NULL" for slot in _PROFILE_SLOTS))
+    table_name, column_name = (F.lit(list(labels))[F.col("position")] for labels in zip(*names))
+    profile = (
+        cells.groupBy("position", *_PROFILE_SLOTS)
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("position")
+        .agg(
+            F.sum("weight").alias("row_count"),
+            F.sum(F.when(missing, F.col("weight"))).alias("null_count"),
+            F.count_if(~missing).alias("distinct_count"),
+            F.min("moment").alias("earliest"),
+            F.max("moment").alias("latest"),
+        )
     )
+    return profile.select(table_name.alias("table_name"), column_name.alias("column_name"), *profile.columns[1:])
 
 
-def _cells(table_name: str, rows: DataFrame) -> DataFrame:
-    """A row per cell, and a weightless null per column so that an empty table is reported too."""
-
-    def cell(name: str, data_type: str, value: str) -> str:
-        own = _PROFILE_TYPES.get(data_type, "string")
-        slots = [f"CAST({value if slot == own else 'NULL'} AS {slot}) AS as_{slot}" for slot in dict.fromkeys(_PROFILE_TYPES.values())]
-        return f"struct('{name}' AS column_name, {', '.join(slots)})"
-
-    def unpivot(source: DataFrame, cells: list[str], weight: int) -> DataFrame:
-        return source.select(F.lit(table_name).alias("table_name"), F.expr(f"inline(array({', '.join(cells)}))"), F.lit(weight).alias("weight"))
-
-    found = unpivot(rows, [cell(name, data_type, f"`{name}`") for name, data_type in rows.dtypes], 1)
-    declared = unpivot(rows.sparkSession.range(0, 1, 1, 1), [cell(name, data_type, "NULL") for name, data_type in rows.dtypes], 0)
-    return found.unionByName(declared)
+def _cell(position: int, column: str, data_type: str) -> str:
+    own = _SLOT_OF_TYPE.get(data_type, "text")
+    values = [f"CAST({f'`{column}`' if slot == own else 'NULL'} AS {slot_type})" for slot, slot_type in _PROFILE_SLOTS.items()]
+    return ", ".join([str(position), *values])
 
 
 def _condition(fault: str | Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,7 +66,8 @@ def sparse_ridge(entries: DataFrame, penalty: float, max_broadcast_terms: int =
 
 
 def _ridge_by_broadcast(entries: DataFrame, terms: DataFrame, size: int, strength: float) -> DataFrame:
-    numbered = terms.withColumn("index", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("term")) - 1)
+    """MLlib's fit, for a number of terms that has been checked to be small. The examples stay distributed."""
+    numbered = materialize(terms.repartition(1).sortWithinPartitions("term").withColumn("index", F.monotonically_increasing_id()))
     cells = F.sort_array(F.collect_list(F.struct("index", F.col("value").cast("double").alias("value"))))
     # Spark has no function that builds a sparse vector, but it reads one from its JSON form.
     vector = F.expr(f"struct(struct(0 AS type, {size} AS size, cells.index AS indices, cells.value AS values) AS features)")
@@ -76,7 +77,7 @@ def _ridge_by_broadcast(entries: DataFrame, terms: DataFrame, size: int, strengt
         .agg(cells.alias("cells"))
         .select(F.from_json(F.to_json(vector), StructType().add("features", VectorUDT()))["features"].alias("features"), "label")
     )
-    model = LinearRegression(solver="l-bfgs", regParam=strength, standardization=False, tol=1e-9, maxIter=_MAX_ITERATIONS).fit(training_set)
+    model = LinearRegression(solver="l-bfgs", regParam=strength, standardization=False, tol=1e-8, maxIter=_MAX_ITERATIONS).fit(materialize(training_set))
     fitted = pa.table({"index": np.arange(size), "coefficient": model.coefficients.toArray()})
     coefficients = numbered.join(entries.sparkSession.createDataFrame(fitted), "index")
     return coefficients.select("term", "coefficient", F.lit(model.intercept).alias("intercept"))

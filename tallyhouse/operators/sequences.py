@@ -1,99 +1,130 @@
-"""Ordered computations per key that do not put a whole key in one task.
+"""Ordered computations per key that never put a hot key in one task.
 
-A window partitioned by the key alone sorts all of a hot key's rows in a single task. Here the rows
-are windowed per key and *slice* of time instead. Each slice is summed up in one small row, a second
-window runs over those summaries, and what it learns about earlier slices is joined back.
+A window partitioned by the key sorts all of a key's rows in a single task. That is the cheapest plan
+for ordinary keys, so they keep it. Keys with more than ``hot_rows`` rows are windowed per day
+instead. Each of their days is summed up in one small row, a second window runs over those rows, and
+what it learns about earlier days is joined back. Both ways give the same result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.containers import last_items
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.session import materialize
 
-SLICE_DAYS = 14
+HOT_ROWS = 10_000
 
 
-def runs(rows: DataFrame, key: str, day: str, tie_breakers: Sequence[str], value: str, slice_days: int = SLICE_DAYS) -> DataFrame:
+def runs(rows: DataFrame, key: str, day: str, tie_breakers: Sequence[str], value: str, hot_rows: int = HOT_ROWS) -> DataFrame:
     """One row per key and maximal run of consecutive rows with an equal ``value``. Null equals null.
 
     It has the ``run`` number from 1, the value, ``start_date``, ``end_date``, ``length`` and ``is_last``.
     """
-    in_slice = Window.partitionBy(key, "_slice").orderBy(day, *tie_breakers)
-    starts_piece = ~F.col("_value").eqNullSafe(F.lag("_value").over(in_slice))
-    pieces = (
-        rows.withColumns({"_slice": _slice_of(day, slice_days), "_value": F.struct(value)})
-        .withColumn("_piece", F.count_if(starts_piece).over(_so_far(in_slice)))
-        .groupBy(key, "_slice", "_piece", "_value")
-        .agg(F.min(day).alias("start_date"), F.max(day).alias("end_date"), F.count("*").alias("length"))
-    )
-    slices = pieces.groupBy(key, "_slice").agg(
-        F.min_by("_value", "_piece").alias("_first"),
-        F.max_by("_value", "_piece").alias("_last"),
-        F.count("*").alias("_pieces"),
-    )
-    across = Window.partitionBy(key).orderBy("_slice")
-    continues = F.col("_first").eqNullSafe(F.lag("_last").over(across)).cast("int")
-    offsets = slices.withColumn("_new_runs", F.col("_pieces") - continues).select(
-        key,
-        "_slice",
-        (F.sum("_new_runs").over(_so_far(across)) - F.col("_pieces")).alias("_offset"),
-        F.sum("_new_runs").over(Window.partitionBy(key)).alias("_runs"),
-    )
-    return (
-        pieces.join(offsets, [key, "_slice"])
-        .groupBy(key, (F.col("_offset") + F.col("_piece")).alias("run"), F.col("_value")[value].alias(value), "_runs")
-        .agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"), F.sum("length").alias("length"))
-        .withColumn("is_last", F.col("run") == F.col("_runs"))
-        .drop("_runs")
-    )
+
+    def within(part: DataFrame, *group: str) -> DataFrame:
+        in_order = Window.partitionBy(*group).orderBy(day, *tie_breakers)
+        starts_run = ~F.struct(value).eqNullSafe(F.lag(F.struct(value)).over(in_order))
+        return (
+            part.withColumns({"_starts": starts_run, "_final": F.lead(day).over(in_order).isNull()})
+            .withColumn("run", F.count_if("_starts").over(_so_far(in_order)))
+            .groupBy(*group, "run", value)
+            .agg(
+                F.min(day).alias("start_date"),
+                F.max(day).alias("end_date"),
+                F.count("*").alias("length"),
+                F.bool_or("_final").alias("is_last"),
+            )
+        )
+
+    def day_by_day(part: DataFrame) -> DataFrame:
+        pieces = within(part, key, day)
+        days = pieces.groupBy(key, day).agg(
+            F.min_by(F.struct(value), "run").alias("_first"),
+            F.max_by(F.struct(value), "run").alias("_last"),
+            F.count("*").alias("_pieces"),
+        )
+        across = Window.partitionBy(key).orderBy(day)
+        continues = F.col("_first").eqNullSafe(F.lag("_last").over(across)).cast("int")
+        offsets = days.withColumn("_new_runs", F.col("_pieces") - continues).select(
+            key,
+            day,
+            (F.sum("_new_runs").over(_so_far(across)) - F.col("_pieces")).alias("_offset"),
+            F.lead(day).over(across).isNull().alias("_final_day"),
+        )
+        return (
+            pieces.join(offsets, [key, day])
+            .groupBy(key, (F.col("_offset") + F.col("run")).alias("run"), value)
+            .agg(
+                F.min(day).alias("start_date"),
+                F.max(day).alias("end_date"),
+                F.sum("length").alias("length"),
+                F.expr("bool_or(is_last AND _final_day) AS is_last"),
+            )
+        )
+
+    return _by_size_of_key(rows, key, hot_rows, lambda part: within(part, key), day_by_day)
 
 
 def rolling_totals(
-    rows: DataFrame, key: str, day: str, tie_breakers: Sequence[str], value: str, span: int, slice_days: int = SLICE_DAYS
+    rows: DataFrame, key: str, day: str, tie_breakers: Sequence[str], value: str, span: int, hot_rows: int = HOT_ROWS
 ) -> DataFrame:
     """Add ``running_total``, ``moving_mean`` over ``span`` rows, and ``days_since_previous``.
 
     ``value`` must be a whole number and not null.
     """
-    in_slice = Window.partitionBy(key, "_slice").orderBy(day, *tie_breakers)
-    local = rows.withColumn("_slice", _slice_of(day, slice_days)).withColumns(
-        {
-            "_position": F.row_number().over(in_slice),
-            "_total": F.sum(value).over(_so_far(in_slice)),
-            "_recent": F.sum(value).over(in_slice.rowsBetween(1 - span, Window.currentRow)),
-            "_previous_day": F.lag(day).over(in_slice),
-            "_in_tail": F.lead(day, span).over(in_slice).isNull(),
+
+    def within(part: DataFrame, *group: str) -> DataFrame:
+        in_order = Window.partitionBy(*group).orderBy(day, *tie_breakers)
+        return part.withColumns(
+            {
+                "_position": F.row_number().over(in_order),
+                "_total": F.sum(value).over(_so_far(in_order)),
+                "_recent": F.sum(value).over(in_order.rowsBetween(1 - span, Window.currentRow)),
+                "_previous_day": F.lag(day).over(in_order),
+                "_in_tail": F.lead(day, span).over(in_order).isNull(),
+            }
+        )
+
+    def finished(totals: DataFrame) -> DataFrame:
+        return totals.select(
+            *rows.columns,
+            F.col("_total").alias("running_total"),
+            (F.col("_recent") / F.least("_position", F.lit(span))).alias("moving_mean"),
+            F.datediff(day, "_previous_day").alias("days_since_previous"),
+        )
+
+    def day_by_day(part: DataFrame) -> DataFrame:
+        local = within(part, key, day)
+        tail = F.sort_array(F.collect_list(F.when(F.col("_in_tail"), F.struct("_position", value))))[value]
+        days = local.groupBy(key, day).agg(F.sum(value).alias("_sum"), tail.alias("_tail"))
+        across = Window.partitionBy(key).orderBy(day)
+        earlier = days.select(
+            key,
+            day,
+            (F.sum("_sum").over(_so_far(across)) - F.col("_sum")).alias("_earlier_total"),
+            F.lag(day).over(across).alias("_earlier_day"),
+            last_items(F.flatten(F.collect_list("_tail").over(across.rowsBetween(-span, -1))), span).alias("_tail"),
+        )
+        borrowed = F.slice(F.reverse("_tail"), 1, F.greatest(span - F.col("_position"), F.lit(0)))
+        carried_over = {
+            "_position": F.col("_position") + F.size(borrowed),
+            "_total": F.col("_total") + F.col("_earlier_total"),
+            "_recent": F.aggregate(borrowed, F.col("_recent"), lambda so_far, item: so_far + item),
+            "_previous_day": F.coalesce("_previous_day", "_earlier_day"),
         }
-    )
-    tail = F.sort_array(F.collect_list(F.when(F.col("_in_tail"), F.struct("_position", value))))[value]
-    slices = local.groupBy(key, "_slice").agg(F.sum(value).alias("_sum"), F.max(day).alias("_last_day"), tail.alias("_tail"))
-    across = Window.partitionBy(key).orderBy("_slice")
-    earlier = slices.select(
-        key,
-        "_slice",
-        (F.sum("_sum").over(_so_far(across)) - F.col("_sum")).alias("_earlier_total"),
-        F.lag("_last_day").over(across).alias("_earlier_day"),
-        last_items(F.flatten(F.collect_list("_tail").over(across.rowsBetween(-span, -1))), span).alias("_earlier_tail"),
-    )
-    own_rows = F.least("_position", F.lit(span))
-    borrowed = F.slice(F.reverse("_earlier_tail"), 1, span - own_rows)
-    moving_sum = F.aggregate(borrowed, F.col("_recent"), lambda so_far, item: so_far + item)
-    return local.join(earlier, [key, "_slice"]).select(
-        *rows.columns,
-        (F.col("_earlier_total") + F.col("_total")).alias("running_total"),
-        (moving_sum / (own_rows + F.size(borrowed))).alias("moving_mean"),
-        F.datediff(day, F.coalesce("_previous_day", "_earlier_day")).alias("days_since_previous"),
-    )
+        return finished(local.join(earlier, [key, day]).withColumns(carried_over))
+
+    return _by_size_of_key(rows, key, hot_rows, lambda part: finished(within(part, key)), day_by_day)
 
 
 def assign_sessions(rows: DataFrame, key: str, time: str, idle_minutes: int) -> DataFrame:
     """Add ``session_start``. A session ends when more than ``idle_minutes`` pass between two rows.
 
     Time is cut into slots of that length. Rows of one slot always share a session, so only the
-    first and last time of each slot go through a window, and the calendar bounds it.
+    first and last time of each slot go through a window, and the calendar bounds it for any key.
     """
     moment = F.col(time)
     minute = F.unix_date(moment.cast("date")).cast("bigint") * 1440 + F.hour(moment) * 60 + F.minute(moment)
@@ -102,13 +133,25 @@ def assign_sessions(rows: DataFrame, key: str, time: str, idle_minutes: int) ->
     in_order = Window.partitionBy(key).orderBy("_slot")
     continues = F.col("_first") <= F.lag("_last").over(in_order) + F.expr(f"INTERVAL {idle_minutes} MINUTES")
     opening = F.when(continues, None).otherwise(F.col("_first"))
-    sessions = slots.select(key, "_slot", F.last(opening, ignorenulls=True).over(_so_far(in_order)).alias("session_start"))
-    return lookup_join(slotted, sessions, [key, "_slot"]).drop("_slot")
+    start = F.last(opening, ignorenulls=True).over(_so_far(in_order))
+    return lookup_join(slotted, slots.select(key, "_slot", start.alias("session_start")), [key, "_slot"]).drop("_slot")
 
 
-def _slice_of(day: str, slice_days: int) -> Column:
-    return F.floor(F.unix_date(day) / slice_days)
+def _by_size_of_key(
+    rows: DataFrame,
+    key: str,
+    hot_rows: int,
+    for_ordinary_keys: Callable[[DataFrame], DataFrame],
+    for_hot_keys: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    rows = materialize(rows.where(F.col(key).isNotNull()))
+    hot = rows.groupBy(key).count().where(F.col("count") > hot_rows).select(key)
+    if hot.isEmpty():
+        return for_ordinary_keys(rows)
+    hot = materialize(hot)
+    ordinary = for_ordinary_keys(lookup_join(rows, hot, key, "left_anti"))
+    return ordinary.unionByName(for_hot_keys(lookup_join(rows, hot, key, "left_semi")))
 
 
-def _so_far(window):
+def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

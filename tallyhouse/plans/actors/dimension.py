@@ -52,8 +52,11 @@ def store_all_actors(table: Table, films: DataFrame, through: int) -> None:
 
 def load_actors_year(table: Table, films: DataFrame, year: int) -> None:
     """Store the snapshot of ``year``, reading only the previous snapshot and that year's films."""
-    previous = table.snapshot(year - 1) if year > FIRST_YEAR else table.read([])
-    table.write_snapshot(cumulate_dimension(previous, actor_changes(films), ACTOR_DIMENSION, year), year)
+    if year == FIRST_YEAR:
+        seed_actors(table, films, year)
+        return
+    changes = actor_changes(films)
+    table.advance(year - 1, year, lambda previous: cumulate_dimension(previous, changes, ACTOR_DIMENSION, year))
 
 
 def actors_yearly_load(spark: SparkSession, source_dir: str, target_dir: str | None = None, year: int = 1975) -> DataFrame:

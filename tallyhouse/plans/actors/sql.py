@@ -2,7 +2,7 @@
 
 from tallyhouse.plans.warehouse.delivery_sql import readable_rows_sql
 
-_EXACT_SUM = "sum(CAST(CAST(rating AS VARCHAR) AS DECIMAL(38, 18))) FILTER (isfinite(rating))"
+_EXACT_SUM = "sum(TRY_CAST(CAST(rating AS VARCHAR) AS DECIMAL(38, 18))) FILTER (isfinite(rating))"
 _RATED = "count(*) FILTER (isfinite(rating))"
 _TIER = f"""CASE WHEN {_EXACT_SUM} > 8 * {_RATED} THEN 'star' WHEN {_EXACT_SUM} > 7 * {_RATED} THEN 'good'
                  WHEN {_EXACT_SUM} > 6 * {_RATED} THEN 'average' WHEN {_RATED} > 0 THEN 'bad' END"""

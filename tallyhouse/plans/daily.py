@@ -17,7 +17,7 @@ def seed_dates(table: Table, events: DataFrame, layout: DateList, day: date) ->
 
 def load_dates_day(table: Table, events: DataFrame, layout: DateList, day: date) -> None:
     """Store the snapshot of ``day``, reading only the day's events and yesterday's snapshot, which must exist."""
-    table.write_snapshot(cumulate_dates(table.snapshot(day - DAY), events, layout, day), day)
+    table.advance(day - DAY, day, lambda previous: cumulate_dates(previous, events, layout, day))
 
 
 def store_all_dates(table: Table, events: DataFrame, layout: DateList, start: date, end: date) -> None:

@@ -25,6 +25,10 @@ def _appearances(spark: SparkSession, source_dir: str, target_dir: str | None) -
     )
 
 
+def _with_idle(snapshot: DataFrame) -> DataFrame:
+    return snapshot.withColumn("seasons_idle", F.expr("current_season - element_at(seasons, -1).season"))
+
+
 def player_changes(fact: DataFrame) -> DataFrame:
     """What each season adds to a player: one entry with the season's totals."""
     entry = F.struct(
@@ -44,11 +48,9 @@ def players_cumulated(spark: SparkSession, source_dir: str, target_dir: str | No
     warehouse = Warehouse(spark, target_dir)
     table, fact = warehouse[PLAYERS], warehouse[GAME_FACT]
     changes = player_changes(fact.read()) if fact.exists else materialize(player_changes(game_fact(spark, source_dir, None)))
-    idle = F.expr("current_season - element_at(seasons, -1).season")
     if not table.exists:
-        table.write_snapshot(dimension_as_of(changes, PLAYER_DIMENSION, season - 1).withColumn("seasons_idle", idle), season - 1)
-    snapshot = cumulate_dimension(table.snapshot(season - 1), changes, PLAYER_DIMENSION, season)
-    table.write_snapshot(snapshot.withColumn("seasons_idle", idle), season)
+        table.write_snapshot(_with_idle(dimension_as_of(changes, PLAYER_DIMENSION, season - 1)), season - 1)
+    table.advance(season - 1, season, lambda previous: _with_idle(cumulate_dimension(previous, changes, PLAYER_DIMENSION, season)))
     return table.snapshot(season)
 
 

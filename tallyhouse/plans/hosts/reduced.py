@@ -49,8 +49,8 @@ def store_all_months(table: Table, events: DataFrame, through: date) -> None:
     table.write(reduce_month_backfill(host_days(events), "host_name", through), notes=progress_note(through))
 
 
-def load_reduced_day(table: Table, events: DataFrame, day: date) -> None:
-    """Put one day into its month, reading only that month's rows and the day's events.
+def load_reduced_day(table: Table, daily: DataFrame, day: date) -> None:
+    """Put one day into its month, reading only that month's rows and that day of ``host_days``.
 
     A skipped day would look idle for good, so it is refused. A new table starts on the first of a month.
     """
@@ -58,7 +58,7 @@ def load_reduced_day(table: Table, events: DataFrame, day: date) -> None:
     if before < day - DAY:
         raise MissingSnapshotError(f"{table.spec.name} lacks the days from {before + DAY} to {day - DAY}")
     month, through = month_of(day), max(before, day)
-    rows = reduce_month_step(table.read([month]), host_days(events), "host_name", day, through)
+    rows = reduce_month_step(table.read([month]), daily, "host_name", day, through)
     table.write_snapshot(rows, month, progress_note(through))
 
 
@@ -98,15 +98,18 @@ def host_activity_reduced_daily_load(
 ) -> DataFrame:
     """Load the hosts' monthly arrays day by day from ``start`` to ``day``, and return the stored table.
 
-    With ``reload_last`` the last day is then loaded once more, for events that arrived during the run.
+    The days are counted in one pass over the log. With ``reload_last`` the last day is then counted
+    and loaded once more, for the events that arrived during the run.
     """
     table = Warehouse(spark, target_dir)[HOST_MONTHS]
-    events = load_events(spark, source_dir)
     days = days_between(start, day)
+    daily = host_daily_metrics(spark, source_dir).where(F.col("visit_date").between(start, day))
+    if len(days) > 1:
+        daily = materialize(daily)
     for today in days:
-        load_reduced_day(table, events, today)
+        load_reduced_day(table, daily, today)
     if reload_last:
-        load_reduced_day(table, load_events(spark, source_dir), day)
+        load_reduced_day(table, host_daily_metrics(spark, source_dir), day)
     table.reclaim()
     check_array_lengths(table.read(map(month_of, days)))
     return table.read()

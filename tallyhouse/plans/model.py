@@ -23,6 +23,7 @@ ACTORS = TableSpec(
     key=("actorid", "current_year"),
     not_null=("actorid", "actor", "current_year"),
     checks={"unknown_tier": _UNKNOWN_TIER},
+    bucket_by="actorid",
 )
 
 _HISTORY_NOT_NULL = ("actor_name", "start_date", "current_year")
@@ -101,6 +102,7 @@ PLAYERS = TableSpec(
     period="current_season",
     key=("player_id", "current_season"),
     not_null=("player_id", "current_season"),
+    bucket_by="player_id",
 )
 
 # Web activity
@@ -125,14 +127,16 @@ USERS = TableSpec(
     period="user_current_date",
     key=("user_id", "user_current_date"),
     not_null=("user_id", "dates_active", "user_current_date"),
+    bucket_by="user_id",
 )
-CURRENT_USERS = TableSpec("users_current", {"user_id": "bigint", "dates_active": "array<date>"}, key=("user_id",))
+CURRENT_USERS = TableSpec("users_current", {"user_id": "bigint", "dates_active": "array<date>"}, key=("user_id",), bucket_by="user_id")
 
 USER_BITMAPS = TableSpec(
     "user_bitmaps",
     {"user_id": "bigint", "activity_bits": "bigint", "as_of_date": "date"},
     period="as_of_date",
     key=("user_id", "as_of_date"),
+    bucket_by="user_id",
 )
 
 USER_DEVICES = TableSpec(
@@ -140,6 +144,7 @@ USER_DEVICES = TableSpec(
     {"user_id": "bigint", "device_activity_datelist": "map<string,array<date>>"},
     key=("user_id",),
     not_null=("user_id",),
+    bucket_by="user_id",
 )
 USER_DEVICES_QUARANTINE = TableSpec("user_devices_quarantine", {**IMPORT_TABLES["device_activity_import"], "reason": "string"})
 
@@ -149,6 +154,7 @@ HOSTS = TableSpec(
     period="check_current_date",
     key=("host_name", "check_current_date"),
     not_null=("host_name", "host_activity_datelist", "check_current_date"),
+    bucket_by="host_name",
 )
 
 HOST_MONTHS = TableSpec(

@@ -1,6 +1,7 @@
 """A month of each user's activity in one number, and what can be read from it."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,14 +80,11 @@ def user_bitmap_daily_roll(
     """
     events = load_events(spark, source_dir)
     table = Warehouse(spark, target_dir)[USER_BITMAPS]
-
-    def store(bitmaps: DataFrame, as_of: date) -> None:
-        table.write_snapshot(bitmaps.withColumn("as_of_date", F.lit(as_of)), as_of)
-
     if not table.exists:
-        window = (start - DAY * MONTH_DAYS, start - DAY)
-        recent = collect_dates(events.where(F.col("event_date").between(*window)), USER_DATES)
-        store(activity_bitmap(recent, "dates_active", *window), start - DAY)
+        first, last = start - DAY * MONTH_DAYS, start - DAY
+        recent = collect_dates(events.where(F.col("event_date").between(first, last)), USER_DATES)
+        bitmaps = activity_bitmap(recent, "dates_active", first, last)
+        table.write_snapshot(bitmaps.withColumn("as_of_date", F.lit(last)), last)
     for today in days_between(start, day):
-        store(roll_bitmaps(table.snapshot(today - DAY), events, USER_DATES, today), today)
+        table.advance(today - DAY, today, partial(roll_bitmaps, events=events, layout=USER_DATES, day=today))
     return table.snapshot(day).selectExpr("user_id", "activity_bits", "bit_count(activity_bits) AS active_days", "as_of_date")

@@ -45,7 +45,7 @@ def merge_event_batch(table: Table, events: DataFrame, devices: DataFrame, first
         events = events.where(F.col("event_date") >= first)
     if last:
         events = events.where(F.col("event_date") <= last)
-    table.write(merge_activity_map(table.read(), build_activity_map(events, devices)))
+    table.merge(lambda stored: merge_activity_map(stored, build_activity_map(events, devices)))
 
 
 def map_differences(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def user_devices_import_merge(spark: SparkSession, source_dir: str, target_dir:
         spark,
         [
             lambda: quarantine.write(imported.withColumn("reason", reason).where("reason IS NOT NULL")),
-            lambda: table.write(merge_activity_map(table.read(), collect_activity_map(days))),
+            lambda: table.merge(lambda stored: merge_activity_map(stored, collect_activity_map(days))),
         ],
     )
     return activity_rows(table.read())

@@ -78,6 +78,6 @@ def user_activity_segments(
         labelled = users.withColumn("segment", F.lit(0))
     else:
         points = users.groupBy("activity_bits").count().sortWithinPartitions("activity_bits").withColumn("features", pattern)
-        model = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=1, tol=1e-3).fit(points)
+        model = KMeans(k=segments, weightCol="count", predictionCol="segment", solver="row", seed=1, tol=1e-3).fit(points)
         labelled = model.transform(users.withColumn("features", pattern))
     return labelled.select("user_id", F.bit_count("activity_bits").alias("active_days"), "segment")

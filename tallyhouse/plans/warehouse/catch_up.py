@@ -14,9 +14,9 @@ from tallyhouse.operators.reduced import expand_days
 from tallyhouse.periods import DAY, days_between, month_of
 from tallyhouse.plans.common import calendar
 from tallyhouse.plans.daily import load_dates_day, seed_dates
-from tallyhouse.plans.hosts.reduced import load_reduced_day, loaded_through, store_all_months
+from tallyhouse.plans.hosts.reduced import host_days, load_reduced_day, loaded_through, store_all_months
 from tallyhouse.plans.model import HOST_MONTHS, HOSTS, USERS
-from tallyhouse.session import side_by_side
+from tallyhouse.session import materialize, side_by_side
 from tallyhouse.sources.raw import load_events
 from tallyhouse.sources.tables import MissingSnapshotError, Table, TableSpec, Warehouse
 
@@ -41,7 +41,12 @@ def _date_list_load(spec: TableSpec, layout: DateList) -> _DailyLoad:
 _LOADS = (
     _date_list_load(USERS, USER_DATES),
     _date_list_load(HOSTS, HOST_DATES),
-    _DailyLoad(HOST_MONTHS, seed=store_all_months, step=load_reduced_day, last_finished=loaded_through),
+    _DailyLoad(
+        HOST_MONTHS,
+        seed=store_all_months,
+        step=lambda table, events, day: load_reduced_day(table, host_days(events), day),
+        last_finished=loaded_through,
+    ),
 )
 
 
@@ -59,6 +64,11 @@ def catch_up(warehouse: Warehouse, events: DataFrame, through: date, max_steps:
             raise MissingSnapshotError(f"{load.spec.name} has no snapshot to start from")
         missing += [(day, load.spec.name) for day in days_between(finished + DAY, through)]
     steps = sorted(missing, key=lambda step: step[0])[:max_steps]
+    if not steps:
+        return steps
+    # One pass over the log serves all the steps, each of which then opens the files of its own day.
+    missed = events.where(F.col("event_date").between(steps[0][0], steps[-1][0]))
+    events = materialize(missed.select("user_id", "host", "event_date"), partition_by="event_date")
 
     def advance(load: _DailyLoad) -> None:
         for day, table_name in steps:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.quality import orphan_keys, profile_source
 from tallyhouse.plans.model import EVENT_FILES_QUARANTINE, RESTORE_QUARANTINE, RESTORED_TABLES
-from tallyhouse.session import fresh_folder, side_by_side
+from tallyhouse.session import fresh_folder, materialize, side_by_side
 from tallyhouse.sources.deliveries import LOADED, land_lines, misaddressed_lines, read_landed_lines, readable_rows, rejected_lines
 from tallyhouse.sources.raw import load_table
 from tallyhouse.sources.schemas import SOURCE_TABLES
@@ -26,18 +26,24 @@ FOREIGN_KEYS = {
 def restore_source_dump(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Restore a text delivery into one typed table per source, and quarantine every line that does not fit.
 
+    The delivery is read once and sorted by table, so that each table's job opens only its own lines.
     Returns the outcome of every line, as found in the stored tables.
     """
-    lines = load_table(spark, source_dir, "dump_lines")
+    known_table = F.when(F.col("target_table").isin(*SOURCE_TABLES), F.col("target_table"))
+    piles = materialize(load_table(spark, source_dir, "dump_lines").withColumn("pile", known_table), partition_by="pile")
     warehouse = Warehouse(spark, target_dir)
     tables = {name: warehouse[spec] for name, spec in RESTORED_TABLES.items()}
     quarantine = warehouse[RESTORE_QUARANTINE]
 
+    def lines_for(name: str | None) -> DataFrame:
+        return piles.where(F.col("pile").eqNullSafe(name)).drop("pile")
+
     def restore(name: str) -> None:
-        tables[name].write(readable_rows(lines, name))
+        tables[name].write(readable_rows(lines_for(name), name))
 
     def set_aside() -> None:
-        quarantine.write(reduce(DataFrame.unionByName, [rejected_lines(lines, name) for name in tables], misaddressed_lines(lines)))
+        rejected = [rejected_lines(lines_for(name), name) for name in tables]
+        quarantine.write(reduce(DataFrame.unionByName, rejected, misaddressed_lines(lines_for(None))))
 
     side_by_side(spark, [set_aside, *[partial(restore, name) for name in tables]])
     loaded = [

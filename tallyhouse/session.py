@@ -9,6 +9,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.folders import Folder
+
 T = TypeVar("T")
 
 RECOMMENDED_SETTINGS = {
@@ -17,10 +19,19 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skip the sorts of a join once one side's partitions have been measured as small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Many stages here expand their rows, so even a small shuffle is worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A job that loads day after day runs the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The folders that ``materialize`` has written in this process.
+_stages: list[str] = []
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. No result depends on them, only speed."""
@@ -47,17 +58,26 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and continue from those files.
 
     This cuts the lineage in a way that survives the loss of executors, and it tells the optimizer
-    the true size of the result, which is what decides whether a later join may broadcast it.
+    the true size of the result, which is what decides whether a later join may broadcast it. A
+    filter on the column ``partition_by`` then reads only its own files.
     """
     path = fresh_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
+    _stages.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def discard_stages(spark: SparkSession) -> None:
+    """Remove what ``materialize`` has written in this process. Call it when no job's result is needed any more."""
+    while _stages:
+        parent, _, name = _stages.pop().rpartition("/")
+        Folder(spark, parent).remove(name)
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that one's idle tail does not hold up the next."""
     with ThreadPoolExecutor() as pool:

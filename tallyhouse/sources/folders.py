@@ -9,9 +9,9 @@ class Folder:
     """A folder on the Hadoop file system that its path names. Methods take paths relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._files.makeQualified(self._new_path(path)).toString()
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in ``folder``, without hidden ones. A missing folder has none."""
@@ -24,6 +24,10 @@ class Folder:
         """Whether ``name`` exists and is not a folder."""
         return self._files.isFile(self._at(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or under a folder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._at(name))

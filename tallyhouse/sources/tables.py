@@ -7,8 +7,9 @@ the previous version. A table has one writer at a time.
 """
 
 import json
+import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
@@ -16,6 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import fresh_folder
+from tallyhouse.sources.buckets import BUCKET_BYTES, bucket_count, read_bucketed, write_bucketed
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.schemas import ddl
 
@@ -37,6 +39,7 @@ class TableSpec:
     ``period`` is the date or integer column by which it is stored; one period can be read or
     replaced alone. Parquet enforces no constraints, so ``key``, ``not_null`` and ``checks`` (a name
     and a SQL condition that describes the fault) are what an audit of the table counts.
+    ``bucket_by`` is the column on which a cumulative table is joined to its new data.
     """
 
     name: str
@@ -45,6 +48,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     not_null: tuple[str, ...] = ()
     checks: Mapping[str, str] = field(default_factory=dict)
+    bucket_by: str | None = None
 
     @property
     def rules(self) -> dict[str, str]:
@@ -55,10 +59,11 @@ class TableSpec:
 class Table:
     """A stored table. It reads as empty, with its declared schema, until its first load."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, bucket_bytes: int = BUCKET_BYTES):
         self.spark = spark
         self.spec = spec
         self._folder = Folder(spark, path)
+        self._bucket_bytes = bucket_bytes
         self._written_here: set[str] = set()
         self.refresh()
 
@@ -91,14 +96,7 @@ class Table:
 
     def read(self, periods: Iterable[Period] | None = None) -> DataFrame:
         """The rows of some periods, or of all. The DataFrame is not affected by later loads."""
-        stored = self._state["folders"]
-        labels = stored if periods is None else dict.fromkeys(map(_label, periods))
-        paths = [f"{self._folder.path}/{folder}" for label in labels for folder in stored.get(label, [])]
-        if not paths:
-            nulls = [f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in self.spec.columns.items()]
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(ddl(self.spec.columns)).option("basePath", self._folder.path)
-        return reader.parquet(*paths).selectExpr(*self.spec.columns)
+        return self._read(self._state["folders"] if periods is None else dict.fromkeys(map(_label, periods)))
 
     def require(self) -> DataFrame:
         """All rows of a table that must have been loaded."""
@@ -108,8 +106,7 @@ class Table:
 
     def snapshot(self, period: Period) -> DataFrame:
         """The rows of a period that must have been loaded."""
-        if _label(period) not in self._state["folders"]:
-            raise MissingSnapshotError(f"{self.spec.name} has no snapshot for {period}")
+        self._require(period)
         return self.read([period])
 
     def write_snapshot(self, rows: DataFrame, period: Period, notes: Mapping[str, Any] | None = None) -> None:
@@ -129,6 +126,19 @@ class Table:
             raise ValueError(f"rows for {self.spec.name} lie outside the periods being replaced: {sorted(strays)}")
         self._commit(self._state["folders"] | emptied | staged, notes)
 
+    def advance(self, previous: Period, period: Period, step: Callable[[DataFrame], DataFrame]) -> None:
+        """Store ``step`` of the snapshot of ``previous``, which must exist, as the snapshot of ``period``.
+
+        ``step`` must end in a join on ``bucket_by``. Once snapshots are large they are stored in
+        buckets, and from then on only the new data is shuffled, never the accumulated state.
+        """
+        self._require(previous)
+        self._cumulate(_label(previous), _label(period), step, None)
+
+    def merge(self, step: Callable[[DataFrame], DataFrame], notes: Mapping[str, Any] | None = None) -> None:
+        """As ``advance``, for a table without periods: replace its rows with ``step`` of them."""
+        self._cumulate(_WHOLE_TABLE, _WHOLE_TABLE, step, notes)
+
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Add ``rows`` without rewriting any stored ones."""
         stored = self._state["folders"]
@@ -165,18 +175,57 @@ class Table:
     def _used_folders(self) -> set[str]:
         return {folder for folders in self._state["folders"].values() for folder in folders}
 
+    def _require(self, period: Period) -> None:
+        if _label(period) not in self._state["folders"]:
+            raise MissingSnapshotError(f"{self.spec.name} has no snapshot for {period}")
+
+    def _read(self, labels: Iterable[str]) -> DataFrame:
+        stored = self._state["folders"]
+        paths = [f"{self._folder.path}/{folder}" for label in labels for folder in stored.get(label, [])]
+        if not paths:
+            nulls = [f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in self.spec.columns.items()]
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
+        reader = self.spark.read.schema(ddl(self.spec.columns)).option("basePath", self._folder.path)
+        return reader.parquet(*paths).selectExpr(*self.spec.columns)
+
+    def _cumulate(
+        self, source: str, target: str, step: Callable[[DataFrame], DataFrame], notes: Mapping[str, Any] | None
+    ) -> None:
+        spec, stored = self.spec, self._state["folders"].get(source, [])
+        in_files = {name: data_type for name, data_type in spec.columns.items() if name != spec.period}
+        had = _buckets_in(stored[0]) if len(stored) == 1 else 0
+        if had:
+            state = read_bucketed(self.spark, f"{self._folder.path}/{stored[0]}", in_files, spec.bucket_by, had)
+        else:
+            state = self._read([source]).selectExpr(*in_files)
+        rows = _conform(step(state), in_files)
+
+        buckets = max(had, bucket_count(sum(map(self._folder.size, stored)), self._bucket_bytes)) if spec.bucket_by else 0
+        folder = self._new_load(buckets) + (f"/{spec.period}={target}" if spec.period else "")
+        path = f"{self._folder.path}/{folder}"
+        if buckets:
+            # The join has left each bucket in a task of its own, unless their number changes now.
+            write_bucketed(rows if buckets == had else rows.repartition(buckets, spec.bucket_by), path, spec.bucket_by, buckets)
+        else:
+            rows.write.parquet(path)
+        self._written_here.add(folder)
+        self._commit(self._state["folders"] | {target: [folder]}, notes)
+
     def _stage(self, rows: DataFrame, several_periods: bool) -> dict[str, list[str]]:
-        spec = self.spec
-        rows = rows.selectExpr(*[f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in spec.columns.items()])
-        if spec.period and several_periods:
+        rows = _conform(rows, self.spec.columns)
+        if self.spec.period and several_periods:
             # Without this every task leaves a sliver in every period. Spark splits a period that is too large.
-            rows = rows.hint("rebalance", spec.period)
-        load = f"load=v{self._state['version'] + 1:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self._folder.path}/{load}", partitionBy=spec.period)
+            rows = rows.hint("rebalance", self.spec.period)
+        load = self._new_load()
+        rows.write.parquet(f"{self._folder.path}/{load}", partitionBy=self.spec.period)
         staged = self._folders_of(load)
         self._written_here.update(folder for (folder,) in staged.values())
         return staged
 
+    def _new_load(self, buckets: int = 0) -> str:
+        name = f"load=v{self._state['version'] + 1:08d}-{uuid.uuid4().hex[:8]}"
+        return f"{name}-{buckets}buckets" if buckets else name
+
     def _folders_of(self, load: str) -> dict[str, list[str]]:
         if not self.spec.period:
             return {_WHOLE_TABLE: [load]}
@@ -192,14 +241,15 @@ class Table:
 class Warehouse:
     """A folder of stored tables. Without ``root`` it is a new one inside the shared folder."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, bucket_bytes: int = BUCKET_BYTES):
         self.spark = spark
+        self._bucket_bytes = bucket_bytes
         self.root = root or fresh_folder(spark, "warehouse")
         self._tables: dict[str, Table] = {}
 
     def __getitem__(self, spec: TableSpec) -> Table:
         if spec.name not in self._tables:
-            self._tables[spec.name] = Table(self.spark, f"{self.root}/{spec.name}", spec)
+            self._tables[spec.name] = Table(self.spark, f"{self.root}/{spec.name}", spec, self._bucket_bytes)
         return self._tables[spec.name]
 
     def reclaim(self) -> None:
@@ -208,5 +258,14 @@ class Warehouse:
             table.reclaim()
 
 
+def _conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    return rows.selectExpr(*[f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in columns.items()])
+
+
+def _buckets_in(folder: str) -> int:
+    found = re.search(r"-(\d+)buckets", folder)
+    return int(found[1]) if found else 0
+
+
 def _label(period: Period) -> str:
     return _NULL_PERIOD if period is None else str(period)

@@ -19,7 +19,8 @@ def stream_activity_map(events: DataFrame, devices: DataFrame, warehouse: Wareho
 
     def merge(batch: Batch) -> None:
         if batch.is_new_to(table):
-            table.write(merge_activity_map(table.read(), build_activity_map(batch.rows, devices)), notes=batch.receipt)
+            delta = build_activity_map(batch.rows, devices)
+            table.merge(lambda stored: merge_activity_map(stored, delta), batch.receipt)
 
     return start_stream(with_event_date(events).select("user_id", "device_id", "event_date"), warehouse, table.spec.name, merge, every)
 
@@ -30,7 +31,8 @@ def stream_date_lists(events: DataFrame, warehouse: Warehouse, every: str | None
 
     def merge(batch: Batch) -> None:
         if batch.is_new_to(table):
-            table.write(merge_dates(table.read(), collect_dates(batch.rows, USER_DATES), USER_DATES), notes=batch.receipt)
+            delta = collect_dates(batch.rows, USER_DATES)
+            table.merge(lambda stored: merge_dates(stored, delta, USER_DATES), batch.receipt)
 
     return start_stream(active_days(with_event_date(events), USER_DATES), warehouse, table.spec.name, merge, every)
 

@@ -27,8 +27,11 @@ def stream_box_scores(details: DataFrame, games: DataFrame, warehouse: Warehouse
         if batch.is_new_to(table):
             incoming = materialize(fact_rows(batch.rows, games))
             seasons = distinct_periods(incoming, "dim_season")
-            contenders = table.read(seasons).unionByName(incoming)
-            table.write(dedupe_rows(contenders, GAME_FACT.key, _REVISION_RANKING), seasons, batch.receipt)
+            stored = table.read(seasons)
+            challenged = stored.join(incoming.select(*GAME_FACT.key), list(GAME_FACT.key), "left_semi")
+            winners = dedupe_rows(challenged.unionByName(incoming), GAME_FACT.key, _REVISION_RANKING)
+            untouched = stored.join(incoming.select(*GAME_FACT.key), list(GAME_FACT.key), "left_anti")
+            table.write(untouched.unionByName(winners), seasons, batch.receipt)
         if batch.is_new_to(quarantine):
             quarantine.append(unloadable_lines(batch.rows, games), batch.receipt)
 

@@ -1,8 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
-from datetime import date
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
@@ -53,6 +54,10 @@ def read_rows(source_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{source_dir}/{table}.parquet").to_pylist()
 
 
+def data_files(folder: str) -> set[Path]:
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
 def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each raw table."""
     connection = duckdb.connect()
@@ -62,6 +67,30 @@ def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text. After an action it is the plan that ran."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def hit(day: date, user_id: int | None = 1, host: str | None = "h", **others) -> dict:
+    """A web event at noon, received at once."""
+    noon = datetime(day.year, day.month, day.day, 12)
+    return {"user_id": user_id, "device_id": 1, "host": host, "event_time": noon, "received_at": noon} | others
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
