@@ -50,7 +50,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.split("\n\n")[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
-        command.add_argument("--output", help="a new folder for the result as Parquet; without it, a few rows are shown")
+        command.add_argument(
+            "--output", help="a new folder for the result as Parquet; without it, a few rows are shown"
+        )
     return parser
 
 

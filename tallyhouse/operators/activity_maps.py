@@ -26,10 +26,18 @@ def browser_days(events: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def first_event_per_day(events: DataFrame, devices: DataFrame) -> DataFrame:
-    """The earliest event of each browser, user and day. Ties go to the least device, host and url."""
-    first = F.min(F.struct("event_time", "device_id", "host", "url")).alias("_first")
-    firsts = browser_events(events, devices).groupBy("user_id", "event_date", "browser_type").agg(first)
-    return firsts.select("browser_type", "user_id", "event_date", "_first.*")
+    """The earliest event of each browser, user and day. Ties go to the least device, host and url.
+
+    Only each device's earliest event of the day can win, so only those are joined.
+    """
+    event = F.struct("event_time", "device_id", "host", "url")
+    by_device = events.groupBy("user_id", "event_date", "device_id").agg(F.min(event).alias("_first"))
+    return (
+        browser_events(by_device, devices)
+        .groupBy("user_id", "event_date", "browser_type")
+        .agg(F.min("_first").alias("_first"))
+        .select("browser_type", "user_id", "event_date", "_first.*")
+    )
 
 
 def collect_activity_map(days: DataFrame) -> DataFrame:

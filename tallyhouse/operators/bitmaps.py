@@ -21,7 +21,9 @@ def activity_flags(bitmaps: DataFrame) -> DataFrame:
     return bitmaps.withColumns({name: active_within(F.col("activity_bits"), days) for name, days in spans.items()})
 
 
-def roll_bitmaps(previous: DataFrame, events: DataFrame, layout: DateList, day: date, days: int = MONTH_DAYS) -> DataFrame:
+def roll_bitmaps(
+    previous: DataFrame, events: DataFrame, layout: DateList, day: date, days: int = MONTH_DAYS
+) -> DataFrame:
     """The rolling bitmaps of ``day``, from yesterday's and the day's events.
 
     A key with no activity left in the window drops out, so this state does not grow with history.

@@ -137,6 +137,8 @@ def streak_summary(snapshot: DataFrame, layout: DateList) -> DataFrame:
         "_runs.streaks",
         "_runs.longest_streak",
         "_runs.longest_start",
-        F.when(F.col("_runs.last_day") == F.col(layout.snapshot), F.col("_runs.length")).otherwise(0).alias("current_streak"),
+        F.when(F.col("_runs.last_day") == F.col(layout.snapshot), F.col("_runs.length"))
+        .otherwise(0)
+        .alias("current_streak"),
         "_runs.longest_gap",
     )

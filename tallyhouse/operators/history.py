@@ -42,7 +42,9 @@ def scd2_backfill(
 
     An ``overwritten`` attribute splits no run: all of a key's rows take its latest value.
     """
-    whole_key = Window.partitionBy(*keys).orderBy(period).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole_key = (
+        Window.partitionBy(*keys).orderBy(period).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     return (
         label_streaks(snapshots, keys, period, tracked, split_at_gaps)
         .withColumns({name: F.last(name).over(whole_key) for name in overwritten})
@@ -52,7 +54,9 @@ def scd2_backfill(
     )
 
 
-def classify_changes(open_rows: DataFrame, snapshot: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+def classify_changes(
+    open_rows: DataFrame, snapshot: DataFrame, keys: Sequence[str], tracked: Sequence[str]
+) -> DataFrame:
     """Label each key ``new``, ``unchanged``, ``changed`` or ``absent``, with its old and new values."""
     old = open_rows.select(*keys, F.struct(*tracked).alias("old"))
     new = snapshot.select(*keys, F.struct(*tracked).alias("new"))
@@ -107,7 +111,9 @@ def expand_intervals(history: DataFrame, period: str) -> DataFrame:
     return history.where("start_date <= end_date").withColumn(period, covered)
 
 
-def join_as_of(rows: DataFrame, history: DataFrame, keys: Sequence[str], period: str, tracked: Sequence[str]) -> DataFrame:
+def join_as_of(
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], period: str, tracked: Sequence[str]
+) -> DataFrame:
     """Add the tracked values that were in force in each row's ``period``; null where there were none.
 
     Expanding the intervals makes this a plain equi-join, with no range condition to test per pair.

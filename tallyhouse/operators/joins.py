@@ -1,6 +1,6 @@
 """Joins that stay parallel when one key holds much of the data.
 
-None of them carries a broadcast hint: Spark broadcasts a side only once it has measured it as small.
+None of them carries a broadcast hint: Spark broadcasts a side only while its size is under the threshold.
 """
 
 from collections.abc import Sequence

@@ -66,7 +66,8 @@ def _meetings_from_groups(rows: DataFrame) -> DataFrame:
         .selectExpr(
             "member",
             "other",
-            "stack(2, group, period, other_period, second, second_period, other_second_period) AS (group, period, other_period)",
+            """stack(2, group, period, other_period, second, second_period, other_second_period)
+               AS (group, period, other_period)""",
         )
     )
 
@@ -131,7 +132,12 @@ def _prefix_ends(rows: DataFrame, overlaps: dict[str, Fraction]) -> DataFrame:
     ranked = histogram.withColumn("rest", F.col("members") - passed)
     padded = F.expr("rest + members div 10")
     ends = [
-        F.min(F.when((F.col("rest") == 0) | (padded * share.denominator < F.col("members") * share.numerator), F.struct("rarity", "rest"))).alias(role)
+        F.min(
+            F.when(
+                (F.col("rest") == 0) | (padded * share.denominator < F.col("members") * share.numerator),
+                F.struct("rarity", "rest"),
+            )
+        ).alias(role)
         for role, share in overlaps.items()
     ]
     return ranked.groupBy("group").agg(*ends)

@@ -45,7 +45,9 @@ def check_constraints(rows: DataFrame, rules: Mapping[str, str | Column], key: S
     if key:
         surplus = total(F.col("rows_checked") - 1).alias("duplicate_key")
         totals = totals.agg(*[total(name).alias(name) for name in ["rows_checked", *rules]], surplus)
-    return totals.unpivot("rows_checked", None, "rule_name", "violations").select("rule_name", "violations", "rows_checked")
+    return totals.unpivot("rows_checked", None, "rule_name", "violations").select(
+        "rule_name", "violations", "rows_checked"
+    )
 
 
 def table_diff(left: DataFrame, right: DataFrame, sides: tuple[str, str] = ("left_only", "right_only")) -> DataFrame:
@@ -53,13 +55,16 @@ def table_diff(left: DataFrame, right: DataFrame, sides: tuple[str, str] = ("lef
 
     Null equals null. Maps are compared by content and come back as their sorted entries.
     """
-    columns = [sorted_entries(F.col(name)).alias(name) if kind.startswith("map<") else name for name, kind in left.dtypes]
-    both = left.select(*columns, F.lit(1).alias("_sides")).unionByName(right.select(*columns, F.lit(2).alias("_sides")))
-    return (
-        both.groupBy(*left.columns)
-        .agg(F.bit_or("_sides").alias("_sides"))
-        .where("_sides != 3")
-        .select(*left.columns, F.when(F.col("_sides") == 1, sides[0]).otherwise(sides[1]).alias("side"))
+    side = F.when(F.col("_in_left"), sides[0]).otherwise(sides[1])
+    return _line_up(left, right).where("_in_left != _in_right").select(*left.columns, side.alias("side"))
+
+
+def count_overlap(left: DataFrame, right: DataFrame) -> DataFrame:
+    """One row with the number of distinct rows ``in_both`` tables, ``left_only`` and ``right_only``."""
+    return _line_up(left, right).selectExpr(
+        "count_if(_in_left AND _in_right) AS in_both",
+        "count_if(NOT _in_right) AS left_only",
+        "count_if(NOT _in_left) AS right_only",
     )
 
 
@@ -80,7 +85,9 @@ def profile_source(tables: Mapping[str, DataFrame]) -> DataFrame:
     cells = spark.range(0, len(names), 1, 1).selectExpr("int(id) AS position", "0 AS weight")
     for table, rows in tables.items():
         row_cells = [_cell(names.index((table, column)), column, data_type) for column, data_type in rows.dtypes]
-        found = rows.selectExpr(f"stack({len(row_cells)}, {', '.join(row_cells)}) AS (position, {', '.join(_PROFILE_SLOTS)})", "1 AS weight")
+        found = rows.selectExpr(
+            f"stack({len(row_cells)}, {', '.join(row_cells)}) AS (position, {', '.join(_PROFILE_SLOTS)})", "1 AS weight"
+        )
         cells = cells.unionByName(found, allowMissingColumns=True)
 
     missing = F.expr(" AND ".join(f"{slot} IS NULL" for slot in _PROFILE_SLOTS))
@@ -100,9 +107,20 @@ def profile_source(tables: Mapping[str, DataFrame]) -> DataFrame:
     return profile.select(table_name.alias("table_name"), column_name.alias("column_name"), *profile.columns[1:])
 
 
+def _line_up(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The distinct rows of both tables, in the columns of ``left``, and on which sides each occurs."""
+    columns = [
+        sorted_entries(F.col(name)).alias(name) if kind.startswith("map<") else name for name, kind in left.dtypes
+    ]
+    both = left.select(*columns, F.lit(True).alias("_left")).union(right.select(*columns, F.lit(False)))
+    return both.groupBy(*left.columns).agg(F.expr("max(_left) AS _in_left"), F.expr("max(NOT _left) AS _in_right"))
+
+
 def _cell(position: int, column: str, data_type: str) -> str:
     own = _SLOT_OF_TYPE.get(data_type, "text")
-    values = [f"CAST({f'`{column}`' if slot == own else 'NULL'} AS {slot_type})" for slot, slot_type in _PROFILE_SLOTS.items()]
+    values = [
+        f"CAST({f'`{column}`' if slot == own else 'NULL'} AS {slot_type})" for slot, slot_type in _PROFILE_SLOTS.items()
+    ]
     return ", ".join([str(position), *values])
 
 

@@ -38,7 +38,9 @@ def reduce_month_backfill(daily: DataFrame, key: str, through: date) -> DataFram
     return months.select(key, "month_start", *[filled(metric).alias(name) for name, metric in METRIC_ARRAYS.items()])
 
 
-def reduce_month_step(state: DataFrame, daily: DataFrame, key: str, day: date, through: date | None = None) -> DataFrame:
+def reduce_month_step(
+    state: DataFrame, daily: DataFrame, key: str, day: date, through: date | None = None
+) -> DataFrame:
     """The month of ``day`` with that day's slot replaced. New keys get leading zeros and idle keys a 0.
 
     Pass ``through`` when reloading a day before the last one loaded.
@@ -89,7 +91,9 @@ def _merge_days(
 
     arrays = F.struct(*[merged(name, metric).alias(name) for name, metric in METRIC_ARRAYS.items()])
     both = state.join(_by_month(daily, key), [key, "month_start"], "full")
-    return both.select(key, "month_start", F.inline(F.filter(F.array(arrays), lambda row: F.array_max(row["hit_array"]) > 0)))
+    return both.select(
+        key, "month_start", F.inline(F.filter(F.array(arrays), lambda row: F.array_max(row["hit_array"]) > 0))
+    )
 
 
 def _by_month(daily: DataFrame, key: str) -> DataFrame:

@@ -44,7 +44,10 @@ def _training_set(examples: DataFrame, features: Sequence[Column], label: str, *
 
 
 def _weighted_sum(model, features: Sequence[Column]) -> Column:
-    return sum((feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray())), F.lit(model.intercept))
+    return sum(
+        (feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray())),
+        F.lit(model.intercept),
+    )
 
 
 def sparse_ridge(entries: DataFrame, penalty: float, max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
@@ -67,17 +70,26 @@ def sparse_ridge(entries: DataFrame, penalty: float, max_broadcast_terms: int =
 
 def _ridge_by_broadcast(entries: DataFrame, terms: DataFrame, size: int, strength: float) -> DataFrame:
     """MLlib's fit, for a number of terms that has been checked to be small. The examples stay distributed."""
-    numbered = materialize(terms.repartition(1).sortWithinPartitions("term").withColumn("index", F.monotonically_increasing_id()))
+    numbered = materialize(
+        terms.repartition(1).sortWithinPartitions("term").withColumn("index", F.monotonically_increasing_id())
+    )
     cells = F.sort_array(F.collect_list(F.struct("index", F.col("value").cast("double").alias("value"))))
     # Spark has no function that builds a sparse vector, but it reads one from its JSON form.
-    vector = F.expr(f"struct(struct(0 AS type, {size} AS size, cells.index AS indices, cells.value AS values) AS features)")
+    vector = F.expr(
+        f"struct(struct(0 AS type, {size} AS size, cells.index AS indices, cells.value AS values) AS features)"
+    )
     training_set = (
         lookup_join(entries, numbered, "term")
         .groupBy("example", "label")
         .agg(cells.alias("cells"))
-        .select(F.from_json(F.to_json(vector), StructType().add("features", VectorUDT()))["features"].alias("features"), "label")
+        .select(
+            F.from_json(F.to_json(vector), StructType().add("features", VectorUDT()))["features"].alias("features"),
+            "label",
+        )
     )
-    model = LinearRegression(solver="l-bfgs", regParam=strength, standardization=False, tol=1e-8, maxIter=_MAX_ITERATIONS).fit(materialize(training_set))
+    model = LinearRegression(
+        solver="l-bfgs", regParam=strength, standardization=False, tol=1e-8, maxIter=_MAX_ITERATIONS
+    ).fit(materialize(training_set))
     fitted = pa.table({"index": np.arange(size), "coefficient": model.coefficients.toArray()})
     coefficients = numbered.join(entries.sparkSession.createDataFrame(fitted), "index")
     return coefficients.select("term", "coefficient", F.lit(model.intercept).alias("intercept"))
@@ -101,14 +113,22 @@ def _ridge_by_joins(entries: DataFrame, labels: DataFrame, penalty: float) -> Da
     step = previous_energy = 0.0
     for iteration in range(_MAX_ITERATIONS):
         state = state.withColumn("scaled", F.expr("residual / diagonal"))
-        fitted = lookup_join(matrix, state.select("term", "scaled"), "term").groupBy("example").agg(F.expr("sum(value * scaled) AS fitted"))
+        fitted = (
+            lookup_join(matrix, state.select("term", "scaled"), "term")
+            .groupBy("example")
+            .agg(F.expr("sum(value * scaled) AS fitted"))
+        )
         pulled = lookup_join(matrix, fitted, "example").groupBy("term").agg(F.expr("sum(value * fitted) AS image"))
         state = materialize(state.join(pulled, "term").withColumn("image", F.expr(f"image + {own_penalty} * scaled")))
-        squared_norm, energy, curvature = state.selectExpr("sum(residual * residual)", "sum(residual * scaled)", "sum(image * scaled)").first()
+        squared_norm, energy, curvature = state.selectExpr(
+            "sum(residual * residual)", "sum(residual * scaled)", "sum(image * scaled)"
+        ).first()
         log.info("ridge: iteration %d, squared residual %s", iteration, squared_norm)
         if not squared_norm or squared_norm <= _RESIDUAL_NORM**2:
             intercept = state.where("term.term IS NULL").agg(F.sum("coefficient")).first()[0]
-            return state.where("term.term IS NOT NULL").select("term.term", "coefficient", F.lit(intercept).cast("double").alias("intercept"))
+            return state.where("term.term IS NOT NULL").select(
+                "term.term", "coefficient", F.lit(intercept).cast("double").alias("intercept")
+            )
         momentum = energy / previous_energy if iteration else 0.0
         step = energy / (curvature - (momentum * energy / step if iteration else 0.0))
         previous_energy = energy

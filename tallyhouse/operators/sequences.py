@@ -18,7 +18,9 @@ from tallyhouse.session import materialize
 HOT_ROWS = 10_000
 
 
-def runs(rows: DataFrame, key: str, day: str, tie_breakers: Sequence[str], value: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+def runs(
+    rows: DataFrame, key: str, day: str, tie_breakers: Sequence[str], value: str, hot_rows: int = HOT_ROWS
+) -> DataFrame:
     """One row per key and maximal run of consecutive rows with an equal ``value``. Null equals null.
 
     It has the ``run`` number from 1, the value, ``start_date``, ``end_date``, ``length`` and ``is_last``.

@@ -7,12 +7,7 @@ builds a new warehouse in the shared folder and a report derives what it needs f
 
 from tallyhouse.plans.actors.dimension import actor_year_tiers, actors_snapshot_backfill, actors_yearly_load
 from tallyhouse.plans.actors.forecast import actor_rating_forecast
-from tallyhouse.plans.actors.history import (
-    actor_streak_labels,
-    actors_history_backfill,
-    actors_history_increment,
-    actors_history_restatement,
-)
+from tallyhouse.plans.actors.history import actor_streak_labels, actors_history_backfill, actors_history_increment
 from tallyhouse.plans.actors.imports import (
     actor_change_classes,
     actor_history_constraint_check,
@@ -28,6 +23,7 @@ from tallyhouse.plans.actors.reports import (
     film_cast_tiers_as_of,
     top_actors_per_year,
 )
+from tallyhouse.plans.actors.restatement import actors_history_restatement, actors_snapshot_restatement
 from tallyhouse.plans.events.automation import automated_traffic_detection, host_daily_human_metrics
 from tallyhouse.plans.events.fact import user_sessions, web_events_fact_load
 from tallyhouse.plans.events.reports import approx_heavy_hitters, late_arrival_profile
@@ -49,7 +45,7 @@ from tallyhouse.plans.hosts.audiences import (
     approx_visitor_hit_quantiles,
     similar_host_audiences,
 )
-from tallyhouse.plans.hosts.date_lists import hosts_cumulated_daily_load, snapshot_retention
+from tallyhouse.plans.hosts.date_lists import hosts_cumulated_backfill, hosts_cumulated_daily_load, snapshot_retention
 from tallyhouse.plans.hosts.forecast import host_traffic_forecast
 from tallyhouse.plans.hosts.reduced import (
     host_activity_late_upsert,
@@ -96,6 +92,7 @@ from tallyhouse.plans.users.identity import user_identity_clusters
 from tallyhouse.plans.users.models import user_activity_segments, user_churn_model
 from tallyhouse.plans.warehouse.build import warehouse_build
 from tallyhouse.plans.warehouse.catch_up import daily_loads_catch_up
+from tallyhouse.plans.warehouse.consistency import warehouse_consistency_check
 from tallyhouse.plans.warehouse.intake import (
     dump_events_typed_read,
     orphan_key_check,
@@ -120,6 +117,7 @@ __all__ = [
     "actors_history_increment",
     "actors_history_restatement",
     "actors_snapshot_backfill",
+    "actors_snapshot_restatement",
     "actors_yearly_load",
     "approx_heavy_hitters",
     "approx_host_monthly_visitors",
@@ -152,6 +150,7 @@ __all__ = [
     "host_first_days_hits",
     "host_traffic_forecast",
     "host_traffic_spikes",
+    "hosts_cumulated_backfill",
     "hosts_cumulated_daily_load",
     "imported_history_increment",
     "late_arrival_profile",
@@ -190,5 +189,6 @@ __all__ = [
     "users_cumulated_daily_load",
     "users_cumulated_late_restatement",
     "warehouse_build",
+    "warehouse_consistency_check",
     "web_events_fact_load",
 ]

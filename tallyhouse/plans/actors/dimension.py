@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.tiers import tier_of_mean
-from tallyhouse.operators.dimensions import Dimension, backfill_dimension, classify_tier, cumulate_dimension, dimension_as_of
+from tallyhouse.operators.dimensions import (
+    Dimension,
+    backfill_dimension,
+    classify_tier,
+    cumulate_dimension,
+    dimension_as_of,
+)
 from tallyhouse.periods import FIRST_YEAR, LATEST_YEAR
 from tallyhouse.plans.common import audit
 from tallyhouse.plans.model import ACTORS
@@ -59,7 +65,9 @@ def load_actors_year(table: Table, films: DataFrame, year: int) -> None:
     table.advance(year - 1, year, lambda previous: cumulate_dimension(previous, changes, ACTOR_DIMENSION, year))
 
 
-def actors_yearly_load(spark: SparkSession, source_dir: str, target_dir: str | None = None, year: int = 1975) -> DataFrame:
+def actors_yearly_load(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, year: int = 1975
+) -> DataFrame:
     """Load one year of the actors dimension from last year's snapshot and this year's films.
 
     A new table is first given last year's snapshot. Returns the stored snapshot of ``year``.

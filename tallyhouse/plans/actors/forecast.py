@@ -30,9 +30,14 @@ def _working_years(films: DataFrame, year: int) -> DataFrame:
         .withColumn("points", F.col("rated") * F.col("actual_rating"))
     )
     career = Window.partitionBy("actorid").orderBy(F.col("film_year").cast("bigint"))
-    spans = {"earlier": career.rangeBetween(Window.unboundedPreceding, -1), "recent": career.rangeBetween(-_RECENT_YEARS, -1)}
+    spans = {
+        "earlier": career.rangeBetween(Window.unboundedPreceding, -1),
+        "recent": career.rangeBetween(-_RECENT_YEARS, -1),
+    }
     record = {
-        f"{span}_{name}": F.coalesce(F.sum(name).over(frame), F.lit(0)) for span, frame in spans.items() for name in ("films", "rated", "points")
+        f"{span}_{name}": F.coalesce(F.sum(name).over(frame), F.lit(0))
+        for span, frame in spans.items()
+        for name in ("films", "rated", "points")
     }
     return years.withColumns(record).where("rated > 0")
 

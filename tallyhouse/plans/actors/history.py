@@ -4,16 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import dimension_as_of
-from tallyhouse.operators.facts import dedupe_rows, upsert_rows
 from tallyhouse.operators.history import label_streaks, scd2_backfill, scd2_increment
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.quality import table_diff
 from tallyhouse.periods import LATEST_YEAR
 from tallyhouse.plans.actors.dimension import ACTOR_DIMENSION, actor_changes, actor_snapshots
 from tallyhouse.plans.common import audit
 from tallyhouse.plans.model import ACTORS, ACTORS_HISTORY
-from tallyhouse.session import materialize
-from tallyhouse.sources.deliveries import readable_rows
 from tallyhouse.sources.raw import load_table
 from tallyhouse.sources.tables import Table, Warehouse
 
@@ -56,7 +52,9 @@ def actors_history_backfill(
     return table.snapshot(year)
 
 
-def actors_history_increment(spark: SparkSession, source_dir: str, target_dir: str | None = None, year: int = 1973) -> DataFrame:
+def actors_history_increment(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, year: int = 1973
+) -> DataFrame:
     """Advance the stored type-2 actor history by one year from the new snapshot.
 
     A new table is first backfilled to the year before. The snapshot comes from the warehouse's
@@ -67,38 +65,16 @@ def actors_history_increment(spark: SparkSession, source_dir: str, target_dir: s
     table, actors = warehouse[ACTORS_HISTORY], warehouse[ACTORS]
     if not table.exists:
         table.write_snapshot(history_of(actor_snapshots(films, year - 1), year - 1), year - 1)
-    snapshot = actors.snapshot(year) if year in actors.periods else dimension_as_of(actor_changes(films), ACTOR_DIMENSION, year)
+    snapshot = (
+        actors.snapshot(year)
+        if year in actors.periods
+        else dimension_as_of(actor_changes(films), ACTOR_DIMENSION, year)
+    )
     load_history_year(table, snapshot, year)
     audit_history(table, films, year)
     return table.snapshot(year)
 
 
-def actors_history_restatement(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, year: int = LATEST_YEAR
-) -> DataFrame:
-    """Restate the stored actor history after late films and corrected ratings.
-
-    Only the actors named in the delivery are rebuilt. Returns the versions removed and added.
-    """
-    films = load_table(spark, source_dir, "actor_films")
-    table = Warehouse(spark, target_dir)[ACTORS_HISTORY]
-    if not table.exists:
-        table.write_snapshot(history_of(actor_snapshots(films, year), year), year)
-
-    delivered = readable_rows(load_table(spark, source_dir, "dump_lines"), "actor_films")
-    corrections = materialize(dedupe_rows(delivered, ["actorid", "filmid"], ["line_id"]).drop("line_id"))
-    affected = corrections.select("actorid").distinct()
-    corrected_films = upsert_rows(lookup_join(films, affected, "actorid", "left_semi"), corrections, ["actorid", "filmid"])
-
-    before = table.snapshot(year)
-    rebuilt = history_of(actor_snapshots(corrected_films, year), year)
-    table.write_snapshot(before.join(affected, "actorid", "left_anti").unionByName(rebuilt), year)
-
-    version = ["actorid", *TRACKED, "start_date", "end_date"]
-    old, new = (rows.join(affected, "actorid", "left_semi").select(*version) for rows in (before, table.snapshot(year)))
-    return table_diff(old, new, ("removed", "added")).select("actorid", F.col("side").alias("change_type"), *version[1:])
-
-
 def actor_streak_labels(spark: SparkSession, source_dir: str, year: int = LATEST_YEAR) -> DataFrame:
     """Mark the years in which an actor's tier or activity changes, and number the streaks from 0."""
     snapshots = actor_snapshots(load_table(spark, source_dir, "actor_films"), year)

@@ -42,7 +42,9 @@ def actor_history_constraint_check(spark: SparkSession, source_dir: str, target_
     warehouse = Warehouse(spark, target_dir)
     passed, quarantine = warehouse[CHECKED_HISTORY], warehouse[CHECKED_HISTORY_QUARANTINE]
     rules = ACTORS_HISTORY.rules | KNOWN_ACTOR_RULE
-    rows = mark_known_actors(load_table(spark, source_dir, "actor_history_import"), load_table(spark, source_dir, "actor_films"))
+    rows = mark_known_actors(
+        load_table(spark, source_dir, "actor_history_import"), load_table(spark, source_dir, "actor_films")
+    )
     faulty = F.expr("(" + " OR ".join(f"({fault})" for fault in rules.values()) + ") IS TRUE")
     side_by_side(
         spark,
@@ -62,7 +64,11 @@ def actor_history_interval_audit(spark: SparkSession, source_dir: str, year: int
         audit_intervals(rows, ["actorid"], TRACKED, through="current_year")
         .where("gaps > 0 OR `overlaps` > 0")
         .selectExpr(
-            "actorid", "current_year", "int(gaps) AS gap_years", "int(`overlaps`) AS overlap_years", "int(conflicts) AS conflict_years"
+            "actorid",
+            "current_year",
+            "int(gaps) AS gap_years",
+            "int(`overlaps`) AS overlap_years",
+            "int(conflicts) AS conflict_years",
         )
     )
 
@@ -73,7 +79,9 @@ def actor_history_repair(spark: SparkSession, source_dir: str, year: int = LATES
     return repair_intervals(rows, ["actorid", "current_year"], TRACKED).select(*IMPORTED_HISTORY.columns)
 
 
-def actor_change_classes(spark: SparkSession, source_dir: str, target_dir: str | None = None, year: int = LATEST_YEAR) -> DataFrame:
+def actor_change_classes(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, year: int = LATEST_YEAR
+) -> DataFrame:
     """Label each actor new, unchanged, changed or absent, from the imported open rows and the new snapshot."""
     imported = load_table(spark, source_dir, "actor_history_import")
     ongoing = imported.where(f"current_year = {year - 1} AND coalesce(end_date, current_year) = current_year")

@@ -9,12 +9,16 @@ from tallyhouse.sources.raw import load_table
 
 
 def _casts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_table(spark, source_dir, "actor_films").selectExpr("actorid AS member", "filmid AS group", "film_year AS period")
+    return load_table(spark, source_dir, "actor_films").selectExpr(
+        "actorid AS member", "filmid AS group", "film_year AS period"
+    )
 
 
 def frequent_costars(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the pairs of actors who have made at least two films together."""
-    return repeated_meetings(_casts(spark, source_dir)).toDF("actorid_a", "actorid_b", "shared_films", "first_year", "last_year")
+    return repeated_meetings(_casts(spark, source_dir)).toDF(
+        "actorid_a", "actorid_b", "shared_films", "first_year", "last_year"
+    )
 
 
 def costar_distance(spark: SparkSession, source_dir: str, source_actorid: str | None = None) -> DataFrame:
@@ -28,7 +32,9 @@ def costar_distance(spark: SparkSession, source_dir: str, source_actorid: str |
         source_actorid = actors.agg(F.expr("min(struct(-count, member)).member")).first()[0]
     source = F.lit(source_actorid).cast("string")
     distances = hop_distances(casts, spark.range(0, 1, 1, 1).select(source.alias("member")))
-    return actors.join(distances, "member", "left").select(F.col("member").alias("actorid"), source.alias("source_actorid"), "distance")
+    return actors.join(distances, "member", "left").select(
+        F.col("member").alias("actorid"), source.alias("source_actorid"), "distance"
+    )
 
 
 def costar_influence_rank(spark: SparkSession, source_dir: str) -> DataFrame:

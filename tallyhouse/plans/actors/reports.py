@@ -15,7 +15,9 @@ from tallyhouse.sources.raw import load_table
 from tallyhouse.sources.tables import Warehouse
 
 
-def actor_career_summary(spark: SparkSession, source_dir: str, target_dir: str | None = None, year: int = LATEST_YEAR) -> DataFrame:
+def actor_career_summary(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, year: int = LATEST_YEAR
+) -> DataFrame:
     """Sum up every actor's career from the film list in one snapshot, without a shuffle."""
     snapshot = actor_snapshot(spark, source_dir, target_dir, year)
     return (
@@ -35,11 +37,15 @@ def actor_career_summary(spark: SparkSession, source_dir: str, target_dir: str |
     )
 
 
-def actor_films_unnest(spark: SparkSession, source_dir: str, target_dir: str | None = None, year: int = LATEST_YEAR) -> DataFrame:
+def actor_films_unnest(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, year: int = LATEST_YEAR
+) -> DataFrame:
     """Expand one snapshot back to a row per actor and film, with the actor's current tier."""
     snapshot = actor_snapshot(spark, source_dir, target_dir, year)
     films = snapshot.select("actorid", F.posexplode("films").alias("index", "item"), *TRACKED)
-    return films.selectExpr("actorid", "index + 1 AS film_number", "item.filmid", "item.film", "item.votes", "item.rating", *TRACKED)
+    return films.selectExpr(
+        "actorid", "index + 1 AS film_number", "item.filmid", "item.film", "item.votes", "item.rating", *TRACKED
+    )
 
 
 def actor_tier_transitions(spark: SparkSession, source_dir: str, year: int = LATEST_YEAR) -> DataFrame:
@@ -70,7 +76,10 @@ def top_actors_per_year(spark: SparkSession, source_dir: str, year: int = LATEST
     )
     return (
         working_years.withColumns(
-            {"quality_class": F.last("tier", ignorenulls=True).over(so_far), "career_votes": F.sum("votes").over(so_far)}
+            {
+                "quality_class": F.last("tier", ignorenulls=True).over(so_far),
+                "career_votes": F.sum("votes").over(so_far),
+            }
         )
         .where("quality_class IS NOT NULL")
         .select("current_year", "quality_class", F.row_number().over(ranking).alias("place"), "actorid", "career_votes")
@@ -78,7 +87,9 @@ def top_actors_per_year(spark: SparkSession, source_dir: str, year: int = LATEST
     )
 
 
-def film_cast_tiers_as_of(spark: SparkSession, source_dir: str, target_dir: str | None = None, year: int = LATEST_YEAR) -> DataFrame:
+def film_cast_tiers_as_of(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, year: int = LATEST_YEAR
+) -> DataFrame:
     """Count the tiers that each film's cast had in the year before its release, from the type-2 history."""
     films = load_table(spark, source_dir, "actor_films")
     if target_dir:

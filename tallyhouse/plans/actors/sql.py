@@ -12,12 +12,15 @@ def _snapshots(through: int, films: str = "actor_films") -> str:
     return f"""(
     WITH credits AS (SELECT * FROM {films} WHERE film_year BETWEEN 1970 AND {through}),
     years AS (SELECT actorid, film_year, max(actor) AS actor, {_TIER} AS tier FROM credits GROUP BY ALL),
-    grid AS (SELECT actorid, unnest(range(min(film_year), {through + 1}))::INT AS current_year FROM years GROUP BY actorid)
+    grid AS (SELECT actorid, unnest(range(min(film_year), {through + 1}))::INT AS current_year FROM years
+        GROUP BY actorid)
     SELECT actorid,
-           (SELECT arg_max(actor, film_year) FROM years y WHERE y.actorid = g.actorid AND film_year <= current_year) AS actor,
+           (SELECT arg_max(actor, film_year) FROM years y WHERE y.actorid = g.actorid
+               AND film_year <= current_year) AS actor,
            (SELECT list(struct_pack(film, votes, rating, filmid) ORDER BY film_year, filmid)
             FROM credits c WHERE c.actorid = g.actorid AND film_year <= current_year) AS films,
-           (SELECT arg_max(tier, film_year) FROM years y WHERE y.actorid = g.actorid AND film_year <= current_year) AS quality_class,
+           (SELECT arg_max(tier, film_year) FROM years y WHERE y.actorid = g.actorid
+               AND film_year <= current_year) AS quality_class,
            current_year,
            EXISTS (FROM years y WHERE y.actorid = g.actorid AND film_year = current_year) AS is_active
     FROM grid g)"""
@@ -27,7 +30,8 @@ def _history(through: int, films: str = "actor_films") -> str:
     return f"""(
     WITH islands AS (
         SELECT *, max(actor) FILTER (current_year = {through}) OVER (PARTITION BY actorid) AS actor_name,
-               current_year - row_number() OVER (PARTITION BY actorid, quality_class, is_active ORDER BY current_year) AS island
+               current_year - row_number() OVER (PARTITION BY actorid, quality_class,
+                   is_active ORDER BY current_year) AS island
         FROM {_snapshots(through, films)})
     SELECT actorid, actor_name, quality_class, is_active,
            min(current_year) AS start_date, max(current_year) AS end_date, {through} AS current_year
@@ -52,11 +56,26 @@ ACTORS_HISTORY_BACKFILL = f"SELECT * FROM {_history(1989)}"
 
 ACTORS_HISTORY_INCREMENT = f"SELECT * FROM {_history(1973)}"
 
+_CORRECTED_FILMS = f"""(
+    WITH corrections AS (
+        SELECT * EXCLUDE (line_id) FROM {readable_rows_sql("actor_films")}
+        WHERE actorid IS NOT NULL AND filmid IS NOT NULL
+        QUALIFY line_id = max(line_id) OVER (PARTITION BY actorid, filmid))
+    SELECT * FROM actor_films ANTI JOIN corrections USING (actorid, filmid)
+    UNION ALL BY NAME SELECT * FROM corrections)"""
+
+ACTORS_SNAPSHOT_RESTATEMENT = f"""
+WITH corrected AS {_CORRECTED_FILMS}
+SELECT actorid, current_year,
+       CASE WHEN o.films IS NULL THEN 'inserted' WHEN n.films IS NULL THEN 'deleted' ELSE 'updated' END AS change_type,
+       o.quality_class AS old_quality_class, n.quality_class AS new_quality_class,
+       len(o.films)::INT AS old_films, len(n.films)::INT AS new_films
+FROM {_snapshots(1989)} o FULL JOIN {_snapshots(1989, "corrected")} n USING (actorid, current_year)
+WHERE (o.actor, o.films, o.quality_class, o.is_active)
+      IS DISTINCT FROM (n.actor, n.films, n.quality_class, n.is_active)"""
+
 ACTORS_HISTORY_RESTATEMENT = f"""
-WITH corrections AS (
-    SELECT * EXCLUDE (line_id) FROM {readable_rows_sql("actor_films")} WHERE actorid IS NOT NULL AND filmid IS NOT NULL
-    QUALIFY line_id = max(line_id) OVER (PARTITION BY actorid, filmid)),
-corrected AS (SELECT * FROM actor_films ANTI JOIN corrections USING (actorid, filmid) UNION ALL BY NAME SELECT * FROM corrections),
+WITH corrected AS {_CORRECTED_FILMS},
 earlier AS (SELECT * EXCLUDE (actor_name, current_year) FROM {_history(1989)}),
 later AS (SELECT * EXCLUDE (actor_name, current_year) FROM {_history(1989, "corrected")})
 SELECT actorid, 'removed' AS change_type, * EXCLUDE (actorid) FROM (FROM earlier EXCEPT FROM later)
@@ -69,11 +88,13 @@ WITH flagged AS (
            (row_number() OVER w > 1 AND (quality_class IS DISTINCT FROM lag(quality_class) OVER w
                                          OR is_active != lag(is_active) OVER w))::INT AS change_indicator
     FROM {_snapshots(1989)} WINDOW w AS (PARTITION BY actorid ORDER BY current_year))
-SELECT *, (sum(change_indicator) OVER (PARTITION BY actorid ORDER BY current_year))::BIGINT AS streak_identifier FROM flagged"""
+SELECT *, (sum(change_indicator) OVER (PARTITION BY actorid ORDER BY current_year))::BIGINT AS streak_identifier
+FROM flagged"""
 
 ACTOR_CHANGE_CLASSES = f"""
 WITH open_rows AS (
-    SELECT * FROM actor_history_import WHERE current_year = 1988 AND actorid IS NOT NULL AND (end_date IS NULL OR end_date = 1988)
+    SELECT * FROM actor_history_import WHERE current_year = 1988 AND actorid IS NOT NULL
+           AND (end_date IS NULL OR end_date = 1988)
     QUALIFY row_number() OVER (PARTITION BY actorid
         ORDER BY start_date DESC NULLS LAST, quality_class DESC NULLS LAST, is_active DESC NULLS LAST) = 1),
 snapshot AS (SELECT * FROM {_snapshots(1989)} WHERE current_year = 1989)
@@ -86,7 +107,8 @@ SELECT coalesce(o.actorid, s.actorid) AS actorid,
 FROM open_rows o FULL JOIN snapshot s ON o.actorid = s.actorid"""
 
 IMPORTED_HISTORY_INCREMENT = f"""
-WITH history AS (SELECT DISTINCT actorid, quality_class, is_active, start_date, end_date FROM {_USABLE_IMPORT} WHERE current_year = 1988),
+WITH history AS (SELECT DISTINCT actorid, quality_class, is_active, start_date, end_date FROM {_USABLE_IMPORT}
+    WHERE current_year = 1988),
 snapshot AS (SELECT * FROM {_snapshots(1989)} WHERE current_year = 1989),
 advanced AS (
     SELECT h.* REPLACE (IF(s.actorid IS NULL, h.end_date, 1989) AS end_date)
@@ -114,11 +136,13 @@ FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (rows_checked)) INTO NAME rule_name VA
 
 ACTOR_HISTORY_INTERVAL_AUDIT = f"""
 WITH usable AS {_USABLE_IMPORT},
-grid AS (SELECT actorid, current_year, unnest(range(min(start_date), current_year + 1)) AS year FROM usable GROUP BY actorid, current_year),
+grid AS (SELECT actorid, current_year, unnest(range(min(start_date), current_year + 1)) AS year FROM usable
+    GROUP BY actorid, current_year),
 years AS (
     SELECT g.actorid, g.current_year, year, count(u.actorid) AS covering,
            count(DISTINCT [u.quality_class, u.is_active::VARCHAR]) AS versions
-    FROM grid g LEFT JOIN usable u ON g.actorid = u.actorid AND g.current_year = u.current_year AND year BETWEEN start_date AND end_date
+    FROM grid g LEFT JOIN usable u ON g.actorid = u.actorid AND g.current_year = u.current_year
+        AND year BETWEEN start_date AND end_date
     GROUP BY ALL)
 SELECT actorid, current_year, count(*) FILTER (covering = 0)::INT AS gap_years,
        count(*) FILTER (covering > 1)::INT AS overlap_years, count(*) FILTER (versions > 1)::INT AS conflict_years
@@ -129,13 +153,15 @@ WITH years AS (
     SELECT * FROM (SELECT *, unnest(range(start_date, end_date + 1))::INT AS year FROM {_USABLE_IMPORT})
     QUALIFY row_number() OVER (PARTITION BY actorid, current_year, year
         ORDER BY start_date DESC, end_date DESC, quality_class DESC NULLS LAST, is_active DESC NULLS LAST) = 1),
-islands AS (SELECT *, year - row_number() OVER (PARTITION BY actorid, current_year, quality_class, is_active ORDER BY year) AS island FROM years)
+islands AS (SELECT *, year - row_number() OVER (PARTITION BY actorid, current_year, quality_class,
+    is_active ORDER BY year) AS island FROM years)
 SELECT actorid, quality_class, is_active, min(year) AS start_date, max(year) AS end_date, current_year
 FROM islands GROUP BY actorid, current_year, quality_class, is_active, island"""
 
 ACTOR_CAREER_SUMMARY = """
 SELECT actorid, count(*)::INT AS film_count, coalesce(sum(votes), 0)::BIGINT AS total_votes,
-       sum(rating * votes) FILTER (isfinite(rating) AND votes > 0) / sum(votes) FILTER (isfinite(rating) AND votes > 0) AS weighted_rating,
+       sum(rating * votes) FILTER (isfinite(rating) AND votes > 0) / sum(votes) FILTER (isfinite(rating)
+           AND votes > 0) AS weighted_rating,
        first(rating ORDER BY film_year, filmid) FILTER (isfinite(rating)) AS first_rating,
        last(rating ORDER BY film_year, filmid) FILTER (isfinite(rating)) AS latest_rating,
        first(filmid ORDER BY rating DESC, votes DESC NULLS LAST, filmid) FILTER (isfinite(rating)) AS best_filmid
@@ -144,14 +170,17 @@ FROM actor_films WHERE film_year BETWEEN 1970 AND 1989 GROUP BY actorid"""
 ACTOR_FILMS_UNNEST = f"""
 SELECT actorid, (row_number() OVER (PARTITION BY actorid ORDER BY film_year, filmid))::INT AS film_number,
        filmid, film, votes, rating, quality_class, is_active
-FROM actor_films JOIN {_snapshots(1989)} USING (actorid) WHERE film_year BETWEEN 1970 AND 1989 AND current_year = 1989"""
+FROM actor_films JOIN {_snapshots(1989)} USING (actorid) WHERE film_year BETWEEN 1970 AND 1989
+    AND current_year = 1989"""
 
 ACTOR_TIER_TRANSITIONS = f"""
 WITH snapshots AS {_snapshots(1989)},
 moves AS (
     SELECT s.current_year, IF(p.actorid IS NULL, 'new', coalesce(p.quality_class, 'unrated')) AS from_class,
-           coalesce(s.quality_class, 'unrated') AS to_class, count(*) AS actors, count(*) FILTER (s.is_active) AS active_actors
-    FROM snapshots s LEFT JOIN snapshots p ON p.actorid = s.actorid AND p.current_year = s.current_year - 1 GROUP BY ALL)
+           coalesce(s.quality_class, 'unrated') AS to_class, count(*) AS actors,
+           count(*) FILTER (s.is_active) AS active_actors
+    FROM snapshots s LEFT JOIN snapshots p ON p.actorid = s.actorid AND p.current_year = s.current_year - 1
+    GROUP BY ALL)
 SELECT *, actors / sum(actors) OVER (PARTITION BY current_year, from_class) AS share FROM moves"""
 
 TOP_ACTORS_PER_YEAR = f"""
@@ -160,13 +189,15 @@ WITH careers AS (
     FROM {_snapshots(1989)} JOIN actor_films USING (actorid)
     WHERE is_active AND quality_class IS NOT NULL AND film_year BETWEEN 1970 AND current_year GROUP BY ALL)
 SELECT current_year, quality_class,
-       (row_number() OVER (PARTITION BY current_year, quality_class ORDER BY career_votes DESC, actorid))::INT AS place, actorid, career_votes
+       (row_number() OVER (PARTITION BY current_year, quality_class ORDER BY career_votes DESC,
+           actorid))::INT AS place, actorid, career_votes
 FROM careers QUALIFY place <= 10"""
 
 FILM_CAST_TIERS_AS_OF = f"""
 SELECT filmid, film_year, count(*) AS cast_size,
        count(*) FILTER (quality_class = 'star') AS star_actors, count(*) FILTER (quality_class = 'good') AS good_actors,
-       count(*) FILTER (quality_class = 'average') AS average_actors, count(*) FILTER (quality_class = 'bad') AS bad_actors,
+       count(*) FILTER (quality_class = 'average') AS average_actors,
+       count(*) FILTER (quality_class = 'bad') AS bad_actors,
        count(*) FILTER (quality_class IS NULL) AS untiered_actors
 FROM actor_films f LEFT JOIN {_snapshots(1989)} s ON s.actorid = f.actorid AND current_year = film_year - 1
 WHERE film_year BETWEEN 1970 AND 1989 GROUP BY filmid, film_year"""
@@ -174,4 +205,5 @@ WHERE film_year BETWEEN 1970 AND 1989 GROUP BY filmid, film_year"""
 FREQUENT_COSTARS = """
 SELECT a.actorid AS actorid_a, b.actorid AS actorid_b, count(*) AS shared_films,
        min(least(a.film_year, b.film_year)) AS first_year, max(greatest(a.film_year, b.film_year)) AS last_year
-FROM actor_films a JOIN actor_films b ON a.filmid = b.filmid AND a.actorid < b.actorid GROUP BY ALL HAVING count(*) > 1"""
+FROM actor_films a JOIN actor_films b ON a.filmid = b.filmid AND a.actorid < b.actorid GROUP BY ALL
+HAVING count(*) > 1"""

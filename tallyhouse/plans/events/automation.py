@@ -29,7 +29,9 @@ SIGNALS = {
 
 
 def _with_visitor(events: DataFrame) -> DataFrame:
-    return events.selectExpr("*", "IF(user_id IS NULL, 'device', 'user') AS visitor_type", "coalesce(user_id, device_id) AS visitor_id")
+    return events.selectExpr(
+        "*", "IF(user_id IS NULL, 'device', 'user') AS visitor_type", "coalesce(user_id, device_id) AS visitor_id"
+    )
 
 
 def score_visitors(events: DataFrame, devices: DataFrame) -> DataFrame:
@@ -38,13 +40,22 @@ def score_visitors(events: DataFrame, devices: DataFrame) -> DataFrame:
     The signals are taken as independent evidence. They are means over the visitor's active days, so
     a score does not rise with the length of the log.
     """
-    robots = devices.where(F.col("browser_type").rlike(_ROBOT_NAMES)).select("device_id", F.lit(True).alias("is_robot")).distinct()
-    hits = lookup_join(_with_visitor(events).where("visitor_id IS NOT NULL AND event_date IS NOT NULL"), robots, "device_id", "left")
-    days = hits.groupBy(*_VISITOR, "event_date").agg(
-        F.count("*").alias("hits"),
-        F.count_distinct("host").alias("hosts"),
-        F.expr("bit_count(bit_or(shiftleft(1, hour(event_time)))) AS hours"),
-        F.count("is_robot").alias("robot_hits"),
+    robots = devices.where(F.col("browser_type").rlike(_ROBOT_NAMES)).selectExpr("device_id", "true AS is_robot")
+    visits = (
+        _with_visitor(events)
+        .where("visitor_id IS NOT NULL AND event_date IS NOT NULL")
+        .groupBy(*_VISITOR, "event_date", "device_id", "host")
+        .agg(F.count("*").alias("hits"), F.expr("bit_or(shiftleft(1, hour(event_time))) AS hour_bits"))
+    )
+    days = (
+        lookup_join(visits, robots.distinct(), "device_id", "left")
+        .groupBy(*_VISITOR, "event_date")
+        .agg(
+            F.sum("hits").alias("hits"),
+            F.count_distinct("host").alias("hosts"),
+            F.expr("bit_count(bit_or(hour_bits)) AS hours"),
+            F.expr("sum(IF(is_robot, hits, 0)) AS robot_hits"),
+        )
     )
     visitors = days.groupBy(*_VISITOR).agg(
         F.sum("hits").alias("hits"),

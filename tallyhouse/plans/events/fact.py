@@ -24,7 +24,9 @@ def event_fact_rows(events: DataFrame, devices: DataFrame) -> DataFrame:
     return lookup_join(hits, browsers, "device_id", "left")
 
 
-def web_events_fact_load(spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date | None = None) -> DataFrame:
+def web_events_fact_load(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date | None = None
+) -> DataFrame:
     """Write the event log as a deduplicated fact with each hit's browser, stored by day.
 
     With ``day`` only that day is replaced. A load of all days also quarantines the rows without a time.
@@ -42,7 +44,12 @@ def web_events_fact_load(spark: SparkSession, source_dir: str, target_dir: str |
 
 def user_sessions(spark: SparkSession, source_dir: str, idle_minutes: int = 30) -> DataFrame:
     """Reduce the event log to one row per visit of a user, split where more than 30 minutes pass."""
-    hits = load_events(spark, source_dir).where("user_id IS NOT NULL AND event_time IS NOT NULL").select(*HIT_COLUMNS).distinct()
+    hits = (
+        load_events(spark, source_dir)
+        .where("user_id IS NOT NULL AND event_time IS NOT NULL")
+        .select(*HIT_COLUMNS)
+        .distinct()
+    )
     return (
         assign_sessions(hits, "user_id", "event_time", idle_minutes)
         .groupBy("user_id", "session_start")

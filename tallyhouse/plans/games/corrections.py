@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.facts import dedupe_rows, upsert_rows
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.common import distinct_periods
-from tallyhouse.plans.games.fact import LINE_KEY, NO_DATED_GAME, fact_rows, store_game_fact, store_game_lines, unloadable_lines
+from tallyhouse.plans.games.fact import (
+    LINE_KEY,
+    NO_DATED_GAME,
+    fact_rows,
+    store_game_fact,
+    store_game_lines,
+    unloadable_lines,
+)
 from tallyhouse.plans.model import CORRECTIONS_QUARANTINE, GAME_FACT, GAME_FACT_QUARANTINE, GAME_LINES
 from tallyhouse.session import materialize
 from tallyhouse.sources.deliveries import readable_rows, rejected_lines
@@ -27,7 +34,9 @@ def game_details_correction_upsert(spark: SparkSession, source_dir: str, target_
 
     delivery = load_table(spark, source_dir, "dump_lines")
     warehouse[CORRECTIONS_QUARANTINE].write(rejected_lines(delivery, "game_details"))
-    corrections = materialize(dedupe_rows(readable_rows(delivery, "game_details"), LINE_KEY, ["line_id"]).drop("line_id"))
+    corrections = materialize(
+        dedupe_rows(readable_rows(delivery, "game_details"), LINE_KEY, ["line_id"]).drop("line_id")
+    )
 
     stored = table.read()
     delta = corrections.join(stored.select(*LINE_KEY, "change_type"), list(LINE_KEY), "left").withColumn(
@@ -46,7 +55,9 @@ def game_fact_quarantine_replay(spark: SparkSession, source_dir: str, target_dir
     warehouse = Warehouse(spark, target_dir)
     fact, quarantine = warehouse[GAME_FACT], warehouse[GAME_FACT_QUARANTINE]
     if not (fact.exists and quarantine.exists):
-        store_game_fact(warehouse, load_table(spark, source_dir, "game_details"), load_table(spark, source_dir, "games"))
+        store_game_fact(
+            warehouse, load_table(spark, source_dir, "game_details"), load_table(spark, source_dir, "games")
+        )
 
     delivered = readable_rows(load_table(spark, source_dir, "dump_lines"), "games").where("game_date_est IS NOT NULL")
     late_games = materialize(dedupe_rows(delivered, ["game_id"], ["line_id"]).drop("line_id"))

@@ -41,7 +41,15 @@ COPIED_FROM_LINE = {
     **{f"m_{figure}": figure for figure in BOX_SCORE_FIGURES},
 }
 ANALYST_COLUMNS = tuple(name for name in GAME_FACT.columns if name.startswith(("dim_", "m_")))
-POINTS_COLUMNS = ("game_id", "dim_game_date", "dim_season", "dim_team_id", "dim_player_id", "dim_is_playing_at_home", "m_pts")
+POINTS_COLUMNS = (
+    "game_id",
+    "dim_game_date",
+    "dim_season",
+    "dim_team_id",
+    "dim_player_id",
+    "dim_is_playing_at_home",
+    "m_pts",
+)
 
 
 def _fact_columns() -> dict[str, Column]:

@@ -10,7 +10,9 @@ from tallyhouse.plans.games.teams import two_sided_games
 from tallyhouse.session import materialize
 
 
-def player_impact_ratings(spark: SparkSession, source_dir: str, target_dir: str | None = None, penalty: float = 20.0) -> DataFrame:
+def player_impact_ratings(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, penalty: float = 20.0
+) -> DataFrame:
     """Estimate each player's effect on the score margin by ridge regression over all games.
 
     A game's margin is modelled as the home edge, plus the impacts of the home players, minus those
@@ -28,4 +30,6 @@ def player_impact_ratings(spark: SparkSession, source_dir: str, target_dir: str
         .agg(F.expr("sum(IF(dim_is_playing_at_home, 1D, -1D)) AS value"), F.count("*").alias("lines"))
     )
     games_played = entries.groupBy("term").agg(F.sum("lines"))
-    return games_played.join(sparse_ridge(entries.drop("lines"), penalty), "term").toDF("player_id", "games_played", "impact", "home_edge")
+    return games_played.join(sparse_ridge(entries.drop("lines"), penalty), "term").toDF(
+        "player_id", "games_played", "impact", "home_edge"
+    )

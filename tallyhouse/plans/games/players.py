@@ -40,23 +40,31 @@ def player_changes(fact: DataFrame) -> DataFrame:
     return lines.groupBy("player_id", "current_season").agg(F.array(entry).alias("seasons"))
 
 
-def players_cumulated(spark: SparkSession, source_dir: str, target_dir: str | None = None, season: int = LATEST_SEASON) -> DataFrame:
+def players_cumulated(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, season: int = LATEST_SEASON
+) -> DataFrame:
     """Load one season of the cumulative player dimension from last season's snapshot and this season's fact.
 
     A new table is first given last season's snapshot. The fact is the warehouse's, if it has one.
     """
     warehouse = Warehouse(spark, target_dir)
     table, fact = warehouse[PLAYERS], warehouse[GAME_FACT]
-    changes = player_changes(fact.read()) if fact.exists else materialize(player_changes(game_fact(spark, source_dir, None)))
+    changes = (
+        player_changes(fact.read()) if fact.exists else materialize(player_changes(game_fact(spark, source_dir, None)))
+    )
     if not table.exists:
         table.write_snapshot(_with_idle(dimension_as_of(changes, PLAYER_DIMENSION, season - 1)), season - 1)
-    table.advance(season - 1, season, lambda previous: _with_idle(cumulate_dimension(previous, changes, PLAYER_DIMENSION, season)))
+    table.advance(
+        season - 1, season, lambda previous: _with_idle(cumulate_dimension(previous, changes, PLAYER_DIMENSION, season))
+    )
     return table.snapshot(season)
 
 
 def player_not_with_team_rate(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Give each player's percentage of games in which they were listed as not with the team."""
-    rates = flag_rate(game_fact(spark, source_dir, target_dir), ["dim_player_id"], "dim_not_with_team", F.max("dim_player_name"))
+    rates = flag_rate(
+        game_fact(spark, source_dir, target_dir), ["dim_player_id"], "dim_not_with_team", F.max("dim_player_name")
+    )
     return rates.toDF("player_id", "player_name", "games_listed", "not_with_team", "not_with_team_pct")
 
 
@@ -83,11 +91,16 @@ def player_rolling_form(spark: SparkSession, source_dir: str, target_dir: str |
     """Track each player's form game by game: the mean of the last ten, the career total and the days of rest."""
     played = _appearances(spark, source_dir, target_dir).where("pts IS NOT NULL")
     return rolling_totals(played, "player_id", "game_date", _TIE_BREAKERS, "pts", span=10).selectExpr(
-        *played.columns, "moving_mean AS avg_pts_last_10", "running_total AS career_pts", "days_since_previous AS rest_days"
+        *played.columns,
+        "moving_mean AS avg_pts_last_10",
+        "running_total AS career_pts",
+        "days_since_previous AS rest_days",
     )
 
 
-def player_scoring_streaks(spark: SparkSession, source_dir: str, target_dir: str | None = None, points: int = 10) -> DataFrame:
+def player_scoring_streaks(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, points: int = 10
+) -> DataFrame:
     """Find each player's longest run of consecutive games with at least ten points. The earliest wins a tie."""
     games = _appearances(spark, source_dir, target_dir).withColumn("scored", (F.col("pts") >= points).eqNullSafe(True))
     longest = F.expr("min(struct(-length, run, length, start_date, end_date)) FILTER (WHERE scored)")
@@ -95,7 +108,13 @@ def player_scoring_streaks(spark: SparkSession, source_dir: str, target_dir: str
         runs(games, "player_id", "game_date", _TIE_BREAKERS, "scored")
         .groupBy("player_id")
         .agg(F.count_if("scored").alias("streaks"), longest.alias("longest"))
-        .selectExpr("player_id", "streaks", "coalesce(longest.length, 0) AS longest_streak", "longest.start_date", "longest.end_date")
+        .selectExpr(
+            "player_id",
+            "streaks",
+            "coalesce(longest.length, 0) AS longest_streak",
+            "longest.start_date",
+            "longest.end_date",
+        )
     )
 
 
@@ -103,5 +122,11 @@ def player_team_history(spark: SparkSession, source_dir: str, target_dir: str |
     """Derive a type-2 history of the team each player belonged to. Teams A, B, A give three stints."""
     stints = runs(_appearances(spark, source_dir, target_dir), "player_id", "game_date", _TIE_BREAKERS, "team_id")
     return stints.selectExpr(
-        "player_id", "int(run) AS stint", "team_id", "start_date", "end_date", "length AS games_listed", "is_last AS is_current"
+        "player_id",
+        "int(run) AS stint",
+        "team_id",
+        "start_date",
+        "end_date",
+        "length AS games_listed",
+        "is_last AS is_current",
     )

@@ -17,14 +17,17 @@ _LINES = f"""(
 
 _FACT_COLUMNS = f"""
     game_date_est AS dim_game_date, season AS dim_season, team_id AS dim_team_id, player_id AS dim_player_id,
-    player_name AS dim_player_name, start_position AS dim_player_start_position, team_id = home_team_id AS dim_is_playing_at_home,
+    player_name AS dim_player_name, start_position AS dim_player_start_position,
+    team_id = home_team_id AS dim_is_playing_at_home,
     (comment_text LIKE '%DNP%') IS TRUE AS dim_did_not_play, (comment_text LIKE '%DND%') IS TRUE AS dim_did_not_dress,
     (comment_text LIKE '%NWT%') IS TRUE AS dim_not_with_team, {_MINUTES} AS m_minutes,
     {", ".join(f"{figure} AS m_{figure}" for figure in BOX_SCORE_FIGURES)}"""
 
 _IN_ORDER = "ORDER BY game_date_est, game_id, team_id"
 
-GAME_DETAILS_DEDUPE = f"SELECT * FROM game_details WHERE {_HAS_KEY} QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY {_GREATEST_FIRST}) = 1"
+GAME_DETAILS_DEDUPE = f"""
+SELECT * FROM game_details WHERE {_HAS_KEY}
+QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY {_GREATEST_FIRST}) = 1"""
 
 GAME_FACT_LOAD = f"SELECT {_FACT_COLUMNS} FROM {_LINES}"
 
@@ -61,19 +64,24 @@ UNION ALL SELECT *, 'inserted' FROM corrections ANTI JOIN kept USING ({_KEY})"""
 GAME_FACT_QUARANTINE_REPLAY = f"""
 WITH waiting AS (
     SELECT {_KEY}, max(pts) AS m_pts FROM game_details d
-    WHERE {_HAS_KEY} AND NOT EXISTS (FROM games g WHERE g.game_id = d.game_id AND game_date_est IS NOT NULL) GROUP BY ALL),
-late AS (SELECT * FROM {readable_rows_sql("games")} WHERE game_date_est IS NOT NULL QUALIFY line_id = max(line_id) OVER (PARTITION BY game_id))
-SELECT {_KEY}, IF(line_id IS NULL, 'waiting', 'released') AS status, game_date_est AS dim_game_date, season AS dim_season,
+    WHERE {_HAS_KEY} AND NOT EXISTS (FROM games g WHERE g.game_id = d.game_id AND game_date_est IS NOT NULL)
+    GROUP BY ALL),
+late AS (SELECT * FROM {readable_rows_sql("games")} WHERE game_date_est IS NOT NULL
+    QUALIFY line_id = max(line_id) OVER (PARTITION BY game_id))
+SELECT {_KEY}, IF(line_id IS NULL, 'waiting', 'released') AS status, game_date_est AS dim_game_date,
+       season AS dim_season,
        team_id = home_team_id AS dim_is_playing_at_home, m_pts
 FROM waiting LEFT JOIN late USING (game_id)"""
 
 PLAYER_NOT_WITH_TEAM_RATE = f"""
 SELECT player_id, max(player_name) AS player_name, count(*) AS games_listed,
-       count(*) FILTER (comment_text LIKE '%NWT%') AS not_with_team, 100 * not_with_team / games_listed AS not_with_team_pct
+       count(*) FILTER (comment_text LIKE '%NWT%') AS not_with_team,
+       100 * not_with_team / games_listed AS not_with_team_pct
 FROM {_LINES} GROUP BY player_id"""
 
 PLAYER_SEASON_TOTALS = f"""
-SELECT player_id, season, count(*) AS games_listed, count(pts) AS games_played, count(pts) FILTER (team_id = home_team_id) AS home_games,
+SELECT player_id, season, count(*) AS games_listed, count(pts) AS games_played,
+       count(pts) FILTER (team_id = home_team_id) AS home_games,
        coalesce(sum({_MINUTES}), 0) AS total_minutes, coalesce(sum(pts), 0)::BIGINT AS total_pts,
        coalesce(sum(reb), 0)::BIGINT AS total_reb, coalesce(sum(ast), 0)::BIGINT AS total_ast,
        total_pts / nullif(games_played, 0) AS pts_per_game,
@@ -81,17 +89,20 @@ SELECT player_id, season, count(*) AS games_listed, count(pts) AS games_played,
 FROM {_LINES} WHERE season IS NOT NULL GROUP BY player_id, season"""
 
 PLAYERS_CUMULATED = f"""
-SELECT player_id, list(struct_pack(season, games_played, pts := total_pts, reb := total_reb, ast := total_ast) ORDER BY season) AS seasons,
+SELECT player_id, list(struct_pack(season, games_played, pts := total_pts, reb := total_reb,
+    ast := total_ast) ORDER BY season) AS seasons,
        2022 AS current_season, max(season) = 2022 AS is_active, 2022 - max(season) AS seasons_idle
 FROM ({PLAYER_SEASON_TOTALS}) WHERE season <= 2022 GROUP BY player_id"""
 
 PLAYER_ROLLING_FORM = f"""
-SELECT player_id, game_id, team_id, game_date_est AS game_date, pts, avg(pts) OVER (w ROWS 9 PRECEDING) AS avg_pts_last_10,
+SELECT player_id, game_id, team_id, game_date_est AS game_date, pts,
+       avg(pts) OVER (w ROWS 9 PRECEDING) AS avg_pts_last_10,
        (sum(pts) OVER w)::BIGINT AS career_pts, (game_date_est - lag(game_date_est) OVER w)::INT AS rest_days
 FROM {_LINES} WHERE pts IS NOT NULL WINDOW w AS (PARTITION BY player_id {_IN_ORDER})"""
 
 PLAYER_SCORING_STREAKS = f"""
-WITH lines AS (SELECT *, count(*) FILTER (pts IS NULL OR pts < 10) OVER (PARTITION BY player_id {_IN_ORDER}) AS misses FROM {_LINES}),
+WITH lines AS (SELECT *, count(*) FILTER (pts IS NULL OR pts < 10) OVER (PARTITION BY player_id {_IN_ORDER}) AS misses
+    FROM {_LINES}),
 streaks AS (
     SELECT player_id, count(*) AS length, min(game_date_est) AS start_date, max(game_date_est) AS end_date,
            count(*) OVER (PARTITION BY player_id) AS number
@@ -101,25 +112,32 @@ SELECT player_id, coalesce(number, 0) AS streaks, coalesce(length, 0) AS longest
 FROM (SELECT DISTINCT player_id FROM lines) LEFT JOIN streaks USING (player_id)"""
 
 PLAYER_TEAM_HISTORY = f"""
-WITH moves AS (SELECT *, team_id IS DISTINCT FROM lag(team_id) OVER (PARTITION BY player_id {_IN_ORDER}) AS moved FROM {_LINES}),
+WITH moves AS (SELECT *, team_id IS DISTINCT FROM lag(team_id) OVER (PARTITION BY player_id {_IN_ORDER}) AS moved
+    FROM {_LINES}),
 stints AS (SELECT *, (count(*) FILTER (moved) OVER (PARTITION BY player_id {_IN_ORDER}))::INT AS stint FROM moves)
-SELECT player_id, stint, team_id, min(game_date_est) AS start_date, max(game_date_est) AS end_date, count(*) AS games_listed,
+SELECT player_id, stint, team_id, min(game_date_est) AS start_date, max(game_date_est) AS end_date,
+       count(*) AS games_listed,
        stint = max(stint) OVER (PARTITION BY player_id) AS is_current
 FROM stints GROUP BY player_id, stint, team_id"""
 
 GAME_POINTS_ROLLUP = f"""
 SELECT CASE grouping(player_id, team_id, season) WHEN 1 THEN 'player_team' WHEN 2 THEN 'player_season'
                                                  WHEN 4 THEN 'team_season' ELSE 'total' END AS grain,
-       player_id, team_id, season, count(*) AS fact_lines, count(DISTINCT game_id) AS games, coalesce(sum(pts), 0)::BIGINT AS total_pts
-FROM {_LINES} GROUP BY GROUPING SETS ((player_id, team_id), (player_id, season), (team_id, season), ()) HAVING count(*) > 0"""
+       player_id, team_id, season, count(*) AS fact_lines, count(DISTINCT game_id) AS games,
+       coalesce(sum(pts), 0)::BIGINT AS total_pts
+FROM {_LINES} GROUP BY GROUPING SETS ((player_id, team_id), (player_id, season), (team_id, season), ())
+HAVING count(*) > 0"""
 
 TEAM_SEASON_STANDINGS = f"""
 WITH scores AS (
     SELECT game_id, season, team_id, home_team_id, coalesce(sum(pts), 0) AS score FROM {_LINES} WHERE season IS NOT NULL
     GROUP BY game_id, season, team_id, home_team_id QUALIFY count(*) OVER (PARTITION BY game_id) = 2),
 records AS (
-    SELECT a.season, a.team_id, count(*) FILTER (a.score > b.score) AS wins, count(*) FILTER (a.score < b.score) AS losses,
-           count(*) FILTER (a.score = b.score) AS draws, count(*) FILTER (a.score > b.score AND a.team_id = a.home_team_id) AS home_wins,
+    SELECT a.season, a.team_id, count(*) FILTER (a.score > b.score) AS wins,
+           count(*) FILTER (a.score < b.score) AS losses,
+           count(*) FILTER (a.score = b.score) AS draws,
+           count(*) FILTER (a.score > b.score AND a.team_id = a.home_team_id) AS home_wins,
            sum(a.score)::BIGINT AS points_for, sum(b.score)::BIGINT AS points_against
     FROM scores a JOIN scores b ON a.game_id = b.game_id AND a.team_id != b.team_id GROUP BY ALL)
-SELECT *, (row_number() OVER (PARTITION BY season ORDER BY wins DESC, points_for - points_against DESC, team_id))::INT AS place FROM records"""
+SELECT *, (row_number() OVER (PARTITION BY season ORDER BY wins DESC, points_for - points_against DESC,
+    team_id))::INT AS place FROM records"""

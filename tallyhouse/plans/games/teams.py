@@ -16,8 +16,10 @@ GRAINS = {
 
 
 def two_sided_games(fact: DataFrame) -> DataFrame:
-    """The games with lines of exactly two teams. Sides ``one`` and ``two`` have ``team_id``, ``score`` and ``at_home``."""
-    scores = fact.groupBy("game_id", "dim_season", "dim_team_id", "dim_is_playing_at_home").agg(total("m_pts").alias("score"))
+    """The games with lines of exactly two teams, as sides ``one`` and ``two`` with their team, score and venue."""
+    scores = fact.groupBy("game_id", "dim_season", "dim_team_id", "dim_is_playing_at_home").agg(
+        total("m_pts").alias("score")
+    )
     side = F.expr("struct(dim_team_id AS team_id, score, dim_is_playing_at_home IS TRUE AS at_home)")
     return (
         scores.groupBy("game_id", "dim_season")

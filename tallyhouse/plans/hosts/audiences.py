@@ -22,7 +22,9 @@ def _visits(spark: SparkSession, source_dir: str) -> DataFrame:
     return events.selectExpr("host AS host_name", "event_date AS visit_date", "user_id")
 
 
-def approx_host_monthly_visitors(spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date | None = None) -> DataFrame:
+def approx_host_monthly_visitors(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date | None = None
+) -> DataFrame:
     """Estimate each host's monthly unique visitors from small stored sketches, one per host and day.
 
     With ``day`` only that day's sketches are written, and the others are taken as stored.
@@ -61,7 +63,9 @@ def approx_visitor_hit_quantiles(spark: SparkSession, source_dir: str) -> DataFr
     )
 
 
-def similar_host_audiences(spark: SparkSession, source_dir: str, min_jaccard: float = 0.5, min_users: int = 5) -> DataFrame:
+def similar_host_audiences(
+    spark: SparkSession, source_dir: str, min_jaccard: float = 0.5, min_users: int = 5
+) -> DataFrame:
     """Find all pairs of hosts with largely the same visitors, such as mirrors and sister hosts."""
     audiences = load_events(spark, source_dir).selectExpr("user_id AS member", "host AS group").dropna().distinct()
     pairs = similar_groups(audiences, Fraction(min_jaccard).limit_denominator(1000), min_users)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.date_lists import HOST_DATES
-from tallyhouse.periods import FIRST_DAY, LATEST_DAY, MONTH_END, WEEK_DAYS, is_month_end
+from tallyhouse.periods import FIRST_DAY, LATEST_DAY, MONTH_END, WEEK_DAYS, days_between, is_month_end
 from tallyhouse.plans.daily import run_daily_load, store_all_dates
 from tallyhouse.plans.model import HOSTS
 from tallyhouse.sources.raw import load_events
@@ -27,11 +27,22 @@ def expire_snapshots(table: Table, keep_latest: int = WEEK_DAYS) -> list[date]:
     return expired
 
 
-def hosts_cumulated_daily_load(spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date = MONTH_END) -> DataFrame:
+def hosts_cumulated_daily_load(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date = MONTH_END
+) -> DataFrame:
     """Advance each host's list of active dates by one day, and return the stored snapshot."""
     return run_daily_load(Warehouse(spark, target_dir)[HOSTS], load_events(spark, source_dir), HOST_DATES, day)
 
 
+def hosts_cumulated_backfill(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, start: date = FIRST_DAY, day: date = LATEST_DAY
+) -> DataFrame:
+    """Store every daily snapshot of the hosts' date lists in one pass over the events."""
+    table = Warehouse(spark, target_dir)[HOSTS]
+    store_all_dates(table, load_events(spark, source_dir), HOST_DATES, start, day)
+    return table.read(days_between(start, day))
+
+
 def snapshot_retention(
     spark: SparkSession,
     source_dir: str,

@@ -41,8 +41,12 @@ def host_traffic_forecast(spark: SparkSession, source_dir: str, day: date = LATE
         daily.groupBy("host_name")
         .agg(F.min("event_date").alias("opened"), map_of("event_date", "count").alias("hits"))
         .where(F.col("opened") <= cutoff)
-        .withColumn("adjusted", F.sort_array(F.transform(open_days, lambda when: hits_on(when) / factors[F.weekday(when)])))
-        .withColumn("level", F.expr("(adjusted[int((size(adjusted) - 1) div 2)] + adjusted[int(size(adjusted) div 2)]) / 2"))
+        .withColumn(
+            "adjusted", F.sort_array(F.transform(open_days, lambda when: hits_on(when) / factors[F.weekday(when)]))
+        )
+        .withColumn(
+            "level", F.expr("(adjusted[int((size(adjusted) - 1) div 2)] + adjusted[int(size(adjusted) div 2)]) / 2")
+        )
     )
     return date_spine(hosts, cutoff + DAY, day, "forecast_date").select(
         "host_name",

@@ -5,9 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.quality import array_length_histogram
-from tallyhouse.operators.reduced import METRIC_ARRAYS, daily_metrics, reduce_month_backfill, reduce_month_step, replace_days
+from tallyhouse.operators.reduced import (
+    METRIC_ARRAYS,
+    daily_metrics,
+    reduce_month_backfill,
+    reduce_month_step,
+    replace_days,
+)
 from tallyhouse.periods import DAY, LATEST_DAY, MONTH_END, MONTH_START, days_between, month_of
 from tallyhouse.plans.common import IntegrityError, distinct_periods, received_by
 from tallyhouse.plans.model import HOST_MONTHS
@@ -69,11 +74,12 @@ def restate_months(table: Table, events: DataFrame, late_events: DataFrame) -> N
     """
     through = loaded_through(table)
     loaded_late = late_events.where(F.col("host").isNotNull() & (F.col("event_date") <= through))
-    stale = materialize(loaded_late.select("host", "event_date").distinct())
-    if days := distinct_periods(stale, "event_date"):
-        recount = lookup_join(events.where(F.col("event_date").isin(days)), stale, ["host", "event_date"], "left_semi")
+    stale = materialize(loaded_late.selectExpr("host AS host_name", "event_date AS visit_date").distinct())
+    if days := distinct_periods(stale, "visit_date"):
+        # If the stale keys are few enough to broadcast, Spark moves this join in front of the count.
+        recount = host_days(events.where(F.col("event_date").isin(days))).join(stale, stale.columns, "left_semi")
         months = {month_of(day) for day in days}
-        table.write(replace_days(table.read(months), host_days(recount), "host_name", through), months)
+        table.write(replace_days(table.read(months), recount, "host_name", through), months)
 
 
 def check_array_lengths(reduced: DataFrame) -> None:
@@ -115,14 +121,18 @@ def host_activity_reduced_daily_load(
     return table.read()
 
 
-def host_activity_reduced_backfill(spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date = LATEST_DAY) -> DataFrame:
+def host_activity_reduced_backfill(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date = LATEST_DAY
+) -> DataFrame:
     """Build and store the hosts' monthly arrays for all months in one pass over the events."""
     table = Warehouse(spark, target_dir)[HOST_MONTHS]
     store_all_months(table, load_events(spark, source_dir), day)
     return table.read()
 
 
-def host_activity_late_upsert(spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date = MONTH_END) -> DataFrame:
+def host_activity_late_upsert(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date = MONTH_END
+) -> DataFrame:
     """Correct the stored monthly arrays for the events that had not arrived when a day ended.
 
     A new table is first loaded as it stood then. Returns the table, with each row's ``change_type``.
@@ -134,5 +144,11 @@ def host_activity_late_upsert(spark: SparkSession, source_dir: str, target_dir:
     arrays = F.struct(*METRIC_ARRAYS)
     before = table.read().select(*HOST_MONTHS.key, arrays.alias("before"))
     restate_months(table, events, events.where(~received_by(day)))
-    change_type = F.when(F.col("before").isNull(), "inserted").when(F.col("before") != arrays, "updated").otherwise("unchanged")
-    return table.read().join(before, list(HOST_MONTHS.key), "left").select(*HOST_MONTHS.columns, change_type.alias("change_type"))
+    change_type = (
+        F.when(F.col("before").isNull(), "inserted").when(F.col("before") != arrays, "updated").otherwise("unchanged")
+    )
+    return (
+        table.read()
+        .join(before, list(HOST_MONTHS.key), "left")
+        .select(*HOST_MONTHS.columns, change_type.alias("change_type"))
+    )

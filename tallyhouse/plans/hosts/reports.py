@@ -13,10 +13,14 @@ from tallyhouse.periods import DAY, FIRST_DAY, LATEST_DAY, MONTH_DAYS, WEEK_DAYS
 from tallyhouse.plans.hosts.reduced import host_months
 
 
-def hit_array_length_check(spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date = LATEST_DAY) -> DataFrame:
+def hit_array_length_check(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date = LATEST_DAY
+) -> DataFrame:
     """Count each month's hosts by array length, and total their hits. One length per month is healthy."""
     total_hits = F.sum(array_total(F.col("hit_array"))).alias("total_hits")
-    lengths = array_length_histogram(host_months(spark, source_dir, target_dir, day), "hit_array", ["month_start"], total_hits)
+    lengths = array_length_histogram(
+        host_months(spark, source_dir, target_dir, day), "hit_array", ["month_start"], total_hits
+    )
     return lengths.withColumnRenamed("rows", "hosts")
 
 
@@ -24,11 +28,17 @@ def host_first_days_hits(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date = date(2023, 2, 2), days: int = 3
 ) -> DataFrame:
     """Sum the hits of the first three days of each month, per host and, under a null host, over all hosts."""
-    months = host_months(spark, source_dir, target_dir, day).withColumn("host_name", F.expr("explode(array(host_name, NULL))"))
-    return sum_positions(months, ["host_name", "month_start"], "hit_array", days).withColumnRenamed("hit_array", "first_days_hits")
+    months = host_months(spark, source_dir, target_dir, day).withColumn(
+        "host_name", F.expr("explode(array(host_name, NULL))")
+    )
+    return sum_positions(months, ["host_name", "month_start"], "hit_array", days).withColumnRenamed(
+        "hit_array", "first_days_hits"
+    )
 
 
-def site_monthly_rollup(spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date = LATEST_DAY) -> DataFrame:
+def site_monthly_rollup(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date = LATEST_DAY
+) -> DataFrame:
     """Roll the hosts' monthly hit arrays up to their sites, slot by slot."""
     months = host_months(spark, source_dir, target_dir, day).withColumn("site", site_of(F.col("host_name")))
     return (

@@ -48,7 +48,9 @@ IMPORTED_HISTORY = TableSpec(
     {name: data_type for name, data_type in ACTORS_HISTORY.columns.items() if name != "actor_name"},
     period="current_year",
 )
-IMPORTED_HISTORY_QUARANTINE = TableSpec("imported_actor_history_quarantine", ACTORS_HISTORY.columns, period="current_year")
+IMPORTED_HISTORY_QUARANTINE = TableSpec(
+    "imported_actor_history_quarantine", ACTORS_HISTORY.columns, period="current_year"
+)
 CHECKED_HISTORY = TableSpec("checked_actor_history", ACTORS_HISTORY.columns)
 CHECKED_HISTORY_QUARANTINE = TableSpec(
     "checked_actor_history_quarantine", {**ACTORS_HISTORY.columns, "broken_rules": "array<string>"}
@@ -129,7 +131,9 @@ USERS = TableSpec(
     not_null=("user_id", "dates_active", "user_current_date"),
     bucket_by="user_id",
 )
-CURRENT_USERS = TableSpec("users_current", {"user_id": "bigint", "dates_active": "array<date>"}, key=("user_id",), bucket_by="user_id")
+CURRENT_USERS = TableSpec(
+    "users_current", {"user_id": "bigint", "dates_active": "array<date>"}, key=("user_id",), bucket_by="user_id"
+)
 
 USER_BITMAPS = TableSpec(
     "user_bitmaps",
@@ -146,7 +150,9 @@ USER_DEVICES = TableSpec(
     not_null=("user_id",),
     bucket_by="user_id",
 )
-USER_DEVICES_QUARANTINE = TableSpec("user_devices_quarantine", {**IMPORT_TABLES["device_activity_import"], "reason": "string"})
+USER_DEVICES_QUARANTINE = TableSpec(
+    "user_devices_quarantine", {**IMPORT_TABLES["device_activity_import"], "reason": "string"}
+)
 
 HOSTS = TableSpec(
     "hosts_cumulated",
@@ -190,6 +196,8 @@ HOST_DAILY_CLOSE = TableSpec(
 )
 LATE_EVENTS = TableSpec("late_web_events", SOURCE_TABLES["web_events"])
 
+CORE_TABLES = (ACTORS, ACTORS_HISTORY, GAME_FACT, USERS, HOSTS, USER_DEVICES, HOST_MONTHS)
+
 # Text deliveries
 
 RESTORED_TABLES = {

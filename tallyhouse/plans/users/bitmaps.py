@@ -25,7 +25,11 @@ def user_bitmaps(spark: SparkSession, source_dir: str, target_dir: str | None, s
 
 
 def user_activity_flags(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, start: date = MONTH_START, day: date = MONTH_END
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    start: date = MONTH_START,
+    day: date = MONTH_END,
 ) -> DataFrame:
     """Pack each user's month into 32 bits and flag the monthly, weekly and daily active users.
 
@@ -36,7 +40,11 @@ def user_activity_flags(
 
 
 def user_day_spine(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, start: date = MONTH_START, day: date = MONTH_END
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    start: date = MONTH_START,
+    day: date = MONTH_END,
 ) -> DataFrame:
     """Expand the date lists to one row per user and day of a month, idle days included, with the day's bit."""
     bit_value = F.col("activity_bits").bitwiseAND(day_bit(F.col("calendar_date"), day))
@@ -45,7 +53,11 @@ def user_day_spine(
 
 
 def active_days_histogram(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, start: date = MONTH_START, day: date = MONTH_END
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    start: date = MONTH_START,
+    day: date = MONTH_END,
 ) -> DataFrame:
     """Count the users by how many days of a month they were active."""
     length = window_days(start, day)
@@ -67,12 +79,19 @@ def active_days_histogram(
         counts.unionByName(top, allowMissingColumns=True)
         .withColumn("active_days", F.expr("explode(sequence(0, own_days))"))
         .groupBy("active_days")
-        .agg(*[total(F.when(exactly, F.col(name))).alias(name) for name in counts.columns[1:]], total("users").alias("users_at_least"))
+        .agg(
+            *[total(F.when(exactly, F.col(name))).alias(name) for name in counts.columns[1:]],
+            total("users").alias("users_at_least"),
+        )
     )
 
 
 def user_bitmap_daily_roll(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, start: date = date(2023, 2, 10), day: date = LATEST_DAY
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    start: date = date(2023, 2, 10),
+    day: date = LATEST_DAY,
 ) -> DataFrame:
     """Keep only a rolling 31-day bitmap per user, and advance it for each day from ``start`` to ``day``.
 
@@ -87,4 +106,6 @@ def user_bitmap_daily_roll(
         table.write_snapshot(bitmaps.withColumn("as_of_date", F.lit(last)), last)
     for today in days_between(start, day):
         table.advance(today - DAY, today, partial(roll_bitmaps, events=events, layout=USER_DATES, day=today))
-    return table.snapshot(day).selectExpr("user_id", "activity_bits", "bit_count(activity_bits) AS active_days", "as_of_date")
+    return table.snapshot(day).selectExpr(
+        "user_id", "activity_bits", "bit_count(activity_bits) AS active_days", "as_of_date"
+    )

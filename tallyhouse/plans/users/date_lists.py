@@ -51,7 +51,8 @@ def restate_users(table: Table, late_events: DataFrame) -> DataFrame:
         kept = table.read(stale_days).join(affected, is_stale, "left_anti")
         table.write(kept.unionByName(restated.select(*USERS.columns)), stale_days)
 
-    return restated.withColumn("dates_added", F.expr("size(filter(gained, day -> day <= user_current_date))")).selectExpr(
+    dates_added = F.expr("size(filter(gained, day -> day <= user_current_date))")
+    return restated.withColumn("dates_added", dates_added).selectExpr(
         "user_id",
         "user_current_date",
         "dates_active",
@@ -60,7 +61,9 @@ def restate_users(table: Table, late_events: DataFrame) -> DataFrame:
     )
 
 
-def users_cumulated_daily_load(spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date = MONTH_END) -> DataFrame:
+def users_cumulated_daily_load(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date = MONTH_END
+) -> DataFrame:
     """Advance each user's list of active dates by one day, and return the stored snapshot."""
     return run_daily_load(Warehouse(spark, target_dir)[USERS], load_events(spark, source_dir), USER_DATES, day)
 
@@ -75,7 +78,11 @@ def users_cumulated_backfill(
 
 
 def users_cumulated_late_restatement(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, start: date = MONTH_START, day: date = MONTH_END
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    start: date = MONTH_START,
+    day: date = MONTH_END,
 ) -> DataFrame:
     """Restate the user snapshots that late events have made stale, and return the rows that changed.
 
@@ -89,18 +96,28 @@ def users_cumulated_late_restatement(
     return restate_users(table, events.where(~received_by(day)))
 
 
-def user_snapshot_lookup(spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date = MONTH_END) -> DataFrame:
-    """Look up the stored state, as of one day, of the users whom the earlier tracker knew.
+def user_snapshot_lookup(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    day: date | None = MONTH_END,
+    keys_from: str | None = "device_activity_import",
+) -> DataFrame:
+    """Look up the stored state of some users as of one day.
 
-    A new table is first given the snapshots of that day and its two neighbours.
+    The users are those of the raw table ``keys_from``. None for that gives all users, and None for
+    ``day`` all stored days. A new table is first given the snapshots of the day and its two neighbours.
     """
     table = Warehouse(spark, target_dir)[USERS]
     if not table.exists:
-        store_all_dates(table, load_events(spark, source_dir), USER_DATES, day - DAY, day + DAY)
-    wanted = load_table(spark, source_dir, "device_activity_import")
+        middle = day or MONTH_END
+        store_all_dates(table, load_events(spark, source_dir), USER_DATES, middle - DAY, middle + DAY)
+    wanted = load_table(spark, source_dir, keys_from) if keys_from else None
     return snapshot_lookup(table.read(), "user_id", "user_current_date", at=day, keys=wanted)
 
 
-def user_activity_streaks(spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date = LATEST_DAY) -> DataFrame:
+def user_activity_streaks(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date = LATEST_DAY
+) -> DataFrame:
     """Find each user's longest and current run of consecutive active days, and their longest absence."""
     return streak_summary(user_snapshot(spark, source_dir, target_dir, day), USER_DATES)

@@ -39,7 +39,9 @@ def activity_maps(spark: SparkSession, source_dir: str, target_dir: str | None)
     return build_activity_map(load_events(spark, source_dir), load_table(spark, source_dir, "devices"))
 
 
-def merge_event_batch(table: Table, events: DataFrame, devices: DataFrame, first: date | None, last: date | None) -> None:
+def merge_event_batch(
+    table: Table, events: DataFrame, devices: DataFrame, first: date | None, last: date | None
+) -> None:
     """Merge the events of a range of days into the stored maps."""
     if first:
         events = events.where(F.col("event_date") >= first)
@@ -115,25 +117,39 @@ def user_devices_json_export(
     return read_json_lines(spark, export_dir, USER_DEVICES.columns)
 
 
-def user_devices_reconcile(spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date = MONTH_END) -> DataFrame:
+def user_devices_reconcile(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date = MONTH_END
+) -> DataFrame:
     """Compare the stored maps with a fresh computation up to a day, in both directions and by content.
 
     Without a warehouse, the stored side is what a load at the end of that day would have held.
     """
     events, devices = load_events(spark, source_dir), load_table(spark, source_dir, "devices")
-    stored = activity_maps(spark, source_dir, target_dir) if target_dir else build_activity_map(events.where(received_by(day)), devices)
+    stored = (
+        activity_maps(spark, source_dir, target_dir)
+        if target_dir
+        else build_activity_map(events.where(received_by(day)), devices)
+    )
     return map_differences(stored, build_activity_map(events.where(F.col("event_date") <= day), devices))
 
 
 def user_devices_datelist_int(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, start: date = MONTH_START, day: date = MONTH_END
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    start: date = MONTH_START,
+    day: date = MONTH_END,
 ) -> DataFrame:
     """Turn each user's map into a day-by-day vector of zeros and ones for a month."""
     return activity_vector(activity_maps(spark, source_dir, target_dir), start, day)
 
 
 def user_browser_bitmaps(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, start: date = MONTH_START, day: date = MONTH_END
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    start: date = MONTH_START,
+    day: date = MONTH_END,
 ) -> DataFrame:
     """Encode a month of each user's activity in each browser as one integer."""
     bitmaps = category_bitmap(activity_maps(spark, source_dir, target_dir), start, day)

@@ -107,12 +107,16 @@ def cohort_retention(
     )
     return (
         cohorts.withColumn("days_since", F.explode(F.sequence(F.lit(0), F.datediff(F.lit(day), "cohort_date"))))
-        .selectExpr("cohort_date", "days_since", "active[0] AS cohort_size", "coalesce(active[days_since], 0) AS active_users")
+        .selectExpr(
+            "cohort_date", "days_since", "active[0] AS cohort_size", "coalesce(active[days_since], 0) AS active_users"
+        )
         .withColumn("retention", F.col("active_users") / F.col("cohort_size"))
     )
 
 
-def approx_rolling_active_users(spark: SparkSession, source_dir: str, start: date = FIRST_DAY, day: date = LATEST_DAY) -> DataFrame:
+def approx_rolling_active_users(
+    spark: SparkSession, source_dir: str, start: date = FIRST_DAY, day: date = LATEST_DAY
+) -> DataFrame:
     """Estimate each browser's weekly and monthly active users for every day, by merging daily sketches."""
     sketches = (
         browser_days(load_events(spark, source_dir), load_table(spark, source_dir, "devices"))
@@ -124,5 +128,10 @@ def approx_rolling_active_users(spark: SparkSession, source_dir: str, start: dat
     return (
         date_spine(sketches, start, day, "snapshot_date")
         .groupBy("browser_type", "snapshot_date")
-        .agg(*[estimate_union(F.when(age.between(0, days - 1), F.col("users"))).alias(name) for name, days in spans.items()])
+        .agg(
+            *[
+                estimate_union(F.when(age.between(0, days - 1), F.col("users"))).alias(name)
+                for name, days in spans.items()
+            ]
+        )
     )

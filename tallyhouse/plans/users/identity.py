@@ -16,7 +16,9 @@ def user_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     components = connected_components(uses.where("group IS NOT NULL"))
 
     def clustered(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, components, "member", "left").withColumn("cluster_id", F.coalesce("component", "member"))
+        return lookup_join(rows, components, "member", "left").withColumn(
+            "cluster_id", F.coalesce("component", "member")
+        )
 
     sizes = (
         clustered(uses)
@@ -24,4 +26,6 @@ def user_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.count_distinct("member").alias("cluster_users"), F.count_distinct("group").alias("cluster_devices"))
     )
     users = clustered(uses.select("member").distinct())
-    return lookup_join(users, sizes, "cluster_id").selectExpr("member AS user_id", "cluster_id", "cluster_users", "cluster_devices")
+    return lookup_join(users, sizes, "cluster_id").selectExpr(
+        "member AS user_id", "cluster_id", "cluster_users", "cluster_devices"
+    )

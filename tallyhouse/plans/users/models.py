@@ -42,7 +42,9 @@ def _churn_features() -> list[Column]:
     return [*map(F.log1p, _HABITS), F.expr("active_days / known_days"), F.log1p(usual_gaps_missed)]
 
 
-def user_churn_model(spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date = LATEST_DAY) -> DataFrame:
+def user_churn_model(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date = LATEST_DAY
+) -> DataFrame:
     """Estimate who stays away in the week that ends on a day, from what was known before that week.
 
     A logistic model is trained on the week before it. Users with the same habits are trained on as
@@ -77,7 +79,11 @@ def user_activity_segments(
     if users.isEmpty():
         labelled = users.withColumn("segment", F.lit(0))
     else:
-        points = users.groupBy("activity_bits").count().sortWithinPartitions("activity_bits").withColumn("features", pattern)
-        model = KMeans(k=segments, weightCol="count", predictionCol="segment", solver="row", seed=1, tol=1e-3).fit(points)
+        points = (
+            users.groupBy("activity_bits").count().sortWithinPartitions("activity_bits").withColumn("features", pattern)
+        )
+        model = KMeans(
+            k=segments, weightCol="count", predictionCol="segment", solver="row", seed=1, tol=1e-3
+        ).fit(points)
         labelled = model.transform(users.withColumn("features", pattern))
     return labelled.select("user_id", F.bit_count("activity_bits").alias("active_days"), "segment")

@@ -8,7 +8,9 @@ def _days(first: str, last: str, name: str) -> str:
 
 
 def _user_days(condition: str = "true") -> str:
-    return f"(SELECT DISTINCT user_id, event_time::DATE AS day FROM web_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL AND {condition})"
+    return f"""(
+    SELECT DISTINCT user_id, event_time::DATE AS day FROM web_events
+    WHERE user_id IS NOT NULL AND event_time IS NOT NULL AND {condition})"""
 
 
 def _snapshots(first: str, last: str, condition: str = "true") -> str:
@@ -24,7 +26,9 @@ _BROWSER_HITS = """(
 
 
 def _browser_dates(condition: str = "true") -> str:
-    return f"(SELECT user_id, browser_type, list(DISTINCT day ORDER BY day) AS dates_active FROM {_BROWSER_HITS} WHERE {condition} GROUP BY ALL)"
+    return f"""(
+    SELECT user_id, browser_type, list(DISTINCT day ORDER BY day) AS dates_active
+    FROM {_BROWSER_HITS} WHERE {condition} GROUP BY ALL)"""
 
 
 def _map_entries(condition: str) -> str:
@@ -43,7 +47,8 @@ USERS_CUMULATED_BACKFILL = f"SELECT * FROM {_snapshots('2022-12-19', '2023-02-12
 USERS_CUMULATED_LATE_RESTATEMENT = f"""
 SELECT user_id, user_current_date, n.dates_active, IF(o.dates_active IS NULL, 'inserted', 'updated') AS change_type,
        (len(n.dates_active) - coalesce(len(o.dates_active), 0))::INT AS dates_added
-FROM {_snapshots("2023-01-01", "2023-01-31")} n LEFT JOIN {_snapshots("2023-01-01", "2023-01-31", _TIMELY)} o USING (user_id, user_current_date)
+FROM {_snapshots("2023-01-01", "2023-01-31")} n LEFT JOIN {_snapshots("2023-01-01", "2023-01-31", _TIMELY)} o
+    USING (user_id, user_current_date)
 WHERE n.dates_active IS DISTINCT FROM o.dates_active"""
 
 USER_SNAPSHOT_LOOKUP = f"{USERS_CUMULATED_DAILY_LOAD} WHERE user_id IN (SELECT user_id FROM device_activity_import)"
@@ -51,15 +56,18 @@ USER_SNAPSHOT_LOOKUP = f"{USERS_CUMULATED_DAILY_LOAD} WHERE user_id IN (SELECT u
 USER_ACTIVITY_STREAKS = f"""
 WITH days AS (SELECT *, day - (row_number() OVER w)::INT AS island, day - lag(day) OVER w - 1 AS gap
               FROM {_user_days()} WHERE day <= DATE '2023-02-12' WINDOW w AS (PARTITION BY user_id ORDER BY day)),
-streaks AS (SELECT user_id, count(*) AS length, min(day) AS first_day, max(day) AS final_day, max(gap) AS gap FROM days GROUP BY user_id, island)
+streaks AS (SELECT user_id, count(*) AS length, min(day) AS first_day, max(day) AS final_day, max(gap) AS gap FROM days
+    GROUP BY user_id, island)
 SELECT user_id, sum(length)::INT AS active_days, count(*)::INT AS streaks, max(length)::INT AS longest_streak,
        first(first_day ORDER BY length DESC, first_day) AS longest_start,
-       max(IF(final_day = DATE '2023-02-12', length, 0))::INT AS current_streak, coalesce(max(gap), 0)::INT AS longest_gap
+       max(IF(final_day = DATE '2023-02-12', length, 0))::INT AS current_streak,
+       coalesce(max(gap), 0)::INT AS longest_gap
 FROM streaks GROUP BY user_id"""
 
 USER_ACTIVITY_FLAGS = f"""
 SELECT user_id, dates_active, {_JANUARY_BITS} AS activity_bits, lpad(bin(activity_bits), 32, '0') AS bit_string,
-       dates_active[-1] >= DATE '2023-01-01' AS dim_monthly_active, dates_active[-1] >= DATE '2023-01-25' AS dim_weekly_active,
+       dates_active[-1] >= DATE '2023-01-01' AS dim_monthly_active,
+       dates_active[-1] >= DATE '2023-01-25' AS dim_weekly_active,
        dates_active[-1] = DATE '2023-01-31' AS dim_daily_active
 FROM ({USERS_CUMULATED_DAILY_LOAD})"""
 
@@ -70,42 +78,53 @@ FROM (SELECT *, DATE '2023-01-01' + unnest(range(31))::INT AS calendar_date FROM
 
 ACTIVE_DAYS_HISTOGRAM = f"""
 WITH users AS (
-    SELECT count(*) FILTER (day >= DATE '2023-01-01') AS days, count(*) FILTER (day >= DATE '2023-01-01' AND isodow(day) < 6) AS workdays,
+    SELECT count(*) FILTER (day >= DATE '2023-01-01') AS days,
+           count(*) FILTER (day >= DATE '2023-01-01' AND isodow(day) < 6) AS workdays,
            max(day) >= DATE '2023-01-25' AS weekly
     FROM {_user_days()} WHERE day <= DATE '2023-01-31' GROUP BY user_id)
-SELECT n::INT AS active_days, count(*) FILTER (days = n) AS users, count(*) FILTER (days = n AND n > 0 AND workdays = 0) AS weekend_only_users,
+SELECT n::INT AS active_days, count(*) FILTER (days = n) AS users,
+       count(*) FILTER (days = n AND n > 0 AND workdays = 0) AS weekend_only_users,
        count(*) FILTER (days = n AND weekly) AS weekly_active_users, count(days) AS users_at_least
 FROM range(32) t(n) LEFT JOIN users ON days >= n GROUP BY n"""
 
 USER_BITMAP_DAILY_ROLL = f"""
-SELECT user_id, sum(1::BIGINT << (31 - (DATE '2023-02-12' - day)))::BIGINT AS activity_bits, count(*)::INT AS active_days,
+SELECT user_id, sum(1::BIGINT << (31 - (DATE '2023-02-12' - day)))::BIGINT AS activity_bits,
+       count(*)::INT AS active_days,
        DATE '2023-02-12' AS as_of_date
 FROM {_user_days()} WHERE day BETWEEN DATE '2023-01-13' AND DATE '2023-02-12' GROUP BY user_id"""
 
 ACTIVE_USER_COUNTS = f"""
 SELECT snapshot_date, count(DISTINCT user_id) FILTER (day = snapshot_date) AS daily_active,
-       count(DISTINCT user_id) FILTER (day > snapshot_date - 7) AS weekly_active, count(DISTINCT user_id) AS monthly_active,
+       count(DISTINCT user_id) FILTER (day > snapshot_date - 7) AS weekly_active,
+       count(DISTINCT user_id) AS monthly_active,
        daily_active / nullif(monthly_active, 0) AS stickiness
-FROM {_REPORT_DAYS} LEFT JOIN {_user_days()} ON day BETWEEN snapshot_date - 30 AND snapshot_date GROUP BY snapshot_date"""
+FROM {_REPORT_DAYS} LEFT JOIN {_user_days()} ON day BETWEEN snapshot_date - 30 AND snapshot_date
+GROUP BY snapshot_date"""
 
 USER_GROWTH_ACCOUNTING = f"""
 WITH states AS (
     SELECT user_current_date AS snapshot_date, dates_active[1] = user_current_date AS is_new,
-           list_contains(dates_active, user_current_date) AS today, list_contains(dates_active, user_current_date - 1) AS day_before
+           list_contains(dates_active, user_current_date) AS today,
+           list_contains(dates_active, user_current_date - 1) AS day_before
     FROM ({USERS_CUMULATED_BACKFILL}))
 SELECT snapshot_date, count(*) FILTER (is_new) AS new_users, count(*) FILTER (today AND day_before) AS retained_users,
        count(*) FILTER (today AND NOT day_before AND NOT is_new) AS resurrected_users,
-       count(*) FILTER (day_before AND NOT today) AS churned_users, count(*) FILTER (NOT day_before AND NOT today) AS stale_users
+       count(*) FILTER (day_before AND NOT today) AS churned_users,
+       count(*) FILTER (NOT day_before AND NOT today) AS stale_users
 FROM {_REPORT_DAYS} LEFT JOIN states USING (snapshot_date) GROUP BY snapshot_date"""
 
 COHORT_RETENTION = f"""
-SELECT dates_active[1] AS cohort_date, (user_current_date - dates_active[1])::INT AS days_since, count(*) AS cohort_size,
-       count(*) FILTER (list_contains(dates_active, user_current_date)) AS active_users, active_users / cohort_size AS retention
+SELECT dates_active[1] AS cohort_date, (user_current_date - dates_active[1])::INT AS days_since,
+       count(*) AS cohort_size,
+       count(*) FILTER (list_contains(dates_active, user_current_date)) AS active_users,
+       active_users / cohort_size AS retention
 FROM ({USERS_CUMULATED_BACKFILL}) WHERE dates_active[1] >= DATE '2022-12-19' GROUP BY 1, 2"""
 
 USER_DEVICES_UPSERT = f"SELECT * FROM {_browser_dates()}"
 
-USER_DEVICES_JSON_EXPORT = f"SELECT user_id, map_from_entries(entries) AS device_activity_datelist FROM {_map_entries('true')}"
+USER_DEVICES_JSON_EXPORT = (
+    f"SELECT user_id, map_from_entries(entries) AS device_activity_datelist FROM {_map_entries('true')}"
+)
 
 USER_DEVICES_RECONCILE = f"""
 WITH kept AS {_map_entries(_TIMELY)}, recomputed AS {_map_entries("day <= DATE '2023-01-31'")}
@@ -116,11 +135,14 @@ USER_DEVICES_DATELIST_INT = f"""
 SELECT user_id, [list_contains(days, DATE '2023-01-01' + n::INT)::INT FOR n IN range(31)] AS datelist_int
 FROM (SELECT user_id, list(DISTINCT day) AS days FROM {_BROWSER_HITS} GROUP BY user_id)"""
 
-USER_BROWSER_BITMAPS = f"SELECT *, {_JANUARY_BITS} AS datelist_int, len({_JANUARY})::INT AS active_days FROM {_browser_dates()}"
+USER_BROWSER_BITMAPS = (
+    f"SELECT *, {_JANUARY_BITS} AS datelist_int, len({_JANUARY})::INT AS active_days FROM {_browser_dates()}"
+)
 
 FIRST_EVENT_PER_BROWSER_DAY = f"""
 SELECT browser_type, user_id, day AS event_date, event_time, device_id, host, url FROM {_BROWSER_HITS}
-QUALIFY row_number() OVER (PARTITION BY browser_type, user_id, day ORDER BY event_time, device_id, host NULLS FIRST, url NULLS FIRST) = 1"""
+QUALIFY row_number() OVER (PARTITION BY browser_type, user_id, day ORDER BY event_time, device_id, host NULLS FIRST,
+    url NULLS FIRST) = 1"""
 
 BROWSER_OVERLAP = f"""
 WITH lists AS (SELECT *, count(*) OVER (PARTITION BY browser_type) AS users FROM {_browser_dates()})

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
@@ -21,7 +20,7 @@ from tallyhouse.plans.hosts.reduced import store_all_months
 from tallyhouse.plans.model import ACTORS, ACTORS_HISTORY, GAME_FACT, HOST_MONTHS, HOSTS, USER_DEVICES, USERS
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.raw import check_sources, load_events, load_table
-from tallyhouse.sources.tables import Period, Table, TableSpec, Warehouse
+from tallyhouse.sources.tables import Table, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -36,15 +35,8 @@ class BuildError(RuntimeError):
         self.table_name = table_name
 
 
-@dataclass(frozen=True)
-class _Job:
-    spec: TableSpec
-    run: Callable[[Table], None]
-    latest: list[Period] | None = None
-
-
-def _jobs(warehouse: Warehouse, source_dir: str, year: int, day: date) -> list[_Job]:
-    """The jobs in dependency order: the history is read off the stored actors."""
+def _jobs(warehouse: Warehouse, source_dir: str, year: int, day: date) -> list[tuple[TableSpec, Callable]]:
+    """Each table and the job that fills it, in dependency order: the history is read off the stored actors."""
     films, details, games, devices = (
         load_table(warehouse.spark, source_dir, name) for name in ("actor_films", "game_details", "games", "devices")
     )
@@ -54,16 +46,35 @@ def _jobs(warehouse: Warehouse, source_dir: str, year: int, day: date) -> list[_
         table.write_snapshot(history_of(warehouse[ACTORS].read().where(F.col("current_year") <= year), year), year)
 
     return [
-        _Job(ACTORS, lambda table: store_all_actors(table, films, year), [year]),
-        _Job(ACTORS_HISTORY, history, [year]),
-        _Job(GAME_FACT, lambda _: store_game_fact(warehouse, details, games)),
-        _Job(USERS, lambda table: seed_dates(table, events, USER_DATES, day), [day]),
-        _Job(HOSTS, lambda table: seed_dates(table, events, HOST_DATES, day), [day]),
-        _Job(USER_DEVICES, lambda table: table.write(build_activity_map(events, devices))),
-        _Job(HOST_MONTHS, lambda table: store_all_months(table, events, day)),
+        (ACTORS, lambda table: store_all_actors(table, films, year)),
+        (ACTORS_HISTORY, history),
+        (GAME_FACT, lambda _: store_game_fact(warehouse, details, games)),
+        (USERS, lambda table: seed_dates(table, events, USER_DATES, day)),
+        (HOSTS, lambda table: seed_dates(table, events, HOST_DATES, day)),
+        (USER_DEVICES, lambda table: table.write(build_activity_map(events, devices))),
+        (HOST_MONTHS, lambda table: store_all_months(table, events, day)),
     ]
 
 
+def build_tables(warehouse: Warehouse, source_dir: str, year: int, day: date) -> list[Table]:
+    """Check the sources, fill the tables that are not finished for this year and day, and return all seven."""
+    check_sources(warehouse.spark, source_dir, ["actor_films", "game_details", "games", "web_events", "devices"])
+    jobs = _jobs(warehouse, source_dir, year, day)
+    build = f"{year}/{day}"
+    for spec, fill in jobs:
+        table = warehouse[spec]
+        if table.notes.get(_BUILT_FOR) == build:
+            log.info("%s is already built for %s", spec.name, build)
+            continue
+        try:
+            fill(table)
+        except Exception as error:
+            raise BuildError(spec.name) from error
+        table.annotate({_BUILT_FOR: build})
+        log.info("built %s", spec.name)
+    return [warehouse[spec] for spec, _ in jobs]
+
+
 def warehouse_build(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, year: int = LATEST_YEAR, day: date = LATEST_DAY
 ) -> DataFrame:
@@ -73,25 +84,14 @@ def warehouse_build(
     that fails; started again, it skips the tables that are finished for this year and day. Returns
     each table's number of rows, counting only the latest snapshot where it has snapshots.
     """
-    check_sources(spark, source_dir, ["actor_films", "game_details", "games", "web_events", "devices"])
     warehouse = Warehouse(spark, target_dir)
-    jobs = _jobs(warehouse, source_dir, year, day)
-    build = f"{year}/{day}"
-    for job in jobs:
-        table = warehouse[job.spec]
-        if table.notes.get(_BUILT_FOR) == build:
-            log.info("%s is already built for %s", job.spec.name, build)
-            continue
-        try:
-            job.run(table)
-        except Exception as error:
-            raise BuildError(job.spec.name) from error
-        table.annotate({_BUILT_FOR: build})
-
-    audits = [partial(audit, warehouse[job.spec], job.latest) for job in jobs]
+    tables = build_tables(warehouse, source_dir, year, day)
+    latest = {ACTORS.name: [year], ACTORS_HISTORY.name: [year], USERS.name: [day], HOSTS.name: [day]}
+    audits = [partial(audit, table, latest.get(table.spec.name)) for table in tables]
     side_by_side(spark, [partial(report_repeated_keys, warehouse), *audits])
-    counts = [
-        warehouse[job.spec].read(job.latest).agg(F.lit(job.spec.name).alias("table_name"), F.count("*").alias("row_count"))
-        for job in jobs
-    ]
-    return reduce(DataFrame.union, counts)
+
+    def row_count(table: Table) -> DataFrame:
+        name = table.spec.name
+        return table.read(latest.get(name)).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+
+    return reduce(DataFrame.union, map(row_count, tables))

@@ -50,7 +50,9 @@ _LOADS = (
 )
 
 
-def catch_up(warehouse: Warehouse, events: DataFrame, through: date, max_steps: int | None = None) -> list[tuple[date, str]]:
+def catch_up(
+    warehouse: Warehouse, events: DataFrame, through: date, max_steps: int | None = None
+) -> list[tuple[date, str]]:
     """Load every missing day of the three daily tables, and return the days and tables loaded.
 
     A table records a finished day together with its rows, so a run that was stopped at any point
@@ -107,8 +109,12 @@ def _daily_totals(warehouse: Warehouse, start: date, end: date) -> DataFrame:
     days = days_between(start, end)
     parts = [
         calendar(warehouse.spark, start, end, "load_date"),
-        warehouse[USERS].read(days).selectExpr("user_current_date AS load_date", "1 AS users", "size(dates_active) AS user_dates"),
-        warehouse[HOSTS].read(days).selectExpr("check_current_date AS load_date", "1 AS hosts", "size(host_activity_datelist) AS host_dates"),
+        warehouse[USERS].read(days).selectExpr(
+            "user_current_date AS load_date", "1 AS users", "size(dates_active) AS user_dates"
+        ),
+        warehouse[HOSTS].read(days).selectExpr(
+            "check_current_date AS load_date", "1 AS hosts", "size(host_activity_datelist) AS host_dates"
+        ),
         expand_days(warehouse[HOST_MONTHS].read(map(month_of, days)), "host_name")
         .where(F.col("visit_date").between(start, end))
         .selectExpr("visit_date AS load_date", "hits", "unique_visitors AS host_visitors"),

@@ -19,7 +19,8 @@ def _typed(position: int, data_type: str) -> str:
 def _fits(position: int, data_type: str) -> str:
     value = _typed(position, data_type)
     real = f"year({value}) > 0" if data_type in ("date", "timestamp_ntz") else f"isfinite({value})"
-    return rf"(fields[{position}] = '\N' OR (regexp_full_match(fields[{position}], '{_SPELLINGS[data_type]}') AND {real}) IS TRUE)"
+    spelled = f"regexp_full_match(fields[{position}], '{_SPELLINGS[data_type]}')"
+    return rf"(fields[{position}] = '\N' OR ({spelled} AND {real}) IS TRUE)"
 
 
 def line_outcomes_sql(table: str) -> str:
@@ -32,12 +33,17 @@ def line_outcomes_sql(table: str) -> str:
     )
     return f"""(
     SELECT *, CASE WHEN NOT complete THEN NULL {misfits} END AS bad_column,
-           CASE WHEN NOT complete THEN 'field_count' WHEN bad_column IS NULL THEN 'loaded' ELSE 'bad_value' END AS status
-    FROM (SELECT *, string_split(line_text, chr(9)) AS fields, len(fields) IS NOT DISTINCT FROM {len(columns)} AS complete
+           CASE WHEN NOT complete THEN 'field_count' WHEN bad_column IS NULL
+               THEN 'loaded' ELSE 'bad_value' END AS status
+    FROM (SELECT *, string_split(line_text, chr(9)) AS fields,
+        len(fields) IS NOT DISTINCT FROM {len(columns)} AS complete
           FROM dump_lines WHERE target_table = '{table}'))"""
 
 
 def readable_rows_sql(table: str) -> str:
     """The readable lines for ``table`` as typed rows."""
-    values = ", ".join(f"{_typed(position, data_type)} AS {name}" for position, (name, data_type) in enumerate(SOURCE_TABLES[table].items(), 1))
+    values = ", ".join(
+        f"{_typed(position, data_type)} AS {name}"
+        for position, (name, data_type) in enumerate(SOURCE_TABLES[table].items(), 1)
+    )
     return f"(SELECT line_id, {values} FROM {line_outcomes_sql(table)} WHERE status = 'loaded')"

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.quality import orphan_keys, profile_source
 from tallyhouse.plans.model import EVENT_FILES_QUARANTINE, RESTORE_QUARANTINE, RESTORED_TABLES
 from tallyhouse.session import fresh_folder, materialize, side_by_side
-from tallyhouse.sources.deliveries import LOADED, land_lines, misaddressed_lines, read_landed_lines, readable_rows, rejected_lines
+from tallyhouse.sources.deliveries import (
+    LOADED,
+    land_lines,
+    misaddressed_lines,
+    read_landed_lines,
+    readable_rows,
+    rejected_lines,
+)
 from tallyhouse.sources.raw import load_table
 from tallyhouse.sources.schemas import SOURCE_TABLES
 from tallyhouse.sources.tables import Warehouse
@@ -30,7 +37,9 @@ def restore_source_dump(spark: SparkSession, source_dir: str, target_dir: str |
     Returns the outcome of every line, as found in the stored tables.
     """
     known_table = F.when(F.col("target_table").isin(*SOURCE_TABLES), F.col("target_table"))
-    piles = materialize(load_table(spark, source_dir, "dump_lines").withColumn("pile", known_table), partition_by="pile")
+    piles = materialize(
+        load_table(spark, source_dir, "dump_lines").withColumn("pile", known_table), partition_by="pile"
+    )
     warehouse = Warehouse(spark, target_dir)
     tables = {name: warehouse[spec] for name, spec in RESTORED_TABLES.items()}
     quarantine = warehouse[RESTORE_QUARANTINE]
@@ -77,7 +86,12 @@ def orphan_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def orphans(child: str, parent: str) -> DataFrame:
         (child_table, child_key), (parent_table, parent_key) = child.split("."), parent.split(".")
-        found = orphan_keys(load_table(spark, source_dir, child_table), child_key, load_table(spark, source_dir, parent_table), parent_key)
+        found = orphan_keys(
+            load_table(spark, source_dir, child_table),
+            child_key,
+            load_table(spark, source_dir, parent_table),
+            parent_key,
+        )
         return found.select(F.lit(child).alias("child_column"), F.col("orphan_key").cast("string"), "child_rows")
 
     return reduce(DataFrame.unionByName, [orphans(child, parent) for child, parent in FOREIGN_KEYS.items()])

@@ -8,8 +8,10 @@ from tallyhouse.sources.schemas import SOURCE_TABLES
 def _column_profile(table: str, column: str, data_type: str) -> str:
     moment = f"{column if data_type in ('date', 'timestamp_ntz') else 'NULL'}::TIMESTAMP"
     return f"""
-    SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, count(*) - count({column}) AS null_count,
-           count(DISTINCT {column}) AS distinct_count, min({moment}) AS earliest, max({moment}) AS latest FROM {table}"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+           count(*) - count({column}) AS null_count,
+           count(DISTINCT {column}) AS distinct_count, min({moment}) AS earliest, max({moment}) AS latest
+           FROM {table}"""
 
 
 def _orphans(child: str, key: str, parent: str, parent_key: str) -> str:
@@ -18,15 +20,20 @@ def _orphans(child: str, key: str, parent: str, parent_key: str) -> str:
     WHERE {key} IS NOT NULL AND NOT EXISTS (FROM {parent} p WHERE p.{parent_key} = c.{key}) GROUP BY {key}"""
 
 
+_KNOWN_TABLES_LINES = " UNION ALL ".join(map(line_outcomes_sql, SOURCE_TABLES))
+
 RESTORE_SOURCE_DUMP = f"""
-SELECT line_id, target_table, 'unknown_table' AS status, NULL::VARCHAR AS bad_column FROM dump_lines
-WHERE target_table IS NULL OR target_table NOT IN {tuple(SOURCE_TABLES)}
-""" + "".join(f" UNION ALL SELECT line_id, target_table, status, bad_column FROM {line_outcomes_sql(table)}" for table in SOURCE_TABLES)
+SELECT line_id, target_table, status, bad_column FROM ({_KNOWN_TABLES_LINES})
+UNION ALL
+SELECT line_id, target_table, 'unknown_table', NULL FROM dump_lines
+WHERE target_table IS NULL OR target_table NOT IN {tuple(SOURCE_TABLES)}"""
 
 DUMP_EVENTS_TYPED_READ = f"SELECT * FROM {readable_rows_sql('web_events')}"
 
 SOURCE_PROFILE = " UNION ALL ".join(
-    _column_profile(table, column, data_type) for table, columns in SOURCE_TABLES.items() for column, data_type in columns.items()
+    _column_profile(table, column, data_type)
+    for table, columns in SOURCE_TABLES.items()
+    for column, data_type in columns.items()
 )
 
 ORPHAN_KEY_CHECK = " UNION ALL ".join(
@@ -41,19 +48,39 @@ ORPHAN_KEY_CHECK = " UNION ALL ".join(
 
 WAREHOUSE_BUILD = f"""
 WITH hits AS (SELECT * FROM web_events WHERE event_time::DATE <= DATE '2023-02-12')
-SELECT 'actors' AS table_name, count(DISTINCT actorid) AS row_count FROM actor_films WHERE film_year BETWEEN 1970 AND 1989
+SELECT 'actors' AS table_name, count(DISTINCT actorid) AS row_count FROM actor_films
+WHERE film_year BETWEEN 1970 AND 1989
 UNION ALL SELECT 'actors_history_scd', count(*) FROM ({ACTORS_HISTORY_BACKFILL})
-UNION ALL SELECT 'fct_game_details', count(DISTINCT (game_id, team_id, player_id)) FROM game_details JOIN games USING (game_id)
+UNION ALL SELECT 'fct_game_details', count(DISTINCT (game_id, team_id, player_id)) FROM game_details JOIN games
+    USING (game_id)
           WHERE team_id IS NOT NULL AND player_id IS NOT NULL AND game_date_est IS NOT NULL
 UNION ALL SELECT 'users_cumulated', count(DISTINCT user_id) FROM hits
 UNION ALL SELECT 'hosts_cumulated', count(DISTINCT host) FROM hits
-UNION ALL SELECT 'user_devices_cumulated', count(DISTINCT user_id) FROM hits JOIN devices USING (device_id) WHERE browser_type IS NOT NULL
-UNION ALL SELECT 'host_activity_reduced', count(DISTINCT (host, date_trunc('month', event_time))) FROM hits WHERE host IS NOT NULL"""
+UNION ALL SELECT 'user_devices_cumulated', count(DISTINCT user_id) FROM hits JOIN devices USING (device_id)
+WHERE browser_type IS NOT NULL
+UNION ALL SELECT 'host_activity_reduced', count(DISTINCT (host, date_trunc('month', event_time))) FROM hits
+WHERE host IS NOT NULL"""
+
+WAREHOUSE_CONSISTENCY_CHECK = """
+WITH hits AS (SELECT *, event_time::DATE AS day FROM web_events WHERE event_time::DATE <= DATE '2023-02-12'),
+user_days AS (
+    SELECT count(browser_type) > 0 AS mapped FROM hits LEFT JOIN devices USING (device_id)
+    WHERE user_id IS NOT NULL GROUP BY user_id, day)
+SELECT 'actors' AS left_table, 'actors_history_scd' AS right_table, count(DISTINCT actorid) AS in_both,
+       0 AS left_only, 0::BIGINT AS right_only
+FROM actor_films WHERE film_year BETWEEN 1970 AND 1989
+UNION ALL
+SELECT 'hosts_cumulated', 'host_activity_reduced', count(DISTINCT (host, day)), 0, 0 FROM hits WHERE host IS NOT NULL
+UNION ALL
+SELECT 'users_cumulated', 'user_devices_cumulated', count(*) FILTER (mapped), count(*) FILTER (NOT mapped), 0
+FROM user_days"""
 
 DAILY_LOADS_CATCH_UP = """
 WITH days AS (SELECT DATE '2023-01-30' + i::INT AS load_date FROM range(4) t(i))
-SELECT load_date, count(DISTINCT user_id) AS users, count(DISTINCT (user_id, day)) FILTER (user_id IS NOT NULL) AS user_dates,
+SELECT load_date, count(DISTINCT user_id) AS users,
+       count(DISTINCT (user_id, day)) FILTER (user_id IS NOT NULL) AS user_dates,
        count(DISTINCT host) AS hosts, count(DISTINCT (host, day)) FILTER (host IS NOT NULL) AS host_dates,
        count(host) FILTER (day = load_date) AS hits,
-       count(DISTINCT (host, user_id)) FILTER (day = load_date AND host IS NOT NULL AND user_id IS NOT NULL) AS host_visitors
+       count(DISTINCT (host, user_id)) FILTER (day = load_date AND host IS NOT NULL
+           AND user_id IS NOT NULL) AS host_visitors
 FROM days LEFT JOIN (SELECT *, event_time::DATE AS day FROM web_events) ON day <= load_date GROUP BY load_date"""

@@ -24,7 +24,9 @@ def parse_activity_json(text: Column) -> Column:
 
     A repeated key gives one entry each time, so none of its dates is lost.
     """
-    members = F.when(text.rlike(_OBJECT_OF_STRING_ARRAYS), F.map_entries(F.from_json(text, "map<string,array<string>>")))
+    members = F.when(
+        text.rlike(_OBJECT_OF_STRING_ARRAYS), F.map_entries(F.from_json(text, "map<string,array<string>>"))
+    )
     entries = F.transform(
         members,
         lambda member: F.struct(

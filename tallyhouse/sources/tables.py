@@ -26,6 +26,7 @@ Period = date | int | None
 # What Spark calls the partition of a null value.
 _NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
+_MAX_FOLDERS = 64
 
 
 class MissingSnapshotError(LookupError):
@@ -145,6 +146,12 @@ class Table:
         staged = self._stage(rows, several_periods=True)
         self._commit(stored | {label: stored.get(label, []) + new for label, new in staged.items()}, notes)
 
+    def compact(self, max_folders: int = _MAX_FOLDERS) -> None:
+        """Rewrite the periods that appends have split into more than ``max_folders`` folders."""
+        stored = self._state["folders"]
+        if scattered := [label for label, folders in stored.items() if len(folders) > max_folders]:
+            self._commit(stored | self._stage(self._read(scattered), several_periods=True), None)
+
     def annotate(self, notes: Mapping[str, Any]) -> None:
         """Record notes without changing any rows."""
         if self.notes | dict(notes) != self.notes:
@@ -200,12 +207,14 @@ class Table:
             state = self._read([source]).selectExpr(*in_files)
         rows = _conform(step(state), in_files)
 
-        buckets = max(had, bucket_count(sum(map(self._folder.size, stored)), self._bucket_bytes)) if spec.bucket_by else 0
+        wanted = bucket_count(sum(map(self._folder.size, stored)), self._bucket_bytes) if spec.bucket_by else 0
+        buckets = max(had, wanted)
         folder = self._new_load(buckets) + (f"/{spec.period}={target}" if spec.period else "")
         path = f"{self._folder.path}/{folder}"
         if buckets:
             # The join has left each bucket in a task of its own, unless their number changes now.
-            write_bucketed(rows if buckets == had else rows.repartition(buckets, spec.bucket_by), path, spec.bucket_by, buckets)
+            by_bucket = rows if buckets == had else rows.repartition(buckets, spec.bucket_by)
+            write_bucketed(by_bucket, path, spec.bucket_by, buckets)
         else:
             rows.write.parquet(path)
         self._written_here.add(folder)
@@ -213,8 +222,9 @@ class Table:
 
     def _stage(self, rows: DataFrame, several_periods: bool) -> dict[str, list[str]]:
         rows = _conform(rows, self.spec.columns)
-        if self.spec.period and several_periods:
-            # Without this every task leaves a sliver in every period. Spark splits a period that is too large.
+        # Without a rebalance every task leaves a sliver in every period. A cumulative table needs none,
+        # because a task repeats all its keys in each snapshot. Spark splits a period that is too large.
+        if self.spec.period and several_periods and not self.spec.bucket_by:
             rows = rows.hint("rebalance", self.spec.period)
         load = self._new_load()
         rows.write.parquet(f"{self._folder.path}/{load}", partitionBy=self.spec.period)
@@ -252,10 +262,16 @@ class Warehouse:
             self._tables[spec.name] = Table(self.spark, f"{self.root}/{spec.name}", spec, self._bucket_bytes)
         return self._tables[spec.name]
 
-    def reclaim(self) -> None:
-        """Call ``reclaim`` on every table opened through this object."""
+    def tidy(self) -> None:
+        """Reclaim and then compact every table opened through this object."""
         for table in list(self._tables.values()):
             table.reclaim()
+            table.compact()
+
+    def register_views(self, specs: Iterable[TableSpec]) -> None:
+        """Make the tables, as they stand now, available to ``spark.sql`` under their names."""
+        for spec in specs:
+            self[spec].read().createOrReplaceTempView(spec.name)
 
 
 def _conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:

@@ -13,7 +13,9 @@ from tallyhouse.sources.tables import Warehouse
 from tallyhouse.streaming.runner import REPLAY_BATCHES, Batch, replay_table, start_stream
 
 
-def stream_activity_map(events: DataFrame, devices: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def stream_activity_map(
+    events: DataFrame, devices: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Start merging a stream of events into the stored browser maps."""
     table = warehouse[USER_DEVICES]
 
@@ -22,7 +24,9 @@ def stream_activity_map(events: DataFrame, devices: DataFrame, warehouse: Wareho
             delta = build_activity_map(batch.rows, devices)
             table.merge(lambda stored: merge_activity_map(stored, delta), batch.receipt)
 
-    return start_stream(with_event_date(events).select("user_id", "device_id", "event_date"), warehouse, table.spec.name, merge, every)
+    return start_stream(
+        with_event_date(events).select("user_id", "device_id", "event_date"), warehouse, table.spec.name, merge, every
+    )
 
 
 def stream_date_lists(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -46,10 +50,14 @@ def current_user_flags(warehouse: Warehouse) -> DataFrame:
     last_seen = F.element_at("dates_active", -1)
     as_of = F.lit(lists.agg(F.max(last_seen)).first()[0]).cast("date")
     spans = {"dim_daily_active": 1, "dim_weekly_active": WEEK_DAYS, "dim_monthly_active": MONTH_DAYS}
-    return lists.withColumns({"as_of_date": as_of} | {name: F.datediff(as_of, last_seen) < days for name, days in spans.items()})
+    return lists.withColumns(
+        {"as_of_date": as_of} | {name: F.datediff(as_of, last_seen) < days for name, days in spans.items()}
+    )
 
 
-def stream_user_devices(spark: SparkSession, source_dir: str, target_dir: str | None = None, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_user_devices(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """Stream the events that are new into the users' browser maps, and return one row per user and browser."""
     warehouse = Warehouse(spark, target_dir)
     events = replay_table(warehouse, source_dir, "web_events", batches)
@@ -57,7 +65,9 @@ def stream_user_devices(spark: SparkSession, source_dir: str, target_dir: str |
     return activity_rows(warehouse[USER_DEVICES].read())
 
 
-def stream_user_date_lists(spark: SparkSession, source_dir: str, target_dir: str | None = None, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_user_date_lists(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """Stream the events that are new into the users' date lists, and return the lists with their flags."""
     warehouse = Warehouse(spark, target_dir)
     stream_date_lists(replay_table(warehouse, source_dir, "web_events", batches), warehouse).awaitTermination()

@@ -16,7 +16,9 @@ from tallyhouse.streaming.runner import REPLAY_BATCHES, Batch, replay_table, sta
 _REVISION_RANKING = tuple(name for name in dict.fromkeys(["m_pts", *COPIED_FROM_LINE]) if name not in GAME_FACT.key)
 
 
-def stream_box_scores(details: DataFrame, games: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def stream_box_scores(
+    details: DataFrame, games: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Start upserting a stream of lines into the fact, rewriting only the seasons that a batch touches.
 
     A line replaces the stored one if it ranks higher, so the fact ends as a batch load would build it.
@@ -38,7 +40,9 @@ def stream_box_scores(details: DataFrame, games: DataFrame, warehouse: Warehouse
     return start_stream(details, warehouse, table.spec.name, upsert, every)
 
 
-def stream_game_fact(spark: SparkSession, source_dir: str, target_dir: str | None = None, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_game_fact(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """Stream the box-score lines that are new, with their copies and revisions, into the game fact."""
     warehouse = Warehouse(spark, target_dir)
     details = replay_table(warehouse, source_dir, "game_details", batches)

@@ -22,6 +22,8 @@ from tallyhouse.sources.tables import Table, Warehouse
 
 REPLAY_BATCHES = 3
 
+_RECEIPT = "stream "
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -34,11 +36,16 @@ class Batch:
     @property
     def receipt(self) -> dict[str, int]:
         """The note to store with whatever is written for this batch."""
-        return {f"stream {self.stream_id}": self.number}
+        return {_RECEIPT + self.stream_id: self.number}
 
     def is_new_to(self, table: Table) -> bool:
         """Whether ``table`` has yet to take this batch."""
-        return all(table.notes.get(stream, -1) < number for stream, number in self.receipt.items())
+        return table.notes.get(_RECEIPT + self.stream_id, -1) < self.number
+
+
+def has_receipts(table: Table) -> bool:
+    """Whether any stream has written to ``table``."""
+    return any(note.startswith(_RECEIPT) for note in table.notes)
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -47,7 +54,9 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def start_stream(stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[Batch], None], every: str | None) -> StreamingQuery:
+def start_stream(
+    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[Batch], None], every: str | None
+) -> StreamingQuery:
     """Hand each batch to ``apply``, saving progress inside the warehouse under ``name``.
 
     With ``every``, such as "10 minutes", the query runs until it is stopped. Without, it takes all
@@ -57,10 +66,11 @@ def start_stream(stream: DataFrame, warehouse: Warehouse, name: str, apply: Call
 
     def on_batch(rows: DataFrame, number: int) -> None:
         # Versions that the previous batch replaced have by now been out of use for a whole trigger.
-        warehouse.reclaim()
+        warehouse.tidy()
         apply(Batch(rows, context.getLocalProperty("sql.streaming.queryId") or name, number))
 
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{warehouse.root}/_progress/{name}")
+    progress = f"{warehouse.root}/_progress/{name}"
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
@@ -77,8 +87,8 @@ def replay_table(warehouse: Warehouse, source_dir: str, table: str, batches: int
         inbox = Folder(spark, f"{warehouse.root}/inbox/{table}")
         if not inbox.has_file("_complete"):
             copy = uuid.uuid4().hex
-            rows = load_table(spark, source_dir, table)
-            rows.withColumn("part", F.floor(F.rand(0) * batches)).write.parquet(f"{inbox.path}/{copy}", partitionBy="part")
+            dealt = load_table(spark, source_dir, table).withColumn("part", F.floor(F.rand(0) * batches))
+            dealt.write.parquet(f"{inbox.path}/{copy}", partitionBy="part")
             inbox.create_text("_complete", copy)
         folder = f"{inbox.path}/{inbox.read_text('_complete')}"
     files = spark.read.schema(ddl(RAW_TABLES[table])).parquet(folder, recursiveFileLookup=True).inputFiles()

@@ -9,11 +9,18 @@ from tallyhouse.operators.reduced import add_days
 from tallyhouse.periods import month_of
 from tallyhouse.plans.common import distinct_periods
 from tallyhouse.plans.hosts.reduced import loaded_through, progress_note
-from tallyhouse.plans.model import HOST_DAILY_CLOSE, HOST_MONTHS, HOST_VISITORS, LATE_EVENTS, WEB_HITS, WEB_HITS_QUARANTINE
+from tallyhouse.plans.model import (
+    HOST_DAILY_CLOSE,
+    HOST_MONTHS,
+    HOST_VISITORS,
+    LATE_EVENTS,
+    WEB_HITS,
+    WEB_HITS_QUARANTINE,
+)
 from tallyhouse.session import materialize
 from tallyhouse.sources.raw import with_event_date
 from tallyhouse.sources.tables import Warehouse
-from tallyhouse.streaming.runner import REPLAY_BATCHES, Batch, replay_table, start_stream
+from tallyhouse.streaming.runner import REPLAY_BATCHES, Batch, has_receipts, replay_table, start_stream
 
 
 def _host_events(events: DataFrame) -> DataFrame:
@@ -43,6 +50,8 @@ def stream_host_months(events: DataFrame, warehouse: Warehouse, every: str | Non
     already counted. The ledger is written last: a repeated batch must find it as it was.
     """
     table, ledger = warehouse[HOST_MONTHS], warehouse[HOST_VISITORS]
+    if table.exists and not has_receipts(table):
+        raise ValueError(f"{table.spec.name} was filled by batch loads, which keep no ledger of its visitors")
     visitor = list(HOST_VISITORS.columns)
 
     def add(batch: Batch) -> None:
@@ -55,14 +64,22 @@ def stream_host_months(events: DataFrame, warehouse: Warehouse, every: str | Non
             # The month that was the latest is rewritten too, since its arrays grow with the calendar.
             ends = [day for day in (*days, loaded_through(table)) if day]
             months, through = {month_of(day) for day in ends}, max(ends)
-            daily = visits.groupBy("host_name", "visit_date").agg(F.sum("count").alias("hits"), F.count_if("is_new").alias("unique_visitors"))
-            table.write(add_days(table.read(months), daily, "host_name", through), months, batch.receipt | progress_note(through))
+            daily = visits.groupBy("host_name", "visit_date").agg(
+                F.sum("count").alias("hits"), F.count_if("is_new").alias("unique_visitors")
+            )
+            table.write(
+                add_days(table.read(months), daily, "host_name", through),
+                months,
+                batch.receipt | progress_note(through),
+            )
         ledger.append(visits.where("is_new"), batch.receipt)
 
     return start_stream(_host_events(events).select(*visitor), warehouse, table.spec.name, add, every)
 
 
-def stream_daily_close(events: DataFrame, warehouse: Warehouse, grace_days: int = 1, every: str | None = None) -> StreamingQuery:
+def stream_daily_close(
+    events: DataFrame, warehouse: Warehouse, grace_days: int = 1, every: str | None = None
+) -> StreamingQuery:
     """Start counting each host's daily hits, and copying the late rows to a side table.
 
     A row is late by its own two times, not by a watermark, so the result does not depend on the batches.
@@ -74,8 +91,12 @@ def stream_daily_close(events: DataFrame, warehouse: Warehouse, grace_days: int
     def close(batch: Batch) -> None:
         if batch.is_new_to(table):
             months = distinct_periods(batch.rows, "month_start")
-            ones = batch.rows.selectExpr(*group, *[f"bigint({condition}) AS {name}" for name, condition in counts.items()])
-            totals = table.read(months).unionByName(ones).groupBy(*group).agg(*[F.sum(name).alias(name) for name in counts])
+            ones = batch.rows.selectExpr(
+                *group, *[f"bigint({condition}) AS {name}" for name, condition in counts.items()]
+            )
+            totals = (
+                table.read(months).unionByName(ones).groupBy(*group).agg(*[F.sum(name).alias(name) for name in counts])
+            )
             table.write(totals, months, batch.receipt)
         if batch.is_new_to(side_table):
             side_table.append(batch.rows.where("NOT on_time"), batch.receipt)
@@ -89,7 +110,9 @@ def stream_daily_close(events: DataFrame, warehouse: Warehouse, grace_days: int
     return start_stream(stream, warehouse, table.spec.name, close, every)
 
 
-def stream_event_dedupe(spark: SparkSession, source_dir: str, target_dir: str | None = None, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_event_dedupe(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """Stream the events that are new into a table by day, writing each hit once however often it is resent."""
     warehouse = Warehouse(spark, target_dir)
     stream_hits(replay_table(warehouse, source_dir, "web_events", batches), warehouse).awaitTermination()
@@ -105,7 +128,9 @@ def stream_host_activity_reduced(
     return warehouse[HOST_MONTHS].read()
 
 
-def stream_host_daily_close(spark: SparkSession, source_dir: str, target_dir: str | None = None, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_host_daily_close(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """Stream the events that are new into each host's daily hits, setting aside those over a day late."""
     warehouse = Warehouse(spark, target_dir)
     stream_daily_close(replay_table(warehouse, source_dir, "web_events", batches), warehouse).awaitTermination()

@@ -11,7 +11,19 @@ from tallyhouse.sources.schemas import BOX_SCORE_FIGURES, SOURCE_TABLES
 
 USERS = [2**63 - 1, 2**63 - 2, -(2**63), 0, *range(1, 37)]
 DEVICES = list(range(100, 160))
-HOSTS = ["", " ", "a.test", "A.TEST", " a.test ", "www.a.test.", "www.a.test:80", "b.c.Ü.test", "x..", "lone", "a.test:"]
+HOSTS = [
+    "",
+    " ",
+    "a.test",
+    "A.TEST",
+    " a.test ",
+    "www.a.test.",
+    "www.a.test:80",
+    "b.c.Ü.test",
+    "x..",
+    "lone",
+    "a.test:",
+]
 # The last two sort one way by code point and the other way in UTF-16.
 BROWSERS = ["Quill", "quill", "Quill ", "", 'Say "hi"', "back\\slash", "星帆", "line\nbreak", "～", "\U0001f600"]
 TIERS = ["star", "good", "average", "bad", "Star", ""]
@@ -26,7 +38,10 @@ BAD_FIELDS = [
 BAD_MAPS = [
     "", " ", "null", "[]", "[{}]", "7", '{"Quill": null}', '{"Quill": "2022-12-01"}', '{"Quill": [null]}',
     '{"Quill": [20221201]}', '{"Quill": [["2022-12-01"]]}', '{"Quill": ["2022-11-31"]}', '{"Quill": ["2022-12-1"]}',
-    '{"Quill": ["2022-12-01 "]}', '{"Quill": ["2022-12-01"]', '{"Quill": ["2022-12-01"]} x', "{'Quill': ['2022-12-01']}",
+    '{"Quill": ["2022-12-01 "]}',
+    '{"Quill": ["2022-12-01"]',
+    '{"Quill": ["2022-12-01"]} x',
+    "{'Quill': ['2022-12-01']}",
     '{"Quill": ["2022-12-01",]}', '{"Quill": ["2022-12-01"]}{}', '{"Quill": 1, "Quill": ["2022-12-01"]}',
 ]
 UNUSUAL_MAPS = [
@@ -130,7 +145,10 @@ def _version(dice):
 
 
 def _team(dice):
-    return {"team_id": dice.randrange(1, 5), **{name: dice.choice(["", "x", "X"]) for name in ("city", "nickname", "arena")}}
+    return {
+        "team_id": dice.randrange(1, 5),
+        **{name: dice.choice(["", "x", "X"]) for name in ("city", "nickname", "arena")},
+    }
 
 
 def _game(dice):

@@ -95,7 +95,9 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
     columns = [
-        [value if value is None else sorted(value) for value in column.to_pylist()] if pa.types.is_map(column.type) else column.to_pylist()
+        [value if value is None else sorted(value) for value in column.to_pylist()]
+        if pa.types.is_map(column.type)
+        else column.to_pylist()
         for column in table.columns
     ]
     return sorted(zip(*columns), key=_sort_key)
@@ -106,9 +108,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
     if isinstance(expected, pa.Table):
-        assert [(field.name, field.type.id) for field in actual.schema] == [(field.name, field.type.id) for field in expected.schema], (
-            f"{actual.schema}\n!=\n{expected.schema}"
-        )
+        assert _columns(actual) == _columns(expected), f"{actual.schema}\n!=\n{expected.schema}"
     found = rows_of(actual)
     wanted = rows_of(expected) if isinstance(expected, pa.Table) else sorted(expected, key=_sort_key)
     for left, right in zip(found, wanted):
@@ -116,6 +116,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(found) == len(wanted), f"{len(found)} rows, expected {len(wanted)}"
 
 
+def _columns(table: pa.Table) -> list[tuple]:
+    return [(field.name, field.type.id) for field in table.schema]
+
+
 def _sort_key(value):
     if isinstance(value, dict):
         value = list(value.values())

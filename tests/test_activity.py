@@ -26,14 +26,19 @@ DAILY = "host_name string, visit_date date, hits bigint, unique_visitors bigint"
 
 
 def maps(spark, by_user):
-    rows = [(user, [(name, [jan(day) for day in days]) for name, days in content.items()]) for user, content in by_user.items()]
+    rows = [
+        (user, [(name, [jan(day) for day in days]) for name, days in content.items()])
+        for user, content in by_user.items()
+    ]
     return frame(spark, ddl(USER_DEVICES.columns), rows)
 
 
 def test_an_anonymous_hit_counts_for_its_host_only(spark):
     events = frame(spark, "user_id bigint, host string, event_date date", [(None, "h", jan(1))])
     assert rows_of(cumulate_user_dates(frame(spark, ddl(USERS.columns), []), events, jan(1))) == []
-    assert rows_of(cumulate_host_dates(frame(spark, ddl(HOSTS.columns), []), events, jan(1))) == [("h", [jan(1)], jan(1))]
+    assert rows_of(cumulate_host_dates(frame(spark, ddl(HOSTS.columns), []), events, jan(1))) == [
+        ("h", [jan(1)], jan(1))
+    ]
 
 
 @pytest.mark.parametrize(("spec", "layout"), [(USERS, USER_DATES), (HOSTS, HOST_DATES)])
@@ -81,7 +86,11 @@ def test_lookup_takes_a_date_or_keys_or_both(spark):
 
 
 def test_maps_leave_out_null_users_unknown_devices_and_null_browsers(spark):
-    events = frame(spark, "user_id int, device_id int, event_date date", [(None, 1, jan(1)), (1, 9, jan(2)), (1, 2, jan(3)), (1, 1, jan(4))])
+    events = frame(
+        spark,
+        "user_id int, device_id int, event_date date",
+        [(None, 1, jan(1)), (1, 9, jan(2)), (1, 2, jan(3)), (1, 1, jan(4))],
+    )
     devices = frame(spark, "device_id int, browser_type string", [(1, "a"), (1, "a"), (1, "b"), (2, None)])
     assert rows_of(activity_rows(build_activity_map(events, devices))) == [(1, "a", [jan(4)]), (1, "b", [jan(4)])]
 
@@ -94,7 +103,9 @@ def test_merge_unites_dates_and_keeps_untouched_browsers_and_users(spark):
 
 
 def test_merge_is_idempotent_commutative_and_associative(spark):
-    x, y, z = maps(spark, {1: {"a": [5]}}), maps(spark, {1: {"a": [1], "A": [2]}, 2: {"b": [1]}}), maps(spark, {2: {"b": [1, 3]}})
+    x, y, z = maps(spark, {1: {"a": [5]}}), maps(spark, {1: {"a": [1], "A": [2]}, 2: {"b": [1]}}), maps(
+        spark, {2: {"b": [1, 3]}}
+    )
     merge = merge_activity_map
     assert_same_rows(merge(y, y), y)
     assert_same_rows(merge(x, y), merge(y, x))

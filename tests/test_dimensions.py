@@ -5,7 +5,13 @@ import random
 import pytest
 
 from tallyhouse.operators.dimensions import classify_tier, dimension_as_of
-from tallyhouse.operators.history import expand_intervals, label_streaks, repair_intervals, scd2_backfill, scd2_increment
+from tallyhouse.operators.history import (
+    expand_intervals,
+    label_streaks,
+    repair_intervals,
+    scd2_backfill,
+    scd2_increment,
+)
 from tallyhouse.plans.actors.dimension import ACTOR_DIMENSION, actor_changes, actor_snapshots, load_actors_year
 from tallyhouse.plans.model import ACTORS
 from tallyhouse.session import materialize
@@ -28,7 +34,9 @@ def test_tiers_follow_the_exact_mean(spark):
         ([1e300, 1.0], "star"),
         ([None], None),
     ]
-    items = frame(spark, "id int, year int, rating double", [(n, 1, x) for n, (ratings, _) in enumerate(cases) for x in ratings])
+    items = frame(
+        spark, "id int, year int, rating double", [(n, 1, x) for n, (ratings, _) in enumerate(cases) for x in ratings]
+    )
     tiers = classify_tier(items, "id", "year", "rating").select("id", "tier")
     assert rows_of(tiers) == [(n, tier) for n, (_, tier) in enumerate(cases)]
 
@@ -50,7 +58,9 @@ def test_snapshots_carry_films_and_tier_through_idle_and_unrated_years(spark):
             ("Ann", "namesake", "Zero", 1972, None, None, "f0"),
         ],
     )
-    snapshots = actor_snapshots(films, 1972).select("actorid", "current_year", "actor", "films.filmid", "quality_class", "is_active")
+    snapshots = actor_snapshots(films, 1972).select(
+        "actorid", "current_year", "actor", "films.filmid", "quality_class", "is_active"
+    )
     assert rows_of(snapshots) == [
         ("a", 1970, "Ann", ["f1", "f2"], "good", True),
         ("a", 1971, "Ann", ["f1", "f2"], "good", False),
@@ -64,17 +74,28 @@ def test_yearly_steps_equal_the_backfill_and_the_direct_snapshot(spark, odd_dir,
     for year in range(1970, 1974):
         load_actors_year(table, films, year)
     assert_same_rows(table.read(), actor_snapshots(films, 1973).select(*ACTORS.columns))
-    assert_same_rows(table.snapshot(1973), dimension_as_of(actor_changes(films), ACTOR_DIMENSION, 1973).select(*ACTORS.columns))
+    assert_same_rows(
+        table.snapshot(1973), dimension_as_of(actor_changes(films), ACTOR_DIMENSION, 1973).select(*ACTORS.columns)
+    )
 
 
 def test_a_returning_value_and_a_null_each_start_a_new_row(spark):
     values = {1: ["A", "A", "B", "A"], 2: ["A", None, None, "A"]}
-    snapshots = frame(spark, SNAPSHOTS, [(key, 1970 + n, tier) for key, tiers in values.items() for n, tier in enumerate(tiers)])
+    snapshots = frame(
+        spark, SNAPSHOTS, [(key, 1970 + n, tier) for key, tiers in values.items() for n, tier in enumerate(tiers)]
+    )
     streaks = label_streaks(snapshots, ["id"], "year", ["tier"])
     assert [row[-1] for row in rows_of(streaks)] == [0, 0, 1, 2, 0, 1, 1, 2]
     assert_same_rows(
         scd2_backfill(snapshots, ["id"], "year", ["tier"]),
-        [(1, "A", 1970, 1971), (1, "B", 1972, 1972), (1, "A", 1973, 1973), (2, "A", 1970, 1970), (2, None, 1971, 1972), (2, "A", 1973, 1973)],
+        [
+            (1, "A", 1970, 1971),
+            (1, "B", 1972, 1972),
+            (1, "A", 1973, 1973),
+            (2, "A", 1970, 1970),
+            (2, None, 1971, 1972),
+            (2, "A", 1973, 1973),
+        ],
     )
 
 

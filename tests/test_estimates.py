@@ -37,11 +37,16 @@ def test_monthly_visitors(spark, source_dir):
 
 
 def test_rolling_active_users(spark, source_dir):
-    lists = dict(exact(source_dir, f"SELECT browser_type, list(dates_active) FROM ({USER_DEVICES_UPSERT}) GROUP BY ALL"))
+    lists = dict(
+        exact(source_dir, f"SELECT browser_type, list(dates_active) FROM ({USER_DEVICES_UPSERT}) GROUP BY ALL")
+    )
     found = rows_of(plans.approx_rolling_active_users(spark, source_dir))
     assert len({row[:2] for row in found}) == len(found) == 56 * len(lists)
     for column, span in ((2, 7), (3, 31)):
-        counts = [sum(any(0 <= (day - seen).days < span for seen in dates) for dates in lists[browser]) for browser, day, *_ in found]
+        counts = [
+            sum(any(0 <= (day - seen).days < span for seen in dates) for dates in lists[browser])
+            for browser, day, *_ in found
+        ]
         assert_counts_close([row[column] for row in found], counts)
 
 
@@ -88,7 +93,12 @@ def test_player_impact(spark, source_dir):
 def test_ridge_gives_the_exact_fit_with_and_without_a_broadcast(spark, max_broadcast_terms, noise):
     dice = np.random.default_rng(1)
     labels = 3 + noise * dice.normal(size=40)
-    rows = [(n, term, dice.choice([-1.0, 1.0]), labels[n]) for n in range(40) for term in range(8) if term == 0 or dice.random() < 0.3]
+    rows = [
+        (n, term, dice.choice([-1.0, 1.0]), labels[n])
+        for n in range(40)
+        for term in range(8)
+        if term == 0 or dice.random() < 0.3
+    ]
     entries = frame(spark, "example int, term int, value double, label double", rows)
     coefficients, intercept = exact_ridge(pd.DataFrame(rows, columns=entries.columns), 5)
     found = rows_of(sparse_ridge(entries, 5, max_broadcast_terms))
@@ -99,8 +109,13 @@ def test_ridge_gives_the_exact_fit_with_and_without_a_broadcast(spark, max_broad
 @pytest.fixture(scope="module")
 def past_dir(sample_dir, tmp_path_factory):
     """The sample without the outcomes that the models predict."""
-    events = [row for row in read_rows(sample_dir, "web_events") if row["event_time"] and row["event_time"].date() <= CUTOFF]
-    films = [row | {"rating": 1.0} if row["film_year"] == 1989 and row["rating"] else row for row in read_rows(sample_dir, "actor_films")]
+    events = [
+        row for row in read_rows(sample_dir, "web_events") if row["event_time"] and row["event_time"].date() <= CUTOFF
+    ]
+    films = [
+        row | {"rating": 1.0} if row["film_year"] == 1989 and row["rating"] else row
+        for row in read_rows(sample_dir, "actor_films")
+    ]
     return write_source(tmp_path_factory.mktemp("past"), web_events=events, actor_films=films)
 
 
@@ -123,13 +138,17 @@ def test_rating_forecast_beats_the_mean_and_does_not_see_the_outcome(spark, samp
     assert_same_rows(forecast.drop("predicted_rating"), exact(sample_dir, sql))
     found = forecast.toArrow().to_pandas()
     [(mean,)] = exact(sample_dir, "SELECT avg(rating) FROM actor_films WHERE film_year < 1989")
-    assert np.linalg.norm(found.predicted_rating - found.actual_rating) <= 0.92 * np.linalg.norm(mean - found.actual_rating)
+    assert np.linalg.norm(found.predicted_rating - found.actual_rating) <= 0.92 * np.linalg.norm(
+        mean - found.actual_rating
+    )
     assert_same_rows(plans.actor_rating_forecast(spark, past_dir).drop("actual_rating"), forecast.drop("actual_rating"))
 
 
 def test_traffic_forecast_beats_last_week_and_does_not_see_the_outcome(spark, sample_dir, past_dir):
     forecast = plans.host_traffic_forecast(spark, sample_dir)
-    hits, found = {(host, day): count for host, day, count, _ in exact(sample_dir, HOST_DAILY_METRICS)}, rows_of(forecast)
+    hits, found = {
+        (host, day): count for host, day, count, _ in exact(sample_dir, HOST_DAILY_METRICS)
+    }, rows_of(forecast)
     assert len(found) == 7 * len({host for host, day in hits if day <= CUTOFF})
     assert all(actual == hits.get((host, day), 0) and predicted >= 0 for host, day, actual, predicted in found)
     naive_error = sum(abs(actual - hits.get((host, day - timedelta(days=7)), 0)) for host, day, actual, _ in found)
@@ -138,7 +157,9 @@ def test_traffic_forecast_beats_last_week_and_does_not_see_the_outcome(spark, sa
 
 
 def test_segments_fit_better_than_bands_of_active_days(spark, sample_dir):
-    patterns = dict(exact(sample_dir, f"SELECT user_id, bit_string FROM ({USER_ACTIVITY_FLAGS}) WHERE dim_monthly_active"))
+    patterns = dict(
+        exact(sample_dir, f"SELECT user_id, bit_string FROM ({USER_ACTIVITY_FLAGS}) WHERE dim_monthly_active")
+    )
     found = plans.user_activity_segments(spark, sample_dir).toArrow().to_pandas()
     vectors = pd.DataFrame([list(map(int, patterns[user])) for user in found.user_id])
 
@@ -180,6 +201,13 @@ def test_crawlers_are_flagged_and_left_out_of_the_counts(spark, tmp_path):
         web_events=[*people, stray, *crawl(user_id=9, device_id=9), *crawl(user_id=None, device_id=2)],
         devices=[{"device_id": 9, "browser_type": "SomeBot/1.0"}] * 2,
     )
-    scores = plans.automated_traffic_detection(spark, source).select("visitor_type", "visitor_id", "hits", "is_automated")
-    assert rows_of(scores) == [("device", 2, 200, True), ("user", 1, 25, False), ("user", 2, 25, False), ("user", 9, 200, True)]
+    scores = plans.automated_traffic_detection(spark, source).select(
+        "visitor_type", "visitor_id", "hits", "is_automated"
+    )
+    assert rows_of(scores) == [
+        ("device", 2, 200, True),
+        ("user", 1, 25, False),
+        ("user", 2, 25, False),
+        ("user", 9, 200, True),
+    ]
     assert rows_of(plans.host_daily_human_metrics(spark, source)) == [("h0", jan(2), 51, 2)]

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import clock_minutes, site_of
 from tallyhouse.operators.facts import dedupe_rows, enrich_fact, flag_rate, upsert_rows
-from tallyhouse.operators.quality import array_length_histogram, check_constraints, duplicate_keys, orphan_keys, table_diff
+from tallyhouse.operators.quality import (
+    array_length_histogram,
+    check_constraints,
+    duplicate_keys,
+    orphan_keys,
+    table_diff,
+)
 from tallyhouse.plans import game_fact_load
 from tallyhouse.plans.model import ACTORS_HISTORY, GAME_FACT, GAME_FACT_QUARANTINE, GAME_FACT_REPEATED_KEYS
 from tallyhouse.sources.schemas import ddl
@@ -28,7 +34,9 @@ def test_copies_in_a_dimension_do_not_multiply_facts(spark):
 
 
 def test_upsert_replaces_whole_rows_and_is_idempotent(spark):
-    state, delta = frame(spark, "id int, v string", [(1, "a"), (2, "b")]), frame(spark, "id int, v string", [(2, None), (3, "c")])
+    state, delta = frame(spark, "id int, v string", [(1, "a"), (2, "b")]), frame(
+        spark, "id int, v string", [(2, None), (3, "c")]
+    )
     once = upsert_rows(state, delta, ["id"])
     assert rows_of(once) == rows_of(upsert_rows(once, delta, ["id"])) == [(1, "a"), (2, None), (3, "c")]
 
@@ -54,9 +62,14 @@ def test_fact_load_quarantines_reports_and_can_be_rerun(spark, tmp_path, target,
     day = date(2022, 1, 1)
     source = write_source(
         tmp_path,
-        games=[{"game_id": 1, "game_date_est": day, "season": 2021}, {"game_id": 2, "game_date_est": day}, {"game_id": 3}],
+        games=[
+            {"game_id": 1, "game_date_est": day, "season": 2021},
+            {"game_id": 2, "game_date_est": day},
+            {"game_id": 3},
+        ],
         game_details=[
-            {"game_id": game, "team_id": 7, "player_id": player} for game, player in [(1, 5), (1, 5), (2, 5), (3, 5), (4, 5), (1, None)]
+            {"game_id": game, "team_id": 7, "player_id": player}
+            for game, player in [(1, 5), (1, 5), (2, 5), (3, 5), (4, 5), (1, None)]
         ],
     )
     for _ in range(2):
@@ -75,7 +88,9 @@ def test_each_planted_fault_is_counted_once(spark):
         ("c", "Cy", "bad", True, 1975, 1975, 1974),
         ("d", "Di", "bad", True, None, 1975, None),
     ]
-    report = check_constraints(frame(spark, ddl(ACTORS_HISTORY.columns), rows), ACTORS_HISTORY.rules, ACTORS_HISTORY.key)
+    report = check_constraints(
+        frame(spark, ddl(ACTORS_HISTORY.columns), rows), ACTORS_HISTORY.rules, ACTORS_HISTORY.key
+    )
     assert_same_rows(report, [(rule, 1, 5) for rule in [*ACTORS_HISTORY.rules, "duplicate_key"]])
 
 
@@ -91,4 +106,8 @@ def test_diff_compares_maps_by_content(spark):
     schema = "id int, content map<string,int>"
     left = frame(spark, schema, [(1, [("a", 1), ("b", 2)]), (2, [("a", 1)]), (2, [("a", 1)]), (None, None)])
     right = frame(spark, schema, [(1, [("b", 2), ("a", 1)]), (2, [("a", 9)]), (None, None), (3, [])])
-    assert rows_of(table_diff(left, right).select("id", "side")) == [(2, "left_only"), (2, "right_only"), (3, "right_only")]
+    assert rows_of(table_diff(left, right).select("id", "side")) == [
+        (2, "left_only"),
+        (2, "right_only"),
+        (3, "right_only"),
+    ]

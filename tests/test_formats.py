@@ -70,11 +70,25 @@ def test_every_job_has_a_command():
     parser = build_parser()
     assert all(parser.parse_args([name, "--source-dir", "raw"]).job == name for name in JOBS)
     assert all(name in parser.format_help() for name in JOBS)
-    options = parser.parse_args(["user_devices_upsert", "--source-dir", "raw", "--no-verify", "--batches", "..2023-01-02"])
+    options = parser.parse_args(
+        ["user_devices_upsert", "--source-dir", "raw", "--no-verify", "--batches", "..2023-01-02"]
+    )
     assert (options.verify, options.batches) == (False, [(None, jan(2))])
 
 
 def test_the_command_line_runs_a_load(spark, tmp_path, target):
     source, output = write_source(tmp_path / "raw", web_events=[hit(jan(1)), hit(jan(3))]), str(tmp_path / "out")
-    main(["hosts_cumulated_daily_load", "--source-dir", source, "--target-dir", target, "--day", "2023-01-02", "--output", output])
+    main(
+        [
+            "hosts_cumulated_daily_load",
+            "--source-dir",
+            source,
+            "--target-dir",
+            target,
+            "--day",
+            "2023-01-02",
+            "--output",
+            output,
+        ]
+    )
     assert rows_of(spark.read.parquet(output)) == [("h", [jan(1)], jan(2))]

@@ -24,6 +24,7 @@ LOADS = [
     (plans.actors_history_backfill, model.ACTORS_HISTORY),
     (plans.actors_history_increment, model.ACTORS_HISTORY),
     (plans.actors_history_restatement, model.ACTORS_HISTORY),
+    (plans.actors_snapshot_restatement, model.ACTORS),
     (plans.imported_history_increment, model.IMPORTED_HISTORY),
     (plans.game_details_correction_upsert, model.GAME_LINES),
     (plans.game_fact_quarantine_replay, model.GAME_FACT),
@@ -110,10 +111,21 @@ def test_restatement_rewrites_only_the_days_from_the_first_late_event(spark, tmp
 
 def test_a_restated_history_equals_a_backfill_of_the_corrected_films(spark, tmp_path, target, stored):
     def film(actor, year, rating):
-        return {"actor": actor, "actorid": actor, "film": "T", "film_year": year, "votes": 1, "rating": rating, "filmid": "f"}
+        return {
+            "actor": actor,
+            "actorid": actor,
+            "film": "T",
+            "film_year": year,
+            "votes": 1,
+            "rating": rating,
+            "filmid": "f",
+        }
 
     corrections = [film("a", 1988, 1.0), film("a", 1987, 9.0), film("b", 1960, 5.0), film("new", 1989, 7.5)]
-    lines = [{"line_id": n, "target_table": "actor_films", "line_text": "\t".join(map(str, row.values()))} for n, row in enumerate(corrections)]
+    lines = [
+        {"line_id": n, "target_table": "actor_films", "line_text": "\t".join(map(str, row.values()))}
+        for n, row in enumerate(corrections)
+    ]
     source = write_source(tmp_path / "old", actor_films=[film(actor, 1988, 5.0) for actor in "abc"], dump_lines=lines)
     plans.actors_history_restatement(spark, source, target)
     corrected = write_source(tmp_path / "new", actor_films=[*corrections[1:], film("c", 1988, 5.0)])
@@ -141,7 +153,9 @@ def test_checked_and_quarantined_rows_add_up_to_the_import(spark, odd_dir, targe
 def test_reloading_a_day_of_the_event_fact_leaves_the_others(spark, tmp_path, target, stored):
     first = write_source(tmp_path / "one", web_events=[hit(jan(1)), hit(jan(2)), hit(jan(2), event_time=None)])
     plans.web_events_fact_load(spark, first, target)
-    fact = plans.web_events_fact_load(spark, write_source(tmp_path / "two", web_events=[hit(jan(2))] * 3), target, jan(2))
+    fact = plans.web_events_fact_load(
+        spark, write_source(tmp_path / "two", web_events=[hit(jan(2))] * 3), target, jan(2)
+    )
     assert rows_of(fact.select("event_date", "copies")) == [(jan(1), 1), (jan(2), 3)]
     assert stored(model.EVENT_FACT_QUARANTINE).read().count() == 1
 
@@ -181,7 +195,9 @@ def test_the_build_checks_the_sources_before_writing(spark, tmp_path, target):
     assert not Path(target).exists()
 
 
-def test_a_failed_build_names_its_job_and_resumes_into_a_warehouse_that_reports_can_use(spark, odd_dir, target, stored, monkeypatch):
+def test_a_failed_build_names_its_job_and_resumes_into_a_warehouse_that_reports_can_use(
+    spark, odd_dir, target, stored, monkeypatch
+):
     with monkeypatch.context() as patch, pytest.raises(build.BuildError, match="users_cumulated"):
         patch.setattr(build, "seed_dates", lambda *_: 1 / 0)
         plans.warehouse_build(spark, odd_dir, target)
@@ -202,4 +218,11 @@ def test_a_failed_build_names_its_job_and_resumes_into_a_warehouse_that_reports_
         plans.active_user_counts,
         plans.host_traffic_spikes,
     ]
-    side_by_side(spark, [lambda job=job: assert_same_rows(job(spark, odd_dir, target), job(spark, odd_dir)) for job in reports])
+    side_by_side(
+        spark, [lambda job=job: assert_same_rows(job(spark, odd_dir, target), job(spark, odd_dir)) for job in reports]
+    )
+
+    plans.actors_history_restatement(spark, odd_dir, target)
+    assert rows_of(plans.warehouse_consistency_check(spark, odd_dir, target))[0][3:] != (0, 0)
+    plans.actors_snapshot_restatement(spark, odd_dir, target)
+    assert rows_of(plans.warehouse_consistency_check(spark, odd_dir, target))[0][3:] == (0, 0)

@@ -67,7 +67,9 @@ def test_costar_distance(spark, source_dir):
     films_of, cast_of = index(pairs), index(pair[::-1] for pair in pairs)
     source = min(films_of, key=lambda actor: (-len(films_of[actor]), actor))
     distances = search(films_of, cast_of, source)
-    assert_same_rows(plans.costar_distance(spark, source_dir), [(actor, source, distances.get(actor)) for actor in films_of])
+    assert_same_rows(
+        plans.costar_distance(spark, source_dir), [(actor, source, distances.get(actor)) for actor in films_of]
+    )
 
 
 def test_distances_go_both_ways_along_a_ring(spark):
@@ -106,7 +108,9 @@ def test_repeated_meetings(spark, seed):
     for group, members in index(pair[::-1] for pair in pairs).items():
         for couple in combinations(sorted(members), 2):
             shared[couple].append(group)
-    expected = [(a, b, len(groups), a + min(groups), b + max(groups)) for (a, b), groups in shared.items() if len(groups) > 1]
+    expected = [
+        (a, b, len(groups), a + min(groups), b + max(groups)) for (a, b), groups in shared.items() if len(groups) > 1
+    ]
     rows = frame(spark, f"{MEMBERSHIPS}, period int", [(member, group, member + group) for member, group in pairs])
     assert_same_rows(repeated_meetings(rows), expected)
 
@@ -114,9 +118,13 @@ def test_repeated_meetings(spark, seed):
 @pytest.mark.parametrize("threshold", [Fraction(1, 50), Fraction(1, 2), Fraction(4, 5), Fraction(1)])
 def test_similar_groups_misses_no_pair(spark, threshold):
     pairs = skewed_memberships(3)
-    groups = sorted((group, members) for group, members in index(pair[::-1] for pair in pairs).items() if len(members) >= 3)
+    groups = sorted(
+        (group, members) for group, members in index(pair[::-1] for pair in pairs).items() if len(members) >= 3
+    )
     expected = [
-        (a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(groups, 2) if len(x & y) >= threshold * len(x | y)
+        (a, b, len(x & y), len(x & y) / len(x | y))
+        for (a, x), (b, y) in combinations(groups, 2)
+        if len(x & y) >= threshold * len(x | y)
     ]
     assert expected
     assert_same_rows(similar_groups(frame(spark, MEMBERSHIPS, pairs), threshold, 3), expected)

@@ -16,7 +16,10 @@ HOT_ROWS = [10_000, 50, 0]
 
 def games(values):
     dice = random.Random(5)
-    rows = [(dice.choice([0, 0, 0, 0, *range(8)]), jan(dice.choice([9] * 6 + [*range(1, 20)])), game, dice.choice(values)) for game in range(400)]
+    rows = [
+        (dice.choice([0, 0, 0, 0, *range(8)]), jan(dice.choice([9] * 6 + [*range(1, 20)])), game, dice.choice(values))
+        for game in range(400)
+    ]
     return rows, [list(group) for _, group in groupby(sorted(rows), key=lambda row: row[0])]
 
 
@@ -26,7 +29,10 @@ def test_runs(spark, hot_rows):
     expected = []
     for career in careers:
         found = [list(group) for _, group in groupby(career, key=lambda row: row[3])]
-        expected += [(run[0][0], n, run[0][3], run[0][1], run[-1][1], len(run), n == len(found)) for n, run in enumerate(found, 1)]
+        expected += [
+            (run[0][0], n, run[0][3], run[0][1], run[-1][1], len(run), n == len(found))
+            for n, run in enumerate(found, 1)
+        ]
     assert_same_rows(runs(frame(spark, SCHEMA, rows), "id", "day", ["game"], "value", hot_rows), expected)
 
 
@@ -45,6 +51,10 @@ def test_rolling_totals(spark, hot_rows):
 def test_sessions_split_after_more_than_the_idle_time(spark, start):
     gap, tick = timedelta(minutes=30), timedelta(microseconds=1)
     second = start + 3 * gap + tick
-    expected = [(1, start + n * gap, start) for n in (0, 0, 1, 2)] + [(1, second, second), (1, second + gap, second), (2, start + gap, start + gap)]
+    expected = [(1, start + n * gap, start) for n in (0, 0, 1, 2)] + [
+        (1, second, second),
+        (1, second + gap, second),
+        (2, start + gap, start + gap),
+    ]
     hits = frame(spark, "id int, moment timestamp_ntz", [row[:2] for row in expected])
     assert_same_rows(assign_sessions(hits, "id", "moment", 30), expected)

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse import streaming
+from tallyhouse import plans, streaming
 from tallyhouse.plans import model
 from tallyhouse.sources.tables import Table, Warehouse
 from tallyhouse.streaming import runner, sql
@@ -31,7 +31,9 @@ UNLOADABLE = """SELECT count(*) FROM game_details d WHERE team_id IS NULL OR pla
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_a_crash_after_a_write_loses_and_doubles_nothing(spark, odd_dir, target, stored, monkeypatch, job, first_table, side_table, side_rows):
+def test_a_crash_after_a_write_loses_and_doubles_nothing(
+    spark, odd_dir, target, stored, monkeypatch, job, first_table, side_table, side_rows
+):
     commit = Table._commit
 
     def crash_in_second_batch(table, *arguments):
@@ -47,7 +49,7 @@ def test_a_crash_after_a_write_loses_and_doubles_nothing(spark, odd_dir, target,
     expected = duckdb_over(odd_dir)
     assert_same_rows(job(spark, odd_dir, target), expected.sql(getattr(sql, job.__name__.upper())).to_arrow_table())
     if side_table:
-        assert stored(side_table).read().count() == expected.sql(side_rows).fetchone()[0] > 0
+        assert stored(side_table).read().count() == expected.sql(side_rows).fetchall()[0][0] > 0
 
 
 def test_a_folder_is_streamed_where_it_lies_and_later_files_are_picked_up(spark, tmp_path, target):
@@ -69,10 +71,19 @@ def test_arrays_grow_with_the_calendar_and_count_a_returning_visitor_once(spark,
         return rows_of(warehouse[model.HOST_MONTHS].read())
 
     assert deliver("a", hit(jan(2))) == [("h", jan(1), [0, 1], [0, 1])]
-    assert deliver("b", hit(jan(2)), hit(jan(3), host="i")) == [("h", jan(1), [0, 2, 0], [0, 1, 0]), ("i", jan(1), [0, 0, 1], [0, 0, 1])]
+    assert deliver("b", hit(jan(2)), hit(jan(3), host="i")) == [
+        ("h", jan(1), [0, 2, 0], [0, 1, 0]),
+        ("i", jan(1), [0, 0, 1], [0, 0, 1]),
+    ]
     assert [len(row[2]) for row in deliver("c", hit(february))] == [31, 1, 31]
 
 
+def test_a_stream_does_not_add_to_arrays_that_a_batch_load_filled(spark, odd_dir, target):
+    plans.host_activity_reduced_backfill(spark, odd_dir, target)
+    with pytest.raises(ValueError, match="filled by batch loads"):
+        streaming.stream_host_activity_reduced(spark, odd_dir, target)
+
+
 def test_a_running_stream_ages_the_flags_of_idle_users(spark, tmp_path, target):
     inbox, warehouse = tmp_path / "inbox", Warehouse(spark, target)
     inbox.mkdir()
@@ -86,6 +97,9 @@ def test_a_running_stream_ages_the_flags_of_idle_users(spark, tmp_path, target):
 
     try:
         assert deliver("a.parquet", hit(jan(1))) == [(1, jan(1), True, True, True)]
-        assert deliver("b.parquet", hit(jan(8), user_id=2)) == [(1, jan(8), False, False, True), (2, jan(8), True, True, True)]
+        assert deliver("b.parquet", hit(jan(8), user_id=2)) == [
+            (1, jan(8), False, False, True),
+            (2, jan(8), True, True, True),
+        ]
     finally:
         query.stop()

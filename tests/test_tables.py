@@ -99,10 +99,29 @@ def test_reclaim_removes_only_what_this_run_wrote(spark, stored, target):
     table.write(things(spark, (1, "current", 1)))
     table.reclaim()
     assert len(data_files(target)) == 2 and earlier < data_files(target)
-    assert [Path(folder.removeprefix("file:")) for folder in table.unused_folders()] == [path.parent for path in earlier]
+    assert [Path(folder.removeprefix("file:")) for folder in table.unused_folders()] == [
+        path.parent for path in earlier
+    ]
     assert rows_of(table.read()) == [(1, "current", 1)]
 
 
+def test_compaction_rewrites_only_scattered_periods(spark, stored):
+    table = stored(SPEC)
+    table.append(things(spark, (1, "a", 1), (2, "b", 2)), {"step": 1})
+    table.append(things(spark, (3, "c", 1)))
+    before, untouched = rows_of(table.read()), table.snapshot(2).inputFiles()
+    table.compact(max_folders=1)
+    assert rows_of(table.read()) == before and table.notes == {"step": 1}
+    assert len(table.snapshot(1).inputFiles()) == 1 and table.snapshot(2).inputFiles() == untouched
+
+
+def test_tables_can_be_queried_in_sql(spark, stored, target):
+    stored(SPEC).write(things(spark, (1, "a", 1), (2, "b", 2)))
+    session = spark.newSession()
+    Warehouse(session, target).register_views([SPEC])
+    assert rows_of(session.sql("SELECT name FROM things WHERE year = 2")) == [("b",)]
+
+
 def test_audit_reports_broken_rules_and_refuses_repeated_keys(spark, stored):
     table = stored(SPEC)
     table.write(things(spark, (1, None, 1), (2, "a", 2), (2, "b", 2)))
@@ -119,16 +138,17 @@ def test_large_snapshots_are_bucketed_and_then_advance_without_a_shuffle_of_the_
     events = load_events(spark, sample_dir)
     table = Warehouse(spark, target, bucket_bytes=1000)[USERS]
     seed_dates(table, events, USER_DATES, jan(20))
-    shuffles = []
+    state_is_shuffled = []
 
     def step(previous):
         rows = cumulate_dates(previous, events, USER_DATES, jan(day))
-        shuffles.append(plan_of(rows).count("Exchange hashpartitioning"))
+        above_the_state = plan_of(rows).split("FileScan")[0]
+        state_is_shuffled.append("Exchange" in above_the_state)
         return rows
 
     for day in range(21, 26):
         table.advance(jan(day - 1), jan(day), step)
-    assert shuffles[0] == 2 and set(shuffles[1:]) == {1}
+    assert state_is_shuffled == [True, False, False, False, False]
     files = table.snapshot(jan(25)).inputFiles()
     assert f"-{len(files)}buckets" in files[0]
     assert_same_rows(table.read(), backfill_dates(events, USER_DATES, jan(20), jan(25)))
