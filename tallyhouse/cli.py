@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse import plans, streaming
 from tallyhouse.plans.users.devices import DateRange
-from tallyhouse.session import build_session, discard_stages
+from tallyhouse.session import build_session, temporary_stages
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name) for package in (plans, streaming) for name in package.__all__
@@ -63,9 +63,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = build_session()
-    result = job(spark, **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=60)
-    discard_stages(spark)
+    with temporary_stages(spark):
+        result = job(spark, **options)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(truncate=60)

@@ -37,6 +37,11 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], left_id: s
 
 
 def without_matches(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The ``rows`` that no row of ``known`` equals in the columns ``on``. Null equals null."""
+    """The ``rows`` that no row of the much larger ``known`` equals in the columns ``on``. Null equals null.
+
+    A plain anti join can only broadcast ``known``. Finding the matches first lets Spark broadcast
+    ``rows`` while they are few, and then ``known`` is scanned but never shuffled.
+    """
     known = known.selectExpr(*[f"`{name}` AS `_known_{name}`" for name in on])
-    return rows.join(known, F.expr(" AND ".join(f"`{name}` <=> `_known_{name}`" for name in on)), "left_anti")
+    equal = F.expr(" AND ".join(f"`{name}` <=> `_known_{name}`" for name in on))
+    return rows.join(known.join(rows, equal, "left_semi"), equal, "left_anti")

@@ -4,7 +4,7 @@ Slots are written by position, so loading a day twice or out of order cannot shi
 ``through`` is the last day loaded: its month's arrays end on that day, and earlier months are whole.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -30,12 +30,13 @@ def daily_metrics(events: DataFrame, key: str, visitor: str) -> DataFrame:
 
 def reduce_month_backfill(daily: DataFrame, key: str, through: date) -> DataFrame:
     """All months in one pass over the daily metrics; equals ``reduce_month_step`` repeated."""
-
-    def filled(metric: str) -> Column:
-        return F.transform(_slots(through), lambda slot: F.coalesce(_incoming(slot, metric), F.lit(0)))
-
     months = _by_month(daily.where(F.col("visit_date") <= through), key)
-    return months.select(key, "month_start", *[filled(metric).alias(name) for name, metric in METRIC_ARRAYS.items()])
+    slots = f"sequence(1, {_days_loaded(through)})"
+    arrays = [
+        f"transform({slots}, slot -> coalesce(_days[slot].{metric}, 0)) AS {name}"
+        for name, metric in METRIC_ARRAYS.items()
+    ]
+    return months.selectExpr(key, "month_start", *arrays)
 
 
 def reduce_month_step(
@@ -46,23 +47,18 @@ def reduce_month_step(
     Pass ``through`` when reloading a day before the last one loaded.
     """
     month = state.where(F.col("month_start") == day.replace(day=1))
-    return _merge_days(
-        month,
-        daily.where(F.col("visit_date") == day),
-        key,
-        through or day,
-        lambda slot, old, new: F.when(slot == day.day, F.coalesce(new, F.lit(0))).otherwise(old),
-    )
+    today = daily.where(F.col("visit_date") == day)
+    return _merge_days(month, today, key, through or day, f"IF(slot = {day.day}, coalesce({{new}}, 0), {{old}})")
 
 
 def replace_days(state: DataFrame, daily: DataFrame, key: str, through: date) -> DataFrame:
     """Overwrite the slots for which ``daily`` has a row, and keep the others."""
-    return _merge_days(state, daily, key, through, lambda _, old, new: F.coalesce(new, old))
+    return _merge_days(state, daily, key, through, "coalesce({new}, {old})")
 
 
 def add_days(state: DataFrame, daily: DataFrame, key: str, through: date) -> DataFrame:
     """Add the counts in ``daily`` to their slots. Its visitors must be ones not counted before."""
-    return _merge_days(state, daily, key, through, lambda _, old, new: old + F.coalesce(new, F.lit(0)))
+    return _merge_days(state, daily, key, through, "{old} + coalesce({new}, 0)")
 
 
 def expand_days(reduced: DataFrame, key: str) -> DataFrame:
@@ -78,34 +74,30 @@ def sum_positions(reduced: DataFrame, group: Sequence[str], column: str, slots:
     return reduced.groupBy(*group).agg(*others, F.expr(f"array({sums})").alias(column))
 
 
-def _merge_days(
-    state: DataFrame, daily: DataFrame, key: str, through: date, combine: Callable[[Column, Column, Column], Column]
-) -> DataFrame:
-    """Join state and days; ``combine(slot, old, new)`` gives each slot. A row left without hits is dropped."""
-
-    def merged(name: str, metric: str) -> Column:
-        return F.transform(
-            _slots(through, at_least=F.array_size(name)),
-            lambda slot: combine(slot, F.coalesce(F.get(name, slot - 1), F.lit(0)), _incoming(slot, metric)),
-        )
-
-    arrays = F.struct(*[merged(name, metric).alias(name) for name, metric in METRIC_ARRAYS.items()])
-    both = state.join(_by_month(daily, key), [key, "month_start"], "full")
-    return both.select(
-        key, "month_start", F.inline(F.filter(F.array(arrays), lambda row: F.array_max(row["hit_array"]) > 0))
+def _merge_days(state: DataFrame, daily: DataFrame, key: str, through: date, formula: str) -> DataFrame:
+    """Join the state to the days, and compute each ``slot`` by a SQL formula of ``{old}`` and ``{new}``.
+
+    The old value is never null; the new one is where ``daily`` has no row. A row left without hits is dropped.
+    """
+
+    def merged(name: str, metric: str) -> str:
+        value = formula.format(old=f"coalesce(get({name}, slot - 1), 0)", new=f"_days[slot].{metric}")
+        length = f"greatest({_days_loaded(through)}, array_size({name}))"
+        return f"transform(sequence(1, {length}), slot -> {value}) AS {name}"
+
+    return (
+        state.join(_by_month(daily, key), [key, "month_start"], "full")
+        .selectExpr(key, "month_start", *[merged(name, metric) for name, metric in METRIC_ARRAYS.items()])
+        .where("array_max(hit_array) > 0")
     )
 
 
 def _by_month(daily: DataFrame, key: str) -> DataFrame:
-    metrics = F.struct(*[F.col(metric).cast("int").alias(metric) for metric in METRIC_ARRAYS.values()])
-    month = F.trunc("visit_date", "month").alias("month_start")
+    """One row per key and month, with a map ``_days`` from the day of the month to its metrics."""
+    metrics = F.expr(f"struct({', '.join(f'int({metric}) AS {metric}' for metric in METRIC_ARRAYS.values())})")
+    month = F.expr("trunc(visit_date, 'month') AS month_start")
     return daily.groupBy(key, month).agg(map_of(F.dayofmonth("visit_date"), metrics).alias("_days"))
 
 
-def _incoming(slot: Column, metric: str) -> Column:
-    return F.try_element_at("_days", slot)[metric]
-
-
-def _slots(through: date, at_least: Column | None = None) -> Column:
-    loaded = F.dayofmonth(F.least(F.last_day("month_start"), F.lit(through)))
-    return F.sequence(F.lit(1), loaded if at_least is None else F.greatest(loaded, at_least))
+def _days_loaded(through: date) -> str:
+    return f"day(least(last_day(month_start), DATE '{through}'))"

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,12 +27,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A job that loads day after day runs the same generated code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution describes the plan anew after every stage, and the long form is slow to print.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# The folders that ``materialize`` has written in this process.
-_stages: list[str] = []
+# The folders that ``materialize`` has written inside the current ``temporary_stages`` block.
+_stages: ContextVar[list[str]] = ContextVar("stages")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -67,19 +71,29 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     path = fresh_folder(rows.sparkSession, "stage")
     rows.write.parquet(path, partitionBy=partition_by)
-    _stages.append(path)
+    _stages.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def discard_stages(spark: SparkSession) -> None:
-    """Remove what ``materialize`` has written in this process. Call it when no job's result is needed any more."""
-    while _stages:
-        parent, _, name = _stages.pop().rpartition("/")
-        Folder(spark, parent).remove(name)
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the folders that ``materialize`` wrote during it.
+
+    Use every result of the block before it ends. Outside such a block the folders stay.
+    """
+    written: list[str] = []
+    outer = _stages.set(written)
+    try:
+        yield
+    finally:
+        _stages.reset(outer)
+        for path in written:
+            parent, _, name = path.rpartition("/")
+            Folder(spark, parent).remove(name)
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that one's idle tail does not hold up the next."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -7,7 +7,7 @@ from tallyhouse.operators.facts import dedupe_rows
 from tallyhouse.plans.common import distinct_periods
 from tallyhouse.plans.games.fact import ANALYST_COLUMNS, COPIED_FROM_LINE, fact_rows, unloadable_lines
 from tallyhouse.plans.model import GAME_FACT, GAME_FACT_QUARANTINE
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, side_by_side
 from tallyhouse.sources.raw import load_table
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.streaming.runner import REPLAY_BATCHES, Batch, replay_table, start_stream
@@ -24,18 +24,21 @@ def stream_box_scores(
     A line replaces the stored one if it ranks higher, so the fact ends as a batch load would build it.
     """
     table, quarantine = warehouse[GAME_FACT], warehouse[GAME_FACT_QUARANTINE]
+    key = list(GAME_FACT.key)
 
     def upsert(batch: Batch) -> None:
-        if batch.is_new_to(table):
-            incoming = materialize(fact_rows(batch.rows, games))
-            seasons = distinct_periods(incoming, "dim_season")
-            stored = table.read(seasons)
-            challenged = stored.join(incoming.select(*GAME_FACT.key), list(GAME_FACT.key), "left_semi")
-            winners = dedupe_rows(challenged.unionByName(incoming), GAME_FACT.key, _REVISION_RANKING)
-            untouched = stored.join(incoming.select(*GAME_FACT.key), list(GAME_FACT.key), "left_anti")
-            table.write(untouched.unionByName(winners), seasons, batch.receipt)
-        if batch.is_new_to(quarantine):
-            quarantine.append(unloadable_lines(batch.rows, games), batch.receipt)
+        def store_lines() -> None:
+            if batch.is_new_to(table):
+                incoming = materialize(fact_rows(batch.rows, games))
+                seasons = distinct_periods(incoming, "dim_season")
+                stored = table.read(seasons)
+                challenged = stored.join(incoming.select(key), key, "left_semi")
+                winners = dedupe_rows(challenged.unionByName(incoming), key, _REVISION_RANKING)
+                untouched = stored.join(incoming.select(key), key, "left_anti")
+                table.write(untouched.unionByName(winners), seasons, batch.receipt)
+
+        left_out = unloadable_lines(batch.rows, games)
+        side_by_side(warehouse.spark, [store_lines, lambda: batch.append_once(quarantine, left_out)])
 
     return start_stream(details, warehouse, table.spec.name, upsert, every)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.session import temporary_stages
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.raw import load_table
 from tallyhouse.sources.schemas import RAW_TABLES, ddl
@@ -42,6 +43,11 @@ class Batch:
         """Whether ``table`` has yet to take this batch."""
         return table.notes.get(_RECEIPT + self.stream_id, -1) < self.number
 
+    def append_once(self, table: Table, rows: DataFrame) -> None:
+        """Append ``rows`` to ``table`` unless it has already taken this batch."""
+        if self.is_new_to(table):
+            table.append(rows, self.receipt)
+
 
 def has_receipts(table: Table) -> bool:
     """Whether any stream has written to ``table``."""
@@ -67,7 +73,8 @@ def start_stream(
     def on_batch(rows: DataFrame, number: int) -> None:
         # Versions that the previous batch replaced have by now been out of use for a whole trigger.
         warehouse.tidy()
-        apply(Batch(rows, context.getLocalProperty("sql.streaming.queryId") or name, number))
+        with temporary_stages(warehouse.spark):
+            apply(Batch(rows, context.getLocalProperty("sql.streaming.queryId") or name, number))
 
     progress = f"{warehouse.root}/_progress/{name}"
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress)

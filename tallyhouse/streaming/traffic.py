@@ -17,7 +17,7 @@ from tallyhouse.plans.model import (
     WEB_HITS,
     WEB_HITS_QUARANTINE,
 )
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, side_by_side
 from tallyhouse.sources.raw import with_event_date
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.streaming.runner import REPLAY_BATCHES, Batch, has_receipts, replay_table, start_stream
@@ -33,12 +33,14 @@ def stream_hits(events: DataFrame, warehouse: Warehouse, every: str | None = Non
     table, quarantine = warehouse[WEB_HITS], warehouse[WEB_HITS_QUARANTINE]
 
     def ingest(batch: Batch) -> None:
-        days = distinct_periods(batch.rows, "event_date")
-        if batch.is_new_to(table):
-            hits = batch.rows.where("event_time IS NOT NULL").select(*WEB_HITS.columns).distinct()
-            table.append(without_matches(hits, table.read(days), WEB_HITS.key), batch.receipt)
-        if None in days and batch.is_new_to(quarantine):
-            quarantine.append(batch.rows.where("event_time IS NULL"), batch.receipt)
+        def store_hits() -> None:
+            if batch.is_new_to(table):
+                hits = materialize(batch.rows.where("event_time IS NOT NULL").select(*WEB_HITS.columns).distinct())
+                same_days = table.read(distinct_periods(hits, "event_date"))
+                table.append(without_matches(hits, same_days, WEB_HITS.key), batch.receipt)
+
+        undated = batch.rows.where("event_time IS NULL")
+        side_by_side(warehouse.spark, [store_hits, lambda: batch.append_once(quarantine, undated)])
 
     return start_stream(with_event_date(events), warehouse, table.spec.name, ingest, every)
 
@@ -55,24 +57,27 @@ def stream_host_months(events: DataFrame, warehouse: Warehouse, every: str | Non
     visitor = list(HOST_VISITORS.columns)
 
     def add(batch: Batch) -> None:
-        if not batch.is_new_to(ledger) or not (days := distinct_periods(batch.rows, "visit_date")):
+        if not batch.is_new_to(ledger):
+            return
+        visits = materialize(batch.rows.groupBy(*visitor).agg(F.count("*").alias("hits")))
+        days = distinct_periods(visits, "visit_date")
+        if not days:
             return
-        counted = ledger.read(days).withColumn("counted", F.lit(True))
-        visits = batch.rows.groupBy(*visitor).count().join(counted, visitor, "left")
-        visits = materialize(visits.withColumn("is_new", F.expr("user_id IS NOT NULL AND counted IS NULL")))
+        known_users = visits.where("user_id IS NOT NULL").select(*visitor)
+        newcomers = materialize(without_matches(known_users, ledger.read(days), visitor))
         if batch.is_new_to(table):
+            daily = (
+                visits.drop("user_id")
+                .unionByName(newcomers, allowMissingColumns=True)
+                .groupBy("host_name", "visit_date")
+                .agg(F.sum("hits").alias("hits"), F.count("user_id").alias("unique_visitors"))
+            )
             # The month that was the latest is rewritten too, since its arrays grow with the calendar.
             ends = [day for day in (*days, loaded_through(table)) if day]
             months, through = {month_of(day) for day in ends}, max(ends)
-            daily = visits.groupBy("host_name", "visit_date").agg(
-                F.sum("count").alias("hits"), F.count_if("is_new").alias("unique_visitors")
-            )
-            table.write(
-                add_days(table.read(months), daily, "host_name", through),
-                months,
-                batch.receipt | progress_note(through),
-            )
-        ledger.append(visits.where("is_new"), batch.receipt)
+            grown = add_days(table.read(months), daily, "host_name", through)
+            table.write(grown, months, batch.receipt | progress_note(through))
+        ledger.append(newcomers, batch.receipt)
 
     return start_stream(_host_events(events).select(*visitor), warehouse, table.spec.name, add, every)
 
@@ -87,19 +92,17 @@ def stream_daily_close(
     table, side_table = warehouse[HOST_DAILY_CLOSE], warehouse[LATE_EVENTS]
     counts = {"hits": "on_time", "anonymous_hits": "on_time AND user_id IS NULL", "late_hits": "NOT on_time"}
     group = [*HOST_DAILY_CLOSE.key, "month_start"]
+    ones = [f"bigint({condition}) AS {name}" for name, condition in counts.items()]
 
     def close(batch: Batch) -> None:
-        if batch.is_new_to(table):
-            months = distinct_periods(batch.rows, "month_start")
-            ones = batch.rows.selectExpr(
-                *group, *[f"bigint({condition}) AS {name}" for name, condition in counts.items()]
-            )
-            totals = (
-                table.read(months).unionByName(ones).groupBy(*group).agg(*[F.sum(name).alias(name) for name in counts])
-            )
-            table.write(totals, months, batch.receipt)
-        if batch.is_new_to(side_table):
-            side_table.append(batch.rows.where("NOT on_time"), batch.receipt)
+        def count() -> None:
+            if batch.is_new_to(table):
+                months = distinct_periods(batch.rows, "month_start")
+                both = table.read(months).unionByName(batch.rows.selectExpr(*group, *ones))
+                totals = both.groupBy(*group).agg(*[F.sum(name).alias(name) for name in counts])
+                table.write(totals, months, batch.receipt)
+
+        side_by_side(warehouse.spark, [count, lambda: batch.append_once(side_table, batch.rows.where("NOT on_time"))])
 
     stream = _host_events(events).withColumns(
         {

@@ -13,11 +13,12 @@ from tests.support import write_source
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # The inputs are tiny, so the optimising compiler would cost more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC and with daylight saving, since no result may depend on the time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        # Without checksum files, writing many small files takes half the time.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -12,8 +12,8 @@ from tallyhouse.plans.common import IntegrityError, audit
 from tallyhouse.plans.daily import seed_dates
 from tallyhouse.plans.model import USER_DEVICES, USERS
 from tallyhouse.plans.users.devices import merge_event_batch
-from tallyhouse.session import shared_folder
-from tallyhouse.sources.buckets import bucket_count
+from tallyhouse.session import materialize, shared_folder, side_by_side, temporary_stages
+from tallyhouse.sources.buckets import BUCKET_BYTES, bucket_count
 from tallyhouse.sources.raw import load_events, load_table
 from tallyhouse.sources.tables import MissingSnapshotError, TableSpec, Warehouse
 from tests.support import assert_same_rows, data_files, frame, jan, plan_of, rows_of
@@ -146,11 +146,15 @@ def test_large_snapshots_are_bucketed_and_then_advance_without_a_shuffle_of_the_
         state_is_shuffled.append("Exchange" in above_the_state)
         return rows
 
-    for day in range(21, 26):
+    counts = []
+    for day, bucket_bytes in zip(range(21, 26), [1000, BUCKET_BYTES, 1000, BUCKET_BYTES, BUCKET_BYTES]):
+        table = Warehouse(spark, target, bucket_bytes)[USERS]
         table.advance(jan(day - 1), jan(day), step)
+        files = table.snapshot(jan(day)).inputFiles()
+        assert f"-{len(files)}buckets" in files[0], "one file per bucket"
+        counts.append(len(files))
+    assert counts[0] == counts[1] < counts[2] == counts[3] == counts[4]
     assert state_is_shuffled == [True, False, False, False, False]
-    files = table.snapshot(jan(25)).inputFiles()
-    assert f"-{len(files)}buckets" in files[0]
     assert_same_rows(table.read(), backfill_dates(events, USER_DATES, jan(20), jan(25)))
     assert spark.catalog.listTables() == []
 
@@ -168,6 +172,16 @@ def test_the_shared_folder_comes_from_the_session(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 
 
+def test_only_the_stages_of_a_block_are_removed_when_it_ends(spark):
+    outside = materialize(spark.range(3))
+    with temporary_stages(spark):
+        inside = [materialize(spark.range(1)), *side_by_side(spark, [lambda: materialize(spark.range(2))])]
+        files = [Path(name.removeprefix("file://")) for rows in inside for name in rows.inputFiles()]
+        assert all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
