@@ -85,16 +85,17 @@ def scd2_increment(
     All other rows are carried, also those of keys that have vanished.
     """
     values = F.struct(*tracked).alias("_values")
-    end = F.coalesce("end_date", F.lit(period - 1))
-    old = history.select(*keys, *overwritten, values, "start_date", end.alias("end_date"), F.lit(True).alias("_stored"))
-    new = snapshot.select(*keys, values, F.lit(period - 1).alias("end_date"), F.lit(True).alias("_current"))
-    advanced = old.join(new, [*keys, "_values", "end_date"], "full").select(
+    is_open = F.coalesce("end_date", F.lit(period - 1)) == period - 1
+    old = history.where(is_open).select(*keys, *overwritten, values, "start_date", F.lit(True).alias("_stored"))
+    new = snapshot.select(*keys, values, F.lit(True).alias("_current"))
+    touched = old.join(new, [*keys, "_values"], "full").select(
         *keys,
         *overwritten,
         "_values.*",
         F.when(F.col("_stored"), F.col("start_date")).otherwise(period).alias("start_date"),
-        F.when(F.col("_current"), period).otherwise(F.col("end_date")).alias("end_date"),
+        F.when(F.col("_current"), period).otherwise(period - 1).alias("end_date"),
     )
+    advanced = touched.unionByName(history.where(~is_open).select(touched.columns))
     if not overwritten:
         return advanced
     latest = F.col("_latest")

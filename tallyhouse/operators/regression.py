@@ -1,41 +1,28 @@
-"""Fitting linear models on Spark and scoring them as plain column expressions."""
+"""Models with a handful of features: fitted by MLlib, and scored as plain column expressions."""
 
-import logging
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import lookup_join
-from tallyhouse.session import materialize
-
-log = logging.getLogger(__name__)
-
-# Up to this many coefficients, 8 MB, are broadcast. A larger model stays in a distributed table.
-MAX_BROADCAST_TERMS = 1_000_000
-
-_LIGHT_PENALTY = 1e-3
-_MAX_ITERATIONS = 2000
-_RESIDUAL_NORM = 0.01
+# Just enough to keep the fit unique when features repeat each other.
+_PENALTY = 1e-3
 
 
 def fit_linear(examples: DataFrame, features: Sequence[Column], label: str) -> Column:
     """Fit a least-squares model and return its prediction as an expression over the same features."""
-    model = LinearRegression(solver="normal", regParam=_LIGHT_PENALTY).fit(_training_set(examples, features, label))
+    model = LinearRegression(solver="normal", regParam=_PENALTY).fit(_training_set(examples, features, label))
     return _weighted_sum(model, features)
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[Column], label: str, weight: str) -> Column:
     """Fit a logistic model and return its probability as an expression. Both outcomes must occur."""
-    estimator = LogisticRegression(regParam=_LIGHT_PENALTY, weightCol=weight, tol=1e-5)
-    return 1 / (1 + F.exp(-_weighted_sum(estimator.fit(_training_set(examples, features, label, weight)), features)))
+    estimator = LogisticRegression(regParam=_PENALTY, weightCol=weight, tol=1e-5)
+    model = estimator.fit(_training_set(examples, features, label, weight))
+    return 1 / (1 + F.exp(-_weighted_sum(model, features)))
 
 
 def _training_set(examples: DataFrame, features: Sequence[Column], label: str, *others: str) -> DataFrame:
@@ -43,103 +30,6 @@ def _training_set(examples: DataFrame, features: Sequence[Column], label: str, *
     return examples.select(vector.alias("features"), F.col(label).cast("double").alias("label"), *others)
 
 
-def _weighted_sum(model, features: Sequence[Column]) -> Column:
-    return sum(
-        (feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray())),
-        F.lit(model.intercept),
-    )
-
-
-def sparse_ridge(entries: DataFrame, penalty: float, max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
-    """Ridge regression with one coefficient per distinct ``term``, however many there are.
-
-    ``entries`` has one row per ``example`` and ``term``, with the term's ``value`` and the example's
-    ``label``. The fit minimises the squared errors plus ``penalty`` times the squared coefficients.
-    Returns each ``term`` with its ``coefficient`` and the common ``intercept``, which is not penalised.
-    """
-    labels = entries.select("example", "label").distinct()
-    terms = entries.select("term").distinct()
-    size = terms.count()
-    if 0 < size <= max_broadcast_terms:
-        examples, spread = labels.agg(F.count("*"), F.stddev("label")).first()
-        if spread:
-            # MLlib averages the errors and works on labels scaled to unit spread; this undoes both.
-            return _ridge_by_broadcast(entries, terms, size, penalty * spread / examples)
-    return _ridge_by_joins(entries, labels, penalty)
-
-
-def _ridge_by_broadcast(entries: DataFrame, terms: DataFrame, size: int, strength: float) -> DataFrame:
-    """MLlib's fit, for a number of terms that has been checked to be small. The examples stay distributed."""
-    numbered = materialize(
-        terms.repartition(1).sortWithinPartitions("term").withColumn("index", F.monotonically_increasing_id())
-    )
-    cells = F.sort_array(F.collect_list(F.struct("index", F.col("value").cast("double").alias("value"))))
-    # Spark has no function that builds a sparse vector, but it reads one from its JSON form.
-    vector = F.expr(
-        f"struct(struct(0 AS type, {size} AS size, cells.index AS indices, cells.value AS values) AS features)"
-    )
-    training_set = (
-        lookup_join(entries, numbered, "term")
-        .groupBy("example", "label")
-        .agg(cells.alias("cells"))
-        .select(
-            F.from_json(F.to_json(vector), StructType().add("features", VectorUDT()))["features"].alias("features"),
-            "label",
-        )
-    )
-    model = LinearRegression(
-        solver="l-bfgs", regParam=strength, standardization=False, tol=1e-8, maxIter=_MAX_ITERATIONS
-    ).fit(materialize(training_set))
-    fitted = pa.table({"index": np.arange(size), "coefficient": model.coefficients.toArray()})
-    coefficients = numbered.join(entries.sparkSession.createDataFrame(fitted), "index")
-    return coefficients.select("term", "coefficient", F.lit(model.intercept).alias("intercept"))
-
-
-def _ridge_by_joins(entries: DataFrame, labels: DataFrame, penalty: float) -> DataFrame:
-    """Conjugate gradients on the normal equations, with every vector a column of one distributed table.
-
-    This is the form of Chronopoulos and Gear (1989), which needs one pass and one set of sums per
-    iteration. Dividing by the diagonal keeps a term of very many examples from slowing it down.
-    The intercept is the term that wraps a null.
-    """
-    ones = labels.withColumn("value", F.lit(1.0))
-    matrix = materialize(entries.unionByName(ones, allowMissingColumns=True).withColumn("term", F.struct("term")))
-    own_penalty = f"IF(term.term IS NULL, 0, {penalty})"
-    state = matrix.groupBy("term").agg(
-        F.expr(f"sum(value * value) + {own_penalty} AS diagonal"),
-        F.expr("sum(value * label) AS residual"),
-        *[F.lit(0.0).alias(name) for name in ("coefficient", "direction", "direction_image")],
-    )
-    step = previous_energy = 0.0
-    for iteration in range(_MAX_ITERATIONS):
-        state = state.withColumn("scaled", F.expr("residual / diagonal"))
-        fitted = (
-            lookup_join(matrix, state.select("term", "scaled"), "term")
-            .groupBy("example")
-            .agg(F.expr("sum(value * scaled) AS fitted"))
-        )
-        pulled = lookup_join(matrix, fitted, "example").groupBy("term").agg(F.expr("sum(value * fitted) AS image"))
-        state = materialize(state.join(pulled, "term").withColumn("image", F.expr(f"image + {own_penalty} * scaled")))
-        squared_norm, energy, curvature = state.selectExpr(
-            "sum(residual * residual)", "sum(residual * scaled)", "sum(image * scaled)"
-        ).first()
-        log.info("ridge: iteration %d, squared residual %s", iteration, squared_norm)
-        if not squared_norm or squared_norm <= _RESIDUAL_NORM**2:
-            intercept = state.where("term.term IS NULL").agg(F.sum("coefficient")).first()[0]
-            return state.where("term.term IS NOT NULL").select(
-                "term.term", "coefficient", F.lit(intercept).cast("double").alias("intercept")
-            )
-        momentum = energy / previous_energy if iteration else 0.0
-        step = energy / (curvature - (momentum * energy / step if iteration else 0.0))
-        previous_energy = energy
-        direction = F.col("scaled") + momentum * F.col("direction")
-        direction_image = F.col("image") + momentum * F.col("direction_image")
-        state = state.select(
-            "term",
-            "diagonal",
-            (F.col("residual") - step * direction_image).alias("residual"),
-            (F.col("coefficient") + step * direction).alias("coefficient"),
-            direction.alias("direction"),
-            direction_image.alias("direction_image"),
-        )
-    raise ArithmeticError(f"the ridge regression did not converge in {_MAX_ITERATIONS} iterations")
+def _weighted_sum(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]) -> Column:
+    weights = model.coefficients.toArray().tolist()
+    return sum((feature * weight for feature, weight in zip(features, weights)), F.lit(model.intercept))

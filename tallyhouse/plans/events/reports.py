@@ -35,6 +35,7 @@ def approx_heavy_hitters(spark: SparkSession, source_dir: str, min_share: float
     pages = load_events(spark, source_dir).select("host", "url").dropna().withColumn("page", F.xxhash64("host", "url"))
     candidates = pages.freqItems(["page"], support=min_share * 0.8).first()[0]
     page = F.when(F.expr(f"page IN ({', '.join(map(str, candidates)) or 'NULL'})"), F.struct("host", "url"))
+    # All other pages fall into one null group, so there is at most one row more than there are candidates.
     return (
         pages.groupBy(page.alias("page"))
         .agg(F.count("*").alias("approx_hits"))

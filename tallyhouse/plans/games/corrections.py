@@ -34,15 +34,14 @@ def game_details_correction_upsert(spark: SparkSession, source_dir: str, target_
 
     delivery = load_table(spark, source_dir, "dump_lines")
     warehouse[CORRECTIONS_QUARANTINE].write(rejected_lines(delivery, "game_details"))
-    corrections = materialize(
-        dedupe_rows(readable_rows(delivery, "game_details"), LINE_KEY, ["line_id"]).drop("line_id")
-    )
+    newest = dedupe_rows(readable_rows(delivery, "game_details"), LINE_KEY, ["line_id"])
+    corrections = materialize(newest.drop("line_id"))
 
-    stored = table.read()
-    delta = corrections.join(stored.select(*LINE_KEY, "change_type"), list(LINE_KEY), "left").withColumn(
-        "change_type", F.expr("IF(change_type IN ('kept', 'replaced'), 'replaced', 'inserted')")
-    )
-    table.write(upsert_rows(stored, delta, LINE_KEY))
+    stored, key = table.read(), list(LINE_KEY)
+    superseded = stored.select(*key, "change_type").join(corrections, key, "left_semi")
+    change_type = F.expr("IF(change_type IN ('kept', 'replaced'), 'replaced', 'inserted')")
+    delta = materialize(corrections.join(superseded, key, "left").withColumn("change_type", change_type))
+    table.write(upsert_rows(stored, delta, key))
     return table.read()
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.regression import sparse_ridge
+from tallyhouse.operators.ridge import sparse_ridge
 from tallyhouse.plans.games.fact import game_points
 from tallyhouse.plans.games.teams import two_sided_games
 from tallyhouse.session import materialize

@@ -1,6 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -91,6 +93,23 @@ def hit(day: date, user_id: int | None = 1, host: str | None = "h", **others) ->
     return {"user_id": user_id, "device_id": 1, "host": host, "event_time": noon, "received_at": noon} | others
 
 
+def strict_map_entries(text):
+    """The browsers and dates of an acceptable map, or None."""
+
+    def real_date(value):
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value):
+            raise ValueError(value)
+        return date.fromisoformat(value)
+
+    try:
+        members = json.loads(text, object_pairs_hook=tuple)
+        if isinstance(members, tuple) and all(isinstance(days, list) for _, days in members):
+            return [(browser, real_date(day)) for browser, days in members for day in days]
+    except (TypeError, ValueError):
+        pass
+    return None
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

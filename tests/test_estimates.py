@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tallyhouse import plans
-from tallyhouse.operators.regression import sparse_ridge
+from tallyhouse.operators.ridge import sparse_ridge
 from tallyhouse.plans.games.sql import GAME_FACT_WITH_GAME_IDS
 from tallyhouse.plans.hosts.sql import HOST_DAILY_METRICS
 from tallyhouse.plans.users.sql import USER_ACTIVITY_FLAGS, USER_DEVICES_UPSERT
@@ -106,6 +106,17 @@ def test_ridge_gives_the_exact_fit_with_and_without_a_broadcast(spark, max_broad
     assert found[0][2] == pytest.approx(intercept, abs=0.01)
 
 
+def test_ridge_stays_exact_when_one_example_dwarfs_the_rest(spark):
+    dice = np.random.default_rng(2)
+    rows = [(0, term, 1.0, 1e7) for term in range(30)]
+    for example in range(1, 60):
+        label = dice.normal(scale=10)
+        rows += [(example, int(term), dice.choice([-1.0, 1.0]), label) for term in dice.choice(40, 4, replace=False)]
+    entries = frame(spark, "example int, term int, value double, label double", rows)
+    coefficients, _ = exact_ridge(pd.DataFrame(rows, columns=entries.columns), 20)
+    assert dict(rows_of(sparse_ridge(entries, 20).drop("intercept"))) == pytest.approx(coefficients, abs=0.01)
+
+
 @pytest.fixture(scope="module")
 def past_dir(sample_dir, tmp_path_factory):
     """The sample without the outcomes that the models predict."""

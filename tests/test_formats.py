@@ -1,9 +1,6 @@
 """Text and JSON in and out, and the command line."""
 
-import json
-import re
 from collections import defaultdict
-from datetime import date
 
 import pytest
 
@@ -14,24 +11,7 @@ from tallyhouse.plans.users.sql import USER_DEVICES_UPSERT
 from tallyhouse.plans.warehouse.delivery_sql import readable_rows_sql
 from tallyhouse.sources.deliveries import land_lines, read_landed_lines
 from tallyhouse.sources.raw import load_table
-from tests.support import assert_same_rows, duckdb_over, hit, jan, read_rows, rows_of, write_source
-
-
-def strict_entries(text):
-    """The browsers and dates of an acceptable map, or None."""
-
-    def real_date(value):
-        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value):
-            raise ValueError(value)
-        return date.fromisoformat(value)
-
-    try:
-        members = json.loads(text, object_pairs_hook=tuple)
-        if isinstance(members, tuple) and all(isinstance(days, list) for _, days in members):
-            return [(browser, real_date(day)) for browser, days in members for day in days]
-    except (TypeError, ValueError):
-        pass
-    return None
+from tests.support import assert_same_rows, duckdb_over, hit, jan, read_rows, rows_of, strict_map_entries, write_source
 
 
 def test_imported_maps_are_merged_or_quarantined_whole(spark, source_dir, target, stored):
@@ -39,7 +19,7 @@ def test_imported_maps_are_merged_or_quarantined_whole(spark, source_dir, target
     dates, rejected = defaultdict(set, {(user, browser): set(days) for user, browser, days in built}), []
     for row in read_rows(source_dir, "device_activity_import"):
         user, text = row.values()
-        if user is None or (entries := strict_entries(text)) is None:
+        if user is None or (entries := strict_map_entries(text)) is None:
             rejected.append((user, text))
             continue
         for browser, day in entries:
