@@ -13,16 +13,16 @@ from tallyhouse.operators.joins import lookup_join
 ACTIVITY_MAP = "device_activity_datelist"
 
 
-def browser_events(events: DataFrame, devices: DataFrame) -> DataFrame:
-    """The dated events of known users, once for each distinct browser that their device is listed with."""
+def with_browsers(rows: DataFrame, devices: DataFrame) -> DataFrame:
+    """The rows of known users, once for each distinct browser that their device is listed with."""
     browsers = devices.where("browser_type IS NOT NULL").select("device_id", "browser_type").distinct()
-    return lookup_join(events.where("user_id IS NOT NULL AND event_date IS NOT NULL"), browsers, "device_id")
+    return lookup_join(rows.where("user_id IS NOT NULL"), browsers, "device_id")
 
 
 def browser_days(events: DataFrame, devices: DataFrame) -> DataFrame:
-    """The days on which users used browsers. The log is cut to a row per user, device and day before the join."""
-    device_days = events.select("user_id", "device_id", "event_date").distinct()
-    return browser_events(device_days, devices).select("user_id", "browser_type", "event_date")
+    """The days on which users used browsers. The log is cut to one row per user and device before the join."""
+    by_device = events.groupBy("user_id", "device_id").agg(F.collect_set("event_date").alias("_days"))
+    return with_browsers(by_device, devices).selectExpr("user_id", "browser_type", "explode(_days) AS event_date")
 
 
 def first_event_per_day(events: DataFrame, devices: DataFrame) -> DataFrame:
@@ -31,9 +31,10 @@ def first_event_per_day(events: DataFrame, devices: DataFrame) -> DataFrame:
     Only each device's earliest event of the day can win, so only those are joined.
     """
     event = F.struct("event_time", "device_id", "host", "url")
-    by_device = events.groupBy("user_id", "event_date", "device_id").agg(F.min(event).alias("_first"))
+    dated = events.where("event_date IS NOT NULL")
+    by_device = dated.groupBy("user_id", "event_date", "device_id").agg(F.min(event).alias("_first"))
     return (
-        browser_events(by_device, devices)
+        with_browsers(by_device, devices)
         .groupBy("user_id", "event_date", "browser_type")
         .agg(F.min("_first").alias("_first"))
         .select("browser_type", "user_id", "event_date", "_first.*")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import sorted_set
-from tallyhouse.functions.containers import append_items, sorted_union
+from tallyhouse.functions.containers import append_items
 
 
 @dataclass(frozen=True)
@@ -65,11 +65,10 @@ def cumulate_host_dates(previous: DataFrame, events: DataFrame, day: date) -> Da
     return cumulate_dates(previous, events, HOST_DATES, day)
 
 
-def merge_dates(state: DataFrame, delta: DataFrame, layout: DateList) -> DataFrame:
-    """The union of two sets of lists. Order and repetition of deltas make no difference."""
-    gained = delta.select(layout.key, F.col(layout.dates).alias("_gained"))
-    merged = sorted_union(F.col(layout.dates), F.col("_gained"))
-    return state.join(gained, layout.key, "full").select(layout.key, merged.alias(layout.dates))
+def unite_dates(lists: DataFrame, layout: DateList) -> DataFrame:
+    """One list per key, from any number of partial lists. Their order and overlap make no difference."""
+    days = lists.select(layout.key, F.explode(layout.dates).alias("_day"))
+    return days.groupBy(layout.key).agg(sorted_set("_day").alias(layout.dates))
 
 
 def unroll_snapshots(lists: DataFrame, layout: DateList, start: date | Column, end: date) -> DataFrame:

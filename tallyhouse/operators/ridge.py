@@ -67,7 +67,7 @@ def _fit_by_broadcast(entries: DataFrame, terms: DataFrame, size: int, strength:
         .select(parsed["features"].alias("features"), "label")
     )
     estimator = LinearRegression(
-        solver="l-bfgs", regParam=strength, standardization=False, tol=1e-12, maxIter=_WARM_START_ITERATIONS
+        solver="l-bfgs", regParam=strength, standardization=False, tol=1e-10, maxIter=_WARM_START_ITERATIONS
     )
     model = estimator.fit(materialize(training_set))
     fitted = pa.table({"index": np.arange(size), "coefficient": model.coefficients.toArray()})

@@ -131,9 +131,8 @@ USERS = TableSpec(
     not_null=("user_id", "dates_active", "user_current_date"),
     bucket_by="user_id",
 )
-CURRENT_USERS = TableSpec(
-    "users_current", {"user_id": "bigint", "dates_active": "array<date>"}, key=("user_id",), bucket_by="user_id"
-)
+# A user's current list is the union of their rows here.
+USER_DATE_LOG = TableSpec("user_date_log", {"user_id": "bigint", "dates_active": "array<date>"})
 
 USER_BITMAPS = TableSpec(
     "user_bitmaps",

@@ -16,7 +16,7 @@ from tallyhouse.plans.common import calendar
 from tallyhouse.plans.daily import load_dates_day, seed_dates
 from tallyhouse.plans.hosts.reduced import host_days, load_reduced_day, loaded_through, store_all_months
 from tallyhouse.plans.model import HOST_MONTHS, HOSTS, USERS
-from tallyhouse.session import materialize, side_by_side
+from tallyhouse.session import materialize, side_by_side, temporary_stages
 from tallyhouse.sources.raw import load_events
 from tallyhouse.sources.tables import MissingSnapshotError, Table, TableSpec, Warehouse
 
@@ -68,16 +68,17 @@ def catch_up(
     steps = sorted(missing, key=lambda step: step[0])[:max_steps]
     if not steps:
         return steps
-    # One pass over the log serves all the steps, each of which then opens the files of its own day.
-    missed = events.where(F.col("event_date").between(steps[0][0], steps[-1][0]))
-    events = materialize(missed.select("user_id", "host", "event_date"), partition_by="event_date")
 
-    def advance(load: _DailyLoad) -> None:
+    def advance(load: _DailyLoad, by_day: DataFrame) -> None:
         for day, table_name in steps:
             if table_name == load.spec.name:
-                load.step(warehouse[load.spec], events, day)
+                load.step(warehouse[load.spec], by_day, day)
 
-    side_by_side(warehouse.spark, [partial(advance, load) for load in _LOADS])
+    # One pass over the log serves all the steps, each of which then opens the files of its own day.
+    missed = events.where(F.col("event_date").between(steps[0][0], steps[-1][0]))
+    with temporary_stages(warehouse.spark):
+        staged = materialize(missed.select("user_id", "host", "event_date"), partition_by="event_date")
+        side_by_side(warehouse.spark, [partial(advance, load, staged) for load in _LOADS])
     return steps
 
 

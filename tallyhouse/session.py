@@ -48,12 +48,13 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a session that runs on one machine may leave it unset; it gets a temporary folder.
     """
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
+        return configured
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallyhouse-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()
 
 

@@ -146,11 +146,12 @@ class Table:
         staged = self._stage(rows, several_periods=True)
         self._commit(stored | {label: stored.get(label, []) + new for label, new in staged.items()}, notes)
 
-    def compact(self, max_folders: int = _MAX_FOLDERS) -> None:
-        """Rewrite the periods that appends have split into more than ``max_folders`` folders."""
+    def compact(self, max_folders: int = _MAX_FOLDERS, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite the periods that appends have split into too many folders, through ``combine`` if given."""
         stored = self._state["folders"]
         if scattered := [label for label, folders in stored.items() if len(folders) > max_folders]:
-            self._commit(stored | self._stage(self._read(scattered), several_periods=True), None)
+            rows = self._read(scattered)
+            self._commit(stored | self._stage(combine(rows) if combine else rows, several_periods=True), None)
 
     def annotate(self, notes: Mapping[str, Any]) -> None:
         """Record notes without changing any rows."""

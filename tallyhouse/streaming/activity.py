@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.activity_maps import activity_rows, build_activity_map, merge_activity_map
-from tallyhouse.operators.date_lists import USER_DATES, active_days, collect_dates, merge_dates
+from tallyhouse.operators.date_lists import USER_DATES, active_days, collect_dates, unite_dates
 from tallyhouse.periods import MONTH_DAYS, WEEK_DAYS
-from tallyhouse.plans.model import CURRENT_USERS, USER_DEVICES
+from tallyhouse.plans.model import USER_DATE_LOG, USER_DEVICES
 from tallyhouse.sources.raw import load_table, with_event_date
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.streaming.runner import REPLAY_BATCHES, Batch, replay_table, start_stream
@@ -29,14 +29,19 @@ def stream_activity_map(
     )
 
 
-def stream_date_lists(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Start merging a stream of events into the users' current date lists."""
-    table = warehouse[CURRENT_USERS]
+def stream_date_lists(
+    events: DataFrame, warehouse: Warehouse, every: str | None = None, unite_after: int = 16
+) -> StreamingQuery:
+    """Start adding a stream of events to the users' date lists, which ``current_user_flags`` reads.
+
+    A batch only appends its own lists, so its cost does not grow with the table. Every few batches
+    the lists are united again.
+    """
+    table = warehouse[USER_DATE_LOG]
 
     def merge(batch: Batch) -> None:
-        if batch.is_new_to(table):
-            delta = collect_dates(batch.rows, USER_DATES)
-            table.merge(lambda stored: merge_dates(stored, delta, USER_DATES), batch.receipt)
+        batch.append_once(table, collect_dates(batch.rows, USER_DATES))
+        table.compact(unite_after, lambda lists: unite_dates(lists, USER_DATES))
 
     return start_stream(active_days(with_event_date(events), USER_DATES), warehouse, table.spec.name, merge, every)
 
@@ -46,13 +51,12 @@ def current_user_flags(warehouse: Warehouse) -> DataFrame:
 
     Flags are derived on reading, so they age for idle users too.
     """
-    lists = warehouse[CURRENT_USERS].read()
+    stored = warehouse[USER_DATE_LOG].read()
     last_seen = F.element_at("dates_active", -1)
-    as_of = F.lit(lists.agg(F.max(last_seen)).first()[0]).cast("date")
+    as_of = F.lit(stored.agg(F.max(last_seen)).first()[0]).cast("date")
     spans = {"dim_daily_active": 1, "dim_weekly_active": WEEK_DAYS, "dim_monthly_active": MONTH_DAYS}
-    return lists.withColumns(
-        {"as_of_date": as_of} | {name: F.datediff(as_of, last_seen) < days for name, days in spans.items()}
-    )
+    flags = {name: F.datediff(as_of, last_seen) < days for name, days in spans.items()}
+    return unite_dates(stored, USER_DATES).withColumns({"as_of_date": as_of, **flags})
 
 
 def stream_user_devices(

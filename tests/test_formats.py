@@ -1,6 +1,7 @@
 """Text and JSON in and out, and the command line."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -56,6 +57,11 @@ def test_every_job_has_a_command():
     assert (options.verify, options.batches) == (False, [(None, jan(2))])
 
 
+def test_every_job_is_in_the_list_of_jobs():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in JOBS if f"`{name}`" not in listed] == []
+
+
 def test_the_command_line_runs_a_load(spark, tmp_path, target):
     source, output = write_source(tmp_path / "raw", web_events=[hit(jan(1)), hit(jan(3))]), str(tmp_path / "out")
     main(

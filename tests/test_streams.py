@@ -23,7 +23,7 @@ UNLOADABLE = """SELECT count(*) FROM game_details d WHERE team_id IS NULL OR pla
     ("job", "first_table", "side_table", "side_rows"),
     [
         (streaming.stream_user_devices, model.USER_DEVICES, None, None),
-        (streaming.stream_user_date_lists, model.CURRENT_USERS, None, None),
+        (streaming.stream_user_date_lists, model.USER_DATE_LOG, None, None),
         (streaming.stream_host_activity_reduced, model.HOST_MONTHS, None, None),
         (streaming.stream_event_dedupe, model.WEB_HITS, model.WEB_HITS_QUARANTINE, NO_TIME),
         (streaming.stream_host_daily_close, model.HOST_DAILY_CLOSE, model.LATE_EVENTS, LATE),
@@ -87,7 +87,8 @@ def test_a_stream_does_not_add_to_arrays_that_a_batch_load_filled(spark, odd_dir
 def test_a_running_stream_ages_the_flags_of_idle_users(spark, tmp_path, target):
     inbox, warehouse = tmp_path / "inbox", Warehouse(spark, target)
     inbox.mkdir()
-    query = stream_date_lists(runner.read_stream(spark, str(inbox), "web_events"), warehouse, every="100 milliseconds")
+    events = runner.read_stream(spark, str(inbox), "web_events")
+    query = stream_date_lists(events, warehouse, every="100 milliseconds", unite_after=2)
 
     def deliver(name, event):
         write_rows(tmp_path / name, "web_events", [event])
@@ -101,5 +102,7 @@ def test_a_running_stream_ages_the_flags_of_idle_users(spark, tmp_path, target):
             (1, jan(8), False, False, True),
             (2, jan(8), True, True, True),
         ]
+        assert [row[2] for row in deliver("c.parquet", hit(jan(8)))] == [True, True]
+        assert rows_of(warehouse[model.USER_DATE_LOG].read()) == [(1, [jan(1), jan(8)]), (2, [jan(8)])]
     finally:
         query.stop()
