@@ -1,12 +1,23 @@
 import os
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.session import build_session
-from tallyhouse.sources.tables import Warehouse
 from tests.odd_rows import odd_tables
-from tests.support import write_source
+from tests.overlap import Overlap
+from tests.support import read_rows, table_opener, write_source
+
+
+def pytest_addoption(parser):
+    parser.addoption("--one-by-one", action="store_true", help="do not run tests at the same time")
+
+
+def pytest_configure(config):
+    config.addinivalue_line("markers", "alone: the test changes shared state, so no other may run beside it")
+    if not config.getoption("--one-by-one", False):
+        config.pluginmanager.register(Overlap())
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +55,20 @@ def empty_dir(tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def past_dir(sample_dir, tmp_path_factory):
+    """The sample without the outcomes that the models predict."""
+    cutoff = date(2023, 2, 5)
+    events = [
+        row for row in read_rows(sample_dir, "web_events") if row["event_time"] and row["event_time"].date() <= cutoff
+    ]
+    films = [
+        row | {"rating": 1.0} if row["film_year"] == 1989 and row["rating"] else row
+        for row in read_rows(sample_dir, "actor_films")
+    ]
+    return write_source(tmp_path_factory.mktemp("past"), web_events=events, actor_films=films)
+
+
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def source_dir(request) -> str:
     return request.getfixturevalue(request.param)
@@ -56,5 +81,4 @@ def target(tmp_path) -> str:
 
 @pytest.fixture
 def stored(spark, target):
-    """Open a table of the target warehouse afresh, as another process would."""
-    return lambda spec: Warehouse(spark, target)[spec]
+    return table_opener(spark, target)

@@ -3,7 +3,7 @@
 import json
 import math
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.schemas import RAW_TABLES
+from tallyhouse.sources.tables import Table, TableSpec, Warehouse
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -56,13 +57,18 @@ def read_rows(source_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{source_dir}/{table}.parquet").to_pylist()
 
 
+def table_opener(spark: SparkSession, target: str) -> Callable[[TableSpec], Table]:
+    """A function that opens a table of the warehouse afresh, as another process would."""
+    return lambda spec: Warehouse(spark, target)[spec]
+
+
 def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("part-*.parquet"))
 
 
 def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each raw table."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 1})
     for name in RAW_TABLES:
         path = Path(source_dir, f"{name}.parquet")
         connection.read_parquet(f"{path}/**/*.parquet" if path.is_dir() else str(path)).create_view(name)
@@ -128,6 +134,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
     if isinstance(expected, pa.Table):
         assert _columns(actual) == _columns(expected), f"{actual.schema}\n!=\n{expected.schema}"
+        if _identical(actual, expected):
+            return
     found = rows_of(actual)
     wanted = rows_of(expected) if isinstance(expected, pa.Table) else sorted(expected, key=_sort_key)
     for left, right in zip(found, wanted):
@@ -139,6 +147,14 @@ def _columns(table: pa.Table) -> list[tuple]:
     return [(field.name, field.type.id) for field in table.schema]
 
 
+def _identical(actual: pa.Table, expected: pa.Table) -> bool:
+    """The quick way out for large tables that need no tolerance."""
+    connection = duckdb.connect(config={"threads": 1}).register("actual", actual).register("expected", expected)
+    return actual.num_rows == expected.num_rows and not connection.sql(
+        "FROM actual EXCEPT ALL FROM expected LIMIT 1"
+    ).fetchall()
+
+
 def _sort_key(value):
     if isinstance(value, dict):
         value = list(value.values())

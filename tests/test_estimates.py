@@ -12,7 +12,7 @@ from tallyhouse.operators.ridge import sparse_ridge
 from tallyhouse.plans.games.sql import GAME_FACT_WITH_GAME_IDS
 from tallyhouse.plans.hosts.sql import HOST_DAILY_METRICS
 from tallyhouse.plans.users.sql import USER_ACTIVITY_FLAGS, USER_DEVICES_UPSERT
-from tests.support import assert_same_rows, duckdb_over, frame, hit, jan, read_rows, rows_of, write_source
+from tests.support import assert_same_rows, duckdb_over, frame, hit, jan, rows_of, write_source
 
 CUTOFF = date(2023, 2, 5)
 
@@ -117,19 +117,6 @@ def test_ridge_stays_exact_when_one_example_dwarfs_the_rest(spark):
     assert dict(rows_of(sparse_ridge(entries, 20).drop("intercept"))) == pytest.approx(coefficients, abs=0.01)
 
 
-@pytest.fixture(scope="module")
-def past_dir(sample_dir, tmp_path_factory):
-    """The sample without the outcomes that the models predict."""
-    events = [
-        row for row in read_rows(sample_dir, "web_events") if row["event_time"] and row["event_time"].date() <= CUTOFF
-    ]
-    films = [
-        row | {"rating": 1.0} if row["film_year"] == 1989 and row["rating"] else row
-        for row in read_rows(sample_dir, "actor_films")
-    ]
-    return write_source(tmp_path_factory.mktemp("past"), web_events=events, actor_films=films)
-
-
 def test_churn_model_ranks_well_and_does_not_see_the_outcome(spark, sample_dir, past_dir):
     scores = plans.user_churn_model(spark, sample_dir)
     sql = """SELECT user_id, max(event_time::DATE) <= DATE '2023-02-05' FROM web_events WHERE user_id IS NOT NULL

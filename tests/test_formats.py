@@ -62,6 +62,7 @@ def test_every_job_is_in_the_list_of_jobs():
     assert [name for name in JOBS if f"`{name}`" not in listed] == []
 
 
+@pytest.mark.alone
 def test_the_command_line_runs_a_load(spark, tmp_path, target):
     source, output = write_source(tmp_path / "raw", web_events=[hit(jan(1)), hit(jan(3))]), str(tmp_path / "out")
     main(

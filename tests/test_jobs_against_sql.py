@@ -1,6 +1,5 @@
 """Every job whose result SQL can state is compared with that SQL: on sample data, on odd rows, and on no rows."""
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -8,7 +7,6 @@ import pytest
 from tallyhouse.cli import JOBS
 from tests.support import assert_same_rows, duckdb_over, plan_of
 
-SOURCES = ["sample_dir", "odd_dir", "empty_dir"]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 
@@ -17,34 +15,16 @@ def sql_of(name: str) -> str | None:
     return getattr(import_module(f"{package}.sql"), name.upper(), None)
 
 
-@pytest.fixture(scope="module")
-def outcomes(request, spark):
-    """The result and plan of each selected case. Small jobs mostly wait, so several run at a time."""
-
-    def run(name, source_dir):
-        result = JOBS[name](spark, source_dir)
-        return plan_of(result), result.toArrow()
-
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(5) as pool:
-        yield {
-            (case["name"], case["source"]): pool.submit(run, case["name"], request.getfixturevalue(case["source"]))
-            for case in cases
-        }
-        pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("source", SOURCES)
+@pytest.mark.parametrize("source_dir", ["sample_dir", "odd_dir", "empty_dir"], indirect=True)
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
-def test_job_equals_its_sql(request, outcomes, name, source):
-    plan, result = outcomes[name, source].result()
-    assert_same_rows(result, duckdb_over(request.getfixturevalue(source)).sql(sql_of(name)).to_arrow_table())
-    assert result.num_rows > 0 or source == "empty_dir", "two empty results prove nothing"
+def test_job_equals_its_sql(spark, name, source_dir, empty_dir):
+    rows = JOBS[name](spark, source_dir)
+    plan, result = plan_of(rows), rows.toArrow()
+    assert_same_rows(result, duckdb_over(source_dir).sql(sql_of(name)).to_arrow_table())
+    assert result.num_rows > 0 or source_dir == empty_dir, "two empty results prove nothing"
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
-@pytest.mark.parametrize("source", ["empty_dir"])
 @pytest.mark.parametrize("name", [name for name in JOBS if not sql_of(name)])
-def test_job_without_sql_gives_no_rows_for_no_input(outcomes, name, source):
-    _, result = outcomes[name, source].result()
-    assert result.num_rows == 0
+def test_job_without_sql_gives_no_rows_for_no_input(spark, name, empty_dir):
+    assert JOBS[name](spark, empty_dir).isEmpty()

@@ -195,6 +195,7 @@ def test_the_build_checks_the_sources_before_writing(spark, tmp_path, target):
     assert not Path(target).exists()
 
 
+@pytest.mark.alone
 def test_a_failed_build_names_its_job_and_resumes_into_a_warehouse_that_reports_can_use(
     spark, odd_dir, target, stored, monkeypatch
 ):

@@ -17,6 +17,7 @@ SMALL_CLUSTER = {
 }
 
 
+@pytest.mark.alone
 def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
     facts = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS payload")
     lookup = spark.range(2000).groupBy((F.col("id") % 1000).alias("key")).agg(F.max("id"))

@@ -19,6 +19,7 @@ UNLOADABLE = """SELECT count(*) FROM game_details d WHERE team_id IS NULL OR pla
                 OR NOT EXISTS (FROM games g WHERE g.game_id = d.game_id AND game_date_est IS NOT NULL)"""
 
 
+@pytest.mark.alone
 @pytest.mark.parametrize(
     ("job", "first_table", "side_table", "side_rows"),
     [

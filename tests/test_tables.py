@@ -134,6 +134,7 @@ def test_the_number_of_buckets_doubles_with_the_size():
     assert [bucket_count(size, 10) for size in (0, 79, 80, 159, 160)] == [0, 0, 16, 16, 32]
 
 
+@pytest.mark.alone
 def test_large_snapshots_are_bucketed_and_then_advance_without_a_shuffle_of_the_state(spark, sample_dir, target):
     events = load_events(spark, sample_dir)
     table = Warehouse(spark, target, bucket_bytes=1000)[USERS]
