@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import materialize
+
 _MORE_THAN_ANY_SHUFFLE = 1 << 24
 _ROWS_PER_SALT = 1000
 
@@ -24,16 +26,31 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Co
     return rows.join(lookup.coalesce(_MORE_THAN_ANY_SHUFFLE), on, how)
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, group_size: str) -> DataFrame:
-    """An inner join of groups that are large on both sides, with each group cut into strips.
+def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame | None:
+    """The keys that have more than so many rows, with their ``count``; None if there are none."""
+    hot = rows.groupBy(*keys).count().where(F.col("count") > more_than)
+    return None if hot.isEmpty() else materialize(hot)
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, rows_per_salt: int = _ROWS_PER_SALT
+) -> DataFrame:
+    """An inner join of groups that may be large on both sides, with each large group cut into strips.
 
-    Such a group is small in bytes and large in output, so adaptive execution does not see it.
-    ``group_size`` is a column of both sides that bounds the group's rows on the left.
+    Such a group is small in bytes and large in output, so adaptive execution does not see it. The
+    groups are measured first, and a right row is copied only once per strip that it has to meet.
     """
-    salts = F.ceil(F.col(group_size) / _ROWS_PER_SALT)
-    left = left.withColumn("_salt", F.pmod(F.xxhash64(left_id), salts))
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop(group_size)
-    return left.join(right, [*on, "_salt"]).drop("_salt")
+    hot = hot_keys(left, on, rows_per_salt)
+    if hot is None:
+        return left.join(right, list(on))
+    strips = hot.select(*on, F.ceil(F.col("count") / rows_per_salt).alias("_strips"))
+    salts = F.coalesce("_strips", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return lookup_join(rows, strips, on, "left").withColumn("_salt", salt).drop("_strips")
+
+    one_strip, every_strip = F.pmod(F.xxhash64(left_id), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    return salted(left, one_strip).join(salted(right, every_strip), [*on, "_salt"]).drop("_salt")
 
 
 def without_matches(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:

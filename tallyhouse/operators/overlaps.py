@@ -21,8 +21,8 @@ def repeated_meetings(memberships: DataFrame) -> DataFrame:
 
     Two members and two groups that they share form a 4-cycle. As in Chiba and Nishizeki, "Arboricity
     and Subgraph Listing Algorithms" (1985), each cycle is walked from its largest corner only. A walk
-    therefore never fans out through a huge group or a member of very many groups, and a membership
-    costs the lesser of its two sizes.
+    therefore never fans out through a huge group or a member of very many groups. The work is the
+    lesser of its two sizes for each membership, plus at most two rows for each cycle.
     """
     rows = materialize(_with_sizes(memberships).where("groups > 1 AND members > 1"))
     meetings = _meetings_from_members(rows).unionByName(_meetings_from_groups(rows))
@@ -39,9 +39,9 @@ def repeated_meetings(memberships: DataFrame) -> DataFrame:
 
 def _meetings_from_members(rows: DataFrame) -> DataFrame:
     """Cycles whose largest corner is a member: from it through a group no larger, to a smaller member."""
-    others = rows.selectExpr("group", "members", "member AS other", "groups AS other_groups", "period AS other_period")
+    others = rows.selectExpr("group", "member AS other", "groups AS other_groups", "period AS other_period")
     return (
-        salted_join(rows.where("groups >= members"), others, ["group"], "member", "members")
+        salted_join(rows.where("groups >= members"), others, ["group"], "member")
         .where("other_groups < groups OR (other_groups = groups AND other < member)")
         .select("member", "other", "group", "period", "other_period")
     )
@@ -57,11 +57,11 @@ def _meetings_from_groups(rows: DataFrame) -> DataFrame:
         rows.where("members > groups")
         .join(seconds, "member")
         .where("second_size < members OR (second_size = members AND second < group)")
-        .select("group", "second", "second_size", "member", "period", "second_period")
+        .select("group", "second", "member", "period", "second_period")
     )
-    others = paths.toDF("group", "second", "second_size", "other", "other_period", "other_second_period")
+    others = paths.toDF("group", "second", "other", "other_period", "other_second_period")
     return (
-        salted_join(paths, others, ["group", "second"], "member", "second_size")
+        salted_join(paths, others, ["group", "second"], "member")
         .where("member < other")
         .selectExpr(
             "member",
@@ -87,7 +87,7 @@ def similar_groups(memberships: DataFrame, threshold: Fraction, min_members: int
 
     def prefixes(role: str) -> DataFrame:
         return rare.where(f"groups <= {role}.rarity").selectExpr(
-            "member", "groups", f"group AS {role}_group", f"members AS {role}_size", role
+            "member", f"group AS {role}_group", f"members AS {role}_size", role
         )
 
     def enough(shared: Column) -> Column:
@@ -98,7 +98,7 @@ def similar_groups(memberships: DataFrame, threshold: Fraction, min_members: int
     # Up to the lower of the two prefix ends the count is exact; beyond it lies the rest of that group.
     unseen = F.expr("IF(small.rarity <= large.rarity, small.rest, large.rest)")
     candidates = (
-        salted_join(prefixes("small"), prefixes("large"), ["member"], "small_group", "groups")
+        salted_join(prefixes("small"), prefixes("large"), ["member"], "small_group")
         .where("small_size < large_size OR (small_size = large_size AND small_group < large_group)")
         .where(enough(F.col("small_size")))
         .groupBy(*pair)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.containers import last_items
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import hot_keys, lookup_join
 from tallyhouse.session import materialize
 
 HOT_ROWS = 10_000
@@ -147,10 +147,9 @@ def _by_size_of_key(
     for_hot_keys: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     rows = materialize(rows.where(F.col(key).isNotNull()))
-    hot = rows.groupBy(key).count().where(F.col("count") > hot_rows).select(key)
-    if hot.isEmpty():
+    hot = hot_keys(rows, [key], hot_rows)
+    if hot is None:
         return for_ordinary_keys(rows)
-    hot = materialize(hot)
     ordinary = for_ordinary_keys(lookup_join(rows, hot, key, "left_anti"))
     return ordinary.unionByName(for_hot_keys(lookup_join(rows, hot, key, "left_semi")))
 

@@ -32,6 +32,11 @@ class Overlap:
         self._started[pyfuncitem].result()
         return True
 
+    @pytest.hookimpl(tryfirst=True)
+    def pytest_runtest_teardown(self, nextitem):
+        if nextitem is None:
+            self.pytest_sessionfinish()
+
     @pytest.hookimpl(tryfirst=True)
     def pytest_sessionfinish(self):
         self._pool.shutdown(cancel_futures=True)

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import plans
-from tallyhouse.operators.joins import lookup_join
-from tests.support import plan_of, settings
+from tallyhouse.operators.joins import lookup_join, salted_join
+from tests.support import assert_same_rows, plan_of, settings
 
 SMALL_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -28,6 +28,15 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
     assert "skew=true" in plan_of(split)
 
 
+@pytest.mark.parametrize(("rows_per_salt", "is_salted"), [(4, True), (100, False)])
+def test_a_join_is_salted_only_for_groups_that_are_large_on_the_left(spark, rows_per_salt, is_salted):
+    left = spark.range(60).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id AS one")
+    right = spark.range(900).selectExpr("IF(id % 3 = 0, 0, id % 70) AS key", "id AS other")
+    joined = salted_join(left, right, ["key"], "one", rows_per_salt)
+    assert ("_salt" in plan_of(joined)) == is_salted
+    assert_same_rows(joined, left.join(right, "key"))
+
+
 @pytest.mark.parametrize(
     ("job", "shuffles", "columns"),
     [
