@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.aggregates import map_of, sorted_set
 from tallyhouse.functions.bitmaps import pack_dates
 from tallyhouse.functions.containers import merge_date_maps
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import join_to_state, lookup_join
 
 ACTIVITY_MAP = "device_activity_datelist"
 
@@ -58,7 +58,7 @@ def merge_activity_map(state: DataFrame, delta: DataFrame, key: str = "user_id")
     Deltas may overlap, repeat and come in any order.
     """
     merged = merge_date_maps(F.col(ACTIVITY_MAP), F.col("_gained"))
-    both = state.join(delta.withColumnRenamed(ACTIVITY_MAP, "_gained"), key, "full")
+    both = join_to_state(state, delta.withColumnRenamed(ACTIVITY_MAP, "_gained"), key)
     return both.select(key, merged.alias(ACTIVITY_MAP))
 
 

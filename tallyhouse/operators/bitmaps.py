@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.bitmaps import BITMAP_DAYS, active_within, age_by_a_day, pack_dates, recent_mask
 from tallyhouse.operators.date_lists import DateList, active_days
+from tallyhouse.operators.joins import join_to_state
 from tallyhouse.periods import MONTH_DAYS, WEEK_DAYS
 
 
@@ -31,7 +32,7 @@ def roll_bitmaps(
     today = active_days(events.where(F.col("event_date") == day), layout).select(layout.key).distinct()
     aged = F.coalesce(age_by_a_day(F.col("activity_bits"), days), F.lit(0))
     return (
-        previous.join(today.withColumn("_today", F.lit(recent_mask(1))), layout.key, "full")
+        join_to_state(previous, today.withColumn("_today", F.lit(recent_mask(1))), layout.key)
         .select(layout.key, aged.bitwiseOR(F.coalesce("_today", F.lit(0))).alias("activity_bits"))
         .where("activity_bits != 0")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import sorted_set
 from tallyhouse.functions.containers import append_items
+from tallyhouse.operators.joins import join_to_state
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ def dates_as_of(events: DataFrame, layout: DateList, day: date) -> DataFrame:
 def cumulate_dates(previous: DataFrame, events: DataFrame, layout: DateList, day: date) -> DataFrame:
     """The snapshot of ``day`` from the day before: active keys gain the date, idle ones are carried."""
     today = active_days(events.where(F.col("event_date") == day), layout).select(layout.key).distinct()
-    return previous.join(today.withColumn("_gained", F.array(F.lit(day))), layout.key, "full").select(
+    return join_to_state(previous, today.withColumn("_gained", F.array(F.lit(day))), layout.key).select(
         layout.key,
         append_items(F.col(layout.dates), F.col("_gained")).alias(layout.dates),
         F.lit(day).alias(layout.snapshot),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.containers import append_items
 from tallyhouse.functions.parsing import finite
 from tallyhouse.functions.tiers import QUALITY_TIERS, exact_mean, tier_of_mean
+from tallyhouse.operators.joins import join_to_state
 
 
 @dataclass(frozen=True)
@@ -45,16 +46,12 @@ def classify_tier(
 def cumulate_dimension(previous: DataFrame, changes: DataFrame, dimension: Dimension, period: int) -> DataFrame:
     """The snapshot of ``period``, from the one before and that period's changes. No key drops out."""
     new = changes.where(F.col(dimension.period) == period)
-    return (
-        previous.alias("old")
-        .join(new.alias("new"), dimension.key, "full")
-        .select(
-            dimension.key,
-            append_items(F.col(f"old.{dimension.items}"), F.col(f"new.{dimension.items}")).alias(dimension.items),
-            *[F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in dimension.carried],
-            F.lit(period).alias(dimension.period),
-            F.col(f"new.{dimension.period}").isNotNull().alias("is_active"),
-        )
+    return join_to_state(previous.alias("old"), new.alias("new"), dimension.key).select(
+        dimension.key,
+        append_items(F.col(f"old.{dimension.items}"), F.col(f"new.{dimension.items}")).alias(dimension.items),
+        *[F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in dimension.carried],
+        F.lit(period).alias(dimension.period),
+        F.col(f"new.{dimension.period}").isNotNull().alias("is_active"),
     )
 
 

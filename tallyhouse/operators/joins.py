@@ -26,6 +26,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Co
     return rows.join(lookup.coalesce(_MORE_THAN_ANY_SHUFFLE), on, how)
 
 
+def join_to_state(state: DataFrame, delta: DataFrame, key: str) -> DataFrame:
+    """The full outer join of a cumulative step, in which a bucketed ``state`` is never shuffled.
+
+    Of two sides that are both partitioned by the key, Spark keeps the one with more partitions. On a
+    large cluster that would be the freshly grouped delta, so its partitioning is hidden here too.
+    """
+    return lookup_join(state, delta, key, "full")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame | None:
     """The keys that have more than so many rows, with their ``count``; None if there are none."""
     hot = rows.groupBy(*keys).count().where(F.col("count") > more_than)

@@ -14,6 +14,8 @@ from tallyhouse.sources.schemas import ddl
 
 BUCKET_BYTES = 128 * 1024**2
 _MIN_BUCKETS = 8
+# The largest power of two that Spark accepts by default.
+_MAX_BUCKETS = 65_536
 
 
 def bucket_count(size_in_bytes: int, bucket_bytes: int = BUCKET_BYTES) -> int:
@@ -22,7 +24,7 @@ def bucket_count(size_in_bytes: int, bucket_bytes: int = BUCKET_BYTES) -> int:
     It is a power of two, so a growing table is laid out anew only each time it has doubled.
     """
     full = size_in_bytes // bucket_bytes
-    return 1 << full.bit_length() if full >= _MIN_BUCKETS else 0
+    return min(1 << full.bit_length(), _MAX_BUCKETS) if full >= _MIN_BUCKETS else 0
 
 
 def write_bucketed(rows: DataFrame, path: str, column: str, buckets: int) -> None:

@@ -96,7 +96,7 @@ class Table:
         return [None, *known] if _NULL_PERIOD in labels else known
 
     def read(self, periods: Iterable[Period] | None = None) -> DataFrame:
-        """The rows of some periods, or of all. The DataFrame is not affected by later loads."""
+        """The rows of some periods, or of all. Later loads do not affect the DataFrame until ``reclaim``."""
         return self._read(self._state["folders"] if periods is None else dict.fromkeys(map(_label, periods)))
 
     def require(self) -> DataFrame:
@@ -107,7 +107,7 @@ class Table:
 
     def snapshot(self, period: Period) -> DataFrame:
         """The rows of a period that must have been loaded."""
-        self._require(period)
+        self._check_loaded(period)
         return self.read([period])
 
     def write_snapshot(self, rows: DataFrame, period: Period, notes: Mapping[str, Any] | None = None) -> None:
@@ -133,7 +133,7 @@ class Table:
         ``step`` must end in a join on ``bucket_by``. Once snapshots are large they are stored in
         buckets, and from then on only the new data is shuffled, never the accumulated state.
         """
-        self._require(previous)
+        self._check_loaded(previous)
         self._cumulate(_label(previous), _label(period), step, None)
 
     def merge(self, step: Callable[[DataFrame], DataFrame], notes: Mapping[str, Any] | None = None) -> None:
@@ -183,7 +183,7 @@ class Table:
     def _used_folders(self) -> set[str]:
         return {folder for folders in self._state["folders"].values() for folder in folders}
 
-    def _require(self, period: Period) -> None:
+    def _check_loaded(self, period: Period) -> None:
         if _label(period) not in self._state["folders"]:
             raise MissingSnapshotError(f"{self.spec.name} has no snapshot for {period}")
 

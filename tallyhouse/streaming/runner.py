@@ -85,8 +85,8 @@ def replay_table(warehouse: Warehouse, source_dir: str, table: str, batches: int
     """A whole raw table as a stream of about ``batches`` batches.
 
     A batch consists of whole files. A table that is a folder is streamed where it lies, and a later
-    run picks up the files added since. A table that is a single file is first dealt out over
-    several, inside the warehouse.
+    run picks up the files added since. A table that is a single file is dealt out over several,
+    once, inside the warehouse.
     """
     spark = warehouse.spark
     folder = f"{source_dir}/{table}.parquet"

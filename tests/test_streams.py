@@ -1,6 +1,8 @@
 """Streams: a crash at the worst moment, a restart, and files that arrive later."""
 
+import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -53,13 +55,15 @@ def test_a_crash_after_a_write_loses_and_doubles_nothing(
         assert stored(side_table).read().count() == expected.sql(side_rows).fetchall()[0][0] > 0
 
 
-def test_a_folder_is_streamed_where_it_lies_and_later_files_are_picked_up(spark, tmp_path, target):
+def test_a_folder_is_streamed_where_it_lies_and_later_files_are_picked_up(spark, tmp_path, target, stored):
     folder = tmp_path / "web_events.parquet"
     folder.mkdir()
     write_rows(folder / "first.parquet", "web_events", [hit(jan(1)), hit(jan(2))])
     assert streaming.stream_event_dedupe(spark, str(tmp_path), target).count() == 2
     write_rows(folder / "second.parquet", "web_events", [hit(jan(1), received_at=None), hit(jan(3), user_id=None)])
     assert streaming.stream_event_dedupe(spark, str(tmp_path), target).count() == 3
+    stream_id = json.loads(Path(target, "_progress", model.WEB_HITS.name, "metadata").read_text())["id"]
+    assert stored(model.WEB_HITS).notes == {f"stream {stream_id}": 1}
 
 
 def test_arrays_grow_with_the_calendar_and_count_a_returning_visitor_once(spark, tmp_path_factory, target):

@@ -6,17 +6,20 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.activity_maps import build_activity_map
+from tallyhouse.operators.activity_maps import build_activity_map, merge_activity_map
+from tallyhouse.operators.bitmaps import roll_bitmaps
 from tallyhouse.operators.date_lists import USER_DATES, backfill_dates, cumulate_dates
+from tallyhouse.operators.dimensions import cumulate_dimension
+from tallyhouse.plans.actors.dimension import ACTOR_DIMENSION, actor_changes
 from tallyhouse.plans.common import IntegrityError, audit
 from tallyhouse.plans.daily import seed_dates
-from tallyhouse.plans.model import USER_DEVICES, USERS
+from tallyhouse.plans.model import ACTORS, USER_BITMAPS, USER_DEVICES, USERS
 from tallyhouse.plans.users.devices import merge_event_batch
 from tallyhouse.session import materialize, shared_folder, side_by_side, temporary_stages
-from tallyhouse.sources.buckets import BUCKET_BYTES, bucket_count
+from tallyhouse.sources.buckets import BUCKET_BYTES, bucket_count, read_bucketed
 from tallyhouse.sources.raw import load_events, load_table
 from tallyhouse.sources.tables import MissingSnapshotError, TableSpec, Warehouse
-from tests.support import assert_same_rows, data_files, frame, jan, plan_of, rows_of
+from tests.support import assert_same_rows, data_files, frame, jan, plan_of, rows_of, settings
 
 SPEC = TableSpec("things", {"id": "bigint", "name": "string", "year": "int"}, "year", ("id", "year"), ("name",))
 
@@ -131,7 +134,7 @@ def test_audit_reports_broken_rules_and_refuses_repeated_keys(spark, stored):
 
 
 def test_the_number_of_buckets_doubles_with_the_size():
-    assert [bucket_count(size, 10) for size in (0, 79, 80, 159, 160)] == [0, 0, 16, 16, 32]
+    assert [bucket_count(size, 10) for size in (0, 79, 80, 159, 160, 10**9)] == [0, 0, 16, 16, 32, 65536]
 
 
 @pytest.mark.alone
@@ -160,6 +163,25 @@ def test_large_snapshots_are_bucketed_and_then_advance_without_a_shuffle_of_the_
     assert spark.catalog.listTables() == []
 
 
+@pytest.mark.alone
+def test_no_step_shuffles_bucketed_state_even_with_more_shuffle_partitions_than_buckets(spark, sample_dir, tmp_path):
+    events, devices = load_events(spark, sample_dir), load_table(spark, sample_dir, "devices")
+    changes = actor_changes(load_table(spark, sample_dir, "actor_films"))
+    steps = [
+        (USERS, lambda state: cumulate_dates(state, events, USER_DATES, jan(2))),
+        (USER_BITMAPS, lambda state: roll_bitmaps(state, events, USER_DATES, jan(2))),
+        (USER_DEVICES, lambda state: merge_activity_map(state, build_activity_map(events, devices))),
+        (ACTORS, lambda state: cumulate_dimension(state, changes, ACTOR_DIMENSION, 1975)),
+    ]
+
+    def shuffles_state(spec, step):
+        state = read_bucketed(spark, str(tmp_path), spec.columns, spec.bucket_by, 16)
+        return "Exchange" in plan_of(step(state)).split("FileScan")[0]
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert [spec.name for spec, step in steps if shuffles_state(spec, step)] == []
+
+
 def test_bucketed_maps_merge_to_the_same_result(spark, sample_dir, tmp_path):
     events, devices = load_events(spark, sample_dir), load_table(spark, sample_dir, "devices")
     table = Warehouse(spark, str(tmp_path / "it's here"), bucket_bytes=1000)[USER_DEVICES]
