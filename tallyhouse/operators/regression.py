@@ -8,8 +8,17 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import materialize
+
 # Just enough to keep the fit unique when features repeat each other.
 _PENALTY = 1e-3
+_EXAMPLES_PER_TASK = 25_000
+
+
+def packed_for_training(examples: DataFrame) -> DataFrame:
+    """Materialize examples, with no more tasks than their number warrants. A fit runs every task many times."""
+    stored = materialize(examples)
+    return stored.coalesce(1 + stored.count() // _EXAMPLES_PER_TASK)
 
 
 def fit_linear(examples: DataFrame, features: Sequence[Column], label: str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.regression import packed_for_training
 from tallyhouse.session import materialize
 
 log = logging.getLogger(__name__)
@@ -69,7 +70,7 @@ def _fit_by_broadcast(entries: DataFrame, terms: DataFrame, size: int, strength:
     estimator = LinearRegression(
         solver="l-bfgs", regParam=strength, standardization=False, tol=1e-10, maxIter=_WARM_START_ITERATIONS
     )
-    model = estimator.fit(materialize(training_set))
+    model = estimator.fit(packed_for_training(training_set))
     fitted = pa.table({"index": np.arange(size), "coefficient": model.coefficients.toArray()})
     return numbered.join(entries.sparkSession.createDataFrame(fitted), "index").drop("index"), model.intercept
 

@@ -195,6 +195,7 @@ HOST_DAILY_CLOSE = TableSpec(
 )
 LATE_EVENTS = TableSpec("late_web_events", SOURCE_TABLES["web_events"])
 
+# The seven tables that a full build fills.
 CORE_TABLES = (ACTORS, ACTORS_HISTORY, GAME_FACT, USERS, HOSTS, USER_DEVICES, HOST_MONTHS)
 
 # Text deliveries

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import total
 from tallyhouse.functions.bitmaps import NEWEST_BIT, window_days
-from tallyhouse.operators.regression import fit_logistic
+from tallyhouse.operators.regression import fit_logistic, packed_for_training
 from tallyhouse.periods import DAY, LATEST_DAY, MONTH_END, MONTH_START, WEEK_DAYS
 from tallyhouse.plans.users.bitmaps import user_bitmaps
 from tallyhouse.plans.users.date_lists import user_snapshot
@@ -52,7 +52,8 @@ def user_churn_model(
     """
     cutoff = day - DAY * WEEK_DAYS
     snapshot = materialize(user_snapshot(spark, source_dir, target_dir, day))
-    examples = materialize(_habits_at(snapshot, cutoff - DAY * WEEK_DAYS).groupBy(*_HABITS, "churned").count())
+    week_before = _habits_at(snapshot, cutoff - DAY * WEEK_DAYS)
+    examples = packed_for_training(week_before.groupBy(*_HABITS, "churned").count())
     users, churned = examples.agg(total("count"), total(F.expr("IF(churned, count, 0)"))).first()
     probability = F.lit((churned + 1) / (users + 2))
     if 0 < churned < users:
@@ -79,11 +80,8 @@ def user_activity_segments(
     if users.isEmpty():
         labelled = users.withColumn("segment", F.lit(0))
     else:
-        points = (
-            users.groupBy("activity_bits").count().sortWithinPartitions("activity_bits").withColumn("features", pattern)
-        )
-        model = KMeans(
-            k=segments, weightCol="count", predictionCol="segment", solver="row", seed=1, tol=1e-3
-        ).fit(points)
+        points = packed_for_training(users.groupBy("activity_bits").count()).sortWithinPartitions("activity_bits")
+        k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", solver="row", seed=1, tol=1e-3)
+        model = k_means.fit(points.withColumn("features", pattern))
         labelled = model.transform(users.withColumn("features", pattern))
     return labelled.select("user_id", F.bit_count("activity_bits").alias("active_days"), "segment")
