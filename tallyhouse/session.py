@@ -62,6 +62,18 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def stage_folder(spark: SparkSession) -> str:
+    """A fresh folder for an intermediate result, which an enclosing ``temporary_stages`` block removes."""
+    path = fresh_folder(spark, "stage")
+    _stages.get([]).append(path)
+    return path
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives to a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and continue from those files.
 
@@ -69,9 +81,8 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     the true size of the result, which is what decides whether a later join may broadcast it. A
     filter on the column ``partition_by`` then reads only its own files.
     """
-    path = fresh_folder(rows.sparkSession, "stage")
+    path = stage_folder(rows.sparkSession)
     rows.write.parquet(path, partitionBy=partition_by)
-    _stages.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

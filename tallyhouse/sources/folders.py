@@ -37,11 +37,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a small text file, as ``create`` does."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and never replace an existing one."""
         draft, target = self._at(f"_draft-{uuid.uuid4().hex}"), self._at(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self._files.mkdirs(target.getParent())
