@@ -12,14 +12,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.decontamination import flag_leaks
 from tallyhouse.llm.exact_dedup import mark_exact_duplicates
+from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.mixing import cycled_weights, plan_mix
+from tallyhouse.llm.near_dedup import near_duplicate_groups
+from tallyhouse.llm.quality import fit_quality, score_quality
 from tallyhouse.llm.sharding import shuffle_into_shards
 from tallyhouse.llm.token_counts import count_tokens
 from tallyhouse.llm.token_store import TokenStore, write_token_store
+from tallyhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tallyhouse.session import fresh_folder
 
 MIX_WEIGHTS, MIX_SHARE, MIX_EPOCHS = (3, 1, 2), 1.5, 2
+QUALITY_THRESHOLD, TOXICITY_THRESHOLD = 0.7, 0.5
 SHARDS = 24
 
 
@@ -28,6 +34,14 @@ def load_corpus_table(spark: SparkSession, source_dir: str, name: str) -> DataFr
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The confirmed ``licenses`` of each document, the first of them in its text, and all its ``notices``."""
+    scanned = scan_licenses(load_corpus_table(spark, source_dir, "documents"))
+    confirmed = F.filter("notices", lambda notice: notice["verdict"] != "altered")["license"]
+    licenses = F.array_sort(F.array_distinct(confirmed))
+    return scanned.select("doc_id", F.get(confirmed, 0).alias("license"), licenses.alias("licenses"), "notices")
+
+
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which document stays of each group of identical texts, with the SHA-256 of the text."""
     marked = mark_exact_duplicates(load_corpus_table(spark, source_dir, "documents").select("doc_id", "text"))
@@ -49,6 +63,11 @@ def stored_token_ids(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The groups of documents that are linked by a Jaccard similarity of 0.75 or more of their 5-word shingles."""
+    return near_duplicate_groups(load_corpus_table(spark, source_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words a mix of one and a half corpora takes of each document, in at most two epochs."""
     documents = load_corpus_table(spark, source_dir, "documents")
@@ -56,6 +75,14 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's quality. Those labelled 1 are trusted, but a quarter is ``held_out`` to measure the model."""
+    documents, labels = (load_corpus_table(spark, source_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(2, of=4)
+    model = fit_quality(documents, labels.where((F.col("quality") == 1) & ~held_out))
+    return _predictions(score_quality(documents, model), held_out, QUALITY_THRESHOLD)
+
+
 def shuffled_shards(spark: SparkSession, source_dir: str, shards: int = SHARDS) -> DataFrame:
     """The shard and slot of each document after a uniform shuffle, with its size as a record of id and text.
 
@@ -74,6 +101,20 @@ def shuffled_shards(spark: SparkSession, source_dir: str, shards: int = SHARDS)
     )
 
 
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's toxicity. The labels of a fifth are ``held_out`` to measure the model."""
+    documents, labels = (load_corpus_table(spark, source_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(0, of=5)
+    machine = fit_toxicity(documents, labels.where(~held_out))
+    return _predictions(score_toxicity(documents, machine), held_out, TOXICITY_THRESHOLD)
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, word for word or with other numbers, names and units."""
+    documents, benchmark = (load_corpus_table(spark, source_dir, name) for name in ("documents", "benchmark"))
+    return flag_leaks(documents, benchmark)
+
+
 def token_counts(spark: SparkSession, source_dir: str, model_path: str | None = None, limit: int = 4096) -> DataFrame:
     """The bytes and tokens of each document, and whether it has more tokens than a context of ``limit``."""
     documents = load_corpus_table(spark, source_dir, "documents")
@@ -82,6 +123,15 @@ def token_counts(spark: SparkSession, source_dir: str, model_path: str | None =
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def _utf8() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 

@@ -54,6 +54,19 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return windows
 
 
+def distinct_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
+    """Each text's distinct hashes of ``width`` consecutive words, ascending. A shorter text is one window."""
+    lengths = np.diff(offsets)
+    padding = np.where(lengths > 0, np.maximum(width - lengths, 0), 0)
+    windows = hash_windows(np.insert(hashes, np.repeat(offsets[1:], padding), 0), width)
+    counts = np.maximum(lengths + padding - width + 1, 0)
+    sets = []
+    for start, count in zip(offsets_of(lengths + padding).tolist(), counts.tolist()):
+        own = np.sort(windows[start : start + count])
+        sets.append(np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]))
+    return sets
+
+
 def scramble(values: np.ndarray, seed: int) -> np.ndarray:
     """A random-looking permutation of the unsigned 64-bit integers, another for each seed."""
     mixed = values + np.uint64((seed + 1) * _GOLDEN % 2**64)
