@@ -1,7 +1,7 @@
 """Licence notices, found by conditional compression.
 
-Blocks of text around a legal cue are compressed once alone, and once with each template as a raw
-zstandard dictionary. A template saves about as many bytes as the block has of its wording, so the
+Blocks of text around a legal cue are compressed with a blank raw zstandard dictionary, and with each
+template as one. A template saves about as many bytes as the block has of its wording, so the
 templates are ranked by the share of their own size that they save. The winners are then compared with
 the block word by word, since licences that differ in one word compress almost alike.
 """
@@ -20,7 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tallyhouse.llm.license_templates import CUES, TEMPLATES
 from tallyhouse.llm.workers import over_texts
 
-_LEVEL = 6
+# These settings leave literals uncoded. Their code table would vary by more bytes than a short notice saves.
+_SETTINGS = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 5, "hash_log": 14, "window_log": 20}
 _MIN_SAVED_SHARE = 0.2
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 _SPELLINGS = {"licence": "license", "licenced": "licensed"}
@@ -89,15 +90,12 @@ class Notice:
 
 
 class _Template:
-    def __init__(self, license: str, wording: str, plain: zstandard.ZstdCompressor):
+    def __init__(self, license: str, wording: str):
         self.license = license
         self.words = _normalized(_WORD.findall(wording))
         self.slack = len(self.words) // 4
-        content = _joined(self.words)
-        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self.compressor = zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary)
-        # Within a longer text, entropy coding alone would halve the wording.
-        self.full_saving = min(len(plain.compress(content)), len(content) // 2)
+        self.size = len(_joined(self.words))
+        self.compressor = _compressor(_joined(self.words))
 
     def compare(self, block: list[str], saved_bytes: int) -> Notice | None:
         """The differences from the passage around the longest common run. Offsets are in words."""
@@ -123,10 +121,8 @@ class Scanner:
 
     def __init__(self, templates: Mapping[str, Sequence[str]], cues: str, min_similarity: float):
         self._cues, self._min_similarity = re.compile(cues), min_similarity
-        self._plain = zstandard.ZstdCompressor(level=_LEVEL)
-        self._templates = [
-            _Template(name, wording, self._plain) for name, wordings in templates.items() for wording in wordings
-        ]
+        self._blank = _compressor(bytes(16))
+        self._templates = [_Template(name, wording) for name, wordings in templates.items() for wording in wordings]
         self._stride = max((len(template.words) + template.slack for template in self._templates), default=1)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -162,9 +158,9 @@ class Scanner:
     def _winners(self, block: list[str]) -> list[tuple[_Template, int]]:
         """The templates that shrink the block noticeably, best first, with the bytes that each saves."""
         content = _joined(block)
-        alone = len(self._plain.compress(content))
+        alone = len(self._blank.compress(content))
         savings = {template: alone - len(template.compressor.compress(content)) for template in self._templates}
-        shares = {template: saved / template.full_saving for template, saved in savings.items()}
+        shares = {template: saved / template.size for template, saved in savings.items()}
         ranking = sorted(shares, key=shares.get, reverse=True)
         return [(template, savings[template]) for template in ranking if shares[template] >= _MIN_SAVED_SHARE]
 
@@ -173,6 +169,13 @@ class Scanner:
         return notice.matched_words / words >= self._min_similarity
 
 
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(
+        dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
+        compression_params=zstandard.ZstdCompressionParameters(**_SETTINGS),
+    )
+
+
 def _normalized(words: list[str]) -> list[str]:
     return [_SPELLINGS.get(word, word) for word in map(str.lower, words)]
 
