@@ -60,8 +60,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
 def flag_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, by how many items, and whether any was changed."""
     addressed = with_addresses(documents)
-    found = _leaks(addressed, benchmark, rule).groupBy(*ADDRESS)
-    found = found.agg(F.count("*").alias("items"), F.sum("matched_tokens").alias("tokens"), F.max("changed_slots").alias("changes"))
+    totals = ("count(*) AS items", "sum(matched_tokens) AS tokens", "max(changed_slots) AS changes")
+    found = _leaks(addressed, benchmark, rule).groupBy(*ADDRESS).agg(*map(F.expr, totals))
     return addressed.join(found, list(ADDRESS), "left").selectExpr(
         "row.doc_id",
         "items IS NOT NULL AS contaminated",
@@ -141,7 +141,9 @@ def _item_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
             yield _windows(items, tokens, offsets, own, templates, fits & telling & (templates != values))
 
 
-def _likely_windows(batches: Iterator[pa.RecordBatch], widths: Sequence[int], bloom: Broadcast) -> Iterator[pa.RecordBatch]:
+def _likely_windows(
+    batches: Iterator[pa.RecordBatch], widths: Sequence[int], bloom: Broadcast
+) -> Iterator[pa.RecordBatch]:
     """The windows of the documents that pass the filter."""
     for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
         tokens, offsets = tokenize(rows["text"])

@@ -3,7 +3,10 @@
 from collections.abc import Mapping, Sequence
 
 # Every wording below has one of these cues. Text that is not near a cue is not examined.
-CUES = r"(?i)licen[cs]e|copyright|rights\W+reserved|public\W+domain|permission|redistribut|creative\W+commons|\bcc\W?(?:by|0)"
+CUES = (
+    r"(?i)licen[cs]e|copyright|rights\W+reserved|public\W+domain|permission|redistribut"
+    r"|creative\W+commons|\bcc\W?(?:by|0)"
+)
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -64,7 +67,10 @@ _GRANTS = {
         for spdx, (name, version) in _GNU_LICENSES.items()
     },
     **{
-        f"CC-{short}-4.0": [f"Licensed under CC {short} 4.0", f"under a Creative Commons {name} 4.0 International License"]
+        f"CC-{short}-4.0": [
+            f"Licensed under CC {short} 4.0",
+            f"under a Creative Commons {name} 4.0 International License",
+        ]
         for short, name in _CREATIVE_COMMONS.items()
     },
 }

@@ -75,7 +75,9 @@ def similar_pairs(
     links = links.selectExpr("least(left, right) AS left", "greatest(left, right) AS right", "jaccard").distinct()
     for side in ("left", "right"):
         links = lookup_join(links, nodes.selectExpr(f"node AS {side}", f"first.doc_id AS {side}_id"), side)
-    pairs = links.selectExpr("least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id", "jaccard")
+    pairs = links.selectExpr(
+        "least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id", "jaccard"
+    )
     return pairs, _with_first(sets, nodes).selectExpr("doc_id", "first.doc_id AS class_id")
 
 
@@ -107,8 +109,9 @@ def _with_precedence(sets: DataFrame) -> DataFrame:
 def _nodes(sets: DataFrame) -> DataFrame:
     """The distinct sets that may have a link, each with a ``node`` number and its ``first`` row."""
     described = [F.any_value(name, True).alias(name) for name in ("size", "typicality", "prefix", "shingles", "marks")]
-    nodes = _with_precedence(sets.where("digest IS NOT NULL")).groupBy("digest")
-    return materialize(nodes.agg(F.min("own").alias("first"), *described).withColumn("node", F.monotonically_increasing_id()))
+    copies = _with_precedence(sets.where("digest IS NOT NULL")).groupBy("digest")
+    nodes = copies.agg(F.min("own").alias("first"), *described)
+    return materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _with_first(sets: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -150,7 +153,7 @@ def _compare(
 
 
 def _links_in_tile(tile: pa.Table, ratio: Fraction, orders: int, spanning: bool) -> pa.Table:
-    """Link the probes of strip ``low`` to strip ``high``. If ``spanning``, keep only links that connect something new."""
+    """Link the probes of strip ``low`` to strip ``high``. If ``spanning``, skip what is connected already."""
     hub, low, high = (tile[name][0].as_py() for name in ("hub", "low", "high"))
     node, size, strip, probe = (tile[name].to_numpy() for name in ("node", "size", "strip", "probe"))
     known = tile["known"].to_numpy().copy()

@@ -36,7 +36,8 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
 
     thresholds = np.unique(positive_scores)
     positive_share, unlabelled_share = (
-        1 - np.searchsorted(np.sort(scores), thresholds) / len(scores) for scores in (positive_scores, unlabelled_scores)
+        1 - np.searchsorted(np.sort(scores), thresholds) / len(scores)
+        for scores in (positive_scores, unlabelled_scores)
     )
     error = sum(math.sqrt(math.log(4 / _CONFIDENCE) / (2 * len(sample))) for sample in (positive, unlabelled))
     best = np.argmin((unlabelled_share + error) / positive_share)

@@ -83,9 +83,8 @@ def ordered_sets(addressed: DataFrame, similarity: Similarity) -> DataFrame:
     owners = max(shuffle_partitions(spark), math.ceil(stored_bytes(addressed) / _STORED_BYTES_PER_OWNER))
     doc_id = F.col("row.doc_id").cast("bigint").alias("doc_id")
     texts = addressed.select(*ADDRESS, doc_id, readable_text("row.text").alias("text"))
-    reports = texts.mapInArrow(
-        partial(_report, width=similarity.width, owners=owners), "block bigint, owner bigint, keys binary, counts binary"
-    )
+    report = partial(_report, width=similarity.width, owners=owners)
+    reports = texts.mapInArrow(report, "block bigint, owner bigint, keys binary, counts binary")
     totals = Mailbox(
         reports.groupBy("owner").applyInArrow(_tally, "block bigint, owner bigint, keys binary, levels binary")
     )

@@ -31,7 +31,8 @@ class Kind(IntEnum):
 _TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,:/]\d+)*|[$€£¥%°]")
 _PRONOUNS = "he she they him her them his hers their"
 _NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion"""
+    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
+    hundred thousand million billion"""
 # Units of money, length, mass, volume, time and others, in the singular.
 _UNITS = """$ € £ ¥ dollar euro pound yen cent mm cm m km millimeter centimeter meter kilometer millimetre centimetre
     metre kilometre inch foot ft yard mile mg g kg gram kilogram ton tonne ounce oz lb ml liter litre gallon cup pint

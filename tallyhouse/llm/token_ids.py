@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import batched, chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ _WORDWISE_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 # Each kind of white space between each kind of character, to see whether a pre-tokenizer drops all of it.
-_PROBE = "".join(f"{space}{left}{space}{right}" for space in (*" \t\n\v\f\r", "  ") for left in "a1.'é" for right in "s1.'é")
+_PROBE = "".join(map("".join, product("a1.'é", [*" \t\n\v\f\r", "  "], "s1.'é")))
 
 
 class Encoder:

@@ -63,17 +63,16 @@ def write_token_store(
     order = F.asc_nulls_last("doc_id")
     texts = documents.select(F.col("doc_id").cast("bigint"), readable_text().alias("text"))
     sharded = texts.repartitionByRange(order).sortWithinPartitions(order, "text")
-    write_shard = partial(
-        _write_shard, root=folder.path, tokenizer=spark.sparkContext.broadcast(definition), end_id=end_id, id_type=id_type
-    )
+    tokenizer = spark.sparkContext.broadcast(definition)
+    write_shard = partial(_write_shard, root=folder.path, tokenizer=tokenizer, end_id=end_id, id_type=id_type)
     places = materialize(sharded.withColumn("shard", F.spark_partition_id()).mapInArrow(write_shard, _PLACES))
 
-    totals = places.groupBy("shard").agg(F.sum("n_tokens").alias("ids"), F.count("doc_id").alias("keys")).collect()
-    shard_ids = {total.shard: total.ids for total in totals}
+    shard_sizes = dict(places.groupBy("shard").sum("n_tokens").collect())
+    shards = range(max(shard_sizes, default=-1) + 1)
     manifest = {
         "id_type": id_type,
-        "parts": max(math.ceil(sum(total["keys"] for total in totals) / keys_per_part), 1),
-        "shard_starts": offsets_of([shard_ids.get(shard, 0) for shard in range(max(shard_ids, default=-1) + 1)]).tolist(),
+        "parts": max(math.ceil(places.count() / keys_per_part), 1),
+        "shard_starts": offsets_of([shard_sizes.get(shard, 0) for shard in shards]).tolist(),
     }
     _write_index(places.dropna(), folder.path, manifest["parts"])
     folder.create_text("manifest.json", json.dumps(manifest))
