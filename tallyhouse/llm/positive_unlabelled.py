@@ -6,17 +6,12 @@ with Non-Negative Risk Estimator" (2017). Examples are rows of a matrix with a c
 """
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 
-_STEPS, _RATE, _RIDGE = 400, 0.05, 1e-5
-_CONFIDENCE = 0.1
-
+from tallyhouse.llm.descent import descend, sigmoid
 
-def sigmoid(margins: np.ndarray) -> np.ndarray:
-    """The logistic function, without overflow."""
-    return 0.5 + 0.5 * np.tanh(margins / 2)
+_CONFIDENCE = 0.1
 
 
 def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
@@ -61,7 +56,7 @@ def minimise_non_negative_risk(positive: np.ndarray, unlabelled: np.ndarray, pri
             return -negative_slope
         return negative_slope - prior * positive_slope
 
-    return _descend(gradient, _tell_apart(positive, unlabelled))
+    return descend(gradient, _tell_apart(positive, unlabelled))
 
 
 def _mean_score(sample: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
@@ -77,15 +72,4 @@ def _tell_apart(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
         missed = sigmoid(-positive @ weights) @ positive / len(positive)
         return sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled) - missed + 5 * weights / len(positive)
 
-    return _descend(gradient, np.zeros(positive.shape[1]))
-
-
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:
-    """Adam on the whole sample, with a rate that falls to zero."""
-    mean, square = np.zeros_like(weights), np.zeros_like(weights)
-    for step in range(1, _STEPS + 1):
-        slope = gradient(weights) + _RIDGE * weights
-        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
-        weights = weights - _RATE * (1 - step / _STEPS) * direction
-    return weights
+    return descend(gradient, np.zeros(positive.shape[1]))

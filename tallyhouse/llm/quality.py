@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.addresses import with_addresses
-from tallyhouse.llm.positive_unlabelled import estimate_prior, minimise_non_negative_risk, sigmoid
+from tallyhouse.llm.descent import sigmoid
+from tallyhouse.llm.positive_unlabelled import estimate_prior, minimise_non_negative_risk
 from tallyhouse.llm.sampling import ids_of, sample_documents
 from tallyhouse.llm.words import distinct_windows, hash_words, split_words, sums_by_list
 from tallyhouse.llm.workers import over_texts

@@ -2,7 +2,7 @@
 
 The machine looks at *spans*: lower-cased words without anything but their letters, with letters that
 were spelled out one by one joined again. The kernel tolerates what disguise remains, such as inserted
-or missing letters. A text is as toxic as its worst span, so a long text cannot dilute an insult.
+or missing letters. A text is scored by its two worst spans, so a long text cannot dilute an insult.
 
 It is trained on labelled sentences. Every span of a clean sentence is a negative example, and a toxic
 sentence is represented by its *witness*, the span that is most particular to toxic text (Andrews et al.,
@@ -12,6 +12,7 @@ narrowed down to their sentences. Spark does all this; only distinct spans reach
 
 import logging
 import math
+from dataclasses import dataclass
 from functools import lru_cache, partial
 
 import numpy as np
@@ -22,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.addresses import with_addresses
+from tallyhouse.llm.descent import descend, sigmoid
 from tallyhouse.llm.kernel_svm import KernelMachine, fit_kernel_machine
-from tallyhouse.llm.positive_unlabelled import sigmoid
 from tallyhouse.llm.sampling import ids_of, sample_documents
 from tallyhouse.llm.string_kernel import MAX_LETTERS
 from tallyhouse.llm.words import WordMemo, offsets_of, split_words
@@ -36,7 +37,16 @@ log = logging.getLogger(__name__)
 _SENTENCE_END = r"\n|(?<=\S\S[.!?]) "
 # How much rarer than a neutral span's an insult's uses in clean text are taken to be.
 _CLEAN_USE = 0.1
-_STEEPNESS = 3.0
+# Unless the labels show otherwise, the worst span alone decides.
+_PRIOR_CALIBRATION = np.array([5.0, 0.0, 0.0])
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The machine, and the logistic weights of a text's worst margin, its second worst and a constant."""
+
+    machine: KernelMachine
+    calibration: np.ndarray
 
 
 def fit_toxicity(
@@ -46,16 +56,16 @@ def fit_toxicity(
     max_insults: int = 4_000,
     max_clean_spans: int = 200_000,
     landmarks: int = 512,
-    cost: float = 30.0,
+    cost: float = 100.0,
     seed: int = 0,
-) -> KernelMachine:
+) -> ToxicityModel:
     """Learn from the sentences or longer documents that ``labels`` (``doc_id, toxic``) marks 1 or 0.
 
     Each class is sampled down to ``max_examples`` texts. The machine is fitted to the most frequent
     ``max_insults`` witnesses and ``max_clean_spans`` clean spans, with at most so many ``landmarks``.
 
-    Null labels and ids are ignored, and an id with both labels counts as toxic. A span must occur in two
-    toxic texts, after two different spans, to be a witness, so copies of one text teach nothing by
+    Null labels and ids are ignored, and an id with both labels counts as toxic. A witness must occur in
+    several toxic texts and after several different spans, so copies of one text teach nothing by
     themselves. Without witnesses or without clean text, the machine finds nothing toxic.
     """
     addressed = with_addresses(documents)
@@ -71,18 +81,22 @@ def fit_toxicity(
     positives = _most_frequent(witnesses, "count", max_insults)
     negatives = _most_frequent(clean_counts.join(witnesses, "span", "left_anti"), "clean", max_clean_spans)
     log.info("toxicity: fitting %d witnesses against %d clean spans", len(positives), len(negatives))
-    return fit_kernel_machine(positives, negatives, landmarks, cost)
+    machine = fit_kernel_machine(positives, negatives, landmarks, cost)
+    if not len(positives) or not len(negatives):
+        return ToxicityModel(machine, _PRIOR_CALIBRATION)
+    examples = toxic.withColumn("toxic", F.lit(1)).union(clean.withColumn("toxic", F.lit(0)))
+    return ToxicityModel(machine, _calibration(examples, machine))
 
 
-def score_toxicity(documents: DataFrame, machine: KernelMachine) -> DataFrame:
-    """The documents with a ``score`` from 0 to 1, which is 0.5 or more if a span is on the toxic side.
+def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The documents with a ``score`` from 0 to 1, which is 0.5 or more for a text that is likely toxic.
 
     Nothing is shuffled, and each row is scored by itself, also if it is repeated or has no id. A null
     text, or one without letters, scores 0. No rows give no rows.
     """
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(machine)
-    return documents.withColumn("score", over_texts(spark, lambda: partial(_scores, _margins_for(shared)), "double"))
+    terms = F.zip_with(_worst_margins(documents, model.machine), F.lit(model.calibration.tolist()), lambda x, w: x * w)
+    log_odds = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    return documents.withColumn("score", F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0)))
 
 
 def split_spans(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -127,7 +141,7 @@ def _toxic_sentences(toxic: DataFrame, clean_counts: DataFrame) -> DataFrame:
     """The sentences that make the toxic texts toxic, each with its witness as ``span``.
 
     A span's evidence is the log-likelihood ratio of being an insult against being neutral. A sentence is
-    toxic if its best evidence is more than chance would give any span, or is the best of its text.
+    toxic if its best evidence is more than chance would give any span, or half of that and the best of its text.
     """
     sentences = toxic.select("draw", F.posexplode(F.split("text", _SENTENCE_END)).alias("sentence", "text"))
     sentences = sentences.select("draw", "sentence", _spans_column(sentences).alias("spans"))
@@ -142,12 +156,13 @@ def _toxic_sentences(toxic: DataFrame, clean_counts: DataFrame) -> DataFrame:
     insulting = 1 - _CLEAN_USE * (1 - neutral)
     evidence = F.col("toxic") * math.log(insulting / neutral) + F.col("clean") * math.log(_CLEAN_USE)
     suspects = counts.where("toxic > 1").join(clean_counts, "span", "left").fillna(0)
-    suspects = suspects.select("span", evidence.alias("evidence")).where("evidence > 0")
+    by_chance = math.log(vocabulary + 1)
+    suspects = suspects.select("span", evidence.alias("evidence")).where(F.col("evidence") > by_chance / 2)
 
     strongest = F.max(F.struct("evidence", "span", "sentence")).alias("best")
     witnesses = lookup_join(uses, suspects, "span").groupBy("draw", "sentence").agg(strongest).select("draw", "best.*")
     best_of_text = witnesses.groupBy("draw").agg(strongest).select("draw", "best.*")
-    significant = F.col("evidence") >= math.log(vocabulary + 1)
+    significant = F.col("evidence") >= by_chance
     return witnesses.where(significant).union(best_of_text.where(~significant))
 
 
@@ -156,13 +171,34 @@ def _most_frequent(spans: DataFrame, count: str, limit: int) -> np.ndarray:
     return np.array(chosen.toArrow()["span"].to_pylist(), str)
 
 
+def _calibration(examples: DataFrame, machine: KernelMachine) -> np.ndarray:
+    """Platt scaling: a logistic fit of the labels to the worst margins, held close to the prior."""
+    table = examples.select("draw", "toxic", _worst_margins(examples, machine).alias("margins")).toArrow()
+    table = table.drop_null().sort_by("draw")
+    features, labels = np.array(table["margins"].to_pylist()), table["toxic"].to_numpy()
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        return ((sigmoid(features @ weights) - labels) @ features + weights - _PRIOR_CALIBRATION) / len(labels)
+
+    return descend(gradient, _PRIOR_CALIBRATION)
+
+
+def _worst_margins(rows: DataFrame, machine: KernelMachine) -> Column:
+    """The two highest margins of each text and a constant 1; null for a text without spans."""
+    shared = rows.sparkSession.sparkContext.broadcast(machine)
+    return over_texts(rows.sparkSession, lambda: partial(_two_worst, _margins_for(shared)), "array<double>")
+
+
 @lru_cache(maxsize=1)
 def _margins_for(machine: Broadcast) -> WordMemo:
     return WordMemo(lambda spans: pa.array(machine.value.margins(spans.to_numpy(zero_copy_only=False))))
 
 
-def _scores(margins: WordMemo, texts: pa.Array) -> pa.Array:
+def _two_worst(margins: WordMemo, texts: pa.Array) -> pa.Array:
     spans, offsets = split_spans(texts)
-    worst, has_spans = np.full(len(texts), -np.inf), np.diff(offsets) > 0
-    worst[has_spans] = np.maximum.reduceat(margins(spans).to_numpy(), offsets[:-1][has_spans])
-    return pa.array(sigmoid(_STEEPNESS * worst))
+    # The added margin gives a lone span a partner on the clean side.
+    worst = [
+        [*np.partition(np.append(own, min(own.min(), -1.0)).astype(float), -2)[:-3:-1], 1.0] if len(own) else None
+        for own in np.split(margins(spans).to_numpy(), offsets[1:-1])
+    ]
+    return pa.array(worst, pa.list_(pa.float64()))
