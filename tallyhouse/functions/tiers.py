@@ -12,12 +12,13 @@ QUALITY_TIERS = {"star": 8, "good": 7, "average": 6, "bad": None}
 
 _EXACT = "decimal(28,18)"
 _EXACT_SUM = "decimal(38,18)"
+_LARGEST = 9_999_999_999.0
 
 
 def exact_mean(measure: Column) -> Column:
-    """The mean of the finite values, which does not depend on the order of the rows."""
+    """The mean of the finite values. Up to ten digits before the point, they are added without rounding."""
     value = finite(measure)
-    return F.coalesce(_exact_sum(value).cast("double") / F.count(value), F.avg(value))
+    return (_exact_sum(value).cast("double") + F.sum(value - _clamped(value))) / F.count(value)
 
 
 def tier_of_mean(measure: Column, tiers: Mapping[str, float | None] = QUALITY_TIERS) -> Column:
@@ -25,20 +26,27 @@ def tier_of_mean(measure: Column, tiers: Mapping[str, float | None] = QUALITY_TI
 
     Values count as the decimals they print as, so 7.1 and 6.9 average exactly 7. Added as doubles,
     a mean that lies on a bound would fall to either side of it with the order of the rows.
+
+    A value of more than ten digits is added as the largest that has ten. Where that could change the
+    tier, as with two such values of opposite sign, the job fails and does not guess.
     """
     value = finite(measure)
     total, count = _exact_sum(value), F.count(value)
+    too_high, too_low = F.max(value) > _LARGEST, F.min(value) < -_LARGEST
     tier = F.when(count == 0, None)
     for name, bound in tiers.items():
         if bound is None:
             return tier.otherwise(name)
         # Both sides have one type. Given two, Spark would drop decimal places to compare them.
-        exactly_above = total > (F.lit(bound).cast("decimal(16,6)") * count).cast(_EXACT_SUM)
-        tier = tier.when(F.coalesce(exactly_above, F.avg(value) > bound), name)
+        above = total > (F.lit(bound).cast("decimal(16,6)") * count).cast(_EXACT_SUM)
+        in_doubt = F.when(above, too_low).otherwise(too_high)
+        tier = tier.when(in_doubt, F.raise_error("values are too large to be graded exactly")).when(above, name)
     return tier
 
 
+def _clamped(value: Column) -> Column:
+    return F.when(F.abs(value) > _LARGEST, F.signum(value) * _LARGEST).otherwise(value)
+
+
 def _exact_sum(value: Column) -> Column:
-    """The decimal sum, or null if some value is too large for a decimal."""
-    exact = value.try_cast(_EXACT)
-    return F.when(F.max(F.abs(value)) < 1e10, F.sum(exact))
+    return F.sum(_clamped(value).cast(_EXACT))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.session import materialize
+from tallyhouse.session import Iterate, materialize
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +33,10 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     """
     anchors = memberships.groupBy("group").agg(F.min("member").alias("low"))
     edges = lookup_join(memberships, anchors, "group").selectExpr("member AS high", "low").where("high != low")
-    edges = materialize(edges.distinct())
+    iterate = Iterate(memberships.sparkSession)
+    edges = iterate.advance(edges.distinct())
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = iterate.advance(_small_star(_large_star(edges)))
     return edges.selectExpr("high AS member", "low AS component")
 
 

@@ -1,100 +1,109 @@
 """Ridge regression in which the number of coefficients grows with the data."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.regression import packed_for_training
-from tallyhouse.session import materialize
+from tallyhouse.session import Iterate, materialize
 
 log = logging.getLogger(__name__)
 
-# Up to this many coefficients, 8 MB, may be broadcast.
-MAX_BROADCAST_TERMS = 1_000_000
+ENTRIES_PER_TASK = 1_000_000
 
 _MAX_ITERATIONS = 2000
-_WARM_START_ITERATIONS = 300
 _TOLERANCE = 0.005
+_SUMS = {
+    "norm": "coalesce(sqrt(sum(residual * residual)), 0)",
+    "intercept": "sum(IF(term.term IS NULL, coefficient, 0))",
+    "energy": "sum(residual * residual / diagonal)",
+    "curvature": "sum(image * residual / diagonal)",
+}
 
 
-def sparse_ridge(entries: DataFrame, penalty: float, max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
+def sparse_ridge(entries: DataFrame, penalty: float, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
     """Fit one coefficient per distinct ``term``, however many there are.
 
     ``entries`` has one row per ``example`` and ``term``, with the term's ``value`` and the example's
     ``label``. The fit minimises the squared errors plus ``penalty`` times the squared coefficients.
     Returns each ``term`` with its ``coefficient`` and the common ``intercept``, which is not penalised.
 
-    The normal equations are solved with joins until their residual is small, which bounds the error
-    of every coefficient. If the model is small enough to broadcast, MLlib supplies the starting point,
-    and usually one pass then confirms it.
+    The normal equations are solved by conjugate gradients until their residual is small, which bounds
+    the error of every coefficient. An iteration shuffles vectors only, never the matrix.
     """
-    labels, terms = entries.select("example", "label").distinct(), entries.select("term").distinct()
-    examples, spread = labels.agg(F.count("*"), F.stddev("label")).first()
-    start, intercept = terms.withColumn("coefficient", F.lit(0.0)), 0.0
-    if spread and (size := terms.count()) <= max_broadcast_terms:
-        # MLlib averages the errors and works on labels scaled to unit spread; this undoes both.
-        start, intercept = _fit_by_broadcast(entries, terms, size, penalty * spread / examples)
-
     # The intercept becomes a term of every example. It is the struct of a null, which unlike a null can be joined.
-    ones = labels.withColumn("value", F.lit(1.0))
-    matrix = entries.unionByName(ones, allowMissingColumns=True).withColumn("term", F.struct("term"))
-    constant = entries.sparkSession.range(0, 1, 1, 1).select(F.lit(intercept).alias("coefficient"))
-    unknowns = start.unionByName(constant, allowMissingColumns=True).selectExpr(
-        "struct(term) AS term", "coefficient", f"IF(term IS NULL, 0, double({penalty})) AS penalty"
+    ones = entries.select("example", "label").distinct().withColumn("value", F.lit(1.0))
+    cells = materialize(entries.unionByName(ones, allowMissingColumns=True).withColumn("term", F.struct("term")))
+    strips = F.ceil(F.count("*") / entries_per_task)
+    examples = materialize(cells.groupBy("example").agg(strips.alias("example_strips")))
+    terms = cells.groupBy("term").agg(
+        strips.alias("term_strips"),
+        F.expr(f"IF(term.term IS NULL, 0, double({penalty})) AS penalty"),
+        F.expr("sum(value * value) AS squares"),
+        F.expr("sum(value * label) AS residual"),
     )
-    solution, intercept = _solve(matrix, unknowns, _TOLERANCE * min(penalty, examples))
+    terms = materialize(terms.withColumn("diagonal", F.col("squares") + F.col("penalty")).drop("squares"))
+    with _laid_out(cells, terms, examples, 1 + cells.count() // entries_per_task) as matrix:
+        solution, intercept = _solve(matrix, terms, _TOLERANCE * min(penalty, examples.count()))
     fitted = solution.where("term.term IS NOT NULL").select("term.term", "coefficient")
     return fitted.withColumn("intercept", F.lit(intercept).cast("double"))
 
 
-def _fit_by_broadcast(entries: DataFrame, terms: DataFrame, size: int, strength: float) -> tuple[DataFrame, float]:
-    """MLlib's fit, for a number of terms that has been checked to be small. The examples stay distributed."""
-    in_order = terms.repartition(1).sortWithinPartitions("term")
-    numbered = materialize(in_order.withColumn("index", F.monotonically_increasing_id()))
-    # Spark has no function that builds a sparse vector, but it reads one from its JSON form.
-    vector = f"struct(0 AS type, {size} AS size, cells.index AS indices, cells.value AS values)"
-    parsed = F.from_json(F.expr(f"to_json(struct({vector} AS features))"), StructType().add("features", VectorUDT()))
-    training_set = (
-        lookup_join(entries, numbered, "term")
-        .groupBy("example", "label")
-        .agg(F.expr("sort_array(collect_list(struct(index, value))) AS cells"))
-        .select(parsed["features"].alias("features"), "label")
-    )
-    estimator = LinearRegression(
-        solver="l-bfgs", regParam=strength, standardization=False, tol=1e-10, maxIter=_WARM_START_ITERATIONS
-    )
-    model = estimator.fit(packed_for_training(training_set))
-    fitted = pa.table({"index": np.arange(size), "coefficient": model.coefficients.toArray()})
-    return numbered.join(entries.sparkSession.createDataFrame(fitted), "index").drop("index"), model.intercept
+@dataclass(frozen=True)
+class _Matrix:
+    """The entries, partitioned once by term and once by example. One with very many entries has several strips."""
+
+    by_term: DataFrame
+    by_example: DataFrame
+
+    def with_image(self, state: DataFrame) -> DataFrame:
+        """Set ``image`` to the left side of the normal equations, applied to the scaled residual."""
+        weights = state.selectExpr("term", _every_strip("term"), "residual / diagonal AS weight")
+        fitted = self.by_term.join(weights, ["term", "strip"]).groupBy("example", "example_strips")
+        fitted = fitted.agg(F.expr("sum(value * weight) AS fitted")).selectExpr("*", _every_strip("example"))
+        pulls = self.by_example.join(fitted, ["example", "strip"]).groupBy("term")
+        pulled = state.join(pulls.agg(F.expr("sum(value * fitted) AS pull")), "term")
+        return pulled.withColumn("image", F.expr("pull + penalty * residual / diagonal")).drop("pull")
+
+
+def _every_strip(axis: str) -> str:
+    return f"explode(sequence(0, {axis}_strips - 1)) AS strip"
+
+
+@contextmanager
+def _laid_out(cells: DataFrame, terms: DataFrame, examples: DataFrame, partitions: int) -> Iterator[_Matrix]:
+    """Cache both layouts for a while. What a lost executor held is rebuilt from the stored cells."""
+    sized = lookup_join(lookup_join(cells, terms, "term"), examples, "example")
 
+    def layout(axis: str, other: str) -> DataFrame:
+        strip = F.expr(f"pmod(xxhash64({other}), {axis}_strips) AS strip")
+        striped = sized.select("term", "example", "example_strips", "value", strip)
+        return striped.repartition(partitions, axis, "strip").sortWithinPartitions(axis, "strip").persist()
 
-def _solve(matrix: DataFrame, unknowns: DataFrame, max_residual: float) -> tuple[DataFrame, float | None]:
+    matrix = _Matrix(layout("term", "example"), layout("example", "term"))
+    try:
+        yield matrix
+    finally:
+        matrix.by_term.unpersist()
+        matrix.by_example.unpersist()
+
+
+def _solve(matrix: _Matrix, terms: DataFrame, max_residual: float) -> tuple[DataFrame, float | None]:
     """Conjugate gradients, with every vector a column of one distributed table. Also returns the intercept.
 
     This is the form of Chronopoulos and Gear (1989), which needs one pass and one set of sums per
     iteration. Dividing by the diagonal keeps a term of very many examples from slowing it down.
     """
-    pulls = _with_fitted(matrix, unknowns, "coefficient").groupBy("term")
-    state = materialize(
-        pulls.agg(F.expr("sum(value * value) AS squares"), F.expr("sum(value * (label - fitted)) AS pull"))
-        .join(unknowns, "term")
-        .selectExpr("*", "squares + penalty AS diagonal", "pull - penalty * coefficient AS residual")
-        .withColumns(dict.fromkeys(["image", "direction", "direction_image"], F.lit(0.0)))
-        .drop("squares", "pull")
-    )
-    norm, intercept, *_ = _sums(state)
+    state = terms.withColumns(dict.fromkeys(["coefficient", "direction", "direction_image"], F.lit(0.0)))
+    iterate = Iterate(terms.sparkSession)
     step = previous_energy = 0.0
     for iteration in range(_MAX_ITERATIONS):
-        if norm > max_residual:
-            state = materialize(_with_image(matrix, state))
-            norm, intercept, energy, curvature = _sums(state)
+        state = iterate.advance(matrix.with_image(state))
+        norm, intercept, energy, curvature = state.selectExpr(*_SUMS.values()).first()
         log.info("ridge: residual %.3g after %d iterations", norm, iteration)
         if norm <= max_residual:
             return state, intercept
@@ -105,28 +114,6 @@ def _solve(matrix: DataFrame, unknowns: DataFrame, max_residual: float) -> tuple
     raise ArithmeticError(f"the ridge regression did not converge in {_MAX_ITERATIONS} iterations")
 
 
-def _with_fitted(matrix: DataFrame, vectors: DataFrame, weight: str) -> DataFrame:
-    """The matrix's entries, each with ``fitted``: the product of its example's row and the expression ``weight``."""
-    weighted = lookup_join(matrix, vectors.selectExpr("term", f"{weight} AS weight"), "term")
-    return lookup_join(matrix, weighted.groupBy("example").agg(F.expr("sum(value * weight) AS fitted")), "example")
-
-
-def _with_image(matrix: DataFrame, state: DataFrame) -> DataFrame:
-    """Set ``image`` to the left side of the normal equations, applied to the scaled residual."""
-    scaled = "residual / diagonal"
-    pulls = _with_fitted(matrix, state, scaled).groupBy("term").agg(F.expr("sum(value * fitted) AS pull"))
-    return state.join(pulls, "term").withColumn("image", F.expr(f"pull + penalty * {scaled}")).drop("pull")
-
-
-def _sums(state: DataFrame) -> tuple:
-    return state.selectExpr(
-        "coalesce(sqrt(sum(residual * residual)), 0)",
-        "sum(coefficient) FILTER (WHERE term.term IS NULL)",
-        "sum(residual * residual / diagonal)",
-        "sum(image * residual / diagonal)",
-    ).first()
-
-
 def _stepped(state: DataFrame, momentum: float, step: float) -> DataFrame:
     direction = F.col("residual") / F.col("diagonal") + momentum * F.col("direction")
     direction_image = F.col("image") + momentum * F.col("direction_image")

@@ -13,7 +13,6 @@ from tallyhouse.sources.raw import load_table
 # A record counts for half once it has this many rated films; the rest is the mean of all films.
 _PRIOR_FILMS = 3
 _RECENT_YEARS = 3
-_MIN_EXAMPLES = 10
 _MIDDLE_OF_SCALE = 5.5
 
 
@@ -51,12 +50,13 @@ def actor_rating_forecast(spark: SparkSession, source_dir: str, year: int = LATE
     """Predict each working actor's mean rating for a year from the years before, next to the actual one.
 
     A linear model learns from all earlier actor-years how much the whole and the recent record say.
+    Only without any earlier rating is there nothing to fit, and the middle of the scale is predicted.
     """
     years = materialize(_working_years(load_table(spark, source_dir, "actor_films"), year))
     past = years.where(F.col("film_year") < year)
     examples, overall = past.selectExpr("count(*)", f"coalesce(sum(points) / sum(rated), {_MIDDLE_OF_SCALE}D)").first()
     prediction = F.lit(overall)
-    if examples >= _MIN_EXAMPLES:
+    if examples:
         features = [_edge_over(overall, "earlier"), _edge_over(overall, "recent"), F.log1p("earlier_films")]
         prediction = fit_linear(past, features, "actual_rating")
     return years.where(F.col("film_year") == year).select(

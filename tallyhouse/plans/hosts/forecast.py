@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import map_of
@@ -11,42 +11,53 @@ from tallyhouse.periods import DAY, LATEST_DAY, WEEK_DAYS
 from tallyhouse.session import materialize
 from tallyhouse.sources.raw import load_events
 
-_HISTORY_DAYS = 3 * WEEK_DAYS
-
 
 def _weekday_factors(history: DataFrame) -> list[float]:
-    """How busy each weekday is against the mean day, Monday first. Adding one to each count keeps them positive."""
-    hits = dict(history.groupBy(F.weekday("event_date")).agg(F.sum("count")).collect())
+    """The mean hits of each weekday against the mean day, Monday first. Adding one keeps them positive."""
+    per_day = F.sum("count") / F.count_distinct("event_date")
+    hits = dict(history.groupBy(F.weekday("event_date")).agg(per_day).collect())
     smoothed = [hits.get(weekday, 0) + 1 for weekday in range(WEEK_DAYS)]
     return [WEEK_DAYS * count / sum(smoothed) for count in smoothed]
 
 
-def host_traffic_forecast(spark: SparkSession, source_dir: str, day: date = LATEST_DAY) -> DataFrame:
+def _weighted_median(samples: Column) -> Column:
+    """Of ascending ``value`` and ``weight`` structs, the first value at which half of the weight is reached."""
+
+    def passed(state: Column, sample: Column) -> Column:
+        later = F.struct((state["left"] - sample["weight"]).alias("left"), sample["value"].alias("value"))
+        return F.when(state["left"] > 0, later).otherwise(state)
+
+    half = F.aggregate(samples, F.lit(0.0), lambda total, sample: total + sample["weight"]) / 2
+    return F.aggregate(samples, F.struct(half.alias("left"), F.lit(0.0).alias("value")), passed)["value"]
+
+
+def host_traffic_forecast(
+    spark: SparkSession, source_dir: str, day: date = LATEST_DAY, half_life_days: float = 10.0
+) -> DataFrame:
     """Forecast every host's daily hits for the week that ends on a day, next to the actual hits.
 
-    The model is a level per host times a factor per weekday, both fitted on the three weeks before.
-    The level is a median, the fit with the least absolute error, so a one-day burst does not move it.
+    The model is a level per host times a factor per weekday, both fitted on all earlier days. The level
+    is a median, the fit with the least absolute error, so a one-day burst does not move it. A day's
+    weight in it halves with every ``half_life_days`` of age.
     """
     cutoff = day - DAY * WEEK_DAYS
-    since = cutoff - DAY * (_HISTORY_DAYS - 1)
     events = load_events(spark, source_dir).where(F.col("host").isNotNull() & (F.col("event_date") <= day))
     daily = materialize(events.groupBy(F.col("host").alias("host_name"), "event_date").count())
-    factors = F.lit(_weekday_factors(daily.where(F.col("event_date").between(since, cutoff))))
+    factors = F.lit(_weekday_factors(daily.where(F.col("event_date") <= cutoff)))
 
-    def hits_on(when):
+    def hits_on(when: Column) -> Column:
         return F.coalesce(F.try_element_at("hits", when), F.lit(0))
 
-    open_days = F.sequence(F.greatest("opened", F.lit(since)), F.lit(cutoff))
+    def sample(when: Column) -> Column:
+        weight = F.pow(0.5, F.datediff(F.lit(cutoff), when) / half_life_days)
+        return F.struct((hits_on(when) / factors[F.weekday(when)]).alias("value"), weight.alias("weight"))
+
     hosts = (
         daily.groupBy("host_name")
         .agg(F.min("event_date").alias("opened"), map_of("event_date", "count").alias("hits"))
         .where(F.col("opened") <= cutoff)
-        .withColumn(
-            "adjusted", F.sort_array(F.transform(open_days, lambda when: hits_on(when) / factors[F.weekday(when)]))
-        )
-        .withColumn(
-            "level", F.expr("(adjusted[int((size(adjusted) - 1) div 2)] + adjusted[int(size(adjusted) div 2)]) / 2")
-        )
+        .withColumn("samples", F.sort_array(F.transform(F.sequence("opened", F.lit(cutoff)), sample)))
+        .withColumn("level", _weighted_median(F.col("samples")))
     )
     return date_spine(hosts, cutoff + DAY, day, "forecast_date").select(
         "host_name",

@@ -81,11 +81,35 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     the true size of the result, which is what decides whether a later join may broadcast it. A
     filter on the column ``partition_by`` then reads only its own files.
     """
-    path = stage_folder(rows.sparkSession)
+    return _stored(rows, stage_folder(rows.sparkSession), partition_by)
+
+
+class Iterate:
+    """The state of a loop. Each is materialized, and the one before it is removed as soon as that is done."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._path: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state. The DataFrame that the previous call returned can no longer be read."""
+        superseded, self._path = self._path, stage_folder(self._spark)
+        state = _stored(rows, self._path)
+        if superseded:
+            _remove_stage(self._spark, superseded)
+        return state
+
+
+def _stored(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _remove_stage(spark: SparkSession, path: str) -> None:
+    parent, _, name = path.rpartition("/")
+    Folder(spark, parent).remove(name)
+
+
 @contextmanager
 def temporary_stages(spark: SparkSession) -> Iterator[None]:
     """Remove, when the block ends, the folders that ``materialize`` wrote during it.
@@ -99,8 +123,7 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
     finally:
         _stages.reset(outer)
         for path in written:
-            parent, _, name = path.rpartition("/")
-            Folder(spark, parent).remove(name)
+            _remove_stage(spark, path)
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -43,7 +43,7 @@ class Overlap:
 
 
 def _may_overlap(item) -> bool:
-    return item.path.parent.samefile(Path(__file__).parent) and not item.get_closest_marker("alone")
+    return item.path.is_relative_to(Path(__file__).parent) and not item.get_closest_marker("alone")
 
 
 def _arguments(item, request) -> dict:

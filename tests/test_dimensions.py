@@ -41,6 +41,13 @@ def test_tiers_follow_the_exact_mean(spark):
     assert rows_of(tiers) == [(n, tier) for n, (_, tier) in enumerate(cases)]
 
 
+@pytest.mark.parametrize("ratings", [(1e20, -1e20, 27.0), (1e20, 27.0, -1e20)])
+def test_a_tier_that_cannot_be_exact_is_an_error_in_any_order(spark, ratings):
+    items = frame(spark, "id int, year int, rating double", [(1, 1, rating) for rating in ratings])
+    with pytest.raises(Exception, match="too large to be graded"):
+        classify_tier(items, "id", "year", "rating").collect()
+
+
 def test_tiers_take_other_bounds(spark):
     items = frame(spark, "id int, year int, score double", [(1, 1, 0.1), (1, 1, 0.2), (2, 1, 0.16)])
     tiers = classify_tier(items, "id", "year", "score", {"high": 0.15, "low": None})

@@ -88,9 +88,9 @@ def test_player_impact(spark, source_dir):
     assert found.home_edge.unique() == pytest.approx([home_edge], abs=0.01)
 
 
-@pytest.mark.parametrize("max_broadcast_terms", [0, 100])
+@pytest.mark.parametrize("entries_per_task", [30, 10_000])
 @pytest.mark.parametrize("noise", [0, 10])
-def test_ridge_gives_the_exact_fit_with_and_without_a_broadcast(spark, max_broadcast_terms, noise):
+def test_ridge_gives_the_exact_fit_whether_or_not_terms_are_cut_into_strips(spark, entries_per_task, noise):
     dice = np.random.default_rng(1)
     labels = 3 + noise * dice.normal(size=40)
     rows = [
@@ -101,7 +101,7 @@ def test_ridge_gives_the_exact_fit_with_and_without_a_broadcast(spark, max_broad
     ]
     entries = frame(spark, "example int, term int, value double, label double", rows)
     coefficients, intercept = exact_ridge(pd.DataFrame(rows, columns=entries.columns), 5)
-    found = rows_of(sparse_ridge(entries, 5, max_broadcast_terms))
+    found = rows_of(sparse_ridge(entries, 5, entries_per_task))
     assert {term: coefficient for term, coefficient, _ in found} == pytest.approx(coefficients, abs=0.01)
     assert found[0][2] == pytest.approx(intercept, abs=0.01)
 
@@ -154,6 +154,27 @@ def test_traffic_forecast_beats_last_week_and_does_not_see_the_outcome(spark, sa
     assert_same_rows(plans.host_traffic_forecast(spark, past_dir).drop("actual_hits"), forecast.drop("actual_hits"))
 
 
+def test_the_rating_model_is_fitted_however_few_the_examples(spark, tmp_path):
+    films = [
+        {"actorid": actor, "filmid": str(year), "film_year": year, "rating": rating}
+        for actor, rating in (("high", 9.0), ("low", 2.0))
+        for year in (1987, 1988, 1989)
+    ]
+    forecast = plans.actor_rating_forecast(spark, write_source(tmp_path, actor_films=films))
+    high, low = (row[-1] for row in rows_of(forecast))
+    assert high > low + 3
+    single = plans.actor_rating_forecast(spark, write_source(tmp_path / "one", actor_films=films[1:3]))
+    assert rows_of(single) == [("high", 1, 9.0, 9.0)]
+
+
+def test_the_traffic_model_uses_the_whole_history(spark, tmp_path):
+    days = [CUTOFF - timedelta(days=age) for age in range(21, 49)]
+    source = write_source(tmp_path, web_events=[hit(day) for day in days] * 5)
+    for half_life_days, level in ((1000.0, 5), (5.0, 0)):
+        forecast = plans.host_traffic_forecast(spark, source, half_life_days=half_life_days)
+        assert [row[-1] for row in rows_of(forecast)] == pytest.approx([level] * 7)
+
+
 def test_segments_fit_better_than_bands_of_active_days(spark, sample_dir):
     patterns = dict(
         exact(sample_dir, f"SELECT user_id, bit_string FROM ({USER_ACTIVITY_FLAGS}) WHERE dim_monthly_active")
