@@ -19,57 +19,43 @@ def repeated_meetings(memberships: DataFrame) -> DataFrame:
     The memberships also have a ``period``. The result has ``shared_groups``, and ``first_period`` and
     ``last_period`` over both members' rows for those groups.
 
-    Two members and two groups that they share form a 4-cycle. As in Chiba and Nishizeki, "Arboricity
-    and Subgraph Listing Algorithms" (1985), each cycle is walked from its largest corner only. A walk
-    therefore never fans out through a huge group or a member of very many groups. The work is the
-    lesser of its two sizes for each membership, plus at most two rows for each cycle.
+    This is prefix filtering: of two shared groups, the smaller is the largest of neither member. So each
+    member's largest group proposes no pairs, and one huge group costs nothing. The others yield each
+    pair once per group. That can miss only the smaller of a pair's two largest groups, which is looked up.
     """
     rows = materialize(_with_sizes(memberships).where("groups > 1 AND members > 1"))
-    meetings = _meetings_from_members(rows).unionByName(_meetings_from_groups(rows))
-    return (
-        meetings.groupBy(F.least("member", "other").alias("member_a"), F.greatest("member", "other").alias("member_b"))
+    largest = rows.groupBy("member").agg(F.expr("max(struct(members, group, period)) AS largest"))
+    prefixes = materialize(lookup_join(rows, largest, "member").where("group != largest.group"))
+    ones = prefixes.select("group", "member", "period")
+    pairs = (
+        salted_join(ones, ones.toDF("group", "other", "other_period"), ["group"], "member")
+        .where("member < other")
+        .groupBy("member", "other")
         .agg(
-            F.count_distinct("group").alias("shared_groups"),
-            F.min(F.least("period", "other_period")).alias("first_period"),
-            F.max(F.greatest("period", "other_period")).alias("last_period"),
+            F.count("*").alias("shared"),
+            F.min(F.least("period", "other_period")).alias("first"),
+            F.max(F.greatest("period", "other_period")).alias("last"),
         )
-        .where("shared_groups > 1")
-    )
-
-
-def _meetings_from_members(rows: DataFrame) -> DataFrame:
-    """Cycles whose largest corner is a member: from it through a group no larger, to a smaller member."""
-    others = rows.selectExpr("group", "member AS other", "groups AS other_groups", "period AS other_period")
-    return (
-        salted_join(rows.where("groups >= members"), others, ["group"], "member")
-        .where("other_groups < groups OR (other_groups = groups AND other < member)")
-        .select("member", "other", "group", "period", "other_period")
     )
-
-
-def _meetings_from_groups(rows: DataFrame) -> DataFrame:
-    """Cycles whose largest corner is a group: from it through a smaller member, to a smaller group.
-
-    Any two members that lead to the same smaller group are a pair of the result.
-    """
-    seconds = rows.selectExpr("member", "group AS second", "members AS second_size", "period AS second_period")
-    paths = (
-        rows.where("members > groups")
-        .join(seconds, "member")
-        .where("second_size < members OR (second_size = members AND second < group)")
-        .select("group", "second", "member", "period", "second_period")
-    )
-    others = paths.toDF("group", "second", "other", "other_period", "other_second_period")
-    return (
-        salted_join(paths, others, ["group", "second"], "member")
-        .where("member < other")
-        .selectExpr(
-            "member",
-            "other",
-            """stack(2, group, period, other_period, second, second_period, other_second_period)
-               AS (group, period, other_period)""",
-        )
+    pairs = lookup_join(lookup_join(pairs, largest, "member"), largest.toDF("other", "other_largest"), "other")
+    unseen = pairs.selectExpr(
+        "member AS member_a",
+        "other AS member_b",
+        "shared",
+        "first",
+        "last",
+        "IF(largest < other_largest, other, member) AS member",
+        "least(largest, other_largest).group AS group",
+        "least(largest, other_largest).period AS own_period",
     )
+    looked_up = unseen.join(rows.selectExpr("member", "group", "period", "true AS met"), ["member", "group"], "left")
+    return looked_up.selectExpr(
+        "member_a",
+        "member_b",
+        "IF(met, shared + 1, shared) AS shared_groups",
+        "IF(met, least(first, period, own_period), first) AS first_period",
+        "IF(met, greatest(last, period, own_period), last) AS last_period",
+    ).where("shared_groups > 1")
 
 
 def similar_groups(memberships: DataFrame, threshold: Fraction, min_members: int) -> DataFrame:

@@ -13,9 +13,10 @@ from tallyhouse.functions.aggregates import map_of, total
 from tallyhouse.functions.sketches import distinct_sketch, estimate_union
 from tallyhouse.operators.activity_maps import browser_days
 from tallyhouse.operators.date_lists import date_spine
-from tallyhouse.periods import FIRST_DAY, LATEST_DAY, MONTH_DAYS, WEEK_DAYS
+from tallyhouse.periods import DAY, FIRST_DAY, LATEST_DAY, MONTH_DAYS, WEEK_DAYS
 from tallyhouse.plans.common import calendar
 from tallyhouse.plans.users.date_lists import user_snapshot
+from tallyhouse.session import materialize
 from tallyhouse.sources.raw import load_events, load_table
 
 
@@ -117,21 +118,25 @@ def cohort_retention(
 def approx_rolling_active_users(
     spark: SparkSession, source_dir: str, start: date = FIRST_DAY, day: date = LATEST_DAY
 ) -> DataFrame:
-    """Estimate each browser's weekly and monthly active users for every day, by merging daily sketches."""
-    sketches = (
+    """Estimate each browser's weekly and monthly active users for every day, by merging daily sketches.
+
+    A sketch goes only to the 31 days that it counts for. Other days add their browser and no users.
+    """
+    counts = F.col("event_date").between(start - DAY * (MONTH_DAYS - 1), day)
+    sketches = materialize(
         browser_days(load_events(spark, source_dir), load_table(spark, source_dir, "devices"))
-        .groupBy("browser_type", "event_date")
-        .agg(distinct_sketch("user_id").alias("users"))
+        .groupBy("browser_type", F.when(counts, F.col("event_date")).alias("active_date"))
+        .agg(distinct_sketch(F.when(counts, F.col("user_id"))).alias("users"))
+    )
+    spread = (
+        sketches.withColumn("age", F.explode(F.lit(list(range(MONTH_DAYS)))))
+        .withColumn("snapshot_date", F.date_add("active_date", "age"))
+        .where(F.col("snapshot_date").between(start, day))
     )
-    age = F.datediff("snapshot_date", "event_date")
+    every_day = date_spine(sketches.select("browser_type").distinct(), start, day, "snapshot_date")
     spans = {"approx_weekly_active": WEEK_DAYS, "approx_monthly_active": MONTH_DAYS}
     return (
-        date_spine(sketches, start, day, "snapshot_date")
+        spread.unionByName(every_day, allowMissingColumns=True)
         .groupBy("browser_type", "snapshot_date")
-        .agg(
-            *[
-                estimate_union(F.when(age.between(0, days - 1), F.col("users"))).alias(name)
-                for name, days in spans.items()
-            ]
-        )
+        .agg(*[estimate_union(F.when(F.col("age") < days, F.col("users"))).alias(name) for name, days in spans.items()])
     )
