@@ -11,6 +11,7 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from tallyhouse import plans, streaming
+from tallyhouse.plans.common import UserIds
 from tallyhouse.plans.users.devices import DateRange
 from tallyhouse.session import build_session, temporary_stages
 
@@ -27,6 +28,8 @@ def date_range(text: str) -> DateRange:
 
 def _option(parameter: inspect.Parameter) -> dict:
     kind = parameter.annotation
+    if kind == UserIds | None:
+        return {"type": int, "nargs": "+", "metavar": "ID"}
     if isinstance(kind, UnionType):
         (kind,) = set(get_args(kind)) - {NoneType}
     readers = {

@@ -1,13 +1,14 @@
 """Activity maps: one row per user, mapping each of their browsers to its active dates, oldest first."""
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import map_of, sorted_set
 from tallyhouse.functions.bitmaps import pack_dates
-from tallyhouse.functions.containers import merge_date_maps
+from tallyhouse.functions.containers import merge_date_maps, sorted_entries
 from tallyhouse.operators.joins import join_to_state, lookup_join
 
 ACTIVITY_MAP = "device_activity_datelist"
@@ -62,6 +63,30 @@ def merge_activity_map(state: DataFrame, delta: DataFrame, key: str = "user_id")
     return both.select(key, merged.alias(ACTIVITY_MAP))
 
 
+def changed_maps(state: DataFrame, delta: DataFrame, key: str = "user_id") -> DataFrame:
+    """The maps that ``merge_activity_map`` would add or change. While ``delta`` is small, the state is not shuffled."""
+    known = state.join(delta.select(key), key, "left_semi")
+    both = delta.withColumnRenamed(ACTIVITY_MAP, "_gained").join(known, key, "left")
+    merged = merge_date_maps(F.col(ACTIVITY_MAP), F.col("_gained"))
+    differs = ~sorted_entries(merged).eqNullSafe(sorted_entries(F.col(ACTIVITY_MAP)))
+    return both.where(differs).select(key, merged.alias(ACTIVITY_MAP))
+
+
+def compare_activity_maps(events: DataFrame, devices: DataFrame, sides: Mapping[str, Column]) -> DataFrame:
+    """The users whose maps differ between two named selections of the events, in one pass over the log.
+
+    Each ``side`` on which such a user has a map gives a row with its sorted ``entries``.
+    """
+    by_device = events.groupBy("user_id", "device_id").agg(
+        *[F.collect_set(F.when(chosen, F.col("event_date"))).alias(side) for side, chosen in sides.items()]
+    )
+    days = with_browsers(by_device, devices).select("user_id", "browser_type", F.inline(F.arrays_zip(*sides)))
+    lists = days.groupBy("user_id", "browser_type").agg(*[sorted_set(side).alias(side) for side in sides])
+    entries = "sort_array(collect_list(struct(browser_type, {0} AS dates)) FILTER (WHERE size({0}) > 0)) AS {0}"
+    maps = lists.groupBy("user_id").agg(*[F.expr(entries.format(side)) for side in sides])
+    return maps.where(" != ".join(sides)).unpivot("user_id", list(sides), "side", "entries").where("size(entries) > 0")
+
+
 def activity_rows(state: DataFrame) -> DataFrame:
     """The maps as one row per user and browser."""
     return state.select("user_id", F.explode(ACTIVITY_MAP).alias("browser_type", "dates_active"))

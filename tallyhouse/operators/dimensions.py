@@ -57,32 +57,38 @@ def cumulate_dimension(previous: DataFrame, changes: DataFrame, dimension: Dimen
 
 def dimension_as_of(changes: DataFrame, dimension: Dimension, period: int) -> DataFrame:
     """The snapshot of ``period`` alone, straight from all changes so far."""
-    changed_in = F.col(dimension.period)
-    in_order = F.sort_array(F.collect_list(F.struct(dimension.period, dimension.items)))
-    return (
-        changes.where(changed_in <= period)
-        .groupBy(dimension.key)
-        .agg(
-            F.flatten(in_order[dimension.items]).alias(dimension.items),
-            *[F.max_by(name, F.when(F.col(name).isNotNull(), changed_in)).alias(name) for name in dimension.carried],
-            F.lit(period).alias(dimension.period),
-            (F.max(changed_in) == period).alias("is_active"),
-        )
-    )
+    so_far = changes.where(F.col(dimension.period) <= period).withColumnRenamed(dimension.period, "_since")
+    return _assembled(so_far.withColumn(dimension.period, F.lit(period)), dimension)
 
 
 def backfill_dimension(changes: DataFrame, dimension: Dimension, through: int) -> DataFrame:
     """Every snapshot from each key's first period to ``through``; equals ``cumulate_dimension`` repeated.
 
-    Each change is repeated until the next one, so no grid of keys and periods is joined. A caller
-    that does not select the items does not pay for them.
+    Each change is sent to all the periods that it is part of, so the snapshots of a key with very many
+    items are built in different tasks.
     """
+    so_far = changes.where(F.col(dimension.period) <= through).withColumnRenamed(dimension.period, "_since")
+    return _assembled(so_far.withColumn(dimension.period, F.expr(f"explode(sequence(_since, {through}))")), dimension)
+
+
+def _assembled(changes: DataFrame, dimension: Dimension) -> DataFrame:
+    """The snapshot row of each key and period, from the changes made ``_since`` earlier periods."""
+    in_order = F.sort_array(F.collect_list(F.struct("_since", dimension.items)))
+    snapshots = changes.groupBy(dimension.key, dimension.period).agg(
+        F.flatten(in_order[dimension.items]).alias(dimension.items),
+        *[F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_since"))).alias(name) for name in dimension.carried],
+        (F.max("_since") == F.col(dimension.period)).alias("is_active"),
+    )
+    return snapshots.select(dimension.key, dimension.items, *dimension.carried, dimension.period, "is_active")
+
+
+def backfill_attributes(changes: DataFrame, dimension: Dimension, through: int) -> DataFrame:
+    """``backfill_dimension`` without the items. Rows are then small, so a change is repeated until the next."""
     changed_in = F.col(dimension.period)
     career = Window.partitionBy(dimension.key).orderBy(dimension.period)
     so_far = career.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     states = changes.where(changed_in <= through).select(
         dimension.key,
-        F.flatten(F.collect_list(dimension.items).over(so_far)).alias(dimension.items),
         *[F.last(name, ignorenulls=True).over(so_far).alias(name) for name in dimension.carried],
         changed_in.alias("_since"),
         F.lead(changed_in, 1, through + 1).over(career).alias("_next"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import map_of
+from tallyhouse.operators.joins import join_to_state
 
 # Each array of the reduced table, and the daily metric that fills it.
 METRIC_ARRAYS = {"hit_array": "hits", "unique_visitors_array": "unique_visitors"}
@@ -44,21 +45,31 @@ def reduce_month_step(
 ) -> DataFrame:
     """The month of ``day`` with that day's slot replaced. New keys get leading zeros and idle keys a 0.
 
-    Pass ``through`` when reloading a day before the last one loaded.
+    ``state`` may be just that month's rows without their ``month_start``; if it is bucketed by the key,
+    it is not shuffled. Pass ``through`` when reloading a day before the last one loaded.
     """
-    month = state.where(F.col("month_start") == day.replace(day=1))
-    today = daily.where(F.col("visit_date") == day)
-    return _merge_days(month, today, key, through or day, f"IF(slot = {day.day}, coalesce({{new}}, 0), {{old}})")
+    month = day.replace(day=1)
+    if "month_start" in state.columns:
+        state = state.where(F.col("month_start") == month).drop("month_start")
+    today = _by_month(daily.where(F.col("visit_date") == day), key)
+    both = join_to_state(state, today, key).withColumn("month_start", F.lit(month))
+    return _merge_days(both, key, through or day, f"IF(slot = {day.day}, coalesce({{new}}, 0), {{old}})")
 
 
 def replace_days(state: DataFrame, daily: DataFrame, key: str, through: date) -> DataFrame:
     """Overwrite the slots for which ``daily`` has a row, and keep the others."""
-    return _merge_days(state, daily, key, through, "coalesce({new}, {old})")
+    return _merge_days(_beside(state, daily, key), key, through, "coalesce({new}, {old})")
+
+
+def reload_days(state: DataFrame, daily: DataFrame, key: str, last: date, through: date) -> DataFrame:
+    """Overwrite every slot up to the day ``last``, with 0 where ``daily`` has no row, and keep the later ones."""
+    formula = f"IF(date_add(month_start, slot - 1) <= DATE '{last}', coalesce({{new}}, 0), {{old}})"
+    return _merge_days(_beside(state, daily.where(F.col("visit_date") <= last), key), key, through, formula)
 
 
 def add_days(state: DataFrame, daily: DataFrame, key: str, through: date) -> DataFrame:
     """Add the counts in ``daily`` to their slots. Its visitors must be ones not counted before."""
-    return _merge_days(state, daily, key, through, "{old} + coalesce({new}, 0)")
+    return _merge_days(_beside(state, daily, key), key, through, "{old} + coalesce({new}, 0)")
 
 
 def expand_days(reduced: DataFrame, key: str) -> DataFrame:
@@ -74,8 +85,12 @@ def sum_positions(reduced: DataFrame, group: Sequence[str], column: str, slots:
     return reduced.groupBy(*group).agg(*others, F.expr(f"array({sums})").alias(column))
 
 
-def _merge_days(state: DataFrame, daily: DataFrame, key: str, through: date, formula: str) -> DataFrame:
-    """Join the state to the days, and compute each ``slot`` by a SQL formula of ``{old}`` and ``{new}``.
+def _beside(state: DataFrame, daily: DataFrame, key: str) -> DataFrame:
+    return state.join(_by_month(daily, key), [key, "month_start"], "full")
+
+
+def _merge_days(both: DataFrame, key: str, through: date, formula: str) -> DataFrame:
+    """From the state joined to the days, compute each ``slot`` by a SQL formula of ``{old}`` and ``{new}``.
 
     The old value is never null; the new one is where ``daily`` has no row. A row left without hits is dropped.
     """
@@ -85,11 +100,8 @@ def _merge_days(state: DataFrame, daily: DataFrame, key: str, through: date, for
         length = f"greatest({_days_loaded(through)}, array_size({name}))"
         return f"transform(sequence(1, {length}), slot -> {value}) AS {name}"
 
-    return (
-        state.join(_by_month(daily, key), [key, "month_start"], "full")
-        .selectExpr(key, "month_start", *[merged(name, metric) for name, metric in METRIC_ARRAYS.items()])
-        .where("array_max(hit_array) > 0")
-    )
+    arrays = [merged(name, metric) for name, metric in METRIC_ARRAYS.items()]
+    return both.selectExpr(key, "month_start", *arrays).where("array_max(hit_array) > 0")
 
 
 def _by_month(daily: DataFrame, key: str) -> DataFrame:

@@ -79,6 +79,7 @@ from tallyhouse.plans.users.devices import (
     user_devices_datelist_int,
     user_devices_import_merge,
     user_devices_json_export,
+    user_devices_lookup,
     user_devices_reconcile,
     user_devices_upsert,
 )
@@ -91,8 +92,10 @@ from tallyhouse.plans.users.engagement import (
 from tallyhouse.plans.users.identity import user_identity_clusters
 from tallyhouse.plans.users.models import user_activity_segments, user_churn_model
 from tallyhouse.plans.warehouse.build import warehouse_build
-from tallyhouse.plans.warehouse.catch_up import daily_loads_catch_up
+from tallyhouse.plans.warehouse.catch_up import daily_loads_catch_up, warehouse_daily_run
 from tallyhouse.plans.warehouse.consistency import warehouse_consistency_check
+from tallyhouse.plans.warehouse.deliveries import warehouse_apply_deliveries
+from tallyhouse.plans.warehouse.erasure import warehouse_user_erasure
 from tallyhouse.plans.warehouse.intake import (
     dump_events_typed_read,
     orphan_key_check,
@@ -179,6 +182,7 @@ __all__ = [
     "user_devices_datelist_int",
     "user_devices_import_merge",
     "user_devices_json_export",
+    "user_devices_lookup",
     "user_devices_reconcile",
     "user_devices_upsert",
     "user_growth_accounting",
@@ -188,7 +192,10 @@ __all__ = [
     "users_cumulated_backfill",
     "users_cumulated_daily_load",
     "users_cumulated_late_restatement",
+    "warehouse_apply_deliveries",
     "warehouse_build",
     "warehouse_consistency_check",
+    "warehouse_daily_run",
+    "warehouse_user_erasure",
     "web_events_fact_load",
 ]

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.tiers import tier_of_mean
 from tallyhouse.operators.dimensions import (
     Dimension,
+    backfill_attributes,
     backfill_dimension,
     classify_tier,
     cumulate_dimension,
     dimension_as_of,
 )
 from tallyhouse.periods import FIRST_YEAR, LATEST_YEAR
+from tallyhouse.plans.amendments import source_table
 from tallyhouse.plans.common import audit
 from tallyhouse.plans.model import ACTORS
 from tallyhouse.sources.raw import load_table
@@ -39,6 +41,11 @@ def actor_snapshots(films: DataFrame, through: int) -> DataFrame:
     return backfill_dimension(actor_changes(films), ACTOR_DIMENSION, through)
 
 
+def actor_years(films: DataFrame, through: int) -> DataFrame:
+    """Every yearly snapshot up to ``through``, without the films."""
+    return backfill_attributes(actor_changes(films), ACTOR_DIMENSION, through)
+
+
 def actor_snapshot(spark: SparkSession, source_dir: str, target_dir: str | None, year: int) -> DataFrame:
     """One year's snapshot: read from the warehouse in ``target_dir``, or else derived from the films."""
     if target_dir:
@@ -72,8 +79,8 @@ def actors_yearly_load(
 
     A new table is first given last year's snapshot. Returns the stored snapshot of ``year``.
     """
-    films = load_table(spark, source_dir, "actor_films")
-    table = Warehouse(spark, target_dir)[ACTORS]
+    warehouse = Warehouse(spark, target_dir)
+    table, films = warehouse[ACTORS], source_table(warehouse, source_dir, "actor_films")
     if not table.exists and year > FIRST_YEAR:
         seed_actors(table, films, year - 1)
     load_actors_year(table, films, year)
@@ -85,9 +92,9 @@ def actors_snapshot_backfill(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, year: int = LATEST_YEAR
 ) -> DataFrame:
     """Store every yearly snapshot of the actors dimension up to a year, in one pass over the films."""
-    table = Warehouse(spark, target_dir)[ACTORS]
-    store_all_actors(table, load_table(spark, source_dir, "actor_films"), year)
-    return table.read(range(FIRST_YEAR, year + 1))
+    warehouse = Warehouse(spark, target_dir)
+    store_all_actors(warehouse[ACTORS], source_table(warehouse, source_dir, "actor_films"), year)
+    return warehouse[ACTORS].read(range(FIRST_YEAR, year + 1))
 
 
 def actor_year_tiers(spark: SparkSession, source_dir: str) -> DataFrame:

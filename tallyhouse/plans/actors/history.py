@@ -7,7 +7,8 @@ from tallyhouse.operators.dimensions import dimension_as_of
 from tallyhouse.operators.history import label_streaks, scd2_backfill, scd2_increment
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.periods import LATEST_YEAR
-from tallyhouse.plans.actors.dimension import ACTOR_DIMENSION, actor_changes, actor_snapshots
+from tallyhouse.plans.actors.dimension import ACTOR_DIMENSION, actor_changes, actor_years
+from tallyhouse.plans.amendments import source_table
 from tallyhouse.plans.common import audit
 from tallyhouse.plans.model import ACTORS, ACTORS_HISTORY
 from tallyhouse.sources.raw import load_table
@@ -45,9 +46,9 @@ def actors_history_backfill(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, year: int = LATEST_YEAR
 ) -> DataFrame:
     """Fill the whole type-2 actor history in one run and store it under its load year."""
-    films = load_table(spark, source_dir, "actor_films")
-    table = Warehouse(spark, target_dir)[ACTORS_HISTORY]
-    table.write_snapshot(history_of(actor_snapshots(films, year), year), year)
+    warehouse = Warehouse(spark, target_dir)
+    table, films = warehouse[ACTORS_HISTORY], source_table(warehouse, source_dir, "actor_films")
+    table.write_snapshot(history_of(actor_years(films, year), year), year)
     audit_history(table, films, year)
     return table.snapshot(year)
 
@@ -60,11 +61,11 @@ def actors_history_increment(
     A new table is first backfilled to the year before. The snapshot comes from the warehouse's
     actors table if that has the year. Returns the stored load year, which equals a backfill.
     """
-    films = load_table(spark, source_dir, "actor_films")
     warehouse = Warehouse(spark, target_dir)
+    films = source_table(warehouse, source_dir, "actor_films")
     table, actors = warehouse[ACTORS_HISTORY], warehouse[ACTORS]
     if not table.exists:
-        table.write_snapshot(history_of(actor_snapshots(films, year - 1), year - 1), year - 1)
+        table.write_snapshot(history_of(actor_years(films, year - 1), year - 1), year - 1)
     snapshot = (
         actors.snapshot(year)
         if year in actors.periods
@@ -77,5 +78,5 @@ def actors_history_increment(
 
 def actor_streak_labels(spark: SparkSession, source_dir: str, year: int = LATEST_YEAR) -> DataFrame:
     """Mark the years in which an actor's tier or activity changes, and number the streaks from 0."""
-    snapshots = actor_snapshots(load_table(spark, source_dir, "actor_films"), year)
+    snapshots = actor_years(load_table(spark, source_dir, "actor_films"), year)
     return label_streaks(snapshots.select("actorid", "current_year", *TRACKED), ["actorid"], "current_year", TRACKED)

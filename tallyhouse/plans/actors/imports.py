@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.dimensions import dimension_as_of
 from tallyhouse.operators.facts import dedupe_rows
 from tallyhouse.operators.history import audit_intervals, classify_changes, repair_intervals, scd2_increment
 from tallyhouse.operators.quality import broken_rules, check_constraints
 from tallyhouse.periods import FIRST_YEAR, LATEST_YEAR
-from tallyhouse.plans.actors.dimension import actor_snapshot
+from tallyhouse.plans.actors.dimension import ACTOR_DIMENSION, actor_changes, actor_snapshot
 from tallyhouse.plans.actors.history import KNOWN_ACTOR_RULE, TRACKED, mark_known_actors
+from tallyhouse.plans.amendments import source_table
 from tallyhouse.plans.model import (
     ACTORS_HISTORY,
     CHECKED_HISTORY,
@@ -100,7 +102,8 @@ def imported_history_increment(
     table, quarantine = warehouse[IMPORTED_HISTORY], warehouse[IMPORTED_HISTORY_QUARANTINE]
     previous = load_table(spark, source_dir, "actor_history_import").where(F.col("current_year") == year - 1)
     history = _usable_rows(previous, year).select(*IMPORTED_HISTORY.columns).distinct()
-    advanced = scd2_increment(history, actor_snapshot(spark, source_dir, None, year), ["actorid"], TRACKED, year)
+    snapshot = dimension_as_of(actor_changes(source_table(warehouse, source_dir, "actor_films")), ACTOR_DIMENSION, year)
+    advanced = scd2_increment(history, snapshot, ["actorid"], TRACKED, year)
     side_by_side(
         spark,
         [

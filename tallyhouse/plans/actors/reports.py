@@ -8,7 +8,7 @@ from tallyhouse.functions.parsing import finite
 from tallyhouse.functions.tiers import QUALITY_TIERS, tier_of_mean
 from tallyhouse.operators.history import join_as_of, scd2_backfill
 from tallyhouse.periods import FIRST_YEAR, LATEST_YEAR
-from tallyhouse.plans.actors.dimension import actor_snapshot, actor_snapshots
+from tallyhouse.plans.actors.dimension import actor_snapshot, actor_years
 from tallyhouse.plans.actors.history import TRACKED
 from tallyhouse.plans.model import ACTORS_HISTORY
 from tallyhouse.sources.raw import load_table
@@ -52,7 +52,7 @@ def actor_tier_transitions(spark: SparkSession, source_dir: str, year: int = LAT
     """Count how actors move between tiers from each year to the next."""
     career = Window.partitionBy("actorid").orderBy("current_year")
     return (
-        actor_snapshots(load_table(spark, source_dir, "actor_films"), year)
+        actor_years(load_table(spark, source_dir, "actor_films"), year)
         .withColumn("to_class", F.coalesce("quality_class", F.lit("unrated")))
         .withColumn("from_class", F.lag("to_class", 1, "new").over(career))
         .groupBy("current_year", "from_class", "to_class")
@@ -95,7 +95,7 @@ def film_cast_tiers_as_of(
     if target_dir:
         history = Warehouse(spark, target_dir)[ACTORS_HISTORY].snapshot(year)
     else:
-        history = scd2_backfill(actor_snapshots(films, year), ["actorid"], "current_year", ["quality_class"])
+        history = scd2_backfill(actor_years(films, year), ["actorid"], "current_year", ["quality_class"])
     roles = films.where(F.col("film_year").between(FIRST_YEAR, year)).withColumn("year_before", F.col("film_year") - 1)
     tier = F.col("quality_class")
     return (

@@ -1,31 +1,53 @@
 """Restating the actors' tables after a delivery of late films and corrected ratings.
 
 Only the actors that the delivery names are rebuilt. Of several lines for one actor and film, the
-newest replaces or adds the whole row.
+newest replaces or adds the whole row. The warehouse keeps the lines, so later loads and deliveries build on them.
 """
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.facts import dedupe_rows, upsert_rows
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.quality import table_diff
 from tallyhouse.periods import LATEST_YEAR
-from tallyhouse.plans.actors.dimension import actor_snapshots, store_all_actors
+from tallyhouse.plans.actors.dimension import actor_snapshots, actor_years, store_all_actors
 from tallyhouse.plans.actors.history import TRACKED, history_of
+from tallyhouse.plans.amendments import accept_delivery, delivery_receipt, pending_rows, source_table
 from tallyhouse.plans.model import ACTORS, ACTORS_HISTORY
 from tallyhouse.session import materialize
-from tallyhouse.sources.deliveries import readable_rows
 from tallyhouse.sources.raw import load_table
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.tables import Table, Warehouse
+
+
+def restate_actors(warehouse: Warehouse, source_dir: str) -> DataFrame:
+    """Rebuild the actors with pending films in every stored snapshot, and return their ids."""
+
+    def snapshots(films: DataFrame, years: list[int]) -> DataFrame:
+        return actor_snapshots(films, years[-1]).where(F.col("current_year").isin(years))
+
+    return _restate(warehouse, warehouse[ACTORS], source_dir, snapshots)
+
 
+def restate_history(warehouse: Warehouse, source_dir: str) -> DataFrame:
+    """Rebuild the history of the actors with pending films in every stored load year, and return their ids."""
 
-def corrected_careers(films: DataFrame, delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ids of the actors that a delivery names, and all their films with its corrections applied."""
-    key = ["actorid", "filmid"]
-    corrections = materialize(dedupe_rows(readable_rows(delivery, "actor_films"), key, ["line_id"]).drop("line_id"))
-    affected = corrections.select("actorid").distinct()
-    return affected, upsert_rows(lookup_join(films, affected, "actorid", "left_semi"), corrections, key)
+    def histories(films: DataFrame, years: list[int]) -> DataFrame:
+        return reduce(DataFrame.union, [history_of(actor_years(films, year), year) for year in years])
+
+    return _restate(warehouse, warehouse[ACTORS_HISTORY], source_dir, histories)
+
+
+def _restate(
+    warehouse: Warehouse, table: Table, source_dir: str, build: Callable[[DataFrame, list[int]], DataFrame]
+) -> DataFrame:
+    affected = pending_rows(warehouse, table, "actor_films").select("actorid").distinct()
+    if receipt := delivery_receipt(warehouse, table, "actor_films"):
+        careers = lookup_join(source_table(warehouse, source_dir, "actor_films"), affected, "actorid", "left_semi")
+        table.replace(affected, build(materialize(careers), table.periods), notes=receipt)
+    return affected
 
 
 def actors_history_restatement(
@@ -35,16 +57,15 @@ def actors_history_restatement(
 
     A new table is first backfilled from the uncorrected films. Returns the versions removed and added.
     """
-    films = load_table(spark, source_dir, "actor_films")
-    table = Warehouse(spark, target_dir)[ACTORS_HISTORY]
+    warehouse = Warehouse(spark, target_dir)
+    table = warehouse[ACTORS_HISTORY]
     if not table.exists:
-        table.write_snapshot(history_of(actor_snapshots(films, year), year), year)
+        films = source_table(warehouse, source_dir, "actor_films")
+        table.write_snapshot(history_of(actor_years(films, year), year), year)
 
-    affected, corrected_films = corrected_careers(films, load_table(spark, source_dir, "dump_lines"))
     before = table.snapshot(year)
-    rebuilt = history_of(actor_snapshots(corrected_films, year), year)
-    table.write_snapshot(before.join(affected, "actorid", "left_anti").unionByName(rebuilt), year)
-
+    accept_delivery(warehouse, load_table(spark, source_dir, "dump_lines"), "actor_films")
+    affected = restate_history(warehouse, source_dir)
     version = [*TRACKED, "start_date", "end_date"]
 
     def versions(history: DataFrame) -> DataFrame:
@@ -63,20 +84,22 @@ def actors_snapshot_restatement(
     to ``year``. Returns each snapshot row that was inserted, updated or deleted, with its tier and
     number of films before and after.
     """
-    films = load_table(spark, source_dir, "actor_films")
-    table = Warehouse(spark, target_dir)[ACTORS]
+    warehouse = Warehouse(spark, target_dir)
+    table = warehouse[ACTORS]
     if not table.exists:
-        store_all_actors(table, films, year)
+        store_all_actors(table, source_table(warehouse, source_dir, "actor_films"), year)
+
+    before = table.read()
+    accept_delivery(warehouse, load_table(spark, source_dir, "dump_lines"), "actor_films")
+    affected = restate_actors(warehouse, source_dir)
 
-    affected, corrected_films = corrected_careers(films, load_table(spark, source_dir, "dump_lines"))
-    before, years = table.read(), table.periods
-    rebuilt = materialize(actor_snapshots(corrected_films, years[-1]).where(F.col("current_year").isin(years)))
-    table.write(before.join(affected, "actorid", "left_anti").unionByName(rebuilt), years)
+    def contents(snapshots: DataFrame, name: str) -> DataFrame:
+        content = F.struct("actor", "films", *TRACKED).alias(name)
+        return snapshots.join(affected, "actorid", "left_semi").select(*ACTORS.key, content)
 
-    content = F.struct("actor", "films", *TRACKED)
-    old = before.join(affected, "actorid", "left_semi").select(*ACTORS.key, content.alias("old"))
     return (
-        old.join(rebuilt.select(*ACTORS.key, content.alias("new")), list(ACTORS.key), "full")
+        contents(before, "old")
+        .join(contents(table.read(), "new"), list(ACTORS.key), "full")
         .where("NOT old <=> new")
         .selectExpr(
             *ACTORS.key,

@@ -1,6 +1,6 @@
 """What the actor jobs return, stated as plain DuckDB SQL over the raw tables. The tests compare the two."""
 
-from tallyhouse.plans.warehouse.delivery_sql import readable_rows_sql
+from tallyhouse.plans.warehouse.delivery_sql import corrected_sql
 
 _EXACT_SUM = "sum(TRY_CAST(CAST(rating AS VARCHAR) AS DECIMAL(38, 18))) FILTER (isfinite(rating))"
 _RATED = "count(*) FILTER (isfinite(rating))"
@@ -26,7 +26,8 @@ def _snapshots(through: int, films: str = "actor_films") -> str:
     FROM grid g)"""
 
 
-def _history(through: int, films: str = "actor_films") -> str:
+def history_sql(through: int, films: str = "actor_films") -> str:
+    """The type-2 history of some films as of a load year."""
     return f"""(
     WITH islands AS (
         SELECT *, max(actor) FILTER (current_year = {through}) OVER (PARTITION BY actorid) AS actor_name,
@@ -52,17 +53,11 @@ ACTORS_YEARLY_LOAD = f"SELECT * FROM {_snapshots(1975)} WHERE current_year = 197
 
 ACTORS_SNAPSHOT_BACKFILL = f"SELECT * FROM {_snapshots(1989)}"
 
-ACTORS_HISTORY_BACKFILL = f"SELECT * FROM {_history(1989)}"
+ACTORS_HISTORY_BACKFILL = f"SELECT * FROM {history_sql(1989)}"
 
-ACTORS_HISTORY_INCREMENT = f"SELECT * FROM {_history(1973)}"
+ACTORS_HISTORY_INCREMENT = f"SELECT * FROM {history_sql(1973)}"
 
-_CORRECTED_FILMS = f"""(
-    WITH corrections AS (
-        SELECT * EXCLUDE (line_id) FROM {readable_rows_sql("actor_films")}
-        WHERE actorid IS NOT NULL AND filmid IS NOT NULL
-        QUALIFY line_id = max(line_id) OVER (PARTITION BY actorid, filmid))
-    SELECT * FROM actor_films ANTI JOIN corrections USING (actorid, filmid)
-    UNION ALL BY NAME SELECT * FROM corrections)"""
+_CORRECTED_FILMS = corrected_sql("actor_films", "actorid, filmid")
 
 ACTORS_SNAPSHOT_RESTATEMENT = f"""
 WITH corrected AS {_CORRECTED_FILMS}
@@ -76,8 +71,8 @@ WHERE (o.actor, o.films, o.quality_class, o.is_active)
 
 ACTORS_HISTORY_RESTATEMENT = f"""
 WITH corrected AS {_CORRECTED_FILMS},
-earlier AS (SELECT * EXCLUDE (actor_name, current_year) FROM {_history(1989)}),
-later AS (SELECT * EXCLUDE (actor_name, current_year) FROM {_history(1989, "corrected")})
+earlier AS (SELECT * EXCLUDE (actor_name, current_year) FROM {history_sql(1989)}),
+later AS (SELECT * EXCLUDE (actor_name, current_year) FROM {history_sql(1989, "corrected")})
 SELECT actorid, 'removed' AS change_type, * EXCLUDE (actorid) FROM (FROM earlier EXCEPT FROM later)
 UNION ALL
 SELECT actorid, 'added', * EXCLUDE (actorid) FROM (FROM later EXCEPT FROM earlier)"""

@@ -1,18 +1,27 @@
-"""What the jobs share: the audit of a stored table, and small calendar queries."""
+"""What the jobs share: audits, quarantines, notes of progress and small calendar queries."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.date_lists import date_spine
+from tallyhouse.operators.joins import without_matches
 from tallyhouse.operators.quality import check_constraints
-from tallyhouse.sources.tables import Period, Table
+from tallyhouse.plans.model import SUPERSEDED_FILES
+from tallyhouse.sources.raw import load_table
+from tallyhouse.sources.tables import Period, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+# One id, a list of ids, or a DataFrame with a column ``user_id``.
+UserIds = int | Sequence[int] | DataFrame
+
+_LOADED_THROUGH = "loaded_through"
+
 
 class IntegrityError(RuntimeError):
     """A stored table breaks a rule that no source data can excuse."""
@@ -41,6 +50,46 @@ def audit(
     return violations
 
 
+def quarantine_once(table: Table, lines: DataFrame) -> None:
+    """Add the rejected lines that a quarantine does not hold yet."""
+    table.append(without_matches(lines, table.read(), list(table.spec.columns)))
+
+
+def report_superseded(warehouse: Warehouse, tables: Sequence[Table]) -> None:
+    """Remove the unused files that this run wrote, and list those of earlier runs in ``superseded_files``."""
+    report, left = warehouse[SUPERSEDED_FILES], []
+    for table in tables:
+        table.reclaim()
+        left += [{"table_name": table.spec.name, "path": path} for path in table.unused_folders()]
+    if left:
+        log.warning("%d superseded paths are still in storage; the table %s lists them", len(left), report.spec.name)
+    if left or report.exists:
+        listed = pa.Table.from_pylist(left, pa.schema(dict.fromkeys(report.spec.columns, pa.string())))
+        others = report.read().where(~F.col("table_name").isin([table.spec.name for table in tables]))
+        report.write(others.union(warehouse.spark.createDataFrame(listed)))
+
+
+def loaded_through(table: Table) -> date | None:
+    """The last day that a table holds, as recorded with ``progress_note``."""
+    day = table.notes.get(_LOADED_THROUGH)
+    return date.fromisoformat(day) if day else None
+
+
+def progress_note(through: date) -> dict[str, str]:
+    """The note with which a load records the last day of a table that is not stored by day."""
+    return {_LOADED_THROUGH: through.isoformat()}
+
+
+def given_users(spark: SparkSession, source_dir: str, keys: UserIds | None, keys_from: str | None) -> DataFrame | None:
+    """The distinct ``user_id`` of ``keys``, or else of the raw table ``keys_from``. None if neither is given."""
+    if keys is None and keys_from:
+        keys = load_table(spark, source_dir, keys_from)
+    elif keys is not None and not isinstance(keys, DataFrame):
+        ids = pa.array([keys] if isinstance(keys, int) else keys, pa.int64())
+        keys = spark.createDataFrame(pa.table({"user_id": ids}))
+    return None if keys is None else keys.select("user_id").dropna().distinct()
+
+
 def distinct_periods(rows: DataFrame, period: Column | str) -> list[Period]:
     """The days, months or years that ``rows`` touch. The calendar bounds their number."""
     return [value for (value,) in rows.select(period).distinct().collect()]

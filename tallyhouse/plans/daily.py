@@ -3,10 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.date_lists import DateList, backfill_dates, cumulate_dates, dates_as_of
+from tallyhouse.functions.containers import sorted_union
+from tallyhouse.operators.date_lists import DateList, backfill_dates, cumulate_dates, dates_as_of, unroll_snapshots
 from tallyhouse.periods import DAY, days_between
 from tallyhouse.plans.common import audit
+from tallyhouse.session import materialize
 from tallyhouse.sources.tables import Table
 
 
@@ -25,6 +28,31 @@ def store_all_dates(table: Table, events: DataFrame, layout: DateList, start: da
     table.write(backfill_dates(events, layout, start, end), days_between(start, end))
 
 
+def restate_dates(table: Table, late_events: DataFrame, layout: DateList) -> DataFrame:
+    """Fold late events into the stored snapshots, rewriting only files of the days from the first one affected.
+
+    The latest snapshot holds every date known so far, so the earlier events are not read again.
+    Returns the rows that are new or differ, with all the dates that their key has ``gained``.
+    """
+    days, dates = table.periods, F.col(layout.dates)
+    late = dates_as_of(late_events, layout, days[-1]).select(layout.key, dates.alias("late_dates"))
+    gains = materialize(
+        late.join(table.snapshot(days[-1]), layout.key, "left")
+        .select(
+            layout.key,
+            sorted_union(dates, F.col("late_dates")).alias(layout.dates),
+            F.coalesce(F.array_except("late_dates", dates), "late_dates").alias("gained"),
+        )
+        .where("size(gained) > 0")
+    )
+    restated = unroll_snapshots(gains, layout, F.greatest(F.array_min("gained"), F.lit(days[0])), days[-1])
+    restated = restated.where(F.col(layout.snapshot).isin(days))
+    if earliest := gains.agg(F.min(F.array_min("gained"))).first()[0]:
+        stale_days = [day for day in days if day >= earliest]
+        table.replace(restated.select(layout.key, layout.snapshot), restated, within=stale_days)
+    return restated
+
+
 def run_daily_load(table: Table, events: DataFrame, layout: DateList, day: date) -> DataFrame:
     """Load, audit and return the snapshot of ``day``. A new table is first given yesterday's."""
     if not table.exists:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.sequences import assign_sessions
+from tallyhouse.plans.amendments import source_events, source_table
 from tallyhouse.plans.model import EVENT_FACT, EVENT_FACT_QUARANTINE, HIT_COLUMNS
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.raw import load_events, load_table
+from tallyhouse.sources.raw import load_events
 from tallyhouse.sources.tables import Warehouse
 
 
@@ -33,8 +34,8 @@ def web_events_fact_load(
     """
     warehouse = Warehouse(spark, target_dir)
     table, quarantine = warehouse[EVENT_FACT], warehouse[EVENT_FACT_QUARANTINE]
-    events = load_events(spark, source_dir)
-    rows = event_fact_rows(events, load_table(spark, source_dir, "devices"))
+    events = source_events(warehouse, source_dir)
+    rows = event_fact_rows(events, source_table(warehouse, source_dir, "devices"))
     if day:
         table.write_snapshot(rows.where(F.col("event_date") == day), day)
     else:

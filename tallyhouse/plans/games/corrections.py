@@ -1,74 +1,105 @@
-"""Applying a later delivery to the stored box scores and to the fact."""
+"""Applying later deliveries to the stored box scores and to the fact."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.facts import dedupe_rows, upsert_rows
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.plans.common import distinct_periods
+from tallyhouse.plans.amendments import accept_delivery, delivery_receipt, pending_rows, source_table
+from tallyhouse.plans.common import quarantine_once
 from tallyhouse.plans.games.fact import (
+    COPIED_FROM_LINE,
     LINE_KEY,
     NO_DATED_GAME,
     fact_rows,
+    report_repeated_keys,
     store_game_fact,
     store_game_lines,
     unloadable_lines,
 )
-from tallyhouse.plans.model import CORRECTIONS_QUARANTINE, GAME_FACT, GAME_FACT_QUARANTINE, GAME_LINES
+from tallyhouse.plans.model import (
+    CORRECTIONS_QUARANTINE,
+    GAME_FACT,
+    GAME_FACT_QUARANTINE,
+    GAME_FACT_REPEATED_KEYS,
+    GAME_LINES,
+)
 from tallyhouse.session import materialize
-from tallyhouse.sources.deliveries import readable_rows, rejected_lines
+from tallyhouse.sources.deliveries import rejected_lines
 from tallyhouse.sources.raw import load_table
 from tallyhouse.sources.tables import Warehouse
 
 
+def restate_game_lines(warehouse: Warehouse) -> None:
+    """Upsert the pending box-score corrections into the deduplicated lines."""
+    table, key = warehouse[GAME_LINES], list(LINE_KEY)
+    if receipt := delivery_receipt(warehouse, table, "game_details"):
+        corrections = pending_rows(warehouse, table, "game_details")
+        superseded = table.read().select(*key, "change_type").join(corrections, key, "left_semi")
+        change_type = F.expr("IF(change_type IN ('kept', 'replaced'), 'replaced', 'inserted')")
+        delta = materialize(corrections.join(superseded, key, "left").withColumn("change_type", change_type))
+        table.replace(delta.select(key), delta, notes=receipt)
+
+
+def restate_game_fact(warehouse: Warehouse, source_dir: str) -> None:
+    """Build anew the fact rows of the games that have pending lines or were delivered themselves.
+
+    Their lines come from the fact and its quarantine, so the raw box scores are not read. The fact gains
+    a line before the quarantine loses it, and a stop in between is made good by the next run.
+    """
+    fact, quarantine = warehouse[GAME_FACT], warehouse[GAME_FACT_QUARANTINE]
+    receipt = delivery_receipt(warehouse, quarantine, "game_details", "games")
+    if not receipt:
+        return
+    corrections, late_games = (pending_rows(warehouse, quarantine, name) for name in ("game_details", "games"))
+    affected = materialize(corrections.select("game_id").union(late_games.select("game_id")).distinct())
+
+    loaded = fact.read().select(*[F.col(name).alias(source) for name, source in COPIED_FROM_LINE.items()])
+    stored = loaded.unionByName(quarantine.read().drop("reason")).join(affected, "game_id", "left_semi")
+    lines = materialize(upsert_rows(stored, corrections, LINE_KEY))
+    games = source_table(warehouse, source_dir, "games").join(affected, "game_id", "left_semi")
+    fact.replace(affected, fact_rows(lines, games))
+    if warehouse[GAME_FACT_REPEATED_KEYS].exists:
+        report_repeated_keys(warehouse)
+    quarantine.replace(affected, unloadable_lines(lines, games), notes=receipt)
+
+
 def game_details_correction_upsert(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Apply delivered box-score corrections to the stored deduplicated lines. The newest correction wins.
+    """Apply delivered box-score corrections to the stored lines, and to the fact if there is one. The newest wins.
 
-    Returns the table. Its ``change_type`` says whether a line was kept, replaced or inserted since
+    Returns the lines. Their ``change_type`` says whether a line was kept, replaced or inserted since
     the table was built, so applying the delivery again changes nothing.
     """
     warehouse = Warehouse(spark, target_dir)
     table = warehouse[GAME_LINES]
     if not table.exists:
-        store_game_lines(table, load_table(spark, source_dir, "game_details"))
+        store_game_lines(table, source_table(warehouse, source_dir, "game_details"))
 
     delivery = load_table(spark, source_dir, "dump_lines")
-    warehouse[CORRECTIONS_QUARANTINE].write(rejected_lines(delivery, "game_details"))
-    newest = dedupe_rows(readable_rows(delivery, "game_details"), LINE_KEY, ["line_id"])
-    corrections = materialize(newest.drop("line_id"))
-
-    stored, key = table.read(), list(LINE_KEY)
-    superseded = stored.select(*key, "change_type").join(corrections, key, "left_semi")
-    change_type = F.expr("IF(change_type IN ('kept', 'replaced'), 'replaced', 'inserted')")
-    delta = materialize(corrections.join(superseded, key, "left").withColumn("change_type", change_type))
-    table.write(upsert_rows(stored, delta, key))
+    quarantine_once(warehouse[CORRECTIONS_QUARANTINE], rejected_lines(delivery, "game_details"))
+    accept_delivery(warehouse, delivery, "game_details")
+    restate_game_lines(warehouse)
+    restate_game_fact(warehouse, source_dir)
     return table.read()
 
 
 def game_fact_quarantine_replay(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load the box-score lines that waited in quarantine, now that a delivery has brought their games.
 
-    The fact gains the lines before the quarantine loses them, so a stop in between loses nothing.
     Returns every line that was waiting, as ``released`` or still ``waiting``.
     """
     warehouse = Warehouse(spark, target_dir)
-    fact, quarantine = warehouse[GAME_FACT], warehouse[GAME_FACT_QUARANTINE]
-    if not (fact.exists and quarantine.exists):
-        store_game_fact(
-            warehouse, load_table(spark, source_dir, "game_details"), load_table(spark, source_dir, "games")
-        )
-
-    delivered = readable_rows(load_table(spark, source_dir, "dump_lines"), "games").where("game_date_est IS NOT NULL")
-    late_games = materialize(dedupe_rows(delivered, ["game_id"], ["line_id"]).drop("line_id"))
-
-    held = quarantine.read()
-    lines = held.drop("reason")
-    loaded = fact.read(distinct_periods(late_games, "season"))
-    fact.append(fact_rows(lines, late_games).join(loaded, list(GAME_FACT.key), "left_anti"))
-    quarantine.write(unloadable_lines(lines, late_games))
-
-    waiting = dedupe_rows(held.where(F.col("reason") == NO_DATED_GAME).select(*LINE_KEY, "pts"), LINE_KEY)
-    return lookup_join(waiting, late_games, "game_id", "left").selectExpr(
+    quarantine = warehouse[GAME_FACT_QUARANTINE]
+    if not (warehouse[GAME_FACT].exists and quarantine.exists):
+        store_game_fact(warehouse, source_dir)
+
+    held = quarantine.read().where(F.col("reason") == NO_DATED_GAME)
+    games = source_table(warehouse, source_dir, "games").where("game_date_est IS NOT NULL")
+    accept_delivery(warehouse, load_table(spark, source_dir, "dump_lines"), "games", unless_in=games.select("game_id"))
+    restate_game_fact(warehouse, source_dir)
+
+    games = source_table(warehouse, source_dir, "games").where("game_date_est IS NOT NULL")
+    return lookup_join(dedupe_rows(held.select(*LINE_KEY, "pts"), LINE_KEY), games, "game_id", "left").selectExpr(
         *LINE_KEY,
         "IF(game_date_est IS NULL, 'waiting', 'released') AS status",
         "game_date_est AS dim_game_date",

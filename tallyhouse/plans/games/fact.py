@@ -13,6 +13,7 @@ from tallyhouse.functions.parsing import clock_minutes
 from tallyhouse.operators.facts import build_fact, dedupe_rows, enrich_fact
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.quality import duplicate_keys
+from tallyhouse.plans.amendments import source_table
 from tallyhouse.plans.common import audit
 from tallyhouse.plans.model import GAME_FACT, GAME_FACT_QUARANTINE, GAME_FACT_REPEATED_KEYS, GAME_LINES
 from tallyhouse.session import side_by_side
@@ -93,8 +94,9 @@ def game_points(spark: SparkSession, source_dir: str, target_dir: str | None) ->
     return fact_rows(details, load_table(spark, source_dir, "games"), POINTS_COLUMNS)
 
 
-def store_game_fact(warehouse: Warehouse, details: DataFrame, games: DataFrame) -> None:
+def store_game_fact(warehouse: Warehouse, source_dir: str) -> None:
     """Replace the stored fact and its quarantine."""
+    details, games = (source_table(warehouse, source_dir, name) for name in ("game_details", "games"))
     fact, quarantine = warehouse[GAME_FACT], warehouse[GAME_FACT_QUARANTINE]
     side_by_side(
         warehouse.spark,
@@ -118,15 +120,16 @@ def game_fact_load(spark: SparkSession, source_dir: str, target_dir: str | None
     Lines that cannot be loaded go to a quarantine, and repeated daily keys to a report table.
     """
     warehouse = Warehouse(spark, target_dir)
-    store_game_fact(warehouse, load_table(spark, source_dir, "game_details"), load_table(spark, source_dir, "games"))
+    store_game_fact(warehouse, source_dir)
     report_repeated_keys(warehouse)
     return warehouse[GAME_FACT].read().selectExpr(*ANALYST_COLUMNS)
 
 
 def game_details_dedupe(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Keep one whole box-score line per game, team and player, and check that no key is left twice."""
-    table = Warehouse(spark, target_dir)[GAME_LINES]
-    store_game_lines(table, load_table(spark, source_dir, "game_details"))
+    warehouse = Warehouse(spark, target_dir)
+    table = warehouse[GAME_LINES]
+    store_game_lines(table, source_table(warehouse, source_dir, "game_details"))
     audit(table)
     return table.read().drop("change_type")
 

@@ -1,6 +1,6 @@
 """Players, as seen from the game fact: seasons, form, streaks, teams, and a cumulative dimension."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import total
@@ -8,9 +8,9 @@ from tallyhouse.operators.dimensions import Dimension, cumulate_dimension, dimen
 from tallyhouse.operators.facts import flag_rate
 from tallyhouse.operators.sequences import rolling_totals, runs
 from tallyhouse.periods import LATEST_SEASON
-from tallyhouse.plans.games.fact import game_fact, game_points
+from tallyhouse.plans.amendments import source_table
+from tallyhouse.plans.games.fact import fact_rows, game_fact, game_points
 from tallyhouse.plans.model import GAME_FACT, PLAYERS
-from tallyhouse.session import materialize
 from tallyhouse.sources.tables import Warehouse
 
 PLAYER_DIMENSION = Dimension(key="player_id", period="current_season", items="seasons")
@@ -40,6 +40,15 @@ def player_changes(fact: DataFrame) -> DataFrame:
     return lines.groupBy("player_id", "current_season").agg(F.array(entry).alias("seasons"))
 
 
+def _changes_in(warehouse: Warehouse, source_dir: str, seasons: Column) -> DataFrame:
+    """The changes of the seasons for which a condition on ``dim_season`` holds. No other lines are aggregated."""
+    if warehouse[GAME_FACT].exists:
+        return player_changes(warehouse[GAME_FACT].read().where(seasons))
+    details, games = (source_table(warehouse, source_dir, name) for name in ("game_details", "games"))
+    played = games.withColumnRenamed("season", "dim_season").where(seasons).select("game_id")
+    return player_changes(fact_rows(details.join(played, "game_id", "left_semi"), games).where(seasons))
+
+
 def players_cumulated(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, season: int = LATEST_SEASON
 ) -> DataFrame:
@@ -48,12 +57,11 @@ def players_cumulated(
     A new table is first given last season's snapshot. The fact is the warehouse's, if it has one.
     """
     warehouse = Warehouse(spark, target_dir)
-    table, fact = warehouse[PLAYERS], warehouse[GAME_FACT]
-    changes = (
-        player_changes(fact.read()) if fact.exists else materialize(player_changes(game_fact(spark, source_dir, None)))
-    )
+    table = warehouse[PLAYERS]
     if not table.exists:
-        table.write_snapshot(_with_idle(dimension_as_of(changes, PLAYER_DIMENSION, season - 1)), season - 1)
+        earlier = _changes_in(warehouse, source_dir, F.col("dim_season") < season)
+        table.write_snapshot(_with_idle(dimension_as_of(earlier, PLAYER_DIMENSION, season - 1)), season - 1)
+    changes = _changes_in(warehouse, source_dir, F.col("dim_season") == season)
     table.advance(
         season - 1, season, lambda previous: _with_idle(cumulate_dimension(previous, changes, PLAYER_DIMENSION, season))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sketches import distinct_sketch, estimate_union
 from tallyhouse.operators.overlaps import similar_groups
+from tallyhouse.plans.amendments import source_events
 from tallyhouse.plans.model import HOST_SKETCHES
 from tallyhouse.sources.raw import load_events
 from tallyhouse.sources.tables import Warehouse
@@ -17,8 +18,8 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 1000
 
 
-def _visits(spark: SparkSession, source_dir: str) -> DataFrame:
-    events = load_events(spark, source_dir).where("host IS NOT NULL AND event_date IS NOT NULL")
+def _visits(events: DataFrame) -> DataFrame:
+    events = events.where("host IS NOT NULL AND event_date IS NOT NULL")
     return events.selectExpr("host AS host_name", "event_date AS visit_date", "user_id")
 
 
@@ -29,9 +30,10 @@ def approx_host_monthly_visitors(
 
     With ``day`` only that day's sketches are written, and the others are taken as stored.
     """
-    table = Warehouse(spark, target_dir)[HOST_SKETCHES]
+    warehouse = Warehouse(spark, target_dir)
+    table = warehouse[HOST_SKETCHES]
     sketches = (
-        _visits(spark, source_dir)
+        _visits(source_events(warehouse, source_dir))
         .groupBy("host_name", "visit_date")
         .agg(F.count("*").alias("hits"), distinct_sketch("user_id").alias("visitors"))
     )
@@ -50,7 +52,7 @@ def approx_visitor_hit_quantiles(spark: SparkSession, source_dir: str) -> DataFr
     """Estimate the median and the tail of the hits per visitor and day, for each host."""
     quantiles = F.percentile_approx("count", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        _visits(spark, source_dir)
+        _visits(load_events(spark, source_dir))
         .where("user_id IS NOT NULL")
         .groupBy("host_name", "visit_date", "user_id")
         .count()

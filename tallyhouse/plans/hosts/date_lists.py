@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.date_lists import HOST_DATES
 from tallyhouse.periods import FIRST_DAY, LATEST_DAY, MONTH_END, WEEK_DAYS, days_between, is_month_end
+from tallyhouse.plans.amendments import source_events
+from tallyhouse.plans.common import report_superseded
 from tallyhouse.plans.daily import run_daily_load, store_all_dates
 from tallyhouse.plans.model import HOSTS
-from tallyhouse.sources.raw import load_events
 from tallyhouse.sources.tables import Table, Warehouse
 
 
@@ -31,15 +32,17 @@ def hosts_cumulated_daily_load(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date = MONTH_END
 ) -> DataFrame:
     """Advance each host's list of active dates by one day, and return the stored snapshot."""
-    return run_daily_load(Warehouse(spark, target_dir)[HOSTS], load_events(spark, source_dir), HOST_DATES, day)
+    warehouse = Warehouse(spark, target_dir)
+    return run_daily_load(warehouse[HOSTS], source_events(warehouse, source_dir), HOST_DATES, day)
 
 
 def hosts_cumulated_backfill(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, start: date = FIRST_DAY, day: date = LATEST_DAY
 ) -> DataFrame:
     """Store every daily snapshot of the hosts' date lists in one pass over the events."""
-    table = Warehouse(spark, target_dir)[HOSTS]
-    store_all_dates(table, load_events(spark, source_dir), HOST_DATES, start, day)
+    warehouse = Warehouse(spark, target_dir)
+    table = warehouse[HOSTS]
+    store_all_dates(table, source_events(warehouse, source_dir), HOST_DATES, start, day)
     return table.read(days_between(start, day))
 
 
@@ -53,10 +56,13 @@ def snapshot_retention(
 ) -> DataFrame:
     """Expire old host snapshots, keeping the month ends and the last week, and return what remains.
 
-    A new table is first given every snapshot from ``start`` to ``day``.
+    A new table is first given every snapshot from ``start`` to ``day``. Expired days that an earlier run
+    stored leave the table but not the disk: the job warns, and lists them in the table ``superseded_files``.
     """
-    table = Warehouse(spark, target_dir)[HOSTS]
+    warehouse = Warehouse(spark, target_dir)
+    table = warehouse[HOSTS]
     if not table.exists:
-        store_all_dates(table, load_events(spark, source_dir), HOST_DATES, start, day)
+        store_all_dates(table, source_events(warehouse, source_dir), HOST_DATES, start, day)
     expire_snapshots(table, keep_latest)
+    report_superseded(warehouse, [table])
     return table.read()

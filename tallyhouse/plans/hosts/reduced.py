@@ -1,6 +1,7 @@
 """The reduced host fact: one row per host and month, with arrays of daily hits and visitors."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +12,17 @@ from tallyhouse.operators.reduced import (
     daily_metrics,
     reduce_month_backfill,
     reduce_month_step,
+    reload_days,
     replace_days,
 )
 from tallyhouse.periods import DAY, LATEST_DAY, MONTH_END, MONTH_START, days_between, month_of
-from tallyhouse.plans.common import IntegrityError, distinct_periods, received_by
+from tallyhouse.plans.amendments import source_events
+from tallyhouse.plans.common import IntegrityError, distinct_periods, loaded_through, progress_note, received_by
 from tallyhouse.plans.model import HOST_MONTHS
 from tallyhouse.session import materialize
 from tallyhouse.sources.raw import load_events
 from tallyhouse.sources.tables import MissingSnapshotError, Table, Warehouse
 
-_LOADED_THROUGH = "loaded_through"
-
 
 def host_days(events: DataFrame) -> DataFrame:
     """Hits and unique visitors per host and day."""
@@ -38,20 +39,16 @@ def host_months(spark: SparkSession, source_dir: str, target_dir: str | None, th
     return reduce_month_backfill(host_days(load_events(spark, source_dir)), "host_name", through)
 
 
-def loaded_through(table: Table) -> date | None:
-    """The last day that a table holds, as recorded with ``progress_note``."""
-    day = table.notes.get(_LOADED_THROUGH)
-    return date.fromisoformat(day) if day else None
-
-
-def progress_note(through: date) -> dict[str, str]:
-    """The note with which a load records the last day of a table that is not stored by day."""
-    return {_LOADED_THROUGH: through.isoformat()}
-
-
-def store_all_months(table: Table, events: DataFrame, through: date) -> None:
-    """Replace the table with all months up to ``through``."""
-    table.write(reduce_month_backfill(host_days(events), "host_name", through), notes=progress_note(through))
+def store_all_months(table: Table, events: DataFrame, last: date) -> None:
+    """Store all days up to ``last`` in one pass over the events. Later days that the table holds are kept."""
+    through = max(loaded_through(table) or last, last)
+    if through == last:
+        table.write(reduce_month_backfill(host_days(events), "host_name", last), notes=progress_note(last))
+        return
+    daily = materialize(host_days(events.where(F.col("event_date") <= last)))
+    months = {month for month in table.periods if month <= last}
+    months.update(distinct_periods(daily, F.trunc("visit_date", "month")))
+    table.write(reload_days(table.read(months), daily, "host_name", last, through), months)
 
 
 def load_reduced_day(table: Table, daily: DataFrame, day: date) -> None:
@@ -63,8 +60,11 @@ def load_reduced_day(table: Table, daily: DataFrame, day: date) -> None:
     if before < day - DAY:
         raise MissingSnapshotError(f"{table.spec.name} lacks the days from {before + DAY} to {day - DAY}")
     month, through = month_of(day), max(before, day)
-    rows = reduce_month_step(table.read([month]), daily, "host_name", day, through)
-    table.write_snapshot(rows, month, progress_note(through))
+    step = partial(reduce_month_step, daily=daily, key="host_name", day=day, through=through)
+    if month in table.periods:
+        table.advance(month, month, step, progress_note(through))
+    else:
+        table.write_snapshot(step(table.read([month])), month, progress_note(through))
 
 
 def restate_months(table: Table, events: DataFrame, late_events: DataFrame) -> None:
@@ -100,22 +100,19 @@ def host_activity_reduced_daily_load(
     target_dir: str | None = None,
     start: date = MONTH_START,
     day: date = date(2023, 1, 10),
-    reload_last: bool = True,
 ) -> DataFrame:
     """Load the hosts' monthly arrays day by day from ``start`` to ``day``, and return the stored table.
 
-    The days are counted in one pass over the log. With ``reload_last`` the last day is then counted
-    and loaded once more, for the events that arrived during the run.
+    The days are counted in one pass over the log. A day that is loaded again replaces its slot.
     """
-    table = Warehouse(spark, target_dir)[HOST_MONTHS]
+    warehouse = Warehouse(spark, target_dir)
+    table = warehouse[HOST_MONTHS]
     days = days_between(start, day)
-    daily = host_daily_metrics(spark, source_dir).where(F.col("visit_date").between(start, day))
+    daily = host_days(source_events(warehouse, source_dir)).where(F.col("visit_date").between(start, day))
     if len(days) > 1:
         daily = materialize(daily)
     for today in days:
         load_reduced_day(table, daily, today)
-    if reload_last:
-        load_reduced_day(table, host_daily_metrics(spark, source_dir), day)
     table.reclaim()
     check_array_lengths(table.read(map(month_of, days)))
     return table.read()
@@ -125,8 +122,9 @@ def host_activity_reduced_backfill(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date = LATEST_DAY
 ) -> DataFrame:
     """Build and store the hosts' monthly arrays for all months in one pass over the events."""
-    table = Warehouse(spark, target_dir)[HOST_MONTHS]
-    store_all_months(table, load_events(spark, source_dir), day)
+    warehouse = Warehouse(spark, target_dir)
+    table = warehouse[HOST_MONTHS]
+    store_all_months(table, source_events(warehouse, source_dir), day)
     return table.read()
 
 
@@ -137,8 +135,8 @@ def host_activity_late_upsert(
 
     A new table is first loaded as it stood then. Returns the table, with each row's ``change_type``.
     """
-    events = load_events(spark, source_dir)
-    table = Warehouse(spark, target_dir)[HOST_MONTHS]
+    warehouse = Warehouse(spark, target_dir)
+    table, events = warehouse[HOST_MONTHS], source_events(warehouse, source_dir)
     if not table.exists:
         store_all_months(table, events.where(received_by(day)), day)
     arrays = F.struct(*METRIC_ARRAYS)

@@ -169,6 +169,7 @@ HOST_MONTHS = TableSpec(
     key=("host_name", "month_start"),
     not_null=("host_name", "month_start"),
     checks={"unequal_arrays": "size(hit_array) != size(unique_visitors_array)"},
+    bucket_by="host_name",
 )
 
 HOST_VISITORS = TableSpec(
@@ -209,3 +210,15 @@ _REJECTED_LINE = {**IMPORT_TABLES["dump_lines"], "status": "string", "bad_column
 RESTORE_QUARANTINE = TableSpec("restore_quarantine", _REJECTED_LINE)
 EVENT_FILES_QUARANTINE = TableSpec("event_files_quarantine", _REJECTED_LINE)
 CORRECTIONS_QUARANTINE = TableSpec("game_corrections_quarantine", _REJECTED_LINE)
+DELIVERY_QUARANTINE = TableSpec("delivery_quarantine", _REJECTED_LINE)
+
+# What a warehouse knows beyond the raw tables
+
+DELIVERED_ROWS = {
+    name: TableSpec(f"delivered_{name}", {"delivery": "int", "line_id": "bigint", **SOURCE_TABLES[name]})
+    for name in ("actor_films", "game_details", "games", "web_events", "devices")
+}
+ERASED_USERS = TableSpec("erased_users", {"user_id": "bigint", "erasure": "int"}, key=("user_id",))
+
+# Files that a table no longer uses and that an earlier run wrote, so that only their owner may remove them.
+SUPERSEDED_FILES = TableSpec("superseded_files", {"table_name": "string", "path": "string"})

@@ -11,9 +11,9 @@ from tallyhouse.functions.bitmaps import NEWEST_BIT, bit_string, day_bit, window
 from tallyhouse.operators.bitmaps import activity_bitmap, activity_flags, roll_bitmaps
 from tallyhouse.operators.date_lists import USER_DATES, collect_dates, date_spine
 from tallyhouse.periods import DAY, LATEST_DAY, MONTH_DAYS, MONTH_END, MONTH_START, days_between
+from tallyhouse.plans.amendments import source_events
 from tallyhouse.plans.model import USER_BITMAPS
 from tallyhouse.plans.users.date_lists import user_snapshot
-from tallyhouse.sources.raw import load_events
 from tallyhouse.sources.tables import Warehouse
 
 _SATURDAY = 5
@@ -97,8 +97,8 @@ def user_bitmap_daily_roll(
 
     This is the cheap alternative to the date lists: eight bytes per recently active user and day.
     """
-    events = load_events(spark, source_dir)
-    table = Warehouse(spark, target_dir)[USER_BITMAPS]
+    warehouse = Warehouse(spark, target_dir)
+    table, events = warehouse[USER_BITMAPS], source_events(warehouse, source_dir)
     if not table.exists:
         first, last = start - DAY * MONTH_DAYS, start - DAY
         recent = collect_dates(events.where(F.col("event_date").between(first, last)), USER_DATES)

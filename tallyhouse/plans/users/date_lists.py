@@ -5,15 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.containers import sorted_union
-from tallyhouse.operators.date_lists import USER_DATES, dates_as_of, snapshot_lookup, streak_summary, unroll_snapshots
+from tallyhouse.operators.date_lists import USER_DATES, dates_as_of, snapshot_lookup, streak_summary
 from tallyhouse.periods import DAY, FIRST_DAY, LATEST_DAY, MONTH_END, MONTH_START, days_between
-from tallyhouse.plans.common import received_by
-from tallyhouse.plans.daily import run_daily_load, store_all_dates
+from tallyhouse.plans.amendments import source_events
+from tallyhouse.plans.common import UserIds, given_users, received_by
+from tallyhouse.plans.daily import restate_dates, run_daily_load, store_all_dates
 from tallyhouse.plans.model import USERS
-from tallyhouse.session import materialize
-from tallyhouse.sources.raw import load_events, load_table
-from tallyhouse.sources.tables import Table, Warehouse
+from tallyhouse.sources.raw import load_events
+from tallyhouse.sources.tables import Warehouse
 
 
 def user_snapshot(spark: SparkSession, source_dir: str, target_dir: str | None, day: date) -> DataFrame:
@@ -23,57 +22,21 @@ def user_snapshot(spark: SparkSession, source_dir: str, target_dir: str | None,
     return dates_as_of(load_events(spark, source_dir), USER_DATES, day)
 
 
-def restate_users(table: Table, late_events: DataFrame) -> DataFrame:
-    """Fold late events into the stored snapshots, rewriting only the days from the first one affected.
-
-    The latest snapshot holds every date known so far, so the earlier events are not read again.
-    Returns the rows that are new or differ, with their ``change_type`` and ``dates_added``.
-    """
-    days = table.periods
-    late = dates_as_of(late_events, USER_DATES, days[-1]).selectExpr("user_id", "dates_active AS late_dates")
-    gains = materialize(
-        late.join(table.snapshot(days[-1]), "user_id", "left")
-        .select(
-            "user_id",
-            sorted_union(F.col("dates_active"), F.col("late_dates")).alias("dates_active"),
-            F.expr("coalesce(array_except(late_dates, dates_active), late_dates) AS gained"),
-        )
-        .where("size(gained) > 0")
-        .withColumn("stale_since", F.array_min("gained"))
-    )
-    restated = unroll_snapshots(gains, USER_DATES, F.greatest("stale_since", F.lit(days[0])), days[-1])
-    restated = restated.where(F.col("user_current_date").isin(days))
-
-    if earliest := gains.agg(F.min("stale_since")).first()[0]:
-        stale_days = [day for day in days if day >= earliest]
-        affected = gains.selectExpr("user_id AS affected_id", "stale_since")
-        is_stale = F.expr("user_id = affected_id AND user_current_date >= stale_since")
-        kept = table.read(stale_days).join(affected, is_stale, "left_anti")
-        table.write(kept.unionByName(restated.select(*USERS.columns)), stale_days)
-
-    dates_added = F.expr("size(filter(gained, day -> day <= user_current_date))")
-    return restated.withColumn("dates_added", dates_added).selectExpr(
-        "user_id",
-        "user_current_date",
-        "dates_active",
-        "IF(dates_added = size(dates_active), 'inserted', 'updated') AS change_type",
-        "dates_added",
-    )
-
-
 def users_cumulated_daily_load(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, day: date = MONTH_END
 ) -> DataFrame:
     """Advance each user's list of active dates by one day, and return the stored snapshot."""
-    return run_daily_load(Warehouse(spark, target_dir)[USERS], load_events(spark, source_dir), USER_DATES, day)
+    warehouse = Warehouse(spark, target_dir)
+    return run_daily_load(warehouse[USERS], source_events(warehouse, source_dir), USER_DATES, day)
 
 
 def users_cumulated_backfill(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, start: date = FIRST_DAY, day: date = LATEST_DAY
 ) -> DataFrame:
     """Store every daily snapshot of the users' date lists in one pass over the events."""
-    table = Warehouse(spark, target_dir)[USERS]
-    store_all_dates(table, load_events(spark, source_dir), USER_DATES, start, day)
+    warehouse = Warehouse(spark, target_dir)
+    table = warehouse[USERS]
+    store_all_dates(table, source_events(warehouse, source_dir), USER_DATES, start, day)
     return table.read(days_between(start, day))
 
 
@@ -89,11 +52,19 @@ def users_cumulated_late_restatement(
     An event is late if it had not arrived when ``day`` ended. A new table is first given the
     snapshots from ``start`` to ``day`` as they stood then.
     """
-    events = load_events(spark, source_dir)
-    table = Warehouse(spark, target_dir)[USERS]
+    warehouse = Warehouse(spark, target_dir)
+    table, events = warehouse[USERS], source_events(warehouse, source_dir)
     if not table.exists:
         store_all_dates(table, events.where(received_by(day)), USER_DATES, start, day)
-    return restate_users(table, events.where(~received_by(day)))
+    restated = restate_dates(table, events.where(~received_by(day)), USER_DATES)
+    dates_added = F.expr("size(filter(gained, day -> day <= user_current_date))")
+    return restated.withColumn("dates_added", dates_added).selectExpr(
+        "user_id",
+        "user_current_date",
+        "dates_active",
+        "IF(dates_added = size(dates_active), 'inserted', 'updated') AS change_type",
+        "dates_added",
+    )
 
 
 def user_snapshot_lookup(
@@ -101,18 +72,20 @@ def user_snapshot_lookup(
     source_dir: str,
     target_dir: str | None = None,
     day: date | None = MONTH_END,
+    keys: UserIds | None = None,
     keys_from: str | None = "device_activity_import",
 ) -> DataFrame:
     """Look up the stored state of some users as of one day.
 
-    The users are those of the raw table ``keys_from``. None for that gives all users, and None for
-    ``day`` all stored days. A new table is first given the snapshots of the day and its two neighbours.
+    The users are ``keys``, or else those of the raw table ``keys_from``. None for both gives all users, and
+    None for ``day`` all stored days. A new table is first given the snapshots of the day and its two neighbours.
     """
-    table = Warehouse(spark, target_dir)[USERS]
+    warehouse = Warehouse(spark, target_dir)
+    table = warehouse[USERS]
     if not table.exists:
         middle = day or MONTH_END
-        store_all_dates(table, load_events(spark, source_dir), USER_DATES, middle - DAY, middle + DAY)
-    wanted = load_table(spark, source_dir, keys_from) if keys_from else None
+        store_all_dates(table, source_events(warehouse, source_dir), USER_DATES, middle - DAY, middle + DAY)
+    wanted = given_users(spark, source_dir, keys, keys_from)
     return snapshot_lookup(table.read(), "user_id", "user_current_date", at=day, keys=wanted)
 
 

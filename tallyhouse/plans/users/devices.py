@@ -1,9 +1,10 @@
 """The users' activity maps: one row per user, from each browser to the dates it was used."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.containers import sorted_entries
@@ -11,26 +12,30 @@ from tallyhouse.operators.activity_maps import (
     ACTIVITY_MAP,
     activity_rows,
     activity_vector,
+    browser_days,
     build_activity_map,
     category_bitmap,
+    changed_maps,
     collect_activity_map,
+    compare_activity_maps,
     first_event_per_day,
     merge_activity_map,
 )
-from tallyhouse.operators.quality import table_diff
+from tallyhouse.operators.quality import count_overlap, table_diff
 from tallyhouse.periods import MONTH_END, MONTH_START
-from tallyhouse.plans.common import IntegrityError, audit, received_by
+from tallyhouse.plans.amendments import source_events, source_table, without_erased
+from tallyhouse.plans.common import IntegrityError, UserIds, audit, given_users, received_by
 from tallyhouse.plans.model import USER_DEVICES, USER_DEVICES_QUARANTINE
-from tallyhouse.session import fresh_folder, side_by_side
+from tallyhouse.session import fresh_folder, materialize, side_by_side
 from tallyhouse.sources.json_maps import parse_activity_json, read_json_lines, write_json_lines
 from tallyhouse.sources.raw import load_events, load_table
 from tallyhouse.sources.tables import Table, Warehouse
 
+log = logging.getLogger(__name__)
+
 # First and last day of a batch, both included. None leaves that end open.
 DateRange = tuple[date | None, date | None]
 
-DEFAULT_BATCHES = ((date(2023, 1, 1), date(2023, 1, 5)), (date(2023, 1, 5), None), (None, date(2023, 1, 1)))
-
 
 def activity_maps(spark: SparkSession, source_dir: str, target_dir: str | None) -> DataFrame:
     """The maps: read from the warehouse in ``target_dir``, or else derived from the events."""
@@ -39,15 +44,37 @@ def activity_maps(spark: SparkSession, source_dir: str, target_dir: str | None)
     return build_activity_map(load_events(spark, source_dir), load_table(spark, source_dir, "devices"))
 
 
-def merge_event_batch(
-    table: Table, events: DataFrame, devices: DataFrame, first: date | None, last: date | None
-) -> None:
-    """Merge the events of a range of days into the stored maps."""
-    if first:
-        events = events.where(F.col("event_date") >= first)
-    if last:
-        events = events.where(F.col("event_date") <= last)
-    table.merge(lambda stored: merge_activity_map(stored, build_activity_map(events, devices)))
+def merge_maps(table: Table, maps: DataFrame, notes: Mapping | None = None) -> None:
+    """Merge a batch of maps into the stored ones, rewriting only the files in which a map changes."""
+    if not table.exists:
+        table.write(maps, notes=notes)
+        return
+    changed = materialize(changed_maps(table.read(), maps))
+    table.replace(changed.select("user_id"), changed, notes=notes)
+
+
+def in_batches(batches: Sequence[DateRange]) -> Column:
+    """Whether ``event_date`` lies in one of the ranges."""
+    ranges = [f"event_date BETWEEN DATE '{first or date.min}' AND DATE '{last or date.max}'" for first, last in batches]
+    return F.expr(" OR ".join(["false", *ranges]))
+
+
+def verify_maps(table: Table, events: DataFrame, devices: DataFrame, batches: Sequence[DateRange]) -> None:
+    """Compare the stored maps with the log in both directions, for the days and users of some batches.
+
+    A missing day or a repeated user is an error. A day that only the table has may stem from an import,
+    so it is reported in the log and in the table's notes under ``verified``.
+    """
+    recomputed = browser_days(events.where(in_batches(batches)), devices)
+    stored = table.read().join(events.where(in_batches(batches)).select("user_id").distinct(), "user_id", "left_semi")
+    stored_days = activity_rows(stored).selectExpr("user_id", "browser_type", "explode(dates_active) AS event_date")
+    compared = count_overlap(stored_days.where(in_batches(batches)), recomputed)
+    _, (_, unlogged, missing) = side_by_side(table.spark, [lambda: audit(table, rows=stored), compared.first])
+    table.annotate({"verified": {"stored_only": unlogged, "recomputed_only": missing}})
+    if missing:
+        raise IntegrityError(f"the maps differ from the event log: {missing} days are missing from {table.spec.name}")
+    if unlogged:
+        log.warning("%s has %d days that the event log lacks", table.spec.name, unlogged)
 
 
 def map_differences(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
@@ -61,36 +88,57 @@ def user_devices_upsert(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    batches: Sequence[DateRange] = DEFAULT_BATCHES,
+    batches: Sequence[DateRange] = ((None, None),),
     verify: bool = True,
 ) -> DataFrame:
     """Keep the browser maps current by merging batches of events, which may overlap, into the stored table.
 
-    With ``verify``, the table must then equal a fresh build from the whole event log; switch that
-    off when the batches so far do not cover the log. Returns one row per user and browser.
+    With ``verify``, the days and users of the batches are then compared with the event log. Returns one
+    row per user and browser.
     """
-    events, devices = load_events(spark, source_dir), load_table(spark, source_dir, "devices")
-    table = Warehouse(spark, target_dir)[USER_DEVICES]
-    for first, last in batches:
-        merge_event_batch(table, events, devices, first, last)
-    table.reclaim()
-    audit(table)
-    if verify and (differing := map_differences(table.read(), build_activity_map(events, devices)).count()):
-        raise IntegrityError(f"{differing} maps differ between {USER_DEVICES.name} and the event log")
+    warehouse = Warehouse(spark, target_dir)
+    table = warehouse[USER_DEVICES]
+    events, devices = source_events(warehouse, source_dir), source_table(warehouse, source_dir, "devices")
+    for batch in batches:
+        merge_maps(table, build_activity_map(events.where(in_batches([batch])), devices))
+    warehouse.tidy()
+    if verify:
+        verify_maps(table, events, devices, batches)
     return activity_rows(table.read())
 
 
+def _stored_maps(warehouse: Warehouse, source_dir: str) -> Table:
+    """The table of maps. A new one is first built from the whole log."""
+    table = warehouse[USER_DEVICES]
+    if not table.exists:
+        events, devices = source_events(warehouse, source_dir), source_table(warehouse, source_dir, "devices")
+        table.write(build_activity_map(events, devices))
+    return table
+
+
+def user_devices_lookup(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    keys: UserIds | None = None,
+    keys_from: str = "device_activity_import",
+) -> DataFrame:
+    """Look up the stored maps of the users ``keys``, or else of those in the raw table ``keys_from``.
+
+    Users without a map give no row. A new table is first built from the whole log.
+    """
+    maps = _stored_maps(Warehouse(spark, target_dir), source_dir).read()
+    return maps.join(given_users(spark, source_dir, keys, keys_from), "user_id", "left_semi")
+
+
 def user_devices_import_merge(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Parse the maps that an earlier tracker exported as JSON, and deep-merge them into the stored ones.
 
     A row with any fault goes to a quarantine whole. Returns one row per user and browser.
     """
     warehouse = Warehouse(spark, target_dir)
-    table, quarantine = warehouse[USER_DEVICES], warehouse[USER_DEVICES_QUARANTINE]
-    if not table.exists:
-        table.write(activity_maps(spark, source_dir, None))
-
-    imported = load_table(spark, source_dir, "device_activity_import")
+    table, quarantine = _stored_maps(warehouse, source_dir), warehouse[USER_DEVICES_QUARANTINE]
+    imported = without_erased(warehouse, load_table(spark, source_dir, "device_activity_import"))
     entries = parse_activity_json(F.col(ACTIVITY_MAP))
     reason = F.when(F.col("user_id").isNull(), "null_user").when(entries.isNull(), "unreadable_map")
     days = (
@@ -124,13 +172,13 @@ def user_devices_reconcile(
 
     Without a warehouse, the stored side is what a load at the end of that day would have held.
     """
+    dated, timely = F.col("event_date") <= day, received_by(day)
+    if target_dir:
+        warehouse = Warehouse(spark, target_dir)
+        events, devices = source_events(warehouse, source_dir), source_table(warehouse, source_dir, "devices")
+        return map_differences(warehouse[USER_DEVICES].require(), build_activity_map(events.where(dated), devices))
     events, devices = load_events(spark, source_dir), load_table(spark, source_dir, "devices")
-    stored = (
-        activity_maps(spark, source_dir, target_dir)
-        if target_dir
-        else build_activity_map(events.where(received_by(day)), devices)
-    )
-    return map_differences(stored, build_activity_map(events.where(F.col("event_date") <= day), devices))
+    return compare_activity_maps(events, devices, {"stored_only": timely, "recomputed_only": dated})
 
 
 def user_devices_datelist_int(

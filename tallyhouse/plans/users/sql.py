@@ -126,6 +126,8 @@ USER_DEVICES_JSON_EXPORT = (
     f"SELECT user_id, map_from_entries(entries) AS device_activity_datelist FROM {_map_entries('true')}"
 )
 
+USER_DEVICES_LOOKUP = f"SELECT * FROM ({USER_DEVICES_JSON_EXPORT}) SEMI JOIN device_activity_import USING (user_id)"
+
 USER_DEVICES_RECONCILE = f"""
 WITH kept AS {_map_entries(_TIMELY)}, recomputed AS {_map_entries("day <= DATE '2023-01-31'")}
 SELECT user_id, 'stored_only' AS side, entries FROM (FROM kept EXCEPT FROM recomputed)

@@ -13,18 +13,20 @@ from tallyhouse.operators.date_lists import HOST_DATES, USER_DATES
 from tallyhouse.periods import LATEST_DAY, LATEST_YEAR
 from tallyhouse.plans.actors.dimension import store_all_actors
 from tallyhouse.plans.actors.history import history_of
-from tallyhouse.plans.common import audit
+from tallyhouse.plans.amendments import source_events, source_table
+from tallyhouse.plans.common import audit, loaded_through, progress_note
 from tallyhouse.plans.daily import seed_dates
 from tallyhouse.plans.games.fact import report_repeated_keys, store_game_fact
 from tallyhouse.plans.hosts.reduced import store_all_months
 from tallyhouse.plans.model import ACTORS, ACTORS_HISTORY, GAME_FACT, HOST_MONTHS, HOSTS, USER_DEVICES, USERS
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.raw import check_sources, load_events, load_table
+from tallyhouse.sources.raw import check_sources
 from tallyhouse.sources.tables import Table, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
 _BUILT_FOR = "built_for"
+_SNAPSHOT_TABLES = (ACTORS, ACTORS_HISTORY, USERS, HOSTS)
 
 
 class BuildError(RuntimeError):
@@ -37,10 +39,8 @@ class BuildError(RuntimeError):
 
 def _jobs(warehouse: Warehouse, source_dir: str, year: int, day: date) -> list[tuple[TableSpec, Callable]]:
     """Each table and the job that fills it, in dependency order: the history is read off the stored actors."""
-    films, details, games, devices = (
-        load_table(warehouse.spark, source_dir, name) for name in ("actor_films", "game_details", "games", "devices")
-    )
-    events = load_events(warehouse.spark, source_dir).where(F.col("event_date") <= day)
+    films, devices = (source_table(warehouse, source_dir, name) for name in ("actor_films", "devices"))
+    events = source_events(warehouse, source_dir).where(F.col("event_date") <= day)
 
     def history(table: Table) -> None:
         table.write_snapshot(history_of(warehouse[ACTORS].read().where(F.col("current_year") <= year), year), year)
@@ -48,29 +48,42 @@ def _jobs(warehouse: Warehouse, source_dir: str, year: int, day: date) -> list[t
     return [
         (ACTORS, lambda table: store_all_actors(table, films, year)),
         (ACTORS_HISTORY, history),
-        (GAME_FACT, lambda _: store_game_fact(warehouse, details, games)),
+        (GAME_FACT, lambda _: store_game_fact(warehouse, source_dir)),
         (USERS, lambda table: seed_dates(table, events, USER_DATES, day)),
         (HOSTS, lambda table: seed_dates(table, events, HOST_DATES, day)),
-        (USER_DEVICES, lambda table: table.write(build_activity_map(events, devices))),
+        (USER_DEVICES, lambda table: table.write(build_activity_map(events, devices), notes=progress_note(day))),
         (HOST_MONTHS, lambda table: store_all_months(table, events, day)),
     ]
 
 
+def latest_rows(table: Table) -> DataFrame:
+    """The latest snapshot of a table that has snapshots, and all rows of any other."""
+    return table.read(table.periods[-1:] if table.spec in _SNAPSHOT_TABLES else None)
+
+
+def _refuse_going_back(table: Table, year: int, day: date) -> None:
+    latest = max(table.periods, default=None) if table.spec in _SNAPSHOT_TABLES else loaded_through(table)
+    if latest and latest > (day if isinstance(latest, date) else year):
+        raise ValueError(f"{table.spec.name} is already loaded through {latest}; build earlier states in a new folder")
+
+
 def build_tables(warehouse: Warehouse, source_dir: str, year: int, day: date) -> list[Table]:
     """Check the sources, fill the tables that are not finished for this year and day, and return all seven."""
     check_sources(warehouse.spark, source_dir, ["actor_films", "game_details", "games", "web_events", "devices"])
     jobs = _jobs(warehouse, source_dir, year, day)
+    for spec, _ in jobs:
+        _refuse_going_back(warehouse[spec], year, day)
     build = f"{year}/{day}"
     for spec, fill in jobs:
         table = warehouse[spec]
-        if table.notes.get(_BUILT_FOR) == build:
+        if table.notes.get(_BUILT_FOR) == [build, table.revision]:
             log.info("%s is already built for %s", spec.name, build)
             continue
         try:
             fill(table)
         except Exception as error:
             raise BuildError(spec.name) from error
-        table.annotate({_BUILT_FOR: build})
+        table.annotate({_BUILT_FOR: [build, table.revision]})
         log.info("built %s", spec.name)
     return [warehouse[spec] for spec, _ in jobs]
 
@@ -81,17 +94,16 @@ def warehouse_build(
     """Build and audit all seven warehouse tables for a load year and a day.
 
     The sources' schemas are checked before anything is written. The build stops at the first job
-    that fails; started again, it skips the tables that are finished for this year and day. Returns
-    each table's number of rows, counting only the latest snapshot where it has snapshots.
+    that fails; started again, it skips the tables that it finished for this year and day and that no
+    load has changed since. It refuses a warehouse that is loaded further. Returns each table's number
+    of rows, counting only the latest snapshot where it has snapshots.
     """
     warehouse = Warehouse(spark, target_dir)
     tables = build_tables(warehouse, source_dir, year, day)
-    latest = {ACTORS.name: [year], ACTORS_HISTORY.name: [year], USERS.name: [day], HOSTS.name: [day]}
-    audits = [partial(audit, table, latest.get(table.spec.name)) for table in tables]
+    audits = [partial(audit, table, rows=latest_rows(table)) for table in tables]
     side_by_side(spark, [partial(report_repeated_keys, warehouse), *audits])
 
     def row_count(table: Table) -> DataFrame:
-        name = table.spec.name
-        return table.read(latest.get(name)).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        return latest_rows(table).agg(F.lit(table.spec.name).alias("table_name"), F.count("*").alias("row_count"))
 
     return reduce(DataFrame.union, map(row_count, tables))

@@ -1,6 +1,6 @@
-"""Running the three daily loads for every day that they have missed."""
+"""Running the daily loads for every day that they have missed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -9,24 +9,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import total
+from tallyhouse.operators.activity_maps import activity_rows, build_activity_map
 from tallyhouse.operators.date_lists import HOST_DATES, USER_DATES, DateList
-from tallyhouse.operators.reduced import expand_days
+from tallyhouse.operators.reduced import METRIC_ARRAYS, expand_days
 from tallyhouse.periods import DAY, days_between, month_of
-from tallyhouse.plans.common import calendar
-from tallyhouse.plans.daily import load_dates_day, seed_dates
-from tallyhouse.plans.hosts.reduced import host_days, load_reduced_day, loaded_through, store_all_months
-from tallyhouse.plans.model import HOST_MONTHS, HOSTS, USERS
+from tallyhouse.plans.amendments import source_events, source_table
+from tallyhouse.plans.common import audit, calendar, loaded_through, progress_note
+from tallyhouse.plans.daily import load_dates_day, restate_dates, seed_dates
+from tallyhouse.plans.hosts.reduced import (
+    check_array_lengths,
+    host_days,
+    load_reduced_day,
+    restate_months,
+    store_all_months,
+)
+from tallyhouse.plans.model import HOST_MONTHS, HOSTS, USER_DEVICES, USERS
+from tallyhouse.plans.users.devices import merge_maps
 from tallyhouse.session import materialize, side_by_side, temporary_stages
-from tallyhouse.sources.raw import load_events
 from tallyhouse.sources.tables import MissingSnapshotError, Table, TableSpec, Warehouse
 
+# The day on which a hit is loaded: its own, or else the day it arrived if that is later.
+ON_ITS_DAY = "event_date"
+ON_ARRIVAL = "IF(event_date IS NULL, NULL, greatest(event_date, date(received_at)))"
+
 
 @dataclass(frozen=True)
 class _DailyLoad:
+    """How a table starts, takes a day's hits, and first takes those of them that belong to earlier days."""
+
     spec: TableSpec
     seed: Callable[[Table, DataFrame, date], None]
     step: Callable[[Table, DataFrame, date], None]
     last_finished: Callable[[Table], date | None]
+    restate: Callable[[Table, DataFrame, DataFrame], object] | None = None
 
 
 def _date_list_load(spec: TableSpec, layout: DateList) -> _DailyLoad:
@@ -35,32 +50,43 @@ def _date_list_load(spec: TableSpec, layout: DateList) -> _DailyLoad:
         seed=lambda table, events, day: seed_dates(table, events, layout, day),
         step=lambda table, events, day: load_dates_day(table, events, layout, day),
         last_finished=lambda table: max(table.periods, default=None),
+        restate=lambda table, _, late_events: restate_dates(table, late_events, layout),
     )
 
 
-_LOADS = (
-    _date_list_load(USERS, USER_DATES),
-    _date_list_load(HOSTS, HOST_DATES),
-    _DailyLoad(
-        HOST_MONTHS,
-        seed=store_all_months,
-        step=lambda table, events, day: load_reduced_day(table, host_days(events), day),
-        last_finished=loaded_through,
-    ),
-)
+def _loads(devices: DataFrame | None) -> list[_DailyLoad]:
+    """The loads of the date lists and the monthly arrays and, given the ``devices``, of the browser maps."""
+
+    def load_maps(table: Table, events: DataFrame, day: date) -> None:
+        merge_maps(table, build_activity_map(events.where(F.col("event_date") <= day), devices), progress_note(day))
+
+    def load_months(table: Table, events: DataFrame, day: date) -> None:
+        load_reduced_day(table, host_days(events), day)
+
+    loads = [
+        _date_list_load(USERS, USER_DATES),
+        _date_list_load(HOSTS, HOST_DATES),
+        _DailyLoad(HOST_MONTHS, store_all_months, load_months, loaded_through, restate_months),
+    ]
+    return loads if devices is None else [*loads, _DailyLoad(USER_DEVICES, load_maps, load_maps, loaded_through)]
 
 
 def catch_up(
-    warehouse: Warehouse, events: DataFrame, through: date, max_steps: int | None = None
+    warehouse: Warehouse,
+    events: DataFrame,
+    through: date,
+    devices: DataFrame | None = None,
+    due: str = ON_ITS_DAY,
+    max_steps: int | None = None,
 ) -> list[tuple[date, str]]:
-    """Load every missing day of the three daily tables, and return the days and tables loaded.
+    """Load every missing day of the daily tables, and return the days and tables loaded.
 
-    A table records a finished day together with its rows, so a run that was stopped at any point
-    resumes at the first unfinished table and day. ``max_steps`` ends the run after that many loads.
-    The tables do not depend on each other and advance side by side.
+    Each day takes the hits that are ``due`` then. A table records a finished day together with its rows,
+    so a run that was stopped at any point resumes at the first unfinished table and day. ``max_steps``
+    ends the run after that many loads. The tables do not depend on each other and advance side by side.
     """
-    missing = []
-    for load in _LOADS:
+    loads, missing = _loads(devices), []
+    for load in loads:
         finished = load.last_finished(warehouse[load.spec])
         if finished is None:
             raise MissingSnapshotError(f"{load.spec.name} has no snapshot to start from")
@@ -68,42 +94,78 @@ def catch_up(
     steps = sorted(missing, key=lambda step: step[0])[:max_steps]
     if not steps:
         return steps
+    hits = events.selectExpr("user_id", "device_id", "host", "event_date", f"{due} AS due")
 
     def advance(load: _DailyLoad, by_day: DataFrame) -> None:
-        for day, table_name in steps:
-            if table_name == load.spec.name:
-                load.step(warehouse[load.spec], by_day, day)
+        table = warehouse[load.spec]
+        for day in (day for day, table_name in steps if table_name == load.spec.name):
+            arrivals = by_day.where(F.col("due") == day)
+            if load.restate and due != ON_ITS_DAY:
+                load.restate(table, hits.where(F.col("due") <= day), arrivals)
+            load.step(table, arrivals, day)
 
     # One pass over the log serves all the steps, each of which then opens the files of its own day.
-    missed = events.where(F.col("event_date").between(steps[0][0], steps[-1][0]))
     with temporary_stages(warehouse.spark):
-        staged = materialize(missed.select("user_id", "host", "event_date"), partition_by="event_date")
-        side_by_side(warehouse.spark, [partial(advance, load, staged) for load in _LOADS])
+        staged = materialize(hits.where(F.col("due").between(steps[0][0], steps[-1][0])), partition_by="due")
+        side_by_side(warehouse.spark, [partial(advance, load, staged) for load in loads])
     return steps
 
 
+def _seed_new_tables(warehouse: Warehouse, loads: Sequence[_DailyLoad], events: DataFrame, day: date) -> None:
+    new = [load for load in loads if load.last_finished(warehouse[load.spec]) is None]
+    side_by_side(warehouse.spark, [partial(load.seed, warehouse[load.spec], events, day) for load in new])
+
+
 def daily_loads_catch_up(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
     start: date = date(2023, 1, 30),
     day: date = date(2023, 2, 2),
-    restart_after: int = 4,
+    max_steps: int | None = None,
 ) -> DataFrame:
     """Run the daily user, host and reduced loads over all missed days, and report each day from ``start``.
 
-    New tables are first loaded through the day before ``start``. After ``restart_after`` loads the run
-    stops and resumes from what the tables have recorded, exactly as it would after a crash.
+    New tables are first loaded through the day before ``start``. Browser maps that a build has loaded
+    through a day advance too. ``max_steps`` ends the run after that many loads; the next run resumes there.
     """
-    events = load_events(spark, source_dir)
     warehouse = Warehouse(spark, target_dir)
-    new = [load for load in _LOADS if not warehouse[load.spec].exists]
-    side_by_side(spark, [partial(load.seed, warehouse[load.spec], events, start - DAY) for load in new])
-    catch_up(warehouse, events, day, max_steps=restart_after)
+    events = source_events(warehouse, source_dir)
+    devices = source_table(warehouse, source_dir, "devices") if loaded_through(warehouse[USER_DEVICES]) else None
+    _seed_new_tables(warehouse, _loads(devices), events, start - DAY)
+    catch_up(warehouse, events, day, devices, max_steps=max_steps)
+    return _daily_totals(warehouse, start, day)
 
-    reopened = Warehouse(spark, warehouse.root)
-    catch_up(reopened, events, day)
-    return _daily_totals(reopened, start, day)
+
+def warehouse_daily_run(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    start: date = date(2023, 1, 31),
+    day: date = date(2023, 2, 2),
+) -> DataFrame:
+    """Advance all four activity tables through a day, taking in each day's arrivals, late ones included.
+
+    After each day the tables equal a fresh build from the hits that were due by then. New tables are
+    first given those due before ``start``. Audits the tables and returns their rows as of ``day``.
+    """
+    warehouse = Warehouse(spark, target_dir)
+    events, devices = source_events(warehouse, source_dir), source_table(warehouse, source_dir, "devices")
+    _seed_new_tables(warehouse, _loads(devices), events.where(F.expr(ON_ARRIVAL) < start), start - DAY)
+    catch_up(warehouse, events, day, devices, ON_ARRIVAL)
+    warehouse.tidy()
+
+    users, hosts, maps, months = (warehouse[spec] for spec in (USERS, HOSTS, USER_DEVICES, HOST_MONTHS))
+    audits = [partial(audit, users, [day]), partial(audit, hosts, [day]), partial(audit, maps), partial(audit, months)]
+    side_by_side(spark, [*audits, partial(check_array_lengths, months.read())])
+    states = {
+        users: users.snapshot(day),
+        hosts: hosts.snapshot(day).withColumnRenamed(HOST_DATES.dates, "dates_active"),
+        maps: activity_rows(maps.read()),
+        months: months.read(),
+    }
+    stacked = _stacked([rows.withColumn("table_name", F.lit(table.spec.name)) for table, rows in states.items()])
+    return stacked.select("table_name", "user_id", "browser_type", *HOST_MONTHS.key, "dates_active", *METRIC_ARRAYS)
 
 
 def _daily_totals(warehouse: Warehouse, start: date, end: date) -> DataFrame:
@@ -120,5 +182,9 @@ def _daily_totals(warehouse: Warehouse, start: date, end: date) -> DataFrame:
         .where(F.col("visit_date").between(start, end))
         .selectExpr("visit_date AS load_date", "hits", "unique_visitors AS host_visitors"),
     ]
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    stacked = _stacked(parts)
     return stacked.groupBy("load_date").agg(*[total(name).alias(name) for name in stacked.columns[1:]])
+
+
+def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

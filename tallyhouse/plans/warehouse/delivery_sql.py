@@ -47,3 +47,19 @@ def readable_rows_sql(table: str) -> str:
         for position, (name, data_type) in enumerate(SOURCE_TABLES[table].items(), 1)
     )
     return f"(SELECT line_id, {values} FROM {line_outcomes_sql(table)} WHERE status = 'loaded')"
+
+
+def corrected_sql(table: str, key: str, condition: str = "true") -> str:
+    """A source table in which the last readable line of each ``key`` that meets ``condition`` replaces its rows."""
+    complete = " AND ".join(f"{column} IS NOT NULL" for column in key.split(", "))
+    return f"""(
+    WITH corrections AS (
+        SELECT * EXCLUDE (line_id) FROM {readable_rows_sql(table)} WHERE {complete} AND {condition}
+        QUALIFY line_id = max(line_id) OVER (PARTITION BY {key}))
+    SELECT * FROM {table} ANTI JOIN corrections USING ({key})
+    UNION ALL BY NAME SELECT * FROM corrections)"""
+
+
+def extended_sql(table: str) -> str:
+    """A source table with its readable lines appended."""
+    return f"(FROM {table} UNION ALL BY NAME SELECT * EXCLUDE (line_id) FROM {readable_rows_sql(table)})"

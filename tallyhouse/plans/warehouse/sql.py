@@ -1,7 +1,8 @@
 """What the warehouse-wide jobs return, stated as plain DuckDB SQL over the raw tables. The tests compare the two."""
 
-from tallyhouse.plans.actors.sql import ACTORS_HISTORY_BACKFILL
-from tallyhouse.plans.warehouse.delivery_sql import line_outcomes_sql, readable_rows_sql
+from tallyhouse.plans.actors.sql import ACTORS_HISTORY_BACKFILL, history_sql
+from tallyhouse.plans.hosts.sql import host_months_sql
+from tallyhouse.plans.warehouse.delivery_sql import corrected_sql, extended_sql, line_outcomes_sql, readable_rows_sql
 from tallyhouse.sources.schemas import SOURCE_TABLES
 
 
@@ -84,3 +85,76 @@ SELECT load_date, count(DISTINCT user_id) AS users,
        count(DISTINCT (host, user_id)) FILTER (day = load_date AND host IS NOT NULL
            AND user_id IS NOT NULL) AS host_visitors
 FROM days LEFT JOIN (SELECT *, event_time::DATE AS day FROM web_events) ON day <= load_date GROUP BY load_date"""
+
+_ARRIVED = "(received_at::DATE > DATE '2023-02-02') IS NOT TRUE"
+
+WAREHOUSE_DAILY_RUN = f"""
+WITH hits AS (SELECT *, event_time::DATE AS day FROM web_events WHERE day <= DATE '2023-02-02' AND {_ARRIVED})
+SELECT table_name, user_id, browser_type, host_name, month_start, dates_active, hit_array, unique_visitors_array FROM (
+    SELECT 'users_cumulated' AS table_name, user_id, list(DISTINCT day ORDER BY day) AS dates_active
+    FROM hits WHERE user_id IS NOT NULL GROUP BY user_id
+    UNION ALL BY NAME
+    SELECT 'hosts_cumulated' AS table_name, host AS host_name, list(DISTINCT day ORDER BY day) AS dates_active
+    FROM hits WHERE host IS NOT NULL GROUP BY host
+    UNION ALL BY NAME
+    SELECT 'user_devices_cumulated' AS table_name, user_id, browser_type,
+           list(DISTINCT day ORDER BY day) AS dates_active
+    FROM hits JOIN devices USING (device_id) WHERE user_id IS NOT NULL AND browser_type IS NOT NULL
+    GROUP BY user_id, browser_type
+    UNION ALL BY NAME
+    SELECT 'host_activity_reduced' AS table_name, * FROM {host_months_sql("DATE '2023-02-02'", _ARRIVED)})"""
+
+WAREHOUSE_APPLY_DELIVERIES = f"""
+WITH all_films AS {corrected_sql("actor_films", "actorid, filmid")},
+hits AS (SELECT *, event_time::DATE AS day FROM {extended_sql("web_events")} WHERE day <= DATE '2023-02-12'),
+lines AS (
+    SELECT player_id, max(pts) AS pts FROM {corrected_sql("game_details", "game_id, team_id, player_id")}
+    JOIN {corrected_sql("games", "game_id", "game_date_est IS NOT NULL")} USING (game_id)
+    WHERE team_id IS NOT NULL AND player_id IS NOT NULL AND game_date_est IS NOT NULL
+    GROUP BY game_id, team_id, player_id)
+SELECT table_name, entity_key, row_count, coalesce(content, 0)::BIGINT AS content_total FROM (
+    SELECT 'actors' AS table_name, actorid AS entity_key, 1 AS row_count, sum(votes) AS content FROM all_films
+    WHERE film_year BETWEEN 1970 AND 1989 GROUP BY actorid
+    UNION ALL
+    SELECT 'actors_history_scd', actorid, count(*), sum(end_date - start_date + 1) FILTER (quality_class = 'star')
+    FROM {history_sql(1989, "all_films")} GROUP BY actorid
+    UNION ALL SELECT 'fct_game_details', player_id::VARCHAR, count(*), sum(pts) FROM lines GROUP BY player_id
+    UNION ALL SELECT 'users_cumulated', user_id::VARCHAR, 1, count(DISTINCT day) FROM hits GROUP BY user_id
+    UNION ALL SELECT 'hosts_cumulated', host, 1, count(DISTINCT day) FROM hits GROUP BY host
+    UNION ALL
+    SELECT 'user_devices_cumulated', user_id::VARCHAR, 1, count(DISTINCT (browser_type, day))
+    FROM hits JOIN {extended_sql("devices")} USING (device_id) WHERE browser_type IS NOT NULL GROUP BY user_id
+    UNION ALL
+    SELECT 'host_activity_reduced', host, count(DISTINCT date_trunc('month', day)),
+           count(*) + count(DISTINCT (user_id, day)) FILTER (user_id IS NOT NULL)
+    FROM hits GROUP BY host)
+WHERE entity_key IS NOT NULL"""
+
+
+def _erasure_of(table: str, key: str, period: str, item: str, hits: str) -> str:
+    """What erasure does to a table whose rows hold the distinct ``item`` values of their hits."""
+    return f"""
+    SELECT '{table}' AS table_name, period_date, count(*) FILTER (kept = 0) AS rows_deleted,
+           count(*) FILTER (kept > 0) AS rows_left, count(*) FILTER (kept > 0 AND kept < held) AS rows_changed,
+           sum(kept)::BIGINT AS total_left
+    FROM (SELECT {period} AS period_date, count(DISTINCT {item}) AS held,
+                 count(DISTINCT {item}) FILTER (NOT erased) AS kept
+          FROM {hits} WHERE {key} IS NOT NULL GROUP BY {key}, period_date)
+    GROUP BY period_date"""
+
+
+_ERASURES = (
+    _erasure_of("users_cumulated", "user_id", "snapshot", "day", "hits JOIN january ON day <= snapshot"),
+    _erasure_of("hosts_cumulated", "host", "snapshot", "day", "hits JOIN january ON day <= snapshot"),
+    _erasure_of("user_devices_cumulated", "user_id", "DATE '2023-01-31'", "(browser_type, day)", "browser_hits"),
+    _erasure_of("host_activity_reduced", "host", "date_trunc('month', day)::DATE", "hit", "hits"),
+)
+
+WAREHOUSE_USER_ERASURE = f"""
+WITH hits AS (
+    SELECT *, event_time::DATE AS day, row_number() OVER () AS hit,
+           (user_id IN (SELECT user_id FROM device_activity_import)) IS TRUE AS erased
+    FROM web_events WHERE day <= DATE '2023-01-31'),
+browser_hits AS (FROM hits JOIN devices USING (device_id) WHERE browser_type IS NOT NULL),
+january AS (SELECT DATE '2023-01-01' + i::INT AS snapshot FROM range(31) t(i))
+{" UNION ALL ".join(_ERASURES)}"""

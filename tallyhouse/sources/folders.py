@@ -28,6 +28,10 @@ class Folder:
         """The bytes in a file or under a folder."""
         return self._files.getContentSummary(self._at(name)).getLength()
 
+    def modified(self, name: str) -> int:
+        """When a file was last written, in milliseconds."""
+        return self._files.getFileStatus(self._at(name)).getModificationTime()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._at(name))

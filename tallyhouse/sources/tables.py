@@ -2,8 +2,8 @@
 
 Parquet has no MERGE, and overwriting a folder that a job is reading loses the data. So a load never
 touches existing files: Spark writes it to a new ``load=...`` folder, and then one small JSON file
-under ``_versions`` names the folders that make up the table. Until that file exists, readers see
-the previous version. A table has one writer at a time.
+under ``_versions`` names the folders that make up the table, or the files of a folder that is only
+partly in use. Until that list exists, readers see the previous version. A table has one writer at a time.
 """
 
 import json
@@ -15,6 +15,7 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.session import fresh_folder
 from tallyhouse.sources.buckets import BUCKET_BYTES, bucket_count, read_bucketed, write_bucketed
@@ -87,6 +88,11 @@ class Table:
         """What loads have recorded about their progress, in the same step as their rows."""
         return dict(self._state["notes"])
 
+    @property
+    def revision(self) -> int:
+        """A number that changes whenever rows are written, but not with the notes."""
+        return self._state.get("revision", 0)
+
     @property
     def periods(self) -> list[Period]:
         """The periods that are loaded, even if they have no rows, oldest first."""
@@ -127,14 +133,20 @@ class Table:
             raise ValueError(f"rows for {self.spec.name} lie outside the periods being replaced: {sorted(strays)}")
         self._commit(self._state["folders"] | emptied | staged, notes)
 
-    def advance(self, previous: Period, period: Period, step: Callable[[DataFrame], DataFrame]) -> None:
+    def advance(
+        self,
+        previous: Period,
+        period: Period,
+        step: Callable[[DataFrame], DataFrame],
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
         """Store ``step`` of the snapshot of ``previous``, which must exist, as the snapshot of ``period``.
 
         ``step`` must end in a join on ``bucket_by``. Once snapshots are large they are stored in
         buckets, and from then on only the new data is shuffled, never the accumulated state.
         """
         self._check_loaded(previous)
-        self._cumulate(_label(previous), _label(period), step, None)
+        self._cumulate(_label(previous), _label(period), step, notes)
 
     def merge(self, step: Callable[[DataFrame], DataFrame], notes: Mapping[str, Any] | None = None) -> None:
         """As ``advance``, for a table without periods: replace its rows with ``step`` of them."""
@@ -142,14 +154,37 @@ class Table:
 
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Add ``rows`` without rewriting any stored ones."""
+        self._add(self._state["folders"], rows, notes)
+
+    def replace(
+        self,
+        keys: DataFrame,
+        rows: DataFrame | None = None,
+        within: Iterable[Period] | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Delete the rows that equal one of ``keys`` in its columns, and add ``rows``.
+
+        Only the files that hold such a row are rewritten. To find them, just those columns are read, and
+        only in the periods ``within`` if they are given. ``keys`` is read twice.
+        """
+        located = self.read(within).select(*keys.columns, F.input_file_name().alias("_file"))
+        name = F.substring_index("_file", "/", -3 if self.spec.period else -2)
+        touched = {file for (file,) in located.join(keys, keys.columns, "left_semi").select(name).distinct().collect()}
+        split = set(map(_folder_of, touched))
+
+        def untouched(part: str) -> list[str]:
+            return [file for file in (self._files_in(part) if part in split else [part]) if file not in touched]
+
         stored = self._state["folders"]
-        staged = self._stage(rows, several_periods=True)
-        self._commit(stored | {label: stored.get(label, []) + new for label, new in staged.items()}, notes)
+        kept = {label: [file for part in parts for file in untouched(part)] for label, parts in stored.items()}
+        survivors = self._scan(sorted(touched)).join(keys, keys.columns, "left_anti")
+        self._add(kept, survivors if rows is None else survivors.unionByName(_conform(rows, self.spec.columns)), notes)
 
     def compact(self, max_folders: int = _MAX_FOLDERS, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Rewrite the periods that appends have split into too many folders, through ``combine`` if given."""
         stored = self._state["folders"]
-        if scattered := [label for label, folders in stored.items() if len(folders) > max_folders]:
+        if scattered := [label for label, parts in stored.items() if len(set(map(_folder_of, parts))) > max_folders]:
             rows = self._read(scattered)
             self._commit(stored | self._stage(combine(rows) if combine else rows, several_periods=True), None)
 
@@ -170,18 +205,31 @@ class Table:
 
         Nothing else is ever removed; ``unused_folders`` lists what earlier runs left behind.
         """
-        for folder in self._written_here - self._used_folders():
+        for folder in self._written_here - set(map(_folder_of, self._used_parts())):
             self._folder.remove(folder)
             self._written_here.discard(folder)
 
     def unused_folders(self) -> list[str]:
-        """The paths that hold replaced, dropped or unfinished loads, for the owner of the storage to clear."""
+        """The paths that hold replaced, dropped or unfinished loads, for the owner of the storage to clear.
+
+        Of a folder that is still partly in use, the replaced files are listed.
+        """
         loads = [name for name in self._folder.names("") if name.startswith("load=")]
         found = {folder for load in loads for (folder,) in self._folders_of(load).values()}
-        return [f"{self._folder.path}/{folder}" for folder in sorted(found - self._used_folders())]
+        used = self._used_parts()
+        partly_used = set(map(_folder_of, used)) - used
+        found = (found - partly_used).union(*map(self._files_in, partly_used))
+        return [f"{self._folder.path}/{part}" for part in sorted(found - used)]
+
+    def _used_parts(self) -> set[str]:
+        return {part for parts in self._state["folders"].values() for part in parts}
+
+    def _files_in(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._folder.names(folder)]
 
-    def _used_folders(self) -> set[str]:
-        return {folder for folders in self._state["folders"].values() for folder in folders}
+    def _add(self, kept: dict[str, list[str]], rows: DataFrame, notes: Mapping[str, Any] | None) -> None:
+        staged = self._stage(rows, several_periods=True)
+        self._commit(kept | {label: kept.get(label, []) + new for label, new in staged.items()}, notes)
 
     def _check_loaded(self, period: Period) -> None:
         if _label(period) not in self._state["folders"]:
@@ -189,7 +237,10 @@ class Table:
 
     def _read(self, labels: Iterable[str]) -> DataFrame:
         stored = self._state["folders"]
-        paths = [f"{self._folder.path}/{folder}" for label in labels for folder in stored.get(label, [])]
+        return self._scan([part for label in labels for part in stored.get(label, [])])
+
+    def _scan(self, parts: list[str]) -> DataFrame:
+        paths = [f"{self._folder.path}/{part}" for part in parts]
         if not paths:
             nulls = [f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in self.spec.columns.items()]
             return self.spark.range(1).selectExpr(*nulls).limit(0)
@@ -201,7 +252,7 @@ class Table:
     ) -> None:
         spec, stored = self.spec, self._state["folders"].get(source, [])
         in_files = {name: data_type for name, data_type in spec.columns.items() if name != spec.period}
-        had = _buckets_in(stored[0]) if len(stored) == 1 else 0
+        had = _buckets_in(stored[0]) if len(stored) == 1 and stored[0] == _folder_of(stored[0]) else 0
         if had:
             state = read_bucketed(self.spark, f"{self._folder.path}/{stored[0]}", in_files, spec.bucket_by, had)
         else:
@@ -245,6 +296,8 @@ class Table:
     def _commit(self, folders: dict[str, list[str]], notes: Mapping[str, Any] | None) -> None:
         version = self._state["version"] + 1
         state = self._state | {"version": version, "folders": folders, "notes": self.notes | dict(notes or {})}
+        if folders != self._state["folders"]:
+            state["revision"] = version
         self._folder.create_text(f"_versions/{version:08d}.json", json.dumps(state, indent=1))
         self._state = state
 
@@ -260,7 +313,8 @@ class Warehouse:
 
     def __getitem__(self, spec: TableSpec) -> Table:
         if spec.name not in self._tables:
-            self._tables[spec.name] = Table(self.spark, f"{self.root}/{spec.name}", spec, self._bucket_bytes)
+            # Jobs that run side by side may open a table at the same moment, and must get the same object.
+            self._tables.setdefault(spec.name, Table(self.spark, f"{self.root}/{spec.name}", spec, self._bucket_bytes))
         return self._tables[spec.name]
 
     def tidy(self) -> None:
@@ -279,6 +333,10 @@ def _conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*[f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in columns.items()])
 
 
+def _folder_of(part: str) -> str:
+    return part.rpartition("/")[0] if part.endswith(".parquet") else part
+
+
 def _buckets_in(folder: str) -> int:
     found = re.search(r"-(\d+)buckets", folder)
     return int(found[1]) if found else 0

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.activity_maps import activity_rows, build_activity_map, merge_activity_map
+from tallyhouse.operators.activity_maps import activity_rows, build_activity_map
 from tallyhouse.operators.date_lists import USER_DATES, active_days, collect_dates, unite_dates
 from tallyhouse.periods import MONTH_DAYS, WEEK_DAYS
+from tallyhouse.plans.amendments import source_table
 from tallyhouse.plans.model import USER_DATE_LOG, USER_DEVICES
-from tallyhouse.sources.raw import load_table, with_event_date
+from tallyhouse.plans.users.devices import merge_maps
+from tallyhouse.sources.raw import with_event_date
 from tallyhouse.sources.tables import Warehouse
-from tallyhouse.streaming.runner import REPLAY_BATCHES, Batch, replay_table, start_stream
+from tallyhouse.streaming.runner import BATCH_BYTES, Batch, source_stream, start_stream
 
 
 def stream_activity_map(
@@ -21,8 +23,7 @@ def stream_activity_map(
 
     def merge(batch: Batch) -> None:
         if batch.is_new_to(table):
-            delta = build_activity_map(batch.rows, devices)
-            table.merge(lambda stored: merge_activity_map(stored, delta), batch.receipt)
+            merge_maps(table, build_activity_map(batch.rows, devices), batch.receipt)
 
     return start_stream(
         with_event_date(events).select("user_id", "device_id", "event_date"), warehouse, table.spec.name, merge, every
@@ -60,19 +61,28 @@ def current_user_flags(warehouse: Warehouse) -> DataFrame:
 
 
 def stream_user_devices(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the events that are new into the users' browser maps, and return one row per user and browser."""
     warehouse = Warehouse(spark, target_dir)
-    events = replay_table(warehouse, source_dir, "web_events", batches)
-    stream_activity_map(events, load_table(spark, source_dir, "devices"), warehouse).awaitTermination()
+    events = source_stream(warehouse, USER_DEVICES, source_dir, "web_events", inbox, batch_bytes)
+    stream_activity_map(events, source_table(warehouse, source_dir, "devices"), warehouse).awaitTermination()
     return activity_rows(warehouse[USER_DEVICES].read())
 
 
 def stream_user_date_lists(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the events that are new into the users' date lists, and return the lists with their flags."""
     warehouse = Warehouse(spark, target_dir)
-    stream_date_lists(replay_table(warehouse, source_dir, "web_events", batches), warehouse).awaitTermination()
+    events = source_stream(warehouse, USER_DATE_LOG, source_dir, "web_events", inbox, batch_bytes)
+    stream_date_lists(events, warehouse).awaitTermination()
     return current_user_flags(warehouse)

@@ -1,16 +1,16 @@
 """A stream of box-score lines into the game fact."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.facts import dedupe_rows
+from tallyhouse.plans.amendments import source_table
 from tallyhouse.plans.common import distinct_periods
 from tallyhouse.plans.games.fact import ANALYST_COLUMNS, COPIED_FROM_LINE, fact_rows, unloadable_lines
 from tallyhouse.plans.model import GAME_FACT, GAME_FACT_QUARANTINE
 from tallyhouse.session import materialize, side_by_side
-from tallyhouse.sources.raw import load_table
 from tallyhouse.sources.tables import Warehouse
-from tallyhouse.streaming.runner import REPLAY_BATCHES, Batch, replay_table, start_stream
+from tallyhouse.streaming.runner import BATCH_BYTES, Batch, refuse_batch_filled, source_stream, start_stream
 
 # The order in which raw lines are ranked, in terms of the fact's columns.
 _REVISION_RANKING = tuple(name for name in dict.fromkeys(["m_pts", *COPIED_FROM_LINE]) if name not in GAME_FACT.key)
@@ -19,23 +19,23 @@ _REVISION_RANKING = tuple(name for name in dict.fromkeys(["m_pts", *COPIED_FROM_
 def stream_box_scores(
     details: DataFrame, games: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Start upserting a stream of lines into the fact, rewriting only the seasons that a batch touches.
+    """Start upserting a stream of lines into the fact. Only files in which a stored row loses are rewritten.
 
     A line replaces the stored one if it ranks higher, so the fact ends as a batch load would build it.
     """
     table, quarantine = warehouse[GAME_FACT], warehouse[GAME_FACT_QUARANTINE]
-    key = list(GAME_FACT.key)
+    refuse_batch_filled(quarantine)
+    key, rank = list(GAME_FACT.key), F.struct(*_REVISION_RANKING)
 
     def upsert(batch: Batch) -> None:
         def store_lines() -> None:
             if batch.is_new_to(table):
                 incoming = materialize(fact_rows(batch.rows, games))
                 seasons = distinct_periods(incoming, "dim_season")
-                stored = table.read(seasons)
-                challenged = stored.join(incoming.select(key), key, "left_semi")
-                winners = dedupe_rows(challenged.unionByName(incoming), key, _REVISION_RANKING)
-                untouched = stored.join(incoming.select(key), key, "left_anti")
-                table.write(untouched.unionByName(winners), seasons, batch.receipt)
+                challenged = table.read(seasons).join(incoming.select(key), key, "left_semi")
+                contests = incoming.join(challenged.select(*key, rank.alias("stored")), key, "left")
+                winners = materialize(contests.where(F.isnull("stored") | (rank > F.col("stored"))).drop("stored"))
+                table.replace(winners.select(key), winners, seasons, batch.receipt)
 
         left_out = unloadable_lines(batch.rows, games)
         side_by_side(warehouse.spark, [store_lines, lambda: batch.append_once(quarantine, left_out)])
@@ -44,10 +44,14 @@ def stream_box_scores(
 
 
 def stream_game_fact(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the box-score lines that are new, with their copies and revisions, into the game fact."""
     warehouse = Warehouse(spark, target_dir)
-    details = replay_table(warehouse, source_dir, "game_details", batches)
-    stream_box_scores(details, load_table(spark, source_dir, "games"), warehouse).awaitTermination()
+    details = source_stream(warehouse, GAME_FACT, source_dir, "game_details", inbox, batch_bytes)
+    stream_box_scores(details, source_table(warehouse, source_dir, "games"), warehouse).awaitTermination()
     return warehouse[GAME_FACT].read().selectExpr("game_id", *ANALYST_COLUMNS)

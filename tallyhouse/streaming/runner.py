@@ -7,21 +7,20 @@ Spark repeats the last batch after a stop. Each table therefore stores a *receip
 a batch, and a batch is applied only to the tables that have no receipt for it yet.
 """
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.plans.amendments import without_erased
+from tallyhouse.plans.model import ERASED_USERS
 from tallyhouse.session import temporary_stages
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.raw import load_table
 from tallyhouse.sources.schemas import RAW_TABLES, ddl
-from tallyhouse.sources.tables import Table, Warehouse
+from tallyhouse.sources.tables import Table, TableSpec, Warehouse
 
-REPLAY_BATCHES = 3
+BATCH_BYTES = 64 * 1024**3
 
 _RECEIPT = "stream "
 
@@ -49,15 +48,20 @@ class Batch:
             table.append(rows, self.receipt)
 
 
-def has_receipts(table: Table) -> bool:
-    """Whether any stream has written to ``table``."""
-    return any(note.startswith(_RECEIPT) for note in table.notes)
+class SourceChangedError(ValueError):
+    """A stream's saved progress belongs to another source, so resuming could skip or repeat rows."""
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream with the declared schema of a raw table."""
+def refuse_batch_filled(table: Table) -> None:
+    """Raise if only batch loads have written to ``table``: a stream could not tell which of its rows they took."""
+    if table.exists and not any(note.startswith(_RECEIPT) for note in table.notes):
+        raise ValueError(f"{table.spec.name} was filled by batch loads, and a stream would count their rows again")
+
+
+def read_stream(spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files that arrive in ``folder``, with the schema of a raw table. A batch is made of whole files."""
     reader = spark.readStream.schema(ddl(RAW_TABLES[table])).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def start_stream(
@@ -73,6 +77,9 @@ def start_stream(
     def on_batch(rows: DataFrame, number: int) -> None:
         # Versions that the previous batch replaced have by now been out of use for a whole trigger.
         warehouse.tidy()
+        if "user_id" in rows.columns:
+            warehouse[ERASED_USERS].refresh()
+            rows = without_erased(warehouse, rows)
         with temporary_stages(warehouse.spark):
             apply(Batch(rows, context.getLocalProperty("sql.streaming.queryId") or name, number))
 
@@ -81,22 +88,25 @@ def start_stream(
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def replay_table(warehouse: Warehouse, source_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A whole raw table as a stream of about ``batches`` batches.
+def source_stream(
+    warehouse: Warehouse, target: TableSpec, source_dir: str, table: str, inbox: str | None, batch_bytes: int
+) -> DataFrame:
+    """The stream that feeds ``target``: the files of the folder ``inbox``, or else the raw table where it lies.
 
-    A batch consists of whole files. A table that is a folder is streamed where it lies, and a later
-    run picks up the files added since. A table that is a single file is dealt out over several,
-    once, inside the warehouse.
+    A later run picks up the files that were added to a folder. Spark knows a file by its name only, so
+    a run is refused if it names another source than the first did, or if a one-file table has changed.
     """
-    spark = warehouse.spark
-    folder = f"{source_dir}/{table}.parquet"
-    if Folder(spark, source_dir).has_file(f"{table}.parquet"):
-        inbox = Folder(spark, f"{warehouse.root}/inbox/{table}")
-        if not inbox.has_file("_complete"):
-            copy = uuid.uuid4().hex
-            dealt = load_table(spark, source_dir, table).withColumn("part", F.floor(F.rand(0) * batches))
-            dealt.write.parquet(f"{inbox.path}/{copy}", partitionBy="part")
-            inbox.create_text("_complete", copy)
-        folder = f"{inbox.path}/{inbox.read_text('_complete')}"
-    files = spark.read.schema(ddl(RAW_TABLES[table])).parquet(folder, recursiveFileLookup=True).inputFiles()
-    return read_stream(spark, folder, table, max(1, len(files) // batches))
+    path = Folder(warehouse.spark, inbox or f"{source_dir}/{table}.parquet").path
+    parent_path, _, name = path.rpartition("/")
+    parent, source = Folder(warehouse.spark, parent_path), path
+    if parent.has_file(name):
+        source += f" ({parent.size(name)} bytes, written at {parent.modified(name)})"
+        # Spark streams a single file only if a pattern names it.
+        path = f"{path[:-1]}[{path[-1]}]"
+
+    sources = Folder(warehouse.spark, f"{warehouse.root}/_progress/_sources")
+    if not sources.has_file(target.name):
+        sources.create_text(target.name, source)
+    if (first := sources.read_text(target.name)) != source:
+        raise SourceChangedError(f"{target.name} is fed from {first}, not from {source}")
+    return read_stream(warehouse.spark, path, table, batch_bytes)

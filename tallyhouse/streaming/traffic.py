@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators.joins import without_matches
 from tallyhouse.operators.reduced import add_days
 from tallyhouse.periods import month_of
-from tallyhouse.plans.common import distinct_periods
-from tallyhouse.plans.hosts.reduced import loaded_through, progress_note
+from tallyhouse.plans.common import distinct_periods, loaded_through, progress_note
 from tallyhouse.plans.model import (
     HOST_DAILY_CLOSE,
     HOST_MONTHS,
@@ -20,7 +19,7 @@ from tallyhouse.plans.model import (
 from tallyhouse.session import materialize, side_by_side
 from tallyhouse.sources.raw import with_event_date
 from tallyhouse.sources.tables import Warehouse
-from tallyhouse.streaming.runner import REPLAY_BATCHES, Batch, has_receipts, replay_table, start_stream
+from tallyhouse.streaming.runner import BATCH_BYTES, Batch, refuse_batch_filled, source_stream, start_stream
 
 
 def _host_events(events: DataFrame) -> DataFrame:
@@ -52,8 +51,7 @@ def stream_host_months(events: DataFrame, warehouse: Warehouse, every: str | Non
     already counted. The ledger is written last: a repeated batch must find it as it was.
     """
     table, ledger = warehouse[HOST_MONTHS], warehouse[HOST_VISITORS]
-    if table.exists and not has_receipts(table):
-        raise ValueError(f"{table.spec.name} was filled by batch loads, which keep no ledger of its visitors")
+    refuse_batch_filled(table)
     visitor = list(HOST_VISITORS.columns)
 
     def add(batch: Batch) -> None:
@@ -114,27 +112,42 @@ def stream_daily_close(
 
 
 def stream_event_dedupe(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the events that are new into a table by day, writing each hit once however often it is resent."""
     warehouse = Warehouse(spark, target_dir)
-    stream_hits(replay_table(warehouse, source_dir, "web_events", batches), warehouse).awaitTermination()
+    events = source_stream(warehouse, WEB_HITS, source_dir, "web_events", inbox, batch_bytes)
+    stream_hits(events, warehouse).awaitTermination()
     return warehouse[WEB_HITS].read()
 
 
 def stream_host_activity_reduced(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the events that are new into the hosts' monthly arrays of hits and exact unique visitors."""
     warehouse = Warehouse(spark, target_dir)
-    stream_host_months(replay_table(warehouse, source_dir, "web_events", batches), warehouse).awaitTermination()
+    events = source_stream(warehouse, HOST_MONTHS, source_dir, "web_events", inbox, batch_bytes)
+    stream_host_months(events, warehouse).awaitTermination()
     return warehouse[HOST_MONTHS].read()
 
 
 def stream_host_daily_close(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the events that are new into each host's daily hits, setting aside those over a day late."""
     warehouse = Warehouse(spark, target_dir)
-    stream_daily_close(replay_table(warehouse, source_dir, "web_events", batches), warehouse).awaitTermination()
+    events = source_stream(warehouse, HOST_DAILY_CLOSE, source_dir, "web_events", inbox, batch_bytes)
+    stream_daily_close(events, warehouse).awaitTermination()
     return warehouse[HOST_DAILY_CLOSE].read().drop("month_start")

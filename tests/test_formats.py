@@ -55,6 +55,7 @@ def test_every_job_has_a_command():
         ["user_devices_upsert", "--source-dir", "raw", "--no-verify", "--batches", "..2023-01-02"]
     )
     assert (options.verify, options.batches) == (False, [(None, jan(2))])
+    assert parser.parse_args(["user_snapshot_lookup", "--source-dir", "raw", "--keys", "7", "8"]).keys == [7, 8]
 
 
 def test_every_job_is_in_the_list_of_jobs():

@@ -8,15 +8,28 @@ import pytest
 
 from tallyhouse import plans
 from tallyhouse.plans import model
-from tallyhouse.plans.common import IntegrityError
+from tallyhouse.plans.common import IntegrityError, loaded_through
 from tallyhouse.plans.hosts.date_lists import expire_snapshots
-from tallyhouse.plans.hosts.reduced import check_array_lengths, loaded_through
+from tallyhouse.plans.hosts.reduced import check_array_lengths
+from tallyhouse.plans.users import devices
 from tallyhouse.plans.warehouse import build
 from tallyhouse.plans.warehouse.catch_up import catch_up
+from tallyhouse.plans.warehouse.delivery_sql import line_outcomes_sql
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.raw import SourceSchemaError, load_events
+from tallyhouse.sources.raw import SourceSchemaError, load_events, load_table
 from tallyhouse.sources.tables import MissingSnapshotError, Warehouse
-from tests.support import assert_same_rows, data_files, frame, hit, jan, plan_of, read_rows, rows_of, write_source
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    duckdb_over,
+    frame,
+    hit,
+    jan,
+    plan_of,
+    read_rows,
+    rows_of,
+    write_source,
+)
 
 LOADS = [
     (plans.actors_yearly_load, model.ACTORS),
@@ -92,9 +105,99 @@ def test_arrays_of_unequal_length_are_found(spark):
         check_array_lengths(frame(spark, "month_start date, hit_array array<int>", [(jan(1), [1]), (jan(1), [1, 2])]))
 
 
-def test_maps_that_miss_part_of_the_log_fail_verification(spark, odd_dir, target):
+def test_a_batch_is_verified_against_its_own_days_of_the_log(spark, odd_dir, target, stored):
+    assert not plans.user_devices_upsert(spark, odd_dir, target, batches=[(jan(1), jan(5))]).isEmpty()
+    assert stored(model.USER_DEVICES).notes["verified"] == {"stored_only": 0, "recomputed_only": 0}
+    assert stored(model.USER_DEVICES).notes["audit"]["duplicate_key"] == 0
+
+
+def test_maps_that_miss_part_of_the_log_fail_verification(spark, tmp_path, target, stored):
+    def source(day):
+        browser = {"device_id": 1, "browser_type": "Quill"}
+        return write_source(tmp_path / str(day), web_events=[hit(day)], devices=[browser])
+
+    plans.user_devices_upsert(spark, source(jan(1)), target)
+    other = source(jan(2))
+    log, browsers = load_events(spark, other), load_table(spark, other, "devices")
     with pytest.raises(IntegrityError, match="maps differ"):
-        plans.user_devices_upsert(spark, odd_dir, target, batches=[(jan(1), jan(5))])
+        devices.verify_maps(stored(model.USER_DEVICES), log, browsers, [(None, None)])
+    assert stored(model.USER_DEVICES).notes["verified"] == {"stored_only": 1, "recomputed_only": 1}
+
+
+@pytest.mark.parametrize("lookup", [plans.user_snapshot_lookup, plans.user_devices_lookup])
+def test_lookups_take_one_id_a_list_or_a_table_and_read_only_the_stored_rows(spark, tmp_path, target, lookup):
+    large = 2**62
+    events = [hit(jan(1), user_id=large + n) for n in range(3)]
+    browsers = [{"device_id": 1, "browser_type": "Quill"}]
+    lookup(spark, write_source(tmp_path, web_events=events, devices=browsers), target)
+    files = data_files(target)
+    for keys in (large + 1, [large + 1, large + 1, 5], frame(spark, "user_id bigint", [(large + 1,), (None,)])):
+        assert [row[0] for row in rows_of(lookup(spark, "nowhere", target, keys=keys))] == [large + 1]
+    assert lookup(spark, "nowhere", target, keys=[]).isEmpty() and data_files(target) == files
+
+
+def test_a_backfill_of_earlier_days_keeps_the_later_ones(spark, tmp_path, target, stored):
+    february = date(2023, 2, 1)
+    first = write_source(tmp_path / "one", web_events=[hit(jan(1)), hit(jan(3)), hit(february)])
+    plans.host_activity_reduced_backfill(spark, first, target, february)
+    second = write_source(tmp_path / "two", web_events=[hit(jan(2))] * 2)
+    months = rows_of(plans.host_activity_reduced_backfill(spark, second, target, jan(2)))
+    assert [row[2] for row in months] == [[0, 2, 1] + [0] * 28, [1]]
+    assert loaded_through(stored(model.HOST_MONTHS)) == february
+
+
+def rejected_sql(table):
+    return f"SELECT * EXCLUDE (fields, complete) FROM {line_outcomes_sql(table)} WHERE status != 'loaded'"
+
+
+UNUSABLE_IMPORT = """FROM actor_history_import WHERE current_year = 1988 AND (actorid IS NOT NULL AND start_date >= 1970
+                     AND coalesce(end_date, 1988) BETWEEN start_date AND 1988) IS NOT TRUE"""
+
+
+@pytest.mark.parametrize(
+    ("job", "spec", "sql"),
+    [
+        (plans.imported_history_increment, model.IMPORTED_HISTORY_QUARANTINE, UNUSABLE_IMPORT),
+        (plans.game_details_correction_upsert, model.CORRECTIONS_QUARANTINE, rejected_sql("game_details")),
+        (plans.dump_events_typed_read, model.EVENT_FILES_QUARANTINE, rejected_sql("web_events")),
+    ],
+    ids=["history", "corrections", "events"],
+)
+def test_a_quarantine_holds_each_rejected_row_once_after_two_runs(spark, odd_dir, target, stored, job, spec, sql):
+    for _ in range(2):
+        job(spark, odd_dir, target)
+    expected = duckdb_over(odd_dir).sql(sql).to_arrow_table()
+    assert expected.num_rows > 0
+    assert_same_rows(stored(spec).read().select(expected.column_names), expected)
+
+
+def test_a_day_of_sketches_is_added_to_the_stored_days(spark, tmp_path, target, stored):
+    plans.approx_host_monthly_visitors(spark, write_source(tmp_path / "one", web_events=[hit(jan(1))]), target)
+    second = write_source(tmp_path / "two", web_events=[hit(jan(2)), hit(jan(2), user_id=2), hit(jan(3), user_id=3)])
+    assert rows_of(plans.approx_host_monthly_visitors(spark, second, target, jan(2))) == [("h", jan(1), 3, 2)]
+    assert stored(model.HOST_SKETCHES).periods == [jan(1), jan(2)]
+
+
+@pytest.mark.parametrize(
+    ("job", "spec", "rule"),
+    [
+        (plans.actors_yearly_load, model.ACTORS, "actor_null"),
+        (plans.actors_history_backfill, model.ACTORS_HISTORY, "actor_name_null"),
+        (plans.actors_history_increment, model.ACTORS_HISTORY, "actor_name_null"),
+    ],
+)
+def test_actor_loads_report_the_rules_that_their_rows_break(spark, tmp_path, target, stored, job, spec, rule):
+    films = [{"actor": name, "actorid": str(name), "filmid": "f", "film_year": 1973} for name in ("Named", None)]
+    job(spark, write_source(tmp_path, actor_films=films), target, 1973)
+    assert {name: count for name, count in stored(spec).notes["audit"].items() if count} == {rule: 1}
+
+
+def test_retention_lists_the_expired_days_that_an_earlier_run_stored(spark, odd_dir, target, stored):
+    plans.hosts_cumulated_backfill(spark, odd_dir, target, jan(10), jan(12))
+    for _ in range(2):
+        plans.snapshot_retention(spark, odd_dir, target, keep_latest=1)
+        listed = [(name, path[-10:]) for name, path in rows_of(stored(model.SUPERSEDED_FILES).read())]
+        assert listed == [("hosts_cumulated", "2023-01-10"), ("hosts_cumulated", "2023-01-11")]
 
 
 def test_restatement_rewrites_only_the_days_from_the_first_late_event(spark, tmp_path, target, stored):

@@ -1,13 +1,19 @@
 """The properties of the plans that matter at scale and that no result shows."""
 
 import re
+from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse import plans
 from tallyhouse.operators.joins import lookup_join, salted_join
+from tallyhouse.operators.overlaps import repeated_meetings
+from tallyhouse.session import side_by_side
 from tests.support import assert_same_rows, plan_of, settings
+from tests.test_jobs_against_sql import UNSCALABLE_OPERATORS
+from tests.test_loads import LOADS
 
 SMALL_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -58,3 +64,62 @@ def test_year_filters_reach_the_scan_and_the_ranking_is_limited_before_its_shuff
     plan = plan_of(plans.top_actors_per_year(spark, sample_dir))
     assert "GreaterThanOrEqual(film_year,1970)" in plan
     assert re.search("WindowGroupLimit .* 10, Partial", plan)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of everything that is written as Parquet during the test."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        seen.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return seen
+
+
+@pytest.mark.alone
+def test_no_load_writes_through_an_unscalable_operator(spark, odd_dir, written_plans):
+    side_by_side(spark, [partial(job, spark, odd_dir) for job, _ in LOADS])
+    assert len(written_plans) > len(LOADS)
+    assert not [operator for operator in UNSCALABLE_OPERATORS for plan in written_plans if operator in plan]
+
+
+@pytest.mark.alone
+def test_a_season_step_filters_the_games_before_it_aggregates_any_line(spark, odd_dir, written_plans):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans.players_cumulated(spark, odd_dir)
+    below_the_first_aggregate = written_plans[-1].split("partial_max(struct(pts")[1]
+    assert "LeftSemi" in below_the_first_aggregate and "EqualTo(season,2022)" in below_the_first_aggregate
+
+
+@pytest.mark.alone
+def test_the_snapshots_of_one_actor_are_built_in_different_tasks(spark, odd_dir, written_plans):
+    plans.actors_snapshot_backfill(spark, odd_dir)
+    keys = re.findall(r"hashpartitioning\((\w+)#\d+, (\w+)", written_plans[0])
+    assert keys == [("actorid", "current_year"), ("actorid", "film_year")]
+
+
+def rows_made(rows, operator: str) -> int:
+    """The most rows that one operator of that kind puts out when the DataFrame runs."""
+    rows.toArrow()
+    waiting, most = [rows._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        if operator in node.nodeName():
+            most = max(most, node.metrics().apply("numOutputRows").value())
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        waiting += [node.plan()] if "QueryStage" in node.nodeName() else children
+    return most
+
+
+def test_a_repeated_cast_costs_each_pair_once_per_film_and_a_huge_cast_nothing(spark):
+    regulars = spark.range(30 * 40).selectExpr("id % 30 AS member", "id DIV 30 AS group").where("member != group")
+    memberships = regulars.union(spark.range(5000).selectExpr("id", "-1")).withColumn("period", F.lit(1))
+    assert 0 < rows_made(repeated_meetings(memberships), "Join") <= 40 * (30 * 29 // 2)
+
+
+def test_a_sketch_is_copied_only_to_the_days_that_it_counts_for(spark, sample_dir):
+    report = plans.approx_rolling_active_users(spark, sample_dir)
+    assert 0 < rows_made(report, "Generate") <= 32 * report.count()

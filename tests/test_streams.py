@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from tallyhouse.sources.tables import Table, Warehouse
 from tallyhouse.streaming import runner, sql
 from tallyhouse.streaming.activity import current_user_flags, stream_date_lists
 from tallyhouse.streaming.traffic import stream_host_months
-from tests.support import assert_same_rows, duckdb_over, hit, jan, rows_of, write_rows
+from tests.support import assert_same_rows, duckdb_over, hit, jan, read_rows, rows_of, write_rows, write_source
 
 NO_TIME = "SELECT count(*) FROM web_events WHERE event_time IS NULL"
 LATE = f"SELECT sum(late_hits) FROM ({sql.STREAM_HOST_DAILY_CLOSE})"
@@ -35,8 +36,13 @@ UNLOADABLE = """SELECT count(*) FROM game_details d WHERE team_id IS NULL OR pla
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_a_crash_after_a_write_loses_and_doubles_nothing(
-    spark, odd_dir, target, stored, monkeypatch, job, first_table, side_table, side_rows
+    spark, odd_dir, tmp_path, target, stored, monkeypatch, job, first_table, side_table, side_rows
 ):
+    streamed = "game_details" if job is streaming.stream_game_fact else "web_events"
+    (tmp_path / "inbox").mkdir()
+    for part in range(3):
+        write_rows(tmp_path / "inbox" / f"{part}.parquet", streamed, read_rows(odd_dir, streamed)[part::3])
+    run = partial(job, spark, odd_dir, target, inbox=str(tmp_path / "inbox"), batch_bytes=1)
     commit = Table._commit
 
     def crash_in_second_batch(table, *arguments):
@@ -47,10 +53,10 @@ def test_a_crash_after_a_write_loses_and_doubles_nothing(
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="planted crash"):
         patch.setattr(Table, "_commit", crash_in_second_batch)
-        job(spark, odd_dir, target)
+        run()
 
     expected = duckdb_over(odd_dir)
-    assert_same_rows(job(spark, odd_dir, target), expected.sql(getattr(sql, job.__name__.upper())).to_arrow_table())
+    assert_same_rows(run(), expected.sql(getattr(sql, job.__name__.upper())).to_arrow_table())
     if side_table:
         assert stored(side_table).read().count() == expected.sql(side_rows).fetchall()[0][0] > 0
 
@@ -83,10 +89,42 @@ def test_arrays_grow_with_the_calendar_and_count_a_returning_visitor_once(spark,
     assert [len(row[2]) for row in deliver("c", hit(february))] == [31, 1, 31]
 
 
-def test_a_stream_does_not_add_to_arrays_that_a_batch_load_filled(spark, odd_dir, target):
-    plans.host_activity_reduced_backfill(spark, odd_dir, target)
+@pytest.mark.parametrize(
+    ("load", "stream"),
+    [
+        (plans.host_activity_reduced_backfill, streaming.stream_host_activity_reduced),
+        (plans.game_fact_load, streaming.stream_game_fact),
+    ],
+)
+def test_a_stream_does_not_add_to_what_a_batch_load_filled(spark, odd_dir, target, load, stream):
+    load(spark, odd_dir, target)
     with pytest.raises(ValueError, match="filled by batch loads"):
-        streaming.stream_host_activity_reduced(spark, odd_dir, target)
+        stream(spark, odd_dir, target)
+
+
+def test_a_changed_or_different_source_is_refused(spark, tmp_path, target):
+    source = write_source(tmp_path / "raw", web_events=[hit(jan(1))])
+    assert [streaming.stream_event_dedupe(spark, source, target).count() for _ in range(2)] == [1, 1]
+    for folder in ("raw", "other"):
+        with pytest.raises(runner.SourceChangedError):
+            streaming.stream_event_dedupe(spark, write_source(tmp_path / folder, web_events=[hit(jan(2))] * 3), target)
+
+
+def test_only_a_line_that_wins_makes_the_fact_rewrite_a_file(spark, tmp_path, target, stored):
+    games = [{"game_id": 1, "game_date_est": jan(1), "season": 2022}]
+    source, inbox = write_source(tmp_path, games=games), tmp_path / "inbox"
+    inbox.mkdir()
+
+    def files_after(name, *points_by_player):
+        lines = [{"game_id": 1, "team_id": 1, "player_id": player, "pts": pts} for player, pts in points_by_player]
+        write_rows(inbox / f"{name}.parquet", "game_details", lines)
+        return set(streaming.stream_game_fact(spark, source, target, str(inbox)).inputFiles())
+
+    first = files_after("a", (1, 10))
+    second = files_after("b", (1, 9), (2, 5))
+    assert first < second
+    assert files_after("c", (2, 6)) & second == first
+    assert rows_of(stored(model.GAME_FACT).read().select("dim_player_id", "m_pts")) == [(1, 10), (2, 6)]
 
 
 def test_a_running_stream_ages_the_flags_of_idle_users(spark, tmp_path, target):

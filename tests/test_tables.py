@@ -1,5 +1,6 @@
 """Stored tables: all-or-nothing loads, periods, buckets, and what may be removed."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,14 +11,17 @@ from tallyhouse.operators.activity_maps import build_activity_map, merge_activit
 from tallyhouse.operators.bitmaps import roll_bitmaps
 from tallyhouse.operators.date_lists import USER_DATES, backfill_dates, cumulate_dates
 from tallyhouse.operators.dimensions import cumulate_dimension
+from tallyhouse.operators.reduced import reduce_month_step
 from tallyhouse.plans.actors.dimension import ACTOR_DIMENSION, actor_changes
 from tallyhouse.plans.common import IntegrityError, audit
 from tallyhouse.plans.daily import seed_dates
-from tallyhouse.plans.model import ACTORS, USER_BITMAPS, USER_DEVICES, USERS
-from tallyhouse.plans.users.devices import merge_event_batch
-from tallyhouse.session import materialize, shared_folder, side_by_side, temporary_stages
+from tallyhouse.plans.hosts.reduced import host_days
+from tallyhouse.plans.model import ACTORS, HOST_MONTHS, USER_BITMAPS, USER_DEVICES, USERS
+from tallyhouse.plans.users.devices import in_batches, merge_maps
+from tallyhouse.session import Iterate, materialize, shared_folder, side_by_side, temporary_stages
 from tallyhouse.sources.buckets import BUCKET_BYTES, bucket_count, read_bucketed
 from tallyhouse.sources.raw import load_events, load_table
+from tallyhouse.sources.schemas import ddl
 from tallyhouse.sources.tables import MissingSnapshotError, TableSpec, Warehouse
 from tests.support import assert_same_rows, data_files, frame, jan, plan_of, rows_of, settings
 
@@ -172,6 +176,7 @@ def test_no_step_shuffles_bucketed_state_even_with_more_shuffle_partitions_than_
         (USER_BITMAPS, lambda state: roll_bitmaps(state, events, USER_DATES, jan(2))),
         (USER_DEVICES, lambda state: merge_activity_map(state, build_activity_map(events, devices))),
         (ACTORS, lambda state: cumulate_dimension(state, changes, ACTOR_DIMENSION, 1975)),
+        (HOST_MONTHS, lambda state: reduce_month_step(state, host_days(events), "host_name", jan(2))),
     ]
 
     def shuffles_state(spec, step):
@@ -185,12 +190,37 @@ def test_no_step_shuffles_bucketed_state_even_with_more_shuffle_partitions_than_
 def test_bucketed_maps_merge_to_the_same_result(spark, sample_dir, tmp_path):
     events, devices = load_events(spark, sample_dir), load_table(spark, sample_dir, "devices")
     table = Warehouse(spark, str(tmp_path / "it's here"), bucket_bytes=1000)[USER_DEVICES]
-    for first, last in [(None, jan(20)), (jan(15), jan(25)), (jan(25), None)]:
-        merge_event_batch(table, events, devices, first, last)
+    for batch in [(None, jan(20)), (jan(15), jan(25)), (jan(25), None)]:
+        table.merge(partial(merge_activity_map, delta=build_activity_map(events.where(in_batches([batch])), devices)))
     assert "buckets" in table.read().inputFiles()[0]
     assert_same_rows(table.read(), build_activity_map(events, devices))
 
 
+def test_a_batch_of_maps_rewrites_only_the_files_in_which_a_map_changes(spark, stored):
+    def maps(*days_by_user):
+        return frame(spark, ddl(USER_DEVICES.columns), [(user, [("Quill", days)]) for user, days in days_by_user])
+
+    table = stored(USER_DEVICES)
+    table.write(maps(*[(user, [jan(1)]) for user in range(8)]).repartitionByRange(4, "user_id"))
+    files = set(table.read().inputFiles())
+    merge_maps(table, maps((0, [jan(2)]), (7, [jan(1)]), (8, [jan(1)])))
+    assert len(files) == 4 and len(files - set(table.read().inputFiles())) == 1
+    assert_same_rows(table.read(), maps((0, [jan(1), jan(2)]), *[(user, [jan(1)]) for user in range(1, 9)]))
+
+
+def test_replacing_rows_keeps_the_other_files_of_their_folder(spark, stored):
+    table = stored(SPEC)
+    table.write_snapshot(things(spark, *[(n, "old", None) for n in range(4)]).repartitionByRange(2, "id"), None)
+    files = set(table.read().inputFiles())
+    table.replace(things(spark, (0, None, None)).select("id"), things(spark, (0, "moved", 1)), notes={"step": 1})
+    table.reclaim()
+    assert rows_of(stored(SPEC).read()) == [(0, "moved", 1), *[(n, "old", None) for n in (1, 2, 3)]]
+    (replaced,) = files - set(table.read().inputFiles())
+    assert [Path(path).name for path in table.unused_folders()] == [Path(replaced).name]
+    table.replace(table.read().select("id"))
+    assert table.read().isEmpty() and table.periods == [None, 1] and table.notes == {"step": 1}
+
+
 def test_the_shared_folder_comes_from_the_session(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 
@@ -205,6 +235,14 @@ def test_only_the_stages_of_a_block_are_removed_when_it_ends(spark):
     assert outside.count() == 3
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    iterate = Iterate(spark)
+    first = iterate.advance(spark.range(3))
+    files = [Path(name.removeprefix("file://")) for name in first.inputFiles()]
+    assert rows_of(iterate.advance(first.where("id > 1"))) == [(2,)]
+    assert not any(path.exists() for path in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
