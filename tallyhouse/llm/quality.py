@@ -50,13 +50,14 @@ class QualityModel:
 def fit_quality(documents: DataFrame, trusted: DataFrame, max_examples: int = 20_000, seed: int = 0) -> QualityModel:
     """Learn from the documents whose ``doc_id`` is in ``trusted``, and from all documents as unlabelled text.
 
-    Each of the two is sampled down to ``max_examples`` rows, of which only the statistics reach the
-    driver. Texts without words are not learned from. Null and repeated ids in ``trusted`` change nothing.
+    Each of the two is sampled down to ``max_examples`` rows, of which only the statistics are collected.
+    Texts without words are not learned from. Null and repeated ids in ``trusted`` change nothing.
     With fewer than two examples of either kind nothing can be learned, and the model accepts every text.
     """
     addressed = with_addresses(documents)
-    positive = _collect_statistics(sample_documents(addressed, ids_of(addressed, trusted), max_examples, seed))
-    unlabelled = _collect_statistics(sample_documents(addressed, ids_of(addressed), max_examples, seed + 1))
+    sample = sample_documents(addressed, [ids_of(addressed, trusted), ids_of(addressed)], max_examples, seed)
+    statistics, strata = _collect_statistics(sample)
+    positive, unlabelled = (statistics[(strata == stratum) & (statistics[:, 0] > 0)] for stratum in (0, 1))
     if min(len(positive), len(unlabelled)) < 2:
         log.warning("quality: too few examples to learn from, so every text with words is accepted")
         only_bias = np.append(np.zeros(2 * _STATISTICS), math.inf)
@@ -123,11 +124,11 @@ def _features(statistics: np.ndarray, center: np.ndarray, spread: np.ndarray) ->
     return np.column_stack([excess, np.ones(len(statistics))])
 
 
-def _collect_statistics(sample: DataFrame) -> np.ndarray:
+def _collect_statistics(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def as_lists(texts: pa.Array) -> pa.Array:
         return pa.array(list(text_statistics(texts)))
 
     column = over_texts(sample.sparkSession, lambda: as_lists, "array<double>")
-    table = sample.select("draw", column.alias("statistics")).toArrow().sort_by("draw")
+    table = sample.select("stratum", "draw", column.alias("statistics")).toArrow().sort_by("draw")
     statistics = table["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, _STATISTICS)
-    return statistics[statistics[:, 0] > 0]
+    return statistics, table["stratum"].to_numpy()

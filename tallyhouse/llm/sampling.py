@@ -1,5 +1,8 @@
 """Bounded, repeatable samples to fit models on."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,21 +11,27 @@ from tallyhouse.llm.addresses import ADDRESS
 _KEYS = 1 << 62
 
 
-def sample_documents(addressed: DataFrame, among: DataFrame, limit: int, seed: int) -> DataFrame:
-    """The ``doc_id`` and ``text`` of at most ``limit`` rows, chosen uniformly from the addresses ``among``.
+def sample_documents(addressed: DataFrame, strata: Sequence[DataFrame], limit: int, seed: int) -> DataFrame:
+    """The ``doc_id`` and ``text`` of at most ``limit`` rows from each of the ``strata``, in one pass over the texts.
 
-    The choice is made from ids alone and then broadcast, so no text is shuffled. ``draw`` orders the sample.
+    A stratum is given as by ``ids_of``. The choice is made from ids alone and then broadcast, so no text
+    is shuffled. ``stratum`` is the index in ``strata``, and ``draw`` orders the sample.
     """
-    # A row without an id is drawn by its position, or all such rows would be drawn together.
-    draw = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("bigint"), "position"), F.lit(seed)), F.lit(_KEYS))
-    # With this margin, the rows that pass are all but certain to be enough, and few enough for one task to sort.
-    share = min((1.25 * limit + 100) / max(among.count(), 1), 1)
-    drawn = among.select(*ADDRESS, draw.alias("draw")).where(F.col("draw") < int(share * _KEYS))
-    chosen = drawn.orderBy("draw", "position").limit(limit)
-    return addressed.join(F.broadcast(chosen), list(ADDRESS)).select("row.doc_id", "row.text", "draw")
+    chosen = [_draw(ids, limit, seed + index).withColumn("stratum", F.lit(index)) for index, ids in enumerate(strata)]
+    sample = addressed.join(F.broadcast(reduce(DataFrame.union, chosen)), list(ADDRESS))
+    return sample.select("row.doc_id", "row.text", "stratum", "draw")
 
 
 def ids_of(addressed: DataFrame, listed: DataFrame | None = None) -> DataFrame:
     """The address and ``doc_id`` of every row, or only of those whose id is ``listed``."""
     ids = addressed.select(*ADDRESS, "row.doc_id")
     return ids if listed is None else ids.join(listed.select("doc_id"), "doc_id", "left_semi")
+
+
+def _draw(ids: DataFrame, limit: int, seed: int) -> DataFrame:
+    # A row without an id is drawn by its position, or all such rows would be drawn together.
+    draw = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("bigint"), "position"), F.lit(seed)), F.lit(_KEYS))
+    # With this margin, the rows that pass are all but certain to be enough, and few enough for one task to sort.
+    share = min((1.25 * limit + 100) / max(ids.count(), 1), 1)
+    drawn = ids.select(*ADDRESS, draw.alias("draw")).where(F.col("draw") < int(share * _KEYS))
+    return drawn.orderBy("draw", "position").limit(limit)

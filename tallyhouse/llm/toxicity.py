@@ -7,7 +7,7 @@ or missing letters. A text is scored by its two worst spans, so a long text cann
 It is trained on labelled sentences. Every span of a clean sentence is a negative example, and a toxic
 sentence is represented by its *witness*, the span that is most particular to toxic text (Andrews et al.,
 "Support Vector Machines for Multiple-Instance Learning", 2002). Labels of longer texts are first
-narrowed down to their sentences. Spark does all this; only distinct spans reach the driver.
+narrowed down to their sentences. Spark does all this; only distinct spans are collected.
 """
 
 import logging
@@ -71,7 +71,7 @@ def fit_toxicity(
     addressed = with_addresses(documents)
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     toxic, clean = (
-        sample_documents(addressed, ids_of(addressed, verdicts.where(F.col("toxic") == label)), max_examples, seed)
+        sample_documents(addressed, [ids_of(addressed, verdicts.where(F.col("toxic") == label))], max_examples, seed)
         for label in (1, 0)
     )
     clean_spans = clean.select(F.explode(F.array_distinct(_spans_column(clean))).alias("span"))

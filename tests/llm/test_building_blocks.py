@@ -119,6 +119,6 @@ def test_rows_that_share_a_stored_row_get_addresses_of_their_own(spark):
 def test_a_sample_is_bounded_and_does_not_depend_on_the_layout(spark):
     def sampled(partitions):
         addressed = with_addresses(corpus(spark, [(n, "text") for n in range(2000)], partitions))
-        return rows_of(sample_documents(addressed, ids_of(addressed), 50, 0).select("doc_id"))
+        return rows_of(sample_documents(addressed, [ids_of(addressed)], 50, 0).select("doc_id"))
 
     assert sampled(1) == sampled(5) and len(sampled(2)) == 50

@@ -135,7 +135,7 @@ def test_a_classifier_is_accurate_on_labels_that_it_never_saw(
     larger = Path(sample_dir).with_name("sf0.1")
     labels = pq.read_table(larger / "labels.parquet").to_pandas()
     held_out = labels.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % folds == fold)
-    # The held-out labels are turned round, so a model that looked at them would do badly.
+    # The held-out labels are inverted, so a model that looked at them would do badly.
     labels.assign(**{label: labels[label] ^ held_out}).astype({label: "int32"}).to_parquet(tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(larger / "documents.parquet")
 
