@@ -9,11 +9,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse.llm.workers import file_system, runs, ship_package
 from tallyhouse.session import materialize, shuffle_partitions, stage_folder
@@ -100,6 +102,25 @@ def is_listed(spark: SparkSession, column: str, listed: Callable[[int], np.ndarr
     return found("block", column)
 
 
+def join_by_mail(rows: DataFrame, letters: DataFrame) -> DataFrame:
+    """The inner join of wide stored ``rows`` and narrow ``letters`` on the address. Only the letters are shuffled."""
+    ship_package(rows.sparkSession)
+    mail = Mailbox(letters)
+    contents = letters.drop(*ADDRESS).schema
+
+    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fetch = lru_cache(maxsize=1)(mail.fetch)
+        for block in (batch[run] for batch in batches for run in runs(batch["block"].to_numpy())):
+            own = fetch(block["block"][0].as_py())
+            recipients = pc.index_in(own["position"], block["position"]).combine_chunks()
+            joined = block.drop_columns(ADDRESS).take(recipients.drop_null())
+            for name in contents.names:
+                joined = joined.append_column(name, own[name].filter(recipients.is_valid()).combine_chunks())
+            yield joined
+
+    return rows.mapInArrow(deliver, StructType([*rows.drop(*ADDRESS).schema, *contents]))
+
+
 def without_rows(addressed: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The original rows, less those whose address is in ``unwanted``. Only the addresses are shuffled."""
     mail = Mailbox(unwanted.select(*ADDRESS))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.llm.addresses import ADDRESS, with_addresses, without_rows
+from tallyhouse.llm.addresses import ADDRESS, join_by_mail, with_addresses, without_rows
 from tallyhouse.llm.shingles import Similarity, ordered_sets
 from tallyhouse.llm.words import offsets_of, sums_by_list
 from tallyhouse.operators.graphs import connected_components
@@ -70,8 +70,8 @@ def similar_pairs(
     """
     sets = ordered_sets(with_addresses(documents), similarity)
     nodes = _nodes(sets)
-    everyone = _neighbourhoods(nodes).withColumns({"probe": F.lit(True), "known": F.col("node")})
-    links = _compare(everyone, nodes, similarity, strip_shingles, spanning=False)
+    everyone = _neighbourhoods(sets, nodes).withColumns({"probe": F.lit(True), "known": F.col("node")})
+    links = _compare(everyone, sets, nodes, similarity, strip_shingles, spanning=False)
     links = links.selectExpr("least(left, right) AS left", "greatest(left, right) AS right", "jaccard").distinct()
     for side in ("left", "right"):
         links = lookup_join(links, nodes.selectExpr(f"node AS {side}", f"first.doc_id AS {side}_id"), side)
@@ -84,14 +84,16 @@ def similar_pairs(
 def _groups(addressed: DataFrame, similarity: Similarity, strip_shingles: int) -> DataFrame:
     sets = ordered_sets(addressed, similarity)
     nodes = _nodes(sets)
-    members = _neighbourhoods(nodes)
-    compare = partial(_compare, nodes=nodes, similarity=similarity, strip_shingles=strip_shingles, spanning=True)
+    members = _neighbourhoods(sets, nodes)
 
-    spokes = materialize(compare(members.selectExpr("*", "node = hub AS probe", "node AS known")))
+    def compare(roles: DataFrame) -> DataFrame:
+        return materialize(_compare(roles, sets, nodes, similarity, strip_shingles, spanning=True))
+
+    spokes = compare(members.selectExpr("*", "node = hub AS probe", "node AS known"))
     inner = spokes.selectExpr("hub", "right AS node", "true AS inner")
     rest = members.where("node != hub").join(inner, ["hub", "node"], "left")
     rest = rest.selectExpr("hub", "node", "weight", "inner IS NULL AS probe", "IF(inner, hub, node) AS known")
-    links = spokes.union(materialize(compare(materialize(rest))))
+    links = spokes.union(compare(materialize(rest)))
 
     components = connected_components(links.selectExpr("explode(array(left, right)) AS member", "left AS group"))
     labelled = nodes.join(components, F.col("node") == F.col("member"), "left")
@@ -107,11 +109,11 @@ def _with_precedence(sets: DataFrame) -> DataFrame:
 
 
 def _nodes(sets: DataFrame) -> DataFrame:
-    """The distinct sets that may have a link, each with a ``node`` number and its ``first`` row."""
-    described = [F.any_value(name, True).alias(name) for name in ("size", "typicality", "prefix", "shingles", "marks")]
-    copies = _with_precedence(sets.where("digest IS NOT NULL")).groupBy("digest")
-    nodes = copies.agg(F.min("own").alias("first"), *described)
-    return materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
+    """The distinct sets that may have a link: a ``node`` number, the ``first`` row, and where ``sets`` describes it."""
+    stored = with_addresses(sets).select("row.*", F.struct(*ADDRESS).alias("stored_at"))
+    copies = _with_precedence(stored.where("digest IS NOT NULL")).groupBy("digest")
+    nodes = copies.agg(F.min("own").alias("first"), F.expr("min(stored_at) FILTER (WHERE prefix > 0) AS stored_at"))
+    return materialize(nodes.select("digest", "first", "stored_at.*", F.monotonically_increasing_id().alias("node")))
 
 
 def _with_first(sets: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -121,17 +123,18 @@ def _with_first(sets: DataFrame, firsts: DataFrame) -> DataFrame:
     return listed.unionByName(rows.where("digest IS NULL").withColumn("first", F.col("own")))
 
 
-def _neighbourhoods(nodes: DataFrame) -> DataFrame:
+def _neighbourhoods(sets: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each ``node``, with its ``weight``, under the ``hub`` of every prefix shingle that it shares."""
-    weight = F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight")
-    postings = nodes.select("node", "typicality", weight, F.expr("explode(slice(shingles, 1, prefix)) AS shingle"))
+    weight, prefix = f"greatest(row.size, {_LEAST_WEIGHT}) AS weight", "slice(row.shingles, 1, row.prefix) AS prefix"
+    prefixes = with_addresses(sets).where("row.prefix > 0").selectExpr(*ADDRESS, "row.typicality", weight, prefix)
+    postings = join_by_mail(prefixes, nodes.select(*ADDRESS, "node")).withColumn("shingle", F.explode("prefix"))
     hubs = postings.groupBy("shingle").agg(F.max_by("node", "typicality").alias("hub"), F.count("*").alias("nodes"))
     shared = lookup_join(postings, hubs.where("nodes > 1"), "shingle")
     return materialize(shared.select("hub", "node", "weight").distinct())
 
 
 def _compare(
-    members: DataFrame, nodes: DataFrame, similarity: Similarity, strip_shingles: int, spanning: bool
+    members: DataFrame, sets: DataFrame, nodes: DataFrame, similarity: Similarity, strip_shingles: int, spanning: bool
 ) -> DataFrame:
     """The links of each member that is a ``probe`` to the others of its neighbourhood.
 
@@ -143,12 +146,20 @@ def _compare(
         F.expr(f"greatest(ceil(sum(IF(probe, 0, weight)) / {strip_shingles}), 1) AS resting"),
     )
     strip = F.expr("IF(probe, pmod(xxhash64(node), probing), probing - 1 + pmod(xxhash64(node), resting))")
-    partner = F.expr("explode(sequence(0, probing - 1 + IF(probe, resting - 1, 0)))")
-    dealt = lookup_join(members, strips.where("probing > 0"), "hub").withColumn("strip", strip)
-    loaded = dealt.join(nodes.select("node", "size", "shingles", "marks"), "node").withColumn("partner", partner)
-    tiles = loaded.withColumns({"low": F.least("strip", "partner"), "high": F.greatest("strip", "partner")})
+    last_partner = F.expr("probing - 1 + IF(probe, resting - 1, 0) AS last_partner")
+    role = F.struct("hub", "probe", "known", strip.alias("strip"), last_partner)
+    probed = lookup_join(members, strips.where("probing > 0"), "hub")
+    # A node has at most one role for each shingle of its prefix.
+    roles = probed.groupBy("node").agg(F.collect_list(role).alias("roles"))
+    described = with_addresses(sets).where("row.prefix > 0").select(*ADDRESS, "row.size", "row.shingles", "row.marks")
+    tiles = (
+        join_by_mail(described, roles.join(nodes.select("node", *ADDRESS), "node"))
+        .selectExpr("node", "size", "shingles", "marks", "inline(roles)")
+        .withColumn("partner", F.expr("explode(sequence(0, last_partner))"))
+        .withColumns({"low": F.least("strip", "partner"), "high": F.greatest("strip", "partner")})
+        .groupBy("hub", "low", "high")
+    )
     search = partial(_links_in_tile, ratio=similarity.ratio, orders=similarity.orders, spanning=spanning)
-    tiles = tiles.drop("weight", "probing", "resting", "partner").groupBy("hub", "low", "high")
     return tiles.applyInArrow(lambda tile: search(tile), from_arrow_schema(_LINK))
 
 
