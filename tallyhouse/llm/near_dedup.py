@@ -141,6 +141,8 @@ def _compare(
     Members with the same ``known`` are connected already and are not compared. Probes fill the first
     strips, and the others start in the last of those, so that a small neighbourhood is a single strip.
     """
+    # A set that is larger than a strip fills just one, or it would be copied to many strips that are empty.
+    members = members.withColumn("weight", F.least("weight", F.lit(strip_shingles)))
     strips = members.groupBy("hub").agg(
         F.expr(f"ceil(sum(IF(probe, weight, 0)) / {strip_shingles}) AS probing"),
         F.expr(f"greatest(ceil(sum(IF(probe, 0, weight)) / {strip_shingles}), 1) AS resting"),
