@@ -14,5 +14,5 @@
 
 Documents are DataFrames with an integer ``doc_id`` and a ``text``. Other columns may have any names.
 Where an operator returns the documents, it passes them on, except that a result column replaces an input
-column of the same name. A text may be of any length that fits in a task's memory, and is never cut short.
+column of the same name. A text may be of any length that fits in a task's memory, and is always read whole.
 """

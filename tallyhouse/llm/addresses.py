@@ -36,7 +36,10 @@ def with_addresses(rows: DataFrame) -> DataFrame:
     stored = rows if _is_parquet_table(rows) else materialize(rows)
     place = stored.metadataColumn("_metadata")
     addressed = stored.select(
-        F.struct("*").alias("row"), place["file_path"].alias("file"), place["row_index"].alias("position")
+        F.struct("*").alias("row"),
+        place["file_path"].alias("file"),
+        place["file_size"].alias("file_bytes"),
+        place["row_index"].alias("position"),
     )
     return addressed.withColumn("block", block_of(_ROWS_PER_BLOCK))
 
@@ -47,8 +50,8 @@ def block_of(rows_per_block: int) -> Column:
 
 
 def stored_bytes(addressed: DataFrame) -> int:
-    """The size of the files that hold the rows, from the listing that Spark has already made."""
-    return int(addressed._jdf.queryExecution().optimizedPlan().collectLeaves().head().relation().sizeInBytes())
+    """The size of the files that hold the rows. No column is read."""
+    return addressed.where("position = 0").agg(F.sum("file_bytes")).first()[0] or 0
 
 
 def _is_parquet_table(rows: DataFrame) -> bool:

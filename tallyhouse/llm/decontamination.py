@@ -7,10 +7,6 @@ re-parameterised question from text that merely has the same wording around othe
 
 Windows are also joined by their literal values, which finds copies in another case and items that are
 nearly all numbers. A Bloom filter of bounded size keeps all but the likely windows out of the join.
-
-Null and empty texts match nothing, on either side, and neither do items of fewer than four tokens.
-Each row is judged by itself, also if it is repeated or has no id. Repeated items count once. With no
-items every document is clean, and no documents give no rows.
 """
 
 from collections.abc import Iterator, Sequence
@@ -53,12 +49,17 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
 
     ``matched_tokens`` of the ``item_tokens`` were found, from the document's ``first_token`` on, with
     ``changed_slots`` values replaced by others.
+
+    Texts of any length are searched whole. Null and empty ones match nothing, on either side, and neither
+    do items of fewer than four tokens. Each row is judged by itself, also if it is repeated or has no id.
+    Repeated items count once, and items that fit equally well are all reported. Other columns are
+    ignored. With no items every document is clean, and no documents give no rows.
     """
     return _leaks(with_addresses(documents), benchmark, rule).drop(*ADDRESS)
 
 
 def flag_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """Each row's ``doc_id``, whether it is ``contaminated``, by how many items, and whether any was changed."""
+    """``find_leaks`` summed up for every row: whether it is ``contaminated``, by how much, and with changes."""
     addressed = with_addresses(documents)
     totals = ("count(*) AS items", "sum(matched_tokens) AS tokens", "max(changed_slots) AS changes")
     found = _leaks(addressed, benchmark, rule).groupBy(*ADDRESS).agg(*map(F.expr, totals))
@@ -72,7 +73,7 @@ def flag_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The documents that hold no item, with all their columns."""
+    """The documents in which ``find_leaks`` finds no item, with all their columns."""
     addressed = with_addresses(documents)
     return without_rows(addressed, _leaks(addressed, benchmark, rule))
 

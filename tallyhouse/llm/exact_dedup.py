@@ -42,7 +42,8 @@ def mark_exact_duplicates(
 
     Every row is returned, and no rows give no rows. A null text equals the empty text. A null id counts
     as the smallest. Repeated rows each count towards the group's size, and rows that tie for the largest
-    id all have ``keep_id`` equal to their own, but exactly one row of every group is ``kept``.
+    id all have ``keep_id`` equal to their own, but exactly one row of every group is ``kept``. Texts of any
+    length are compared whole. Other columns are passed on, unless a result column has their name.
     """
     spark = documents.sparkSession
     ship_package(spark)

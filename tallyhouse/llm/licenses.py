@@ -59,7 +59,8 @@ def scan_licenses(
 
     Nothing is shuffled, and each row is scanned by itself, also if it is repeated or has no id. A null or
     empty text has no notices, and no rows give no rows. Of templates that fit equally well, the one that
-    saves more wins, and then the one listed first.
+    saves more wins, and then the one listed first. Texts of any length are scanned whole. Other columns
+    are passed on, but for one named ``notices``.
     """
     if uncued := [name for name, wordings in templates.items() if not all(re.search(cues, text) for text in wordings)]:
         raise ValueError(f"no cue would lead to a wording of {', '.join(uncued)}")

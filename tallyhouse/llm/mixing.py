@@ -35,6 +35,7 @@ def plan_mix(documents: DataFrame, weights: DataFrame, share: float, max_epochs:
     Null is a source like any other, and a null text has size 0. A source without a positive weight gets
     nothing, and one listed twice gets the larger weight. Repeated rows and rows without an id are
     documents of their own. No rows give no rows. The result does not depend on the order of the input.
+    Texts of any length are counted whole, and other columns are ignored.
     """
     plan = _plan(with_addresses(documents), weights, share, max_epochs, seed)
     return plan.select("ticket.doc_id", "origin.source", "size", "source_size", "target", "taken")
@@ -44,7 +45,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame, share: float, max_epoc
     """The mix that ``plan_mix`` describes: each document once for every ``epoch`` that takes it, from 0.
 
     In a source's last epoch, the text at the cut ends after the last word of the budget. Documents
-    without words are never taken.
+    without words are never taken. Other columns are passed on, but for one named ``epoch``.
     """
     addressed = with_addresses(documents)
     at_cut = F.expr("before <= rest AND rest < before + size")

@@ -12,9 +12,6 @@ and a task filters and verifies one pair of strips.
 For groups, each node is first compared with its hub only. Those that link to it are connected already
 and need not meet each other, so a large family of near copies costs about its size. Just the rest is
 compared with everyone.
-
-A text of fewer words than a shingle is one shingle. A null text, or one without words, links to nothing.
-Every row is a document of its own, even if it repeats another or has no id, and no rows give no rows.
 """
 
 from fractions import Fraction
@@ -46,6 +43,12 @@ def near_duplicate_groups(
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and whether it is the one ``kept`` of its group.
 
     ``component_id`` is the smallest id that links lead to, and null only if the group has no id at all.
+    ``strip_shingles`` bounds a task's memory and does not change the result.
+
+    Texts of any length are shingled whole, and one of fewer words than a shingle is a single shingle. A
+    null text, or one without words, links to nothing. A pair exactly on the threshold links. Every row is
+    a document of its own, even if it repeats another or has no id. Other columns are ignored, and no rows
+    give no rows.
     """
     groups = _groups(with_addresses(documents), similarity, strip_shingles)
     return groups.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "kept")
@@ -54,7 +57,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), strip_shingles: int = STRIP_SHINGLES
 ) -> DataFrame:
-    """Exactly one row of each group, one with its smallest id, with all its columns."""
+    """Exactly one row of each of the ``near_duplicate_groups``, one with its smallest id, with all its columns."""
     addressed = with_addresses(documents)
     return without_rows(addressed, _groups(addressed, similarity, strip_shingles).where("NOT kept"))
 

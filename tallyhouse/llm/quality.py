@@ -77,7 +77,8 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """The documents with a ``score`` from 0 to 1, higher for better text.
 
     Nothing is shuffled, and each row is scored by itself, also if it is repeated or has no id. A null
-    text, or one without words, scores 0. No rows give no rows.
+    text, or one without words, scores 0, and a long one is read whole. No rows give no rows. Other
+    columns are passed on, but for one named ``score``.
     """
     return documents.withColumn("score", over_texts(documents.sparkSession, lambda: model, "double"))
 

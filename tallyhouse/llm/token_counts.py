@@ -26,7 +26,8 @@ def count_tokens(documents: DataFrame, model_path: str) -> DataFrame:
 
     The model must be byte-pair with byte fallback; any other is refused. Nothing is shuffled, and each row
     is counted by itself, also if it is repeated or has no id. A null or empty text has 0 tokens, strings
-    like ``<s>`` are ordinary text, and no rows give no rows.
+    like ``<s>`` are ordinary text, and no rows give no rows. Nothing is truncated. Other columns are
+    passed on, but for one named ``n_tokens``.
     """
     spark = documents.sparkSession
     serialized = Path(model_path).read_bytes()

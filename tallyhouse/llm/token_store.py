@@ -50,7 +50,7 @@ def write_token_store(
 
     A null or empty text is stored as the end id alone. Every row is stored: rows that share an id follow
     each other by text and the index leads to the first, and rows without an id come last and are not
-    indexed. No rows give an empty store. Other columns are ignored.
+    indexed. No rows give an empty store. Nothing is truncated. Other columns are ignored.
     """
     spark = documents.sparkSession
     ship_package(spark)
