@@ -4,6 +4,9 @@ Each stage takes the documents that the one before it kept, and its result is st
 shared folder before the next begins. All but the last return the columns that they were given. Texts
 are shuffled only once, by the last stage.
 
+Every stage reads long texts whole, passes further columns on, treats a repeated row or one without an id
+as a document of its own, and returns no rows for none.
+
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py SOURCE_DIR OUTPUT_DIR
 """
 
@@ -22,23 +25,32 @@ from tallyhouse.session import build_session, materialize, temporary_stages
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that is learned from the documents labelled as good."""
+    """Drop what a classifier rejects that is learned from the documents labelled as good.
+
+    Null and empty texts always go. Without any such label, all other documents stay.
+    """
     trusted = load_corpus_table(spark, sf_dir, "labels").where("quality = 1")
     return keep_quality(docs, fit_quality(docs, trusted), QUALITY_THRESHOLD)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Of rows that tie for it, one stays. Null and empty texts are copies of nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark. Null and empty texts stay, as all do without items."""
     return decontaminate(docs, load_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its weight. One per source may be cut short."""
+    """Repeat or leave out documents until each source has its weight. One per source may be cut short.
+
+    Null is a source like any other. Null and empty texts are left out. A repeated document keeps its id.
+    """
     texts = docs.select("doc_id", "text", "source", F.struct("*").alias("given"))
     mixed = mix_sources(texts, cycled_weights(docs, MIX_WEIGHTS), MIX_SHARE, MIX_EPOCHS)
     shortened = F.col("given").withField("text", F.col("text"))
@@ -49,7 +61,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle the mix uniformly, adding each row's ``shard`` and ``slot``."""
+    """Shuffle the mix uniformly, adding each row's ``shard`` and ``slot`` in place of columns so named."""
     return shuffle_into_shards(docs, SHARDS)
 
 
