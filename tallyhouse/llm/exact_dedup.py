@@ -27,7 +27,7 @@ from tallyhouse.llm.addresses import Mailbox, block_of, is_listed, with_addresse
 from tallyhouse.llm.words import offsets_of
 from tallyhouse.llm.workers import runs, ship_package
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, shuffle_partitions
 
 _ROWS_PER_SENDER = 1 << 20
 
@@ -49,7 +49,7 @@ def mark_exact_duplicates(
     ship_package(spark)
     addressed = with_addresses(documents)
     count = max(addressed.count(), 1)
-    owners = math.ceil(count / rows_per_owner)
+    owners = max(shuffle_partitions(spark), math.ceil(count / rows_per_owner))
     span = math.ceil(count / false_suspects / owners)
     rows = addressed.select(
         "row",

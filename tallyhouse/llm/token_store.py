@@ -32,7 +32,7 @@ from tallyhouse.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pi
 from tallyhouse.llm.token_ids import encoder_for
 from tallyhouse.llm.words import offsets_of, scramble
 from tallyhouse.llm.workers import SLICE_BYTES, file_system, readable_text, runs, ship_package, slices, whole_file
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, shuffle_partitions
 from tallyhouse.sources.folders import Folder
 
 _RECORD = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("n_tokens", "<i4")])
@@ -46,7 +46,8 @@ def write_token_store(
 ) -> "TokenStore":
     """Encode the documents with a ``tokenizers`` JSON file into a new store, in a folder that all executors share.
 
-    There is a shard per shuffle partition. ``keys_per_part`` bounds the memory for building the index.
+    There are about as many shards and index parts as shuffle partitions, and more parts if ``keys_per_part``,
+    which bounds the memory for building one, calls for them.
 
     A null or empty text is stored as the end id alone. Every row is stored: rows that share an id follow
     each other by text and the index leads to the first, and rows without an id come last and are not
@@ -71,7 +72,7 @@ def write_token_store(
     shards = range(max(shard_sizes, default=-1) + 1)
     manifest = {
         "id_type": id_type,
-        "parts": max(math.ceil(places.count() / keys_per_part), 1),
+        "parts": max(shuffle_partitions(spark), math.ceil(places.count() / keys_per_part)),
         "shard_starts": offsets_of([shard_sizes.get(shard, 0) for shard in shards]).tolist(),
     }
     _write_index(places.dropna(), folder.path, manifest["parts"])
