@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.session import Iterate, materialize
+from tallyhouse.session import Iterate, materialize, stage_folder
 
 log = logging.getLogger(__name__)
 
@@ -63,12 +63,21 @@ def hop_distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     A step from one level can only lead to the level before, the same level or the next, so the
     search never has to look at everything it has visited.
     """
-    levels = [materialize(sources.select("member"))]
-    while not levels[-1].isEmpty():
-        groups = lookup_join(memberships, levels[-1], "member", "left_semi").select("group").distinct()
+    spark, schema = memberships.sparkSession, memberships.select("member").schema
+    folder = stage_folder(spark)
+
+    def stored(level: DataFrame, distance: int) -> DataFrame:
+        level.write.parquet(f"{folder}/distance={distance}")
+        return spark.read.schema(schema).parquet(f"{folder}/distance={distance}")
+
+    distance = 0
+    previous = level = stored(sources.select(F.col("member").cast(schema["member"].dataType)), distance)
+    while not level.isEmpty():
+        distance += 1
+        groups = lookup_join(memberships, level, "member", "left_semi").select("group").distinct()
         reached = lookup_join(memberships, groups, "group", "left_semi").select("member").distinct()
-        levels.append(materialize(reached.join(reduce(DataFrame.union, levels[-2:]), "member", "left_anti")))
-    return reduce(DataFrame.union, [level.withColumn("distance", F.lit(hops)) for hops, level in enumerate(levels)])
+        previous, level = level, stored(reached.join(previous.union(level), "member", "left_anti"), distance)
+    return spark.read.schema(schema).parquet(folder)
 
 
 def influence_scores(memberships: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:

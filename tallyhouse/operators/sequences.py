@@ -1,9 +1,9 @@
 """Ordered computations per key that never put a hot key in one task.
 
 A window partitioned by the key sorts all of a key's rows in a single task. That is the cheapest plan
-for ordinary keys, so they keep it. Keys with more than ``hot_rows`` rows are windowed per day
-instead. Each of their days is summed up in one small row, a second window runs over those rows, and
-what it learns about earlier days is joined back. Both ways give the same result.
+for ordinary keys, so they keep it. Keys with more than ``hot_rows`` rows are windowed per *stretch*
+instead: a day, or a part of a busy one. Each stretch is summed up in one small row, a second window runs
+over those rows, and what it learns about earlier stretches is joined back. Both ways give the same result.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.containers import last_items
 from tallyhouse.operators.joins import hot_keys, lookup_join
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, shuffle_partitions
 
 HOT_ROWS = 10_000
 
@@ -41,33 +41,33 @@ def runs(
             )
         )
 
-    def day_by_day(part: DataFrame) -> DataFrame:
-        pieces = within(part, key, day)
-        days = pieces.groupBy(key, day).agg(
+    def by_stretch(part: DataFrame) -> DataFrame:
+        pieces = within(_in_stretches(part, key, day, tie_breakers), key, "_stretch")
+        stretches = pieces.groupBy(key, "_stretch").agg(
             F.min_by(F.struct(value), "run").alias("_first"),
             F.max_by(F.struct(value), "run").alias("_last"),
             F.count("*").alias("_pieces"),
         )
-        across = Window.partitionBy(key).orderBy(day)
+        across = Window.partitionBy(key).orderBy("_stretch")
         continues = F.col("_first").eqNullSafe(F.lag("_last").over(across)).cast("int")
-        offsets = days.withColumn("_new_runs", F.col("_pieces") - continues).select(
+        offsets = stretches.withColumn("_new_runs", F.col("_pieces") - continues).select(
             key,
-            day,
+            "_stretch",
             (F.sum("_new_runs").over(_so_far(across)) - F.col("_pieces")).alias("_offset"),
-            F.lead(day).over(across).isNull().alias("_final_day"),
+            F.lead("_stretch").over(across).isNull().alias("_final_stretch"),
         )
         return (
-            pieces.join(offsets, [key, day])
+            pieces.join(offsets, [key, "_stretch"])
             .groupBy(key, (F.col("_offset") + F.col("run")).alias("run"), value)
             .agg(
-                F.min(day).alias("start_date"),
-                F.max(day).alias("end_date"),
+                F.min("start_date").alias("start_date"),
+                F.max("end_date").alias("end_date"),
                 F.sum("length").alias("length"),
-                F.expr("bool_or(is_last AND _final_day) AS is_last"),
+                F.expr("bool_or(is_last AND _final_stretch) AS is_last"),
             )
         )
 
-    return _by_size_of_key(rows, key, hot_rows, lambda part: within(part, key), day_by_day)
+    return _by_size_of_key(rows, key, hot_rows, lambda part: within(part, key), by_stretch)
 
 
 def rolling_totals(
@@ -98,16 +98,16 @@ def rolling_totals(
             F.datediff(day, "_previous_day").alias("days_since_previous"),
         )
 
-    def day_by_day(part: DataFrame) -> DataFrame:
-        local = within(part, key, day)
+    def by_stretch(part: DataFrame) -> DataFrame:
+        local = within(_in_stretches(part, key, day, tie_breakers), key, "_stretch")
         tail = F.sort_array(F.collect_list(F.when(F.col("_in_tail"), F.struct("_position", value))))[value]
-        days = local.groupBy(key, day).agg(F.sum(value).alias("_sum"), tail.alias("_tail"))
-        across = Window.partitionBy(key).orderBy(day)
-        earlier = days.select(
+        stretches = local.groupBy(key, "_stretch").agg(F.sum(value).alias("_sum"), tail.alias("_tail"))
+        across = Window.partitionBy(key).orderBy("_stretch")
+        earlier = stretches.select(
             key,
-            day,
+            "_stretch",
             (F.sum("_sum").over(_so_far(across)) - F.col("_sum")).alias("_earlier_total"),
-            F.lag(day).over(across).alias("_earlier_day"),
+            F.lag("_stretch.day").over(across).alias("_earlier_day"),
             last_items(F.flatten(F.collect_list("_tail").over(across.rowsBetween(-span, -1))), span).alias("_tail"),
         )
         borrowed = F.slice(F.reverse("_tail"), 1, F.greatest(span - F.col("_position"), F.lit(0)))
@@ -117,9 +117,9 @@ def rolling_totals(
             "_recent": F.aggregate(borrowed, F.col("_recent"), lambda so_far, item: so_far + item),
             "_previous_day": F.coalesce("_previous_day", "_earlier_day"),
         }
-        return finished(local.join(earlier, [key, day]).withColumns(carried_over))
+        return finished(local.join(earlier, [key, "_stretch"]).withColumns(carried_over))
 
-    return _by_size_of_key(rows, key, hot_rows, lambda part: finished(within(part, key)), day_by_day)
+    return _by_size_of_key(rows, key, hot_rows, lambda part: finished(within(part, key)), by_stretch)
 
 
 def assign_sessions(rows: DataFrame, key: str, time: str, idle_minutes: int) -> DataFrame:
@@ -139,6 +139,13 @@ def assign_sessions(rows: DataFrame, key: str, time: str, idle_minutes: int) ->
     return lookup_join(slotted, slots.select(key, "_slot", start.alias("session_start")), [key, "_slot"]).drop("_slot")
 
 
+def _in_stretches(rows: DataFrame, key: str, day: str, tie_breakers: Sequence[str]) -> DataFrame:
+    """Add ``_stretch``, which ascends with the order. A range partitioning cuts the days that are too large."""
+    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), key, day, *tie_breakers)
+    stretch = F.struct(F.col(day).alias("day"), F.spark_partition_id().alias("part"))
+    return materialize(ranged.withColumn("_stretch", stretch))
+
+
 def _by_size_of_key(
     rows: DataFrame,
     key: str,
