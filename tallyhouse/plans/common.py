@@ -12,6 +12,7 @@ from tallyhouse.operators.date_lists import date_spine
 from tallyhouse.operators.joins import without_matches
 from tallyhouse.operators.quality import check_constraints
 from tallyhouse.plans.model import SUPERSEDED_FILES
+from tallyhouse.session import materialize
 from tallyhouse.sources.raw import load_table
 from tallyhouse.sources.tables import Period, Table, Warehouse
 
@@ -52,7 +53,11 @@ def audit(
 
 def quarantine_once(table: Table, lines: DataFrame) -> None:
     """Add the rejected lines that a quarantine does not hold yet."""
-    table.append(without_matches(lines, table.read(), list(table.spec.columns)))
+    if table.exists:
+        lines = materialize(without_matches(materialize(lines), table.read(), list(table.spec.columns)))
+        if lines.isEmpty():
+            return
+    table.append(lines)
 
 
 def report_superseded(warehouse: Warehouse, tables: Sequence[Table]) -> None:

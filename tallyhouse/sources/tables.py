@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import fresh_folder
+from tallyhouse.session import fresh_folder, stage_folder
 from tallyhouse.sources.buckets import BUCKET_BYTES, bucket_count, read_bucketed, write_bucketed
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.schemas import ddl
@@ -253,13 +253,18 @@ class Table:
         spec, stored = self.spec, self._state["folders"].get(source, [])
         in_files = {name: data_type for name, data_type in spec.columns.items() if name != spec.period}
         had = _buckets_in(stored[0]) if len(stored) == 1 and stored[0] == _folder_of(stored[0]) else 0
+        wanted = bucket_count(sum(map(self._folder.size, stored)), self._bucket_bytes) if spec.bucket_by else 0
         if had:
             state = read_bucketed(self.spark, f"{self._folder.path}/{stored[0]}", in_files, spec.bucket_by, had)
         else:
             state = self._read([source]).selectExpr(*in_files)
+            if wanted:
+                # A seed or a restatement is laid out once, so that neither the join nor the write shuffles it.
+                laid_out, had = stage_folder(self.spark), wanted
+                write_bucketed(state.repartition(wanted, spec.bucket_by), laid_out, spec.bucket_by, wanted)
+                state = read_bucketed(self.spark, laid_out, in_files, spec.bucket_by, wanted)
         rows = _conform(step(state), in_files)
 
-        wanted = bucket_count(sum(map(self._folder.size, stored)), self._bucket_bytes) if spec.bucket_by else 0
         buckets = max(had, wanted)
         folder = self._new_load(buckets) + (f"/{spec.period}={target}" if spec.period else "")
         path = f"{self._folder.path}/{folder}"

@@ -96,9 +96,9 @@ def test_deliveries_outlast_a_stop_each_other_and_a_reload(spark, tmp_path, targ
     set_aside = [("game_details", "incomplete"), ("games", "incomplete"), ("teams", "unused_table")]
     assert rows_of(stored(model.DELIVERY_QUARANTINE).read().select("target_table", "status")) == set_aside
 
-    before = revisions(stored)
+    before, files = revisions(stored), data_files(target)
     plans.warehouse_apply_deliveries(spark, source, target, first)
-    assert revisions(stored) == before
+    assert revisions(stored) == before and data_files(target) == files
     plans.warehouse_build(spark, source, target)
     assert all(new > old for new, old in zip(revisions(stored), before))
     assert_as_corrected()

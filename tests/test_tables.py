@@ -162,7 +162,7 @@ def test_large_snapshots_are_bucketed_and_then_advance_without_a_shuffle_of_the_
         assert f"-{len(files)}buckets" in files[0], "one file per bucket"
         counts.append(len(files))
     assert counts[0] == counts[1] < counts[2] == counts[3] == counts[4]
-    assert state_is_shuffled == [True, False, False, False, False]
+    assert state_is_shuffled == [False] * 5
     assert_same_rows(table.read(), backfill_dates(events, USER_DATES, jan(20), jan(25)))
     assert spark.catalog.listTables() == []
 
