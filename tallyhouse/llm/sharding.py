@@ -22,7 +22,7 @@ from tallyhouse.session import shuffle_partitions
 
 # Senders are merged until the matrix, which is broadcast, has at most this many cells or just one row.
 _MAX_CELLS = 1 << 16
-_SWAP_ROUNDS = 64
+_SWAPS = 64
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -30,7 +30,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     Shards differ by at most one row, the lower ones being the larger. The same files and settings give
     the same result. No column's value plays a part: null, empty, long and repeated rows each take one
-    slot, and no rows give no rows.
+    slot, and no rows give no rows. Columns named ``shard`` or ``slot`` are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -53,9 +53,10 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     width = max(total // max(matrix.size, 1), 1)
     in_run = F.expr(f"rank DIV {width} = bucket AND rank BETWEEN first_rank AND last_rank")
     routed = ranked.join(F.broadcast(_routes(spark, matrix, capacities, width)), in_run)
+    received = routed.repartitionById(capacities.size, "receiver")
 
-    arrival = Window.partitionBy("shard", "first_slot").orderBy(F.xxhash64("rank", F.lit(seed)), "rank")
-    placed = routed.withColumn("slot", F.col("first_slot") + F.row_number().over(arrival) - 1)
+    arrival = Window.partitionBy("receiver").orderBy(F.xxhash64("rank", F.lit(seed)), "rank")
+    placed = received.withColumn("slot", F.col("first_slot") + F.row_number().over(arrival) - 1)
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return placed.select(row.alias("row")).select("row.*")
 
@@ -107,7 +108,7 @@ def _permuted(index: Column, size: Column, key: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, step), size) - place, size)
         return F.when(F.xxhash64(key, step, F.greatest(place, partner)) < 0, partner).otherwise(place)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAP_ROUNDS)), index, swap_or_not)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAPS)), index, swap_or_not)
 
 
 def _routes(spark: SparkSession, matrix: np.ndarray, capacities: np.ndarray, width: int) -> DataFrame:
@@ -115,11 +116,12 @@ def _routes(spark: SparkSession, matrix: np.ndarray, capacities: np.ndarray, wid
     first_slots = (np.cumsum(capacities, axis=1) - capacities).ravel()
     lengths, receivers = matrix[matrix > 0], np.nonzero(matrix)[1]
     ends = np.cumsum(lengths)
-    cells = np.column_stack([ends - lengths, ends - 1, receivers // capacities.shape[1], first_slots[receivers]])
+    cells = np.column_stack([ends - lengths, ends - 1, receivers, first_slots[receivers]])
     listed = F.from_json(F.lit(json.dumps(cells.tolist())), "array<array<bigint>>")
     return (
         spark.range(1, numPartitions=1)
         .select(F.explode(listed).alias("cell"))
-        .selectExpr("cell[0] AS first_rank", "cell[1] AS last_rank", "int(cell[2]) AS shard", "cell[3] AS first_slot")
+        .selectExpr("cell[0]", "cell[1]", "int(cell[2])", f"int(cell[2] DIV {capacities.shape[1]})", "cell[3]")
+        .toDF("first_rank", "last_rank", "receiver", "shard", "first_slot")
         .withColumn("bucket", F.expr(f"explode(sequence(first_rank DIV {width}, last_rank DIV {width}))"))
     )

@@ -102,7 +102,8 @@ def test_rows_are_exchanged_once_and_land_independently_of_where_they_were(spark
     stored = materialize(spark.range(0, 8000, 1, 5))
     dealt = shuffle_into_shards(stored, 4)
     ids, shards, slots = np.array(rows_of(dealt)).T
-    assert plan_of(dealt).count("Exchange hashpartitioning(shard") == 1 and "Python" not in plan_of(dealt)
+    assert plan_of(dealt).split("FileScan")[0].count("Exchange") == 1 and "Python" not in plan_of(dealt)
+    assert {rows for _, rows in rows_of(dealt.groupBy(F.spark_partition_id()).count())} == {1000}
     places = shards * 5 + slots // 400
     for cells in (ids // 400 * 20 + places, places[1:] * 20 + places[:-1]):
         assert 270 < np.square(np.bincount(cells, minlength=400) - 20).sum() / 20 < 460
