@@ -70,10 +70,9 @@ def fit_toxicity(
     """
     addressed = with_addresses(documents)
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    toxic, clean = (
-        sample_documents(addressed, [ids_of(addressed, verdicts.where(F.col("toxic") == label))], max_examples, seed)
-        for label in (1, 0)
-    )
+    classes = [ids_of(addressed, verdicts.where(F.col("toxic") == label)) for label in (0, 1)]
+    examples = materialize(sample_documents(addressed, classes, max_examples, seed))
+    clean, toxic = examples.where("stratum = 0"), examples.where("stratum = 1")
     clean_spans = clean.select(F.explode(F.array_distinct(_spans_column(clean))).alias("span"))
     clean_counts = materialize(clean_spans.groupBy("span").agg(F.count("*").alias("clean")))
     witnesses = materialize(_toxic_sentences(toxic, clean_counts).groupBy("span").count())
@@ -84,7 +83,6 @@ def fit_toxicity(
     machine = fit_kernel_machine(positives, negatives, landmarks, cost)
     if not len(positives) or not len(negatives):
         return ToxicityModel(machine, _PRIOR_CALIBRATION)
-    examples = toxic.withColumn("toxic", F.lit(1)).union(clean.withColumn("toxic", F.lit(0)))
     return ToxicityModel(machine, _calibration(examples, machine))
 
 
@@ -92,7 +90,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents with a ``score`` from 0 to 1, which is 0.5 or more for a text that is likely toxic.
 
     Nothing is shuffled, and each row is scored by itself, also if it is repeated or has no id. A null
-    text, or one without letters, scores 0. No rows give no rows.
+    text, or one without letters, scores 0, and a long one is read whole. No rows give no rows. Other
+    columns are passed on, but for one named ``score``.
     """
     terms = F.zip_with(_worst_margins(documents, model.machine), F.lit(model.calibration.tolist()), lambda x, w: x * w)
     log_odds = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
@@ -173,9 +172,9 @@ def _most_frequent(spans: DataFrame, count: str, limit: int) -> np.ndarray:
 
 def _calibration(examples: DataFrame, machine: KernelMachine) -> np.ndarray:
     """Platt scaling: a logistic fit of the labels to the worst margins, held close to the prior."""
-    table = examples.select("draw", "toxic", _worst_margins(examples, machine).alias("margins")).toArrow()
+    table = examples.select("draw", "stratum", _worst_margins(examples, machine).alias("margins")).toArrow()
     table = table.drop_null().sort_by("draw")
-    features, labels = np.array(table["margins"].to_pylist()), table["toxic"].to_numpy()
+    features, labels = np.array(table["margins"].to_pylist()), table["stratum"].to_numpy()
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         return ((sigmoid(features @ weights) - labels) @ features + weights - _PRIOR_CALIBRATION) / len(labels)
