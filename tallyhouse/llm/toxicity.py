@@ -156,7 +156,7 @@ def _toxic_sentences(toxic: DataFrame, clean_counts: DataFrame) -> DataFrame:
     evidence = F.col("toxic") * math.log(insulting / neutral) + F.col("clean") * math.log(_CLEAN_USE)
     suspects = counts.where("toxic > 1").join(clean_counts, "span", "left").fillna(0)
     by_chance = math.log(vocabulary + 1)
-    suspects = suspects.select("span", evidence.alias("evidence")).where(F.col("evidence") > by_chance / 2)
+    suspects = materialize(suspects.select("span", evidence.alias("evidence")).where(f"evidence > {by_chance / 2}"))
 
     strongest = F.max(F.struct("evidence", "span", "sentence")).alias("best")
     witnesses = lookup_join(uses, suspects, "span").groupBy("draw", "sentence").agg(strongest).select("draw", "best.*")
