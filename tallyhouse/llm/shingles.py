@@ -1,9 +1,8 @@
 """Sets of word shingles, ordered by how many documents of the whole corpus have each shingle.
 
-The corpus is read twice and never shuffled. The first pass reports each block's shingle counts to the
-owners of the shingles, in about two bytes per shingle, and the owners mail back the totals above one.
-A shingle that a third of the corpus has is reported once per slice of text, like any other. The second
-pass puts each set in order. Most sets end there, since a quarter of their shingles occur nowhere else.
+The corpus is read twice and never shuffled. The first pass reports each block's shingles to a ``Census``,
+in about two bytes per shingle, and the answers are mailed back. The second pass puts each set in order.
+Most sets end there, since a quarter of their shingles occur nowhere else.
 
 Shingles are compared by 64-bit hashes. They are counted by shorter keys; a collision there makes a
 shingle seem more common than it is, in every document alike, which costs work but no result.
@@ -23,13 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.llm import golomb
 from tallyhouse.llm.addresses import ADDRESS, Mailbox, stored_bytes
+from tallyhouse.llm.census import REPORT, Census, Levels
 from tallyhouse.llm.words import distinct_windows, hash_words, offsets_of, scramble, split_words
 from tallyhouse.llm.workers import readable_text, runs, ship_package, slices
 from tallyhouse.session import materialize, shuffle_partitions
 
-_KEYS_PER_OWNER = 1 << 28
 _STORED_BYTES_PER_OWNER = 4 << 20
 _ORDERED_SET = pa.schema(
     {
@@ -83,12 +81,10 @@ def ordered_sets(addressed: DataFrame, similarity: Similarity) -> DataFrame:
     owners = max(shuffle_partitions(spark), math.ceil(stored_bytes(addressed) / _STORED_BYTES_PER_OWNER))
     doc_id = F.col("row.doc_id").cast("bigint").alias("doc_id")
     texts = addressed.select(*ADDRESS, doc_id, readable_text("row.text").alias("text"))
-    report = partial(_report, width=similarity.width, owners=owners)
-    reports = texts.mapInArrow(report, "block bigint, owner bigint, keys binary, counts binary")
-    totals = Mailbox(
-        reports.groupBy("owner").applyInArrow(_tally, "block bigint, owner bigint, keys binary, levels binary")
-    )
-    put_in_order = partial(_put_in_order, similarity=similarity, owners=owners, totals=totals)
+    census = Census.among(owners)
+    reports = texts.mapInArrow(partial(_report, width=similarity.width, census=census), from_arrow_schema(REPORT))
+    answers = Mailbox(census.answer(reports))
+    put_in_order = partial(_put_in_order, similarity=similarity, census=census, answers=answers)
     return materialize(texts.mapInArrow(put_in_order, from_arrow_schema(_ORDERED_SET)))
 
 
@@ -100,63 +96,17 @@ def _shingled(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[i
             yield rows["block"][0].as_py(), rows, distinct_windows(hash_words(words), offsets, width)
 
 
-def _keys(sets: list[np.ndarray], owners: int) -> np.ndarray:
-    return (np.concatenate(sets) % np.uint64(owners * _KEYS_PER_OWNER)).view(np.int64)
-
-
-def _report(batches: Iterator[pa.RecordBatch], width: int, owners: int) -> Iterator[pa.RecordBatch]:
+def _report(batches: Iterator[pa.RecordBatch], width: int, census: Census) -> Iterator[pa.RecordBatch]:
     for block, _, sets in _shingled(batches, width):
-        distinct, counts = np.unique(_keys(sets, owners), return_counts=True)
-        owner, keys = np.divmod(distinct, _KEYS_PER_OWNER)
-        reports = [
-            {
-                "block": block,
-                "owner": owner[run.start],
-                "keys": golomb.encode(keys[run]),
-                "counts": golomb.encode(np.cumsum(counts[run] - 1)),
-            }
-            for run in runs(owner)
-        ]
-        if reports:
-            yield pa.RecordBatch.from_pylist(reports)
-
-
-def _tally(reports: pa.Table) -> pa.Table:
-    """Answer each report with its keys that several documents have, and their level: the binary log of how many."""
-    keys = [golomb.decode(code) for code in reports["keys"].to_pylist()]
-    counts = [np.diff(golomb.decode(code), prepend=0) + 1 for code in reports["counts"].to_pylist()]
-    _, which = np.unique(np.concatenate(keys), return_inverse=True)
-    levels = np.ceil(np.log2(np.bincount(which, np.concatenate(counts)))).astype(np.uint8)
-    answers = np.split(levels[which], offsets_of([len(own) for own in keys])[1:-1])
-    return pa.table(
-        {
-            "block": reports["block"],
-            "owner": reports["owner"],
-            "keys": [golomb.encode(own[level > 0]) for own, level in zip(keys, answers)],
-            "levels": [level[level > 0].tobytes() for level in answers],
-        }
-    )
-
-
-def _shared_keys(block: int, totals: Mailbox) -> tuple[np.ndarray, np.ndarray]:
-    """A block's shared keys in ascending order and their levels, closed by a key above all others."""
-    keys, levels = [np.array([np.iinfo(np.int64).max])], [bytes(1)]
-    for letter in totals.fetch(block).to_pylist():
-        keys.append(letter["owner"] * _KEYS_PER_OWNER + golomb.decode(letter["keys"]))
-        levels.append(letter["levels"])
-    distinct, firsts = np.unique(np.concatenate(keys), return_index=True)
-    return distinct, np.frombuffer(b"".join(levels), np.uint8)[firsts]
+        yield census.report(block, np.concatenate(sets))
 
 
 def _put_in_order(
-    batches: Iterator[pa.RecordBatch], similarity: Similarity, owners: int, totals: Mailbox
+    batches: Iterator[pa.RecordBatch], similarity: Similarity, census: Census, answers: Mailbox
 ) -> Iterator[pa.RecordBatch]:
-    shared_keys, ratio = lru_cache(maxsize=1)(partial(_shared_keys, totals=totals)), similarity.ratio
+    levels_in, ratio = lru_cache(maxsize=1)(lambda block: Levels(answers.fetch(block))), similarity.ratio
     for block, rows, sets in _shingled(batches, similarity.width):
-        shared, shared_levels = shared_keys(block)
-        keys = _keys(sets, owners)
-        nearest = np.searchsorted(shared, keys)
-        all_levels = shared_levels[nearest] * (shared[nearest] == keys)
+        all_levels = levels_in(block)(census.keys(np.concatenate(sets)))
         cuts = offsets_of([len(own) for own in sets])[1:-1]
 
         results, described = rows.drop_columns("text").to_pylist(), set()

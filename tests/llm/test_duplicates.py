@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from tallyhouse.llm import exact_dedup
+from tallyhouse.llm import census, exact_dedup
 from tallyhouse.llm.exact_dedup import mark_exact_duplicates
 from tallyhouse.llm.near_dedup import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tallyhouse.llm.shingles import Similarity
@@ -59,6 +59,15 @@ def all_links(sets, threshold):
     return {pair: jaccard for pair, jaccard in jaccards.items() if jaccard >= threshold}
 
 
+def groups_of_all_pairs(rows, similarity):
+    sets = {doc_id: shingles(text, similarity.width) for doc_id, text in rows}
+    component = {doc_id: doc_id for doc_id in sets}
+    for pair in all_links(sets, similarity.threshold):
+        low, high = sorted(component[end] for end in pair)
+        component = {doc_id: low if own == high else own for doc_id, own in component.items()}
+    return [(doc_id, len(sets[doc_id]), own, own == doc_id) for doc_id, own in component.items()]
+
+
 def families():
     """Copies, a star, a family without a centre, a chain, texts around one passage, and odd texts."""
     dice = random.Random(4)
@@ -88,15 +97,16 @@ def families():
     ids=str,
 )
 def test_groups_equal_the_components_of_all_pairs(spark, similarity, strip_shingles):
-    sets = {doc_id: shingles(text, similarity.width) for doc_id, text in families()}
-    component = {doc_id: doc_id for doc_id in sets}
-    for pair in all_links(sets, similarity.threshold):
-        low, high = sorted(component[end] for end in pair)
-        component = {doc_id: low if own == high else own for doc_id, own in component.items()}
-    expected = [(doc_id, len(sets[doc_id]), own, own == doc_id) for doc_id, own in component.items()]
+    expected = groups_of_all_pairs(families(), similarity)
     assert_same_rows(near_duplicate_groups(corpus(spark, families()), similarity, strip_shingles), expected)
 
 
+@pytest.mark.alone
+def test_groups_are_the_same_when_shingle_counts_go_through_relays(spark, monkeypatch):
+    monkeypatch.setattr(census, "MAX_FAN_OUT", 2)
+    assert_same_rows(near_duplicate_groups(corpus(spark, families())), groups_of_all_pairs(families(), Similarity()))
+
+
 def test_the_join_loses_no_link_between_different_sets(spark):
     sets = {doc_id: shingles(text, 5) for doc_id, text in families()}
     classes = {key: min(other for other in sets if sets[other] == own) if own else key for key, own in sets.items()}
