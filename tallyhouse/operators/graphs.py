@@ -2,11 +2,14 @@
 
 Members are linked if they share a group. The links themselves are never listed, because one large
 group would have quadratically many. Values pass from members to groups and back instead, through
-aggregates and joins that tolerate hot keys. Every iteration is written to the shared folder.
+aggregates and joins that tolerate hot keys. Distances and scores lay the memberships out once, as a sparse
+matrix, and then shuffle only one value per member or group. Every iteration is written to the shared folder.
 """
 
 import logging
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
@@ -14,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.sparse import ENTRIES_PER_TASK, SparseMatrix, laid_out, strip_count
 from tallyhouse.session import Iterate, materialize, stage_folder
 
 log = logging.getLogger(__name__)
 
+_NODE, _HUB = ["node", "node_strips"], ["hub", "hub_strips"]
 _MAX_DEGREE = 12
 _STEPS_PER_STAGE = 3
 # Walks that carry less than this share of a score cannot matter, even to a member of a trillion groups.
@@ -57,30 +62,39 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg(F.expr("sum(parents) > 0 AND count(*) > 1 AS inner")).where("inner").count() == 0
 
 
-def hop_distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+def hop_distances(memberships: DataFrame, sources: DataFrame, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
     """Each reachable ``member`` with its ``distance`` from the members in ``sources``.
 
     A step from one level can only lead to the level before, the same level or the next, so the
-    search never has to look at everything it has visited.
+    search never has to look at everything it has visited. A source that is in no group reaches only itself.
     """
-    spark, schema = memberships.sparkSession, memberships.select("member").schema
-    folder = stage_folder(spark)
+    sources = sources.select(F.col("member").cast(memberships.schema["member"].dataType)).distinct()
+    with _network(memberships, entries_per_task) as (members, links):
+        levels = _levels(links, members.join(sources, "member", "left_semi").select(_NODE))
+    reached = members.join(levels.where("distance > 0"), "node").select("member", "distance")
+    return reached.union(sources.withColumn("distance", F.lit(0)))
+
+
+def _levels(links: SparseMatrix, start: DataFrame) -> DataFrame:
+    """Each reachable node with its ``distance``. The levels are stored side by side, and so read by one scan."""
+    spark, folder = start.sparkSession, stage_folder(start.sparkSession)
 
     def stored(level: DataFrame, distance: int) -> DataFrame:
         level.write.parquet(f"{folder}/distance={distance}")
-        return spark.read.schema(schema).parquet(f"{folder}/distance={distance}")
+        return spark.read.schema(start.schema).parquet(f"{folder}/distance={distance}")
 
     distance = 0
-    previous = level = stored(sources.select(F.col("member").cast(schema["member"].dataType)), distance)
+    previous = level = stored(start, distance)
     while not level.isEmpty():
         distance += 1
-        groups = lookup_join(memberships, level, "member", "left_semi").select("group").distinct()
-        reached = lookup_join(memberships, groups, "group", "left_semi").select("member").distinct()
-        previous, level = level, stored(reached.join(previous.union(level), "member", "left_anti"), distance)
-    return spark.read.schema(schema).parquet(folder)
+        reached = links.meet(links.meet(level, "node").select(_HUB).distinct(), "hub").select(_NODE).distinct()
+        previous, level = level, stored(reached.join(previous.union(level), _NODE, "left_anti"), distance)
+    return spark.read.schema(start.schema).parquet(folder)
 
 
-def influence_scores(memberships: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def influence_scores(
+    memberships: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, entries_per_task: int = ENTRIES_PER_TASK
+) -> DataFrame:
     """Each ``member`` with its number of ``groups`` and its PageRank ``score``, within a relative tolerance.
 
     A member shares its score equally among its groups, and a group shares what it gets equally among
@@ -90,8 +104,13 @@ def influence_scores(memberships: DataFrame, damping: float = 0.85, tolerance: f
     there solves the system in about a quarter of the steps of plain iteration. It is applied to the
     residual until that is small for every member, which bounds every member's relative error.
     """
-    members, links = _numbered(memberships)
-    base = members.select("node", F.lit(1 - damping).alias("value"))
+    with _network(memberships, entries_per_task) as (members, links):
+        base = members.select(*_NODE, F.lit(1 - damping).alias("value"))
+        return members.join(_refined_solution(links, base, damping, tolerance), _NODE).drop(*_NODE)
+
+
+def _refined_solution(links: SparseMatrix, base: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """The stored ``score`` of each node."""
     # Half of the tolerance covers a residual that is flat, and half one in proportion to the score.
     horizon = math.log(_NEGLIGIBLE, damping)
     allowed = tolerance / 2 * (1 - damping + F.abs("score") / horizon)
@@ -101,27 +120,30 @@ def influence_scores(memberships: DataFrame, damping: float = 0.85, tolerance: f
     while True:
         scored = scores.withColumnRenamed("value", "score")
         residual = _added(base, _scaled(_spread(links, scores), damping), _scaled(scores, -1.0))
-        excess = residual.join(scored, "node").agg(F.max(F.abs("value") / allowed)).first()[0] or 0.0
+        excess = residual.join(scored, _NODE).agg(F.max(F.abs("value") / allowed)).first()[0] or 0.0
         log.info("influence: the worst residual is %.2g times what is allowed", excess)
         if excess <= 1:
-            return members.join(scored, "node").drop("node")
+            return scored
         degree = min(_MAX_DEGREE, math.ceil(math.log(excess, gain_per_step)) + 2)
         scores = materialize(_added(scores, _approximate_solution(links, materialize(residual), damping, degree)))
 
 
-def _numbered(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
+@contextmanager
+def _network(memberships: DataFrame, entries_per_task: int) -> Iterator[tuple[DataFrame, SparseMatrix]]:
     """The members as numbered ``node`` rows, and their links to numbered hubs. Numbers join faster than text."""
 
     def counted(key: str, size: str, number: str) -> DataFrame:
-        sizes = memberships.groupBy(key).agg(F.count("*").alias(size))
+        sizes = memberships.groupBy(key).agg(F.count("*").alias(size), strip_count(number, entries_per_task))
         return materialize(sizes.withColumn(number, F.monotonically_increasing_id()))
 
     members, groups = counted("member", "groups", "node"), counted("group", "members", "hub")
     links = lookup_join(lookup_join(memberships, members, "member"), groups, "group")
-    return members, materialize(links.select("node", "hub", "groups", "members"))
+    links = materialize(links.select(*_NODE, *_HUB, "groups", "members"))
+    with laid_out(links, "node", "hub", entries_per_task) as matrix:
+        yield members, matrix
 
 
-def _approximate_solution(links: DataFrame, target: DataFrame, damping: float, degree: int) -> DataFrame:
+def _approximate_solution(links: SparseMatrix, target: DataFrame, damping: float, degree: int) -> DataFrame:
     """Nearly solve x = target + damping * P x, by Horner's rule on a Chebyshev interpolant."""
     points = (np.polynomial.chebyshev.chebpts2(degree + 1) + 1) / 2
     fitted = np.polynomial.Chebyshev.fit(points, 1 / (1 - damping * points), degree)
@@ -134,15 +156,15 @@ def _approximate_solution(links: DataFrame, target: DataFrame, damping: float, d
     return solution
 
 
-def _spread(links: DataFrame, values: DataFrame) -> DataFrame:
+def _spread(links: SparseMatrix, values: DataFrame) -> DataFrame:
     """The terms of P * values, not yet added up."""
-    pots = lookup_join(links, values, "node").groupBy("hub").agg(F.expr("sum(value / groups / members) AS value"))
-    return lookup_join(links, pots, "hub").select("node", "value")
+    pots = links.meet(values, "node").groupBy(_HUB).agg(F.expr("sum(value / groups / members) AS value"))
+    return links.meet(pots, "hub").select(*_NODE, "value")
 
 
 def _scaled(values: DataFrame, factor: float) -> DataFrame:
-    return values.select("node", (F.col("value") * factor).alias("value"))
+    return values.select(*_NODE, (F.col("value") * factor).alias("value"))
 
 
 def _added(*terms: DataFrame) -> DataFrame:
-    return reduce(DataFrame.union, terms).groupBy("node").agg(F.sum("value").alias("value"))
+    return reduce(DataFrame.union, terms).groupBy(_NODE).agg(F.sum("value").alias("value"))

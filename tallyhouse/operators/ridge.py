@@ -1,20 +1,16 @@
 """Ridge regression in which the number of coefficients grows with the data."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.sparse import ENTRIES_PER_TASK, SparseMatrix, laid_out, strip_count
 from tallyhouse.session import Iterate, materialize
 
 log = logging.getLogger(__name__)
 
-ENTRIES_PER_TASK = 1_000_000
-
 _MAX_ITERATIONS = 2000
 _TOLERANCE = 0.005
 _SUMS = {
@@ -38,61 +34,31 @@ def sparse_ridge(entries: DataFrame, penalty: float, entries_per_task: int = ENT
     # The intercept becomes a term of every example. It is the struct of a null, which unlike a null can be joined.
     ones = entries.select("example", "label").distinct().withColumn("value", F.lit(1.0))
     cells = materialize(entries.unionByName(ones, allowMissingColumns=True).withColumn("term", F.struct("term")))
-    strips = F.ceil(F.count("*") / entries_per_task)
-    examples = materialize(cells.groupBy("example").agg(strips.alias("example_strips")))
+    examples = materialize(cells.groupBy("example").agg(strip_count("example", entries_per_task)))
     terms = cells.groupBy("term").agg(
-        strips.alias("term_strips"),
+        strip_count("term", entries_per_task),
         F.expr(f"IF(term.term IS NULL, 0, double({penalty})) AS penalty"),
         F.expr("sum(value * value) AS squares"),
         F.expr("sum(value * label) AS residual"),
     )
     terms = materialize(terms.withColumn("diagonal", F.col("squares") + F.col("penalty")).drop("squares"))
-    with _laid_out(cells, terms, examples, 1 + cells.count() // entries_per_task) as matrix:
+    sized = lookup_join(cells.drop("label"), terms.select("term", "term_strips"), "term")
+    with laid_out(materialize(lookup_join(sized, examples, "example")), "term", "example", entries_per_task) as matrix:
         solution, intercept = _solve(matrix, terms, _TOLERANCE * min(penalty, examples.count()))
     fitted = solution.where("term.term IS NOT NULL").select("term.term", "coefficient")
     return fitted.withColumn("intercept", F.lit(intercept).cast("double"))
 
 
-@dataclass(frozen=True)
-class _Matrix:
-    """The entries, partitioned once by term and once by example. One with very many entries has several strips."""
-
-    by_term: DataFrame
-    by_example: DataFrame
-
-    def with_image(self, state: DataFrame) -> DataFrame:
-        """Set ``image`` to the left side of the normal equations, applied to the scaled residual."""
-        weights = state.selectExpr("term", _every_strip("term"), "residual / diagonal AS weight")
-        fitted = self.by_term.join(weights, ["term", "strip"]).groupBy("example", "example_strips")
-        fitted = fitted.agg(F.expr("sum(value * weight) AS fitted")).selectExpr("*", _every_strip("example"))
-        pulls = self.by_example.join(fitted, ["example", "strip"]).groupBy("term")
-        pulled = state.join(pulls.agg(F.expr("sum(value * fitted) AS pull")), "term")
-        return pulled.withColumn("image", F.expr("pull + penalty * residual / diagonal")).drop("pull")
-
-
-def _every_strip(axis: str) -> str:
-    return f"explode(sequence(0, {axis}_strips - 1)) AS strip"
-
-
-@contextmanager
-def _laid_out(cells: DataFrame, terms: DataFrame, examples: DataFrame, partitions: int) -> Iterator[_Matrix]:
-    """Cache both layouts for a while. What a lost executor held is rebuilt from the stored cells."""
-    sized = lookup_join(lookup_join(cells, terms, "term"), examples, "example")
-
-    def layout(axis: str, other: str) -> DataFrame:
-        strip = F.expr(f"pmod(xxhash64({other}), {axis}_strips) AS strip")
-        striped = sized.select("term", "example", "example_strips", "value", strip)
-        return striped.repartition(partitions, axis, "strip").sortWithinPartitions(axis, "strip").persist()
-
-    matrix = _Matrix(layout("term", "example"), layout("example", "term"))
-    try:
-        yield matrix
-    finally:
-        matrix.by_term.unpersist()
-        matrix.by_example.unpersist()
+def _with_image(matrix: SparseMatrix, state: DataFrame) -> DataFrame:
+    """Set ``image`` to the left side of the normal equations, applied to the scaled residual."""
+    weights = state.selectExpr("term", "term_strips", "residual / diagonal AS weight")
+    fitted = matrix.meet(weights, "term").groupBy("example", "example_strips")
+    pulls = matrix.meet(fitted.agg(F.expr("sum(value * weight) AS fitted")), "example").groupBy("term")
+    pulled = state.join(pulls.agg(F.expr("sum(value * fitted) AS pull")), "term")
+    return pulled.withColumn("image", F.expr("pull + penalty * residual / diagonal")).drop("pull")
 
 
-def _solve(matrix: _Matrix, terms: DataFrame, max_residual: float) -> tuple[DataFrame, float | None]:
+def _solve(matrix: SparseMatrix, terms: DataFrame, max_residual: float) -> tuple[DataFrame, float | None]:
     """Conjugate gradients, with every vector a column of one distributed table. Also returns the intercept.
 
     This is the form of Chronopoulos and Gear (1989), which needs one pass and one set of sums per
@@ -102,7 +68,7 @@ def _solve(matrix: _Matrix, terms: DataFrame, max_residual: float) -> tuple[Data
     iterate = Iterate(terms.sparkSession)
     step = previous_energy = 0.0
     for iteration in range(_MAX_ITERATIONS):
-        state = iterate.advance(matrix.with_image(state))
+        state = iterate.advance(_with_image(matrix, state))
         norm, intercept, energy, curvature = state.selectExpr(*_SUMS.values()).first()
         log.info("ridge: residual %.3g after %d iterations", norm, iteration)
         if norm <= max_residual:

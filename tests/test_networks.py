@@ -91,6 +91,16 @@ def test_influence_refines_until_a_hub_and_a_loner_are_within_tolerance(spark):
     assert scores == pytest.approx(exact_influence(pairs), rel=1e-5)
 
 
+def test_distances_and_influence_are_exact_when_a_member_and_a_group_are_cut_into_strips(spark):
+    pairs = [(0, group) for group in range(90)] + [(member, 0) for member in range(1, 90)]
+    pairs += [(100 + link + step, 89 + link) for link in range(4) for step in (0, 1)] + [(500, 500)]
+    memberships = frame(spark, MEMBERSHIPS, pairs)
+    distances = hop_distances(memberships, frame(spark, "member int", [(5,), (5,), (999,)]), entries_per_task=40)
+    assert_same_rows(distances, [*search(index(pairs), index(pair[::-1] for pair in pairs), 5).items(), (999, 0)])
+    scores = dict(rows_of(influence_scores(memberships, entries_per_task=40).select("member", "score")))
+    assert scores == pytest.approx(exact_influence(pairs), rel=1e-3)
+
+
 def skewed_memberships(seed):
     """Random memberships with two huge groups, a member of every group, a troupe and near copies of some groups."""
     dice = random.Random(seed)

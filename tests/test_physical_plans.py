@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse import plans
 from tallyhouse.operators.joins import lookup_join, salted_join
 from tallyhouse.operators.overlaps import repeated_meetings
-from tallyhouse.session import side_by_side
+from tallyhouse.operators.sparse import laid_out
+from tallyhouse.session import materialize, side_by_side
 from tests.support import assert_same_rows, plan_of, settings
 from tests.test_jobs_against_sql import UNSCALABLE_OPERATORS
 from tests.test_loads import LOADS
@@ -101,14 +102,14 @@ def test_the_snapshots_of_one_actor_are_built_in_different_tasks(spark, odd_dir,
     assert keys == [("actorid", "current_year"), ("actorid", "film_year")]
 
 
-def rows_made(rows, operator: str) -> int:
+def rows_made(rows, operator: str, metric: str = "numOutputRows") -> int:
     """The most rows that one operator of that kind puts out when the DataFrame runs."""
     rows.toArrow()
     waiting, most = [rows._jdf.queryExecution().executedPlan().executedPlan()], 0
     while waiting:
         node = waiting.pop()
         if operator in node.nodeName():
-            most = max(most, node.metrics().apply("numOutputRows").value())
+            most = max(most, node.metrics().apply(metric).value())
         children = [node.children().apply(n) for n in range(node.children().size())]
         waiting += [node.plan()] if "QueryStage" in node.nodeName() else children
     return most
@@ -123,3 +124,13 @@ def test_a_repeated_cast_costs_each_pair_once_per_film_and_a_huge_cast_nothing(s
 def test_a_sketch_is_copied_only_to_the_days_that_it_counts_for(spark, sample_dir):
     report = plans.approx_rolling_active_users(spark, sample_dir)
     assert 0 < rows_made(report, "Generate") <= 32 * report.count()
+
+
+def test_a_product_with_a_laid_out_matrix_shuffles_only_vectors(spark):
+    entries = spark.range(20_000).selectExpr("id % 200 AS a", "1L AS a_strips", "id DIV 200 AS b", "2L AS b_strips")
+    with laid_out(materialize(entries), "a", "b", entries_per_task=2001) as matrix:
+        ones = spark.range(200).selectExpr("id AS a", "1L AS a_strips")
+        product = matrix.meet(matrix.meet(ones, "a").groupBy("b", "b_strips").count(), "b").groupBy("a").sum("count")
+        # The largest shuffle has one partial vector from each of ten tasks.
+        assert 0 < rows_made(product, "Exchange", "shuffleRecordsWritten") <= 10 * 200
+        assert_same_rows(product, [(a, 20_000) for a in range(200)])
