@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.addresses import ADDRESS, with_addresses, without_rows
-from tallyhouse.llm.templates import KIND_MASK, Kind, canonical, kinds_of, literal, tokenize
-from tallyhouse.llm.words import hash_windows, offsets_of
+from tallyhouse.llm.templates import KIND_MASK, Kind, canonical, literal, tokenize
+from tallyhouse.llm.words import hash_windows
 from tallyhouse.llm.workers import readable_text, ship_package, slices
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import materialize
@@ -37,6 +37,9 @@ class LeakRule:
 
     ``min_consistency`` is the share of an alignment's replacements that must be free of conflicts. It is
     below 1 because two numbers of an item may be equal by chance.
+
+    Placeholders alone fit any list of numbers or names. So unless enough is quoted verbatim, the match as a
+    whole must hold half a window's worth of plain words, however far apart they stand.
     """
 
     width: int = 8
@@ -82,9 +85,8 @@ def _leaks(addressed: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFr
     spark = addressed.sparkSession
     ship_package(spark)
     items = benchmark.select(F.col("item_id").cast("bigint"), readable_text().alias("text")).distinct()
-    item_windows = materialize(
-        items.mapInArrow(partial(_item_windows, width=rule.width), f"item_id bigint, item_tokens bigint, {_WINDOW}")
-    )
+    schema = f"item_id bigint, item_tokens bigint, verbatim boolean, {_WINDOW}"
+    item_windows = materialize(items.mapInArrow(partial(_item_windows, width=rule.width), schema))
     count, widths = item_windows.agg(F.count("*"), F.collect_set(F.size("tokens"))).first()
     bloom = spark.sparkContext.broadcast(_bloom_filter(item_windows, count))
 
@@ -97,16 +99,17 @@ def _leaks(addressed: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFr
 
 
 def _judged(matches: DataFrame, rule: LeakRule) -> DataFrame:
-    """Check each alignment, and add up the consistent ones. No list here is longer than its item."""
+    """Check each alignment, and add up the sound ones and all verbatim windows. Lists grow only with the item."""
     pair = [*ADDRESS, "doc_id", "item_id", "item_tokens"]
     aligned = matches.selectExpr(
         *pair,
+        "verbatim",
         "at - item_at AS shift",
         "inline(arrays_zip(sequence(item_at, item_at + size(tokens) - 1), originals, tokens)) AS (place, old, new)",
     )
     binding = f"struct(old & {KIND_MASK} AS kind, old | {KIND_MASK} AS old, new | {KIND_MASK} AS new)"
     alignments = aligned.groupBy(*pair, "shift").agg(
-        F.collect_set("place").alias("places"),
+        F.expr(f"collect_set(struct(place, verbatim, (old & {KIND_MASK}) = {Kind.WORD} AS plain)) AS places"),
         F.expr(f"collect_set({binding}) FILTER (WHERE (old & {KIND_MASK}) >= {Kind.NUMBER}) AS slots"),
     )
     slots = F.col("slots")
@@ -114,32 +117,37 @@ def _judged(matches: DataFrame, rule: LeakRule) -> DataFrame:
     split_values = F.size(slots) - F.size(F.array_distinct(slots["old"]))
     merged_names = F.size(names) - F.size(F.array_distinct(names["new"]))
     agreeing = F.size(slots) - split_values - merged_names
-    consistent = alignments.where(F.coalesce(F.try_divide(agreeing, F.size(slots)), F.lit(1)) >= rule.min_consistency)
+    consistent = F.coalesce(F.try_divide(agreeing, F.size(slots)), F.lit(1)) >= rule.min_consistency
+    judged = alignments.withColumn("sound", consistent & F.array_contains("places.plain", True))
 
-    changed = F.size(F.filter(slots, lambda slot: slot["old"] != slot["new"]))
-    covered = consistent.select(*pair, "shift", changed.alias("changed"), F.explode("places").alias("place"))
+    changed = F.when(F.col("sound"), F.size(F.filter(slots, lambda slot: slot["old"] != slot["new"]))).otherwise(0)
+    places = judged.withColumn("changed", changed).select(*pair, "shift", "sound", "changed", F.inline("places"))
+    covered = places.where("sound OR verbatim")
     leaks = covered.groupBy(*pair).agg(
         F.size(F.collect_set("place")).alias("matched_tokens"),
         F.min(F.col("shift") + F.col("place")).alias("first_token"),
         F.max("changed").alias("changed_slots"),
+        F.expr("size(collect_set(place) FILTER (WHERE verbatim)) AS quoted"),
+        F.expr("size(collect_set(place) FILTER (WHERE plain)) AS words"),
     )
-    return leaks.where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(rule.min_tokens)))
+    telling = 2 * F.col("words") >= F.least("item_tokens", F.lit(rule.width))
+    counted = F.when(telling, F.col("matched_tokens")).otherwise(F.col("quoted"))
+    return leaks.where(counted >= F.least("item_tokens", F.lit(rule.min_tokens))).drop("quoted", "words")
 
 
 def _item_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Every window of the items. A short item is one window, and a template must be at least half words."""
+    """Every window of the items, ``verbatim`` and as a template. A short item is one window."""
     for items in (batch[part] for batch in batches for part in slices(batch["text"])):
         tokens, offsets = tokenize(items["text"])
         lengths = np.diff(offsets).astype(np.int64)
         items = items.select(["item_id"]).append_column("item_tokens", pa.array(lengths))
         widths = np.repeat(np.minimum(lengths, width), lengths)
-        words_before = offsets_of(kinds_of(tokens) == Kind.WORD)
+        quoted, templated = (items.append_column("verbatim", pa.repeat(flag, len(items))) for flag in (True, False))
         for own in np.unique(widths[widths >= min(_SHORTEST_ITEM, width)]):
             values, templates = hash_windows(literal(tokens), own), hash_windows(canonical(tokens), own)
             fits = widths[: len(values)] == own
-            telling = 2 * (words_before[own:] - words_before[:-own]) >= own
-            yield _windows(items, tokens, offsets, own, values, fits)
-            yield _windows(items, tokens, offsets, own, templates, fits & telling & (templates != values))
+            yield _windows(quoted, tokens, offsets, own, values, fits)
+            yield _windows(templated, tokens, offsets, own, templates, fits & (templates != values))
 
 
 def _likely_windows(

@@ -44,6 +44,28 @@ def test_items_are_found_with_other_parameters_but_not_with_inconsistent_ones(sp
     ]
 
 
+def test_questions_dense_in_parameters_are_found_but_bare_placeholders_are_not(spark):
+    race = "{} runs {} km in {} minutes and {} runs {} km in {} minutes. Who is faster?"
+    mean, others = "What is the mean of {}?", " ".join(map(str, range(50, 64)))
+    items = [(1, race.format("Ann", 5, 30, "Bo", 8, 50)), (2, mean.format(NUMBERS))]
+    texts = [
+        race.format("Raj", 7, 40, "Eve", 9, 55),
+        race.format("Raj", 7, 40, "meanwhile Eve", 9, 55),
+        mean.format(others),
+        NUMBERS.replace("43", "44"),
+        others,
+        f"a list of {others}",
+        f"What is the mean of 70 80 90? {prose(30, 1)} {others}",
+    ]
+    leaks = find_leaks(corpus(spark, enumerate(texts)), benchmark(spark, items))
+    assert rows_of(leaks.select("doc_id", "item_id", "matched_tokens")) == [
+        (0, 1, 18),
+        (1, 1, 18),
+        (2, 2, 19),
+        (3, 2, 13),
+    ]
+
+
 def test_an_item_is_pieced_together_around_an_insertion_but_not_across_documents(spark):
     start, end = " ".join(PASSAGE.split()[:9]), " ".join(PASSAGE.split()[9:18])
     documents = corpus(spark, [(1, f"{start} (as they say) {end}"), (2, start), (3, end)], partitions=1)
