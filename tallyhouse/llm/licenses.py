@@ -4,12 +4,16 @@ Blocks of text around a legal cue are compressed with a blank raw zstandard dict
 template as one. A template saves about as many bytes as the block has of its wording, so the
 templates are ranked by the share of their own size that they save. The winners are then compared with
 the block word by word, since licences that differ in one word compress almost alike.
+
+Amid checksums and other incompressible text zstandard skips over a short notice. So each template is also
+tried on just its own length to either side of every cue, and its best saving counts.
 """
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from difflib import SequenceMatcher
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -95,6 +99,7 @@ class _Template:
         self.license = license
         self.words = _normalized(_WORD.findall(wording))
         self.slack = len(self.words) // 4
+        self.reach = len(self.words) + self.slack
         self.size = len(_joined(self.words))
         self.compressor = _compressor(_joined(self.words))
 
@@ -124,7 +129,8 @@ class Scanner:
         self._cues, self._min_similarity = re.compile(cues), min_similarity
         self._blank = _compressor(bytes(16))
         self._templates = [_Template(name, wording) for name, wordings in templates.items() for wording in wordings]
-        self._stride = max((len(template.words) + template.slack for template in self._templates), default=1)
+        self._stride = max((template.reach for template in self._templates), default=1)
+        self._longest_word = max((len(word) for template in self._templates for word in template.words), default=0)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         cued = pc.match_substring_regex(texts, self._cues.pattern).to_pylist()
@@ -157,10 +163,22 @@ class Scanner:
             yield best
 
     def _winners(self, block: list[str]) -> list[tuple[_Template, int]]:
-        """The templates that shrink the block noticeably, best first, with the bytes that each saves."""
-        content = _joined(block)
-        alone = len(self._blank.compress(content))
-        savings = {template: alone - len(template.compressor.compress(content)) for template in self._templates}
+        """The templates that noticeably shrink the block or a cue's window, best first, with the bytes saved."""
+        text = " ".join(block)
+        cues = {text.count(" ", 0, cue.start()) for cue in self._cues.finditer(text)}
+        # A word that is too long for any template cannot match, and one such word can drown a whole window.
+        short = [word if len(word) <= self._longest_word else "" for word in block]
+
+        @cache
+        def alone(reach: int) -> dict[bytes, int]:
+            windows = [block, *(short[max(cue - reach + 1, 0) : cue + reach] for cue in cues)]
+            return {content: len(self._blank.compress(content)) for content in set(map(_joined, windows))}
+
+        def saved_by(template: _Template) -> int:
+            sizes = alone(template.reach)
+            return max(size - len(template.compressor.compress(content)) for content, size in sizes.items())
+
+        savings = {template: saved_by(template) for template in self._templates}
         shares = {template: saved / template.size for template, saved in savings.items()}
         ranking = sorted(shares, key=shares.get, reverse=True)
         return [(template, savings[template]) for template in ranking if shares[template] >= _MIN_SAVED_SHARE]

@@ -1,5 +1,7 @@
 """Licence notices in made-up texts."""
 
+import random
+
 import pyarrow as pa
 import pytest
 
@@ -39,6 +41,20 @@ def test_differences_in_wording_are_reported_and_judged(text, expected):
     assert (notice["license"], notice["verdict"], notice["missing"], notice["added"]) == expected
 
 
+@pytest.mark.parametrize(("count", "size"), [(10, 32), (60, 32), (100, 6), (2, 5000)])
+def test_every_wording_is_found_amid_incompressible_text(count, size):
+    dice = random.Random(0)
+
+    def checksums():
+        # Random digits, made up for the test.
+        return " ".join(dice.randbytes(size).hex() for _ in range(count))
+
+    cases = [(name, wording) for name, wordings in TEMPLATES.items() for wording in wordings]
+    texts = [f"{checksums()}\n{wording}\n{checksums()}" for _, wording in cases]
+    found = [[(notice["license"], notice["verdict"]) for notice in notices] for notices in notices_in(*texts)]
+    assert found == [[(name, "exact")] for name, _ in cases]
+
+
 def test_a_cue_alone_is_no_notice():
     texts = ["A lost driving licence under the bridge.", "Ask for permission; copyright is hard.", "license " * 999]
     assert notices_in(*texts) == [[], [], []]
