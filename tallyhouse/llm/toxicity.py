@@ -63,6 +63,7 @@ def fit_toxicity(
 
     Each class is sampled down to ``max_examples`` texts. The machine is fitted to the most frequent
     ``max_insults`` witnesses and ``max_clean_spans`` clean spans, with at most so many ``landmarks``.
+    Scores are calibrated to the classes' shares among all labelled texts, not to those in the sample.
 
     Null labels and ids are ignored, and an id with both labels counts as toxic. A witness must occur in
     several toxic texts and after several different spans, so copies of one text teach nothing by
@@ -83,7 +84,7 @@ def fit_toxicity(
     machine = fit_kernel_machine(positives, negatives, landmarks, cost)
     if not len(positives) or not len(negatives):
         return ToxicityModel(machine, _PRIOR_CALIBRATION)
-    return ToxicityModel(machine, _calibration(examples, machine))
+    return ToxicityModel(machine, _calibration(examples, machine, [ids.count() for ids in classes]))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -170,14 +171,21 @@ def _most_frequent(spans: DataFrame, count: str, limit: int) -> np.ndarray:
     return np.array(chosen.toArrow()["span"].to_pylist(), str)
 
 
-def _calibration(examples: DataFrame, machine: KernelMachine) -> np.ndarray:
-    """Platt scaling: a logistic fit of the labels to the worst margins, held close to the prior."""
+def _calibration(examples: DataFrame, machine: KernelMachine, labelled: list[int]) -> np.ndarray:
+    """Platt scaling: a logistic fit of the labels to the worst margins, held close to the prior.
+
+    An example weighs in proportion to the number of ``labelled`` texts of its class that it stands for.
+    """
     table = examples.select("draw", "stratum", _worst_margins(examples, machine).alias("margins")).toArrow()
+    sampled = np.bincount(table["stratum"].to_numpy())
     table = table.drop_null().sort_by("draw")
     features, labels = np.array(table["margins"].to_pylist()), table["stratum"].to_numpy()
+    importance = (labelled / sampled)[labels]
+    importance /= importance.mean()
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        return ((sigmoid(features @ weights) - labels) @ features + weights - _PRIOR_CALIBRATION) / len(labels)
+        errors = importance * (sigmoid(features @ weights) - labels)
+        return (errors @ features + weights - _PRIOR_CALIBRATION) / len(labels)
 
     return descend(gradient, _PRIOR_CALIBRATION)
 

@@ -85,6 +85,15 @@ def test_insults_are_caught_with_gaps_and_inserted_characters(spark, length):
     assert_passed_on(scored, "score")
 
 
+def test_toxicity_scores_keep_the_labelled_share_when_the_classes_are_sampled(spark):
+    # A tenth of the texts is toxic, and half of those show no insult, so their score follows the classes' shares.
+    rows = [(n, f"{prose(8, n)[:-1]} {INSULTS[n % 3] if n % 20 == 0 else ''}") for n in range(2000)]
+    labels = frame(spark, "doc_id bigint, toxic int", [(n, int(n % 10 == 0)) for n in range(2000)])
+    documents = corpus(spark, rows)
+    scored = score_toxicity(documents, fit_toxicity(documents, labels, max_examples=200))
+    assert np.mean(rows_of(scored.select("score"))) == pytest.approx(0.1, abs=0.04)
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_with_labels_of_one_kind_nothing_is_toxic(spark, label):
     documents = corpus(spark, [(1, "you nitwit"), (2, "what nitwit")])
