@@ -55,11 +55,15 @@ def stored_token_ids(
     tokenizer_path: str | None = None,
     end_id: int = 1,
 ) -> DataFrame:
-    """Write the corpus as a token store, and read every document back by its key, with a checksum of its ids."""
+    """Write the corpus as a token store, and read every row back, with a checksum of its ids.
+
+    A row is found by its key, or by its stored place if it has no id or repeats that of an earlier row.
+    """
     documents = load_corpus_table(spark, source_dir, "documents")
     path = target_dir or fresh_folder(spark, "tokens")
     write_token_store(documents, path, tokenizer_path or _tokenizer("word_bpe_49k.json"), end_id)
-    stored = TokenStore.open(spark, path).fetch(documents)
+    store = TokenStore.open(spark, path)
+    stored = store.fetch(documents).union(store.fetch_unindexed(spark))
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

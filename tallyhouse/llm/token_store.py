@@ -6,6 +6,8 @@ A store is a folder of little-endian files:
                          order, the shards hold the documents by ascending id, each closed by the end id.
 ``index/<part>.mph``     the number of keys in 8 bytes, the pilots of their perfect hash, and one
                          record per slot: fingerprint, offset, shard and length.
+``unindexed/``           Parquet with the places of the rows that no key leads to: those without an id, and
+                         all but the first of a repeated id.
 ``manifest.json``        the id type, the number of index parts, and where each shard starts. It is written
                          last, so a store that has one is complete.
 
@@ -24,6 +26,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +69,8 @@ def write_token_store(
     sharded = texts.repartitionByRange(order).sortWithinPartitions(order, "text")
     tokenizer = spark.sparkContext.broadcast(definition)
     write_shard = partial(_write_shard, root=folder.path, tokenizer=tokenizer, end_id=end_id, id_type=id_type)
-    places = materialize(sharded.withColumn("shard", F.spark_partition_id()).mapInArrow(write_shard, _PLACES))
+    numbered = sharded.withColumn("shard", F.spark_partition_id())
+    places = materialize(numbered.mapInArrow(write_shard, f"{_PLACES}, indexed boolean"))
 
     shard_sizes = dict(places.groupBy("shard").sum("n_tokens").collect())
     shards = range(max(shard_sizes, default=-1) + 1)
@@ -75,14 +79,15 @@ def write_token_store(
         "parts": max(shuffle_partitions(spark), math.ceil(places.count() / keys_per_part)),
         "shard_starts": offsets_of([shard_sizes.get(shard, 0) for shard in shards]).tolist(),
     }
-    _write_index(places.dropna(), folder.path, manifest["parts"])
+    _write_index(places.where("indexed").drop("indexed"), folder.path, manifest["parts"])
+    places.where("NOT indexed").drop("indexed").write.parquet(_unindexed_folder(folder.path))
     folder.create_text("manifest.json", json.dumps(manifest))
     return TokenStore(folder.path, **manifest)
 
 
 @dataclass(frozen=True)
 class TokenStore:
-    """A complete store. Only ``open`` and ``fetch`` need Spark, so a data loader can carry it along."""
+    """A complete store. ``get`` needs no Spark, so a data loader can carry it along."""
 
     path: str
     id_type: str
@@ -109,6 +114,14 @@ class TokenStore:
         ship_package(keys.sparkSession)
         wanted = keys.select(F.col("doc_id").cast("bigint")).dropna().distinct()
         places = _with_part(wanted, self.parts).groupBy("part").applyInArrow(lambda own: self._locate(own), _PLACES)
+        return self._fetch_places(places)
+
+    def fetch_unindexed(self, spark: SparkSession) -> DataFrame:
+        """As ``fetch``, for the rows that no key leads to: those without an id, and the later ones of a repeated id."""
+        ship_package(spark)
+        return self._fetch_places(spark.read.schema(_PLACES).parquet(_unindexed_folder(self.path)))
+
+    def _fetch_places(self, places: DataFrame) -> DataFrame:
         # The count is given, since a few bytes of places stand for many ids and must not be merged into one task.
         by_shard = places.repartition(len(self.shard_starts), "shard").sortWithinPartitions("shard", "offset")
         return by_shard.mapInArrow(self._read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
@@ -156,6 +169,10 @@ def _index_file(root: str, part: int) -> str:
     return f"{root}/index/{part:07d}.mph"
 
 
+def _unindexed_folder(root: str) -> str:
+    return f"{root}/unindexed"
+
+
 def _fingerprints(doc_ids: np.ndarray) -> np.ndarray:
     return scramble(doc_ids.view(np.uint64), 0)
 
@@ -176,19 +193,22 @@ def _places(doc_ids: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
 def _write_shard(
     batches: Iterator[pa.RecordBatch], root: str, tokenizer: Broadcast, end_id: int, id_type: str
 ) -> Iterator[pa.RecordBatch]:
-    """Stream a sorted partition into its payload file, and yield where each document went."""
+    """Stream a sorted partition into its payload file, and yield each row's place and whether its id leads there."""
     first = next(batches, None)
     if first is None:
         return
-    encode, written = encoder_for(tokenizer.value), 0
+    encode, written, last_id = encoder_for(tokenizer.value), 0, pa.nulls(1, pa.int64())
     with whole_file(_payload_file(root, first["shard"][0].as_py())) as payload:
         for rows in (batch[part] for batch in chain([first], batches) for part in slices(batch["text"])):
             ids, offsets = encode(rows["text"])
             payload.write(np.insert(ids.astype(id_type), offsets[1:], end_id))
             lengths = (np.diff(offsets) + 1).astype(np.int32)
             *starts, written = written + offsets_of(lengths)
+            doc_ids = rows["doc_id"]
+            before, last_id = pa.concat_arrays([last_id, doc_ids[:-1]]), doc_ids[-1:]
+            indexed = pc.coalesce(pc.not_equal(doc_ids, before), doc_ids.is_valid())
             yield pa.record_batch(
-                {"doc_id": rows["doc_id"], "offset": starts, "shard": rows["shard"], "n_tokens": lengths}
+                {"doc_id": doc_ids, "offset": starts, "shard": rows["shard"], "n_tokens": lengths, "indexed": indexed}
             )
 
 

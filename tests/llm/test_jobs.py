@@ -67,7 +67,7 @@ def test_no_documents_give_no_rows(spark, tmp_path, job):
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_odd_rows_each_get_a_result(spark, tmp_path, job):
     source = write_corpus(spark, tmp_path, ODD_ROWS, [(1, 1, 1), (2, None, None), (None, 1, 0)], [(None, None)])
-    expected = [1, 2, 3, 4, 5] if job is jobs.stored_token_ids else [row[0] for row in ODD_ROWS]
+    expected = [row[0] for row in ODD_ROWS]
     assert Counter(job(spark, source).toArrow()["doc_id"].to_pylist()) == Counter(expected)
 
 
@@ -99,6 +99,17 @@ def test_stored_ids_read_back_as_the_library_encodes_them(spark, sample_dir):
     assert rows_of(jobs.stored_token_ids(spark, sample_dir)) == expected
 
 
+def test_repeated_and_nameless_rows_are_read_back_without_gaps(spark, tmp_path):
+    library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    rows = [(5, "a"), (5, "a"), (5, "b"), (6, "c"), (None, "d"), (None, "e")]
+    source = write_corpus(spark, tmp_path, [(*row, "en", "a", 1) for row in reversed(rows)])
+    expected = [
+        (doc_id, 2 * n, 2, zlib.crc32(np.array([library.token_to_id(f"{text}</w>"), 1], "<u4")))
+        for n, (doc_id, text) in enumerate(rows)
+    ]
+    assert_same_rows(jobs.stored_token_ids(spark, source), expected)
+
+
 def test_token_counts_equal_the_library(spark, sample_dir):
     library = SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
     counts = [(key, len(text.encode()), len(library.encode(text))) for key, text in texts_of(sample_dir).items()]
