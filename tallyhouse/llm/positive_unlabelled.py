@@ -3,73 +3,135 @@
 The prior comes from best-bin estimation (Garg et al., "Mixture Proportion Estimation and PU Learning",
 2021), and the classifier minimises the non-negative risk of Kiryo et al., "Positive-Unlabeled Learning
 with Non-Negative Risk Estimator" (2017). Examples are rows of a matrix with a constant column.
+
+Unlabelled examples that do not fit in memory are given as a sample and a ``Total``, which sums a vector
+over the batches of all of them. The prior and the risk are then those of all, not of the sample.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
+from itertools import count
 
 import numpy as np
 
 from tallyhouse.llm.descent import descend, sigmoid
 
+Measure = Callable[[np.ndarray], np.ndarray]
+Total = Callable[[Measure], np.ndarray]
+
 _CONFIDENCE = 0.1
+_STEPS_PER_PASS = 20
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, total: Total | None = None) -> float:
     """The share of positives among the unlabelled examples.
 
     A classifier is trained to tell the two samples apart, on one half and applied to the other. Above a
     high enough score only positives remain, so there the samples' shares differ by the prior. The
     threshold with the least upper confidence bound of that ratio is used.
+
+    With a ``total``, both classifiers are trained against all unlabelled examples, which are too many to be
+    overfitted by so few weights. The positives are still held out by halves.
     """
-    positive_scores, unlabelled_scores = np.empty(len(positive)), np.empty(len(unlabelled))
-    for train, test in ((0, 1), (1, 0)):
-        weights = _tell_apart(positive[train::2], unlabelled[train::2])
+    halves = []
+    for train, weights in enumerate(_tell_apart(positive, unlabelled, 2, total)):
+        test = 1 - train
         # Ranks among the training positives make the two halves' scores comparable.
         scale = np.sort(positive[train::2] @ weights)
-        positive_scores[test::2] = np.searchsorted(scale, positive[test::2] @ weights) / len(scale)
-        unlabelled_scores[test::2] = np.searchsorted(scale, unlabelled[test::2] @ weights) / len(scale)
-
-    thresholds = np.unique(positive_scores)
-    positive_share, unlabelled_share = (
-        1 - np.searchsorted(np.sort(scores), thresholds) / len(scores)
-        for scores in (positive_scores, unlabelled_scores)
-    )
-    error = sum(math.sqrt(math.log(4 / _CONFIDENCE) / (2 * len(sample))) for sample in (positive, unlabelled))
+        histogram = partial(_rank_counts, weights=weights, scale=scale)
+        # The examples outside the sample belong to neither half, so they count half for each.
+        others = (total(histogram) - histogram(unlabelled)) / 2 if total else 0
+        ranks = np.arange(len(scale) + 1) / len(scale)
+        halves.append([ranks, histogram(positive[test::2]), histogram(unlabelled[test::2]) + others])
+
+    bins = np.hstack(halves)
+    scores, *counts = bins[:, np.argsort(bins[0])]
+    thresholds = np.searchsorted(scores, np.unique(scores[counts[0] > 0]))
+    positive_share, unlabelled_share = (own[::-1].cumsum()[::-1][thresholds] / own.sum() for own in counts)
+    error = sum(math.sqrt(math.log(4 / _CONFIDENCE) / (2 * own.sum())) for own in counts)
     best = np.argmin((unlabelled_share + error) / positive_share)
     return min(float(unlabelled_share[best] / positive_share[best]), 1.0)
 
 
-def minimise_non_negative_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def minimise_non_negative_risk(
+    positive: np.ndarray, unlabelled: np.ndarray, prior: float, total: Total | None = None
+) -> np.ndarray:
     """The weights that minimise prior * R+(P) + max(0, R-(U) - prior * R-(P)) under the sigmoid loss.
 
     R+ and R- are the mean losses of calling a sample positive and negative. The second term estimates the
     loss on the negatives, which were never seen. When it falls below zero the model is overfitting, and
     the step pushes it back up.
+
+    With a ``total``, R-(U) and its gradient are summed over all examples as ``_anchored`` describes.
     """
 
+    def on_sample(weights: np.ndarray) -> np.ndarray:
+        return _means(_score_sums(unlabelled, weights))
+
+    def on_all(weights: np.ndarray) -> np.ndarray:
+        return _means(total(partial(_score_sums, weights=weights)))
+
+    on_unlabelled = _anchored(on_sample, on_all) if total else on_sample
+
     def gradient(weights: np.ndarray) -> np.ndarray:
-        (on_positive, positive_slope), (on_unlabelled, unlabelled_slope) = (
-            _mean_score(sample, weights) for sample in (positive, unlabelled)
-        )
-        negative_slope = unlabelled_slope - prior * positive_slope
-        if on_unlabelled < prior * on_positive:
-            return -negative_slope
-        return negative_slope - prior * positive_slope
+        on_positive = _means(_score_sums(positive, weights))
+        on_negative = on_unlabelled(weights) - prior * on_positive
+        if on_negative[0] < 0:
+            return -on_negative[1:]
+        return on_negative[1:] - prior * on_positive[1:]
+
+    return descend(gradient, _tell_apart(positive, unlabelled)[0])
+
+
+def _anchored(on_sample: Measure, on_all: Measure) -> Measure:
+    """A mean over all examples along a descent, summed at regular steps. The sample tells how it has moved since.
+
+    The sample's error thus fades as the steps shrink (Johnson and Zhang, "Accelerating Stochastic Gradient
+    Descent using Predictive Variance Reduction", 2013).
+    """
+    steps, correction = count(), 0.0
+
+    def mean(weights: np.ndarray) -> np.ndarray:
+        nonlocal correction
+        sampled = on_sample(weights)
+        if next(steps) % _STEPS_PER_PASS == 0:
+            correction = on_all(weights) - sampled
+        return sampled + correction
+
+    return mean
+
+
+def _rank_counts(examples: np.ndarray, weights: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    return np.bincount(np.searchsorted(scale, examples @ weights), minlength=len(scale) + 1)
+
+
+def _score_sums(examples: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The number of examples, the sum of their scores, and its gradient."""
+    scores = sigmoid(examples @ weights)
+    return np.append([len(examples), scores.sum()], (scores * (1 - scores)) @ examples)
+
+
+def _means(sums: np.ndarray) -> np.ndarray:
+    """The mean score, which is R-, followed by its gradient."""
+    return sums[1:] / sums[0]
 
-    return descend(gradient, _tell_apart(positive, unlabelled))
 
+def _tell_apart(positive: np.ndarray, unlabelled: np.ndarray, folds: int = 1, total: Total | None = None) -> np.ndarray:
+    """A logistic regression per fold, with both sides weighing the same, and more cautious the fewer the positives."""
+    positives, samples = ([side[fold::folds] for fold in range(folds)] for side in (positive, unlabelled))
 
-def _mean_score(sample: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    """The mean score, which is R-, and its gradient."""
-    scores = sigmoid(sample @ weights)
-    return scores.mean(), (scores * (1 - scores)) @ sample / len(sample)
+    def slopes(parts: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+        return np.array([sigmoid(part @ own) @ part / len(part) for part, own in zip(parts, weights)])
 
+    def on_all(weights: np.ndarray) -> np.ndarray:
+        sums = total(lambda examples: np.append(len(examples), sigmoid(weights @ examples.T) @ examples))
+        return _means(sums).reshape(weights.shape)
 
-def _tell_apart(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
-    """Logistic regression with both samples weighing the same, and more cautious the fewer the positives."""
+    on_sample = partial(slopes, samples)
+    on_unlabelled = _anchored(on_sample, on_all) if total else on_sample
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        missed = sigmoid(-positive @ weights) @ positive / len(positive)
-        return sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled) - missed + 5 * weights / len(positive)
+        return on_unlabelled(weights) - slopes(positives, -weights) + 5 * weights / [[len(part)] for part in positives]
 
-    return descend(gradient, np.zeros(positive.shape[1]))
+    return descend(gradient, np.zeros((folds, positive.shape[1])))

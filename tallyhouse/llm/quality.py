@@ -9,18 +9,21 @@ repeats itself.
 import logging
 import math
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.addresses import with_addresses
 from tallyhouse.llm.descent import sigmoid
-from tallyhouse.llm.positive_unlabelled import estimate_prior, minimise_non_negative_risk
+from tallyhouse.llm.positive_unlabelled import Measure, Total, estimate_prior, minimise_non_negative_risk
 from tallyhouse.llm.sampling import ids_of, sample_documents
 from tallyhouse.llm.words import distinct_windows, hash_words, split_words, sums_by_list
 from tallyhouse.llm.workers import over_texts
+from tallyhouse.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +54,7 @@ def fit_quality(documents: DataFrame, trusted: DataFrame, max_examples: int = 20
     """Learn from the documents whose ``doc_id`` is in ``trusted``, and from all documents as unlabelled text.
 
     Each of the two is sampled down to ``max_examples`` rows, of which only the statistics are collected.
+    The prior and the unlabelled side of the risk are summed over all documents, by Spark if there are more.
     Texts without words are not learned from. Null and repeated ids in ``trusted`` change nothing.
     With fewer than two examples of either kind nothing can be learned, and the model accepts every text.
     """
@@ -66,11 +70,12 @@ def fit_quality(documents: DataFrame, trusted: DataFrame, max_examples: int = 20
     low, center, high = np.percentile(positive, [16, 50, 84], axis=0)
     spread = np.maximum((high - low) / 2, _LEAST_SPREAD)
     positive, unlabelled = _features(positive, center, spread), _features(unlabelled, center, spread)
-    prior = estimate_prior(positive, unlabelled)
+    total = _corpus_total(addressed, center, spread) if addressed.count() > np.sum(strata == 1) else None
+    prior = estimate_prior(positive, unlabelled, total)
     log.info("quality: about %.1f%% of the corpus is good", 100 * prior)
     # Too high a prior forces bad text to be accepted, while one a little too low does no harm.
     cautious = max(prior - 1 / math.sqrt(min(len(positive), len(unlabelled))), 0.75 * prior)
-    return QualityModel(prior, center, spread, minimise_non_negative_risk(positive, unlabelled, cautious))
+    return QualityModel(prior, center, spread, minimise_non_negative_risk(positive, unlabelled, cautious, total))
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -125,11 +130,36 @@ def _features(statistics: np.ndarray, center: np.ndarray, spread: np.ndarray) ->
     return np.column_stack([excess, np.ones(len(statistics))])
 
 
+def _corpus_total(addressed: DataFrame, center: np.ndarray, spread: np.ndarray) -> Total:
+    """Sums over the features of all texts with words. Their statistics are stored, so each text is read once."""
+    texts = addressed.select("row.text")
+    stored = materialize(texts.select(_statistics_column(texts)).where("statistics[0] > 0"))
+
+    def total(measure: Measure) -> np.ndarray:
+        def subtotal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (measure(_features(_matrix(batch["statistics"]), center, spread)) for batch in batches)
+            own = sum(parts, np.zeros(1))
+            yield pa.record_batch({"at": np.arange(len(own)), "part": own})
+
+        # Decimals add up to the same in any order.
+        exact_sum = F.sum(F.col("part").cast("decimal(38, 18)")).cast("double").alias("sum")
+        sums = stored.mapInArrow(subtotal, "at bigint, part double").groupBy("at").agg(exact_sum)
+        return sums.toArrow().sort_by("at")["sum"].to_numpy()
+
+    return total
+
+
 def _collect_statistics(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    table = sample.select("stratum", "draw", _statistics_column(sample)).toArrow().sort_by("draw")
+    return _matrix(table["statistics"].combine_chunks()), table["stratum"].to_numpy()
+
+
+def _statistics_column(rows: DataFrame) -> Column:
     def as_lists(texts: pa.Array) -> pa.Array:
         return pa.array(list(text_statistics(texts)))
 
-    column = over_texts(sample.sparkSession, lambda: as_lists, "array<double>")
-    table = sample.select("stratum", "draw", column.alias("statistics")).toArrow().sort_by("draw")
-    statistics = table["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, _STATISTICS)
-    return statistics, table["stratum"].to_numpy()
+    return over_texts(rows.sparkSession, lambda: as_lists, "array<double>").alias("statistics")
+
+
+def _matrix(statistics: pa.Array) -> np.ndarray:
+    return statistics.flatten().to_numpy().reshape(-1, _STATISTICS)

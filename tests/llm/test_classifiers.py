@@ -4,8 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyhouse.llm.addresses import with_addresses
 from tallyhouse.llm.positive_unlabelled import estimate_prior, minimise_non_negative_risk
 from tallyhouse.llm.quality import fit_quality, keep_quality, score_quality
+from tallyhouse.llm.sampling import ids_of, sample_documents
 from tallyhouse.llm.toxicity import fit_toxicity, score_toxicity, split_spans
 from tests.llm.support import assert_passed_on, corpus, prose, with_clashes, words
 from tests.support import frame, rows_of
@@ -51,6 +53,17 @@ def test_quality_is_learned_from_trusted_documents_alone(spark):
     assert_passed_on(kept)
 
 
+def test_junk_outside_the_sample_counts_for_the_prior_and_the_boundary(spark):
+    blank = with_addresses(corpus(spark, [(n, "") for n in range(1500)]))
+    sample = sample_documents(blank, [ids_of(blank)] * 2, 400, seed=0).where("stratum = 1")
+    bad = set(range(0, 1500, 2)) - {doc_id for (doc_id,) in rows_of(sample.select("doc_id"))}
+    documents = corpus(spark, [(n, junk(n) if n in bad else prose(30 + n % 89, n)) for n in range(1500)])
+    model = fit_quality(documents, frame(spark, "doc_id bigint", [(n,) for n in range(1, 1500, 2)]), max_examples=400)
+    assert model.prior == pytest.approx(1 - len(bad) / 1500, abs=0.05)
+    assert model(pa.array([junk(2000 + n) for n in range(30)])).to_numpy().max() < 0.3
+    assert model(pa.array([prose(40 + n, 2000 + n) for n in range(30)])).to_numpy().min() >= 0.7
+
+
 def test_without_trusted_documents_every_text_is_accepted(spark):
     documents = corpus(spark, [(1, junk(1)), (2, prose(9, 2)), (3, "")])
     model = fit_quality(documents, frame(spark, "doc_id bigint", []))
