@@ -5,16 +5,18 @@ holding that period's items and attributes. Raw rows are thus aggregated before
 and a key has at most one row per period however many items it has.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.containers import append_items
 from tallyhouse.functions.parsing import finite
 from tallyhouse.functions.tiers import QUALITY_TIERS, exact_mean, tier_of_mean
-from tallyhouse.operators.joins import join_to_state
+from tallyhouse.operators.joins import hot_keys, join_to_state
+
+ITEMS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -61,14 +63,60 @@ def dimension_as_of(changes: DataFrame, dimension: Dimension, period: int) -> Da
     return _assembled(so_far.withColumn(dimension.period, F.lit(period)), dimension)
 
 
-def backfill_dimension(changes: DataFrame, dimension: Dimension, through: int) -> DataFrame:
+def backfill_dimension(changes: DataFrame, dimension: Dimension, through: int, spread: bool = True) -> DataFrame:
     """Every snapshot from each key's first period to ``through``; equals ``cumulate_dimension`` repeated.
 
-    Each change is sent to all the periods that it is part of, so the snapshots of a key with very many
-    items are built in different tasks.
+    With ``spread``, each change is sent to all the periods that it is part of, so the snapshots of a key with
+    very many items are built in different tasks. Without, it is sent to the last period only, and all snapshots
+    of its key are cut from what arrives there.
     """
-    so_far = changes.where(F.col(dimension.period) <= through).withColumnRenamed(dimension.period, "_since")
-    return _assembled(so_far.withColumn(dimension.period, F.expr(f"explode(sequence(_since, {through}))")), dimension)
+    period = F.col(dimension.period)
+    so_far = changes.where(period <= through).withColumnRenamed(dimension.period, "_since")
+    receivers = F.sequence(F.col("_since") if spread else F.lit(through), F.lit(through))
+    sent = so_far.withColumn(dimension.period, F.explode(receivers))
+    collected = F.collect_list(F.struct("_since", dimension.items, *dimension.carried))
+    careers = sent.groupBy(dimension.key, dimension.period).agg(
+        F.array_sort(collected, lambda one, other: (one["_since"] - other["_since"]).cast("int")).alias("_changes"),
+        (period if spread else F.min("_since")).alias("_first"),
+    )
+    return _unrolled(careers, dimension)
+
+
+def backfill_from_items(
+    items: DataFrame,
+    changes_of: Callable[[DataFrame], DataFrame],
+    dimension: Dimension,
+    through: int,
+    items_per_task: int = ITEMS_PER_TASK,
+) -> DataFrame:
+    """``backfill_dimension`` of the ``changes_of`` raw items. Only keys with over a tenth of a task's are spread."""
+    hot = hot_keys(items, [dimension.key], items_per_task // 10)
+    ordinary = items if hot is None else items.join(hot, dimension.key, "left_anti")
+    # Adaptive execution sizes tasks by what they read, and these write many times as much.
+    if full_tasks := items.count() // items_per_task:
+        cores = items.sparkSession.sparkContext.defaultParallelism
+        ordinary = ordinary.repartition(max(full_tasks + 1, cores), dimension.key)
+    snapshots = backfill_dimension(changes_of(ordinary), dimension, through, spread=False)
+    if hot is None:
+        return snapshots
+    hot_changes = changes_of(items.join(hot, dimension.key, "left_semi"))
+    return snapshots.union(backfill_dimension(hot_changes, dimension, through))
+
+
+def _unrolled(careers: DataFrame, dimension: Dimension) -> DataFrame:
+    """The snapshots from ``_first`` to a row's own period, cut from its ordered ``_changes`` without a shuffle."""
+    period, changes = F.col(dimension.period), F.col("_changes")
+
+    def so_far(name: str) -> Column:
+        return F.slice(changes[name], 1, F.size(F.filter(changes["_since"], lambda since: since <= period)))
+
+    return careers.withColumn(dimension.period, F.explode(F.sequence("_first", period))).select(
+        dimension.key,
+        F.flatten(so_far(dimension.items)).alias(dimension.items),
+        *[F.try_element_at(F.array_compact(so_far(name)), F.lit(-1)).alias(name) for name in dimension.carried],
+        dimension.period,
+        F.array_contains(changes["_since"], period).alias("is_active"),
+    )
 
 
 def _assembled(changes: DataFrame, dimension: Dimension) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import greatest_row
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.sieve import Sieve
 
 
 def dedupe_rows(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
@@ -17,7 +18,7 @@ def dedupe_rows(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] =
     the key are left out.
     """
     ranking = [*order_by, *[name for name in rows.columns if name not in {*keys, *order_by}]]
-    keyed = rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in keys))
+    keyed = _with_whole_key(rows, keys)
     if not ranking:
         return keyed.distinct()
     if len(ranking) == 1:
@@ -27,6 +28,13 @@ def dedupe_rows(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] =
     return survivors.select(*keys, "_row.*").selectExpr(*_quoted(rows.columns))
 
 
+def dedupe_wide_rows(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
+    """``dedupe_rows`` that shuffles only a hash of a row whose key is unique. ``rows`` is read three times."""
+    keyed = _with_whole_key(rows, keys)
+    repeats = Sieve.of_repeats(keyed, keys)
+    return dedupe_rows(repeats.suspects(keyed), keys, order_by).union(repeats.others(keyed))
+
+
 def enrich_fact(fact: DataFrame, dimension: DataFrame, fact_key: str, dimension_key: str) -> DataFrame:
     """Add a dimension's columns to the fact rows that have a match in it.
 
@@ -43,19 +51,24 @@ def build_fact(
     keys: Sequence[str],
     order_by: Sequence[str] = (),
     columns: Mapping[str, Column] | None = None,
+    wide: bool = False,
 ) -> DataFrame:
     """One row per key of ``details``, joined to its header and projected to ``columns``, if given.
 
     Both sides are deduplicated before they meet. That picks the same row as ranking all joined
-    rows would, but copies on one side are never multiplied by copies on the other.
+    rows would, but copies on one side are never multiplied by copies on the other. Details that are
+    ``wide`` go through ``dedupe_wide_rows``.
     """
-    lines = enrich_fact(dedupe_rows(details, keys, order_by), headers, on, on)
+    dedupe = dedupe_wide_rows if wide else dedupe_rows
+    lines = enrich_fact(dedupe(details, keys, order_by), headers, on, on)
     return lines.select(*[value.alias(name) for name, value in columns.items()]) if columns else lines
 
 
 def upsert_rows(state: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``delta`` and the stored rows whose key it does not have. A small delta needs no shuffle of the state."""
-    return state.join(delta.select(*keys), list(keys), "left_anti").unionByName(delta)
+    """``delta`` and the stored rows whose key it does not have. Only stored rows that it may replace are shuffled."""
+    replaced = Sieve.of_keys(state, delta, keys)
+    spared = replaced.suspects(state).join(delta.select(*keys), list(keys), "left_anti")
+    return spared.unionByName(replaced.others(state)).unionByName(delta)
 
 
 def flag_rate(fact: DataFrame, group: Sequence[str], flag: str, *others: Column) -> DataFrame:
@@ -64,5 +77,9 @@ def flag_rate(fact: DataFrame, group: Sequence[str], flag: str, *others: Column)
     return counts.withColumn("percent", F.col("flagged") * 100.0 / F.col("rows"))
 
 
+def _with_whole_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in keys))
+
+
 def _quoted(names: Sequence[str]) -> list[str]:
     return [f"`{name}`" for name in names]

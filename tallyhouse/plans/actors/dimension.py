@@ -7,7 +7,7 @@ from tallyhouse.functions.tiers import tier_of_mean
 from tallyhouse.operators.dimensions import (
     Dimension,
     backfill_attributes,
-    backfill_dimension,
+    backfill_from_items,
     classify_tier,
     cumulate_dimension,
     dimension_as_of,
@@ -38,7 +38,7 @@ def actor_changes(films: DataFrame) -> DataFrame:
 
 def actor_snapshots(films: DataFrame, through: int) -> DataFrame:
     """Every yearly snapshot up to ``through``."""
-    return backfill_dimension(actor_changes(films), ACTOR_DIMENSION, through)
+    return backfill_from_items(films, actor_changes, ACTOR_DIMENSION, through)
 
 
 def actor_years(films: DataFrame, through: int) -> DataFrame:

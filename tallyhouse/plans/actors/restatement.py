@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.quality import table_diff
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.periods import LATEST_YEAR
 from tallyhouse.plans.actors.dimension import actor_snapshots, actor_years, store_all_actors
 from tallyhouse.plans.actors.history import TRACKED, history_of
@@ -45,7 +46,9 @@ def _restate(
 ) -> DataFrame:
     affected = pending_rows(warehouse, table, "actor_films").select("actorid").distinct()
     if receipt := delivery_receipt(warehouse, table, "actor_films"):
-        careers = lookup_join(source_table(warehouse, source_dir, "actor_films"), affected, "actorid", "left_semi")
+        films = source_table(warehouse, source_dir, "actor_films")
+        suspects = Sieve.of_keys(films, affected, ["actorid"]).suspects(films)
+        careers = lookup_join(suspects, affected, "actorid", "left_semi")
         table.replace(affected, build(materialize(careers), table.periods), notes=receipt)
     return affected
 

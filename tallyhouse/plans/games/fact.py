@@ -13,6 +13,7 @@ from tallyhouse.functions.parsing import clock_minutes
 from tallyhouse.operators.facts import build_fact, dedupe_rows, enrich_fact
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.quality import duplicate_keys
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.plans.amendments import source_table
 from tallyhouse.plans.common import audit
 from tallyhouse.plans.model import GAME_FACT, GAME_FACT_QUARANTINE, GAME_FACT_REPEATED_KEYS, GAME_LINES
@@ -68,14 +69,19 @@ def fact_rows(details: DataFrame, games: DataFrame, columns: Sequence[str] = tup
     """The fact rows for raw box-score lines. Lines with a null id or without a dated game are left out."""
     definitions = _fact_columns()
     dated = games.where("game_date_est IS NOT NULL")
-    return build_fact(details, dated, "game_id", LINE_KEY, LINE_RANKING, {name: definitions[name] for name in columns})
+    chosen = {name: definitions[name] for name in columns}
+    wide = chosen.keys() == definitions.keys()
+    return build_fact(details, dated, "game_id", LINE_KEY, LINE_RANKING, chosen, wide)
 
 
 def unloadable_lines(details: DataFrame, games: DataFrame) -> DataFrame:
     """The raw lines that ``fact_rows`` leaves out, with the ``reason``."""
     dated = games.where("game_date_est IS NOT NULL").selectExpr("game_id AS dated_game_id").distinct()
     has_ids = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in LINE_KEY))
-    left_out = lookup_join(details, dated, has_ids & F.expr("game_id = dated_game_id"), "left_anti")
+    identified, is_dated = details.where(has_ids), F.expr("game_id = dated_game_id")
+    undated = identified.select("game_id").distinct().join(dated, is_dated, "left_anti")
+    suspects = Sieve.of_keys(identified, undated, ["game_id"]).suspects(identified)
+    left_out = lookup_join(suspects, dated, is_dated, "left_anti").union(details.where(~has_ids))
     return left_out.withColumn("reason", F.when(has_ids, NO_DATED_GAME).otherwise("null_id"))
 
 

@@ -85,6 +85,7 @@ GAME_FACT = TableSpec(
     period="dim_season",
     key=("game_id", "dim_team_id", "dim_player_id"),
     not_null=("game_id", "dim_game_date", "dim_team_id", "dim_player_id"),
+    few_periods=True,
 )
 GAME_FACT_QUARANTINE = TableSpec("fct_game_details_quarantine", {**SOURCE_TABLES["game_details"], "reason": "string"})
 GAME_FACT_REPEATED_KEYS = TableSpec(

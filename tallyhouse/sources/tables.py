@@ -9,7 +9,7 @@ partly in use. Until that list exists, readers see the previous version. A table
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import fresh_folder, stage_folder
+from tallyhouse.session import fresh_folder, materialize, stage_folder, temporary_stages
 from tallyhouse.sources.buckets import BUCKET_BYTES, bucket_count, read_bucketed, write_bucketed
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.schemas import ddl
@@ -27,7 +27,10 @@ Period = date | int | None
 # What Spark calls the partition of a null value.
 _NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
+_COMPRESSION = "zstd"
 _MAX_FOLDERS = 64
+_MAX_BROADCAST_KEYS = 1_000_000
+_MAX_SORTED_BYTES = 64 * 1024**2
 
 
 class MissingSnapshotError(LookupError):
@@ -41,7 +44,8 @@ class TableSpec:
     ``period`` is the date or integer column by which it is stored; one period can be read or
     replaced alone. Parquet enforces no constraints, so ``key``, ``not_null`` and ``checks`` (a name
     and a SQL condition that describes the fault) are what an audit of the table counts.
-    ``bucket_by`` is the column on which a cumulative table is joined to its new data.
+    ``bucket_by`` is the column on which a cumulative table is joined to its new data. A table with
+    ``few_periods`` lets every task write a file to each of them, which saves a shuffle of all rows.
     """
 
     name: str
@@ -51,6 +55,7 @@ class TableSpec:
     not_null: tuple[str, ...] = ()
     checks: Mapping[str, str] = field(default_factory=dict)
     bucket_by: str | None = None
+    few_periods: bool = False
 
     @property
     def rules(self) -> dict[str, str]:
@@ -154,7 +159,7 @@ class Table:
 
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Add ``rows`` without rewriting any stored ones."""
-        self._add(self._state["folders"], rows, notes)
+        self._add(self._state["folders"], [(self._arranged(rows), None)], notes)
 
     def replace(
         self,
@@ -166,20 +171,24 @@ class Table:
         """Delete the rows that equal one of ``keys`` in its columns, and add ``rows``.
 
         Only the files that hold such a row are rewritten. To find them, just those columns are read, and
-        only in the periods ``within`` if they are given. ``keys`` is read twice.
+        only in the periods ``within`` if they are given. The files are rewritten in groups that each lose few
+        enough keys to broadcast them, so the rows that stay are not shuffled.
         """
         located = self.read(within).select(*keys.columns, F.input_file_name().alias("_file"))
         name = F.substring_index("_file", "/", -3 if self.spec.period else -2)
-        touched = {file for (file,) in located.join(keys, keys.columns, "left_semi").select(name).distinct().collect()}
-        split = set(map(_folder_of, touched))
+        with temporary_stages(self.spark):
+            lost = materialize(located.withColumn("_file", name).join(keys, keys.columns, "left_semi").distinct())
+            losses = dict(lost.groupBy("_file").count().collect())
 
-        def untouched(part: str) -> list[str]:
-            return [file for file in (self._files_in(part) if part in split else [part]) if file not in touched]
+            def survivors(files: list[str]) -> DataFrame:
+                theirs = lost.where(F.col("_file").isin(files)).drop("_file").distinct()
+                fit = sum(losses[file] for file in files) <= _MAX_BROADCAST_KEYS
+                return self._scan(files).join(F.broadcast(theirs) if fit else theirs, keys.columns, "left_anti")
 
-        stored = self._state["folders"]
-        kept = {label: [file for part in parts for file in untouched(part)] for label, parts in stored.items()}
-        survivors = self._scan(sorted(touched)).join(keys, keys.columns, "left_anti")
-        self._add(kept, survivors if rows is None else survivors.unionByName(_conform(rows, self.spec.columns)), notes)
+            loads = [(survivors(files), period_folder) for files, period_folder in self._rewrite_groups(losses)]
+            if rows is not None:
+                loads.append((self._arranged(rows), None))
+            self._add(self._without(set(losses)), loads, notes)
 
     def compact(self, max_folders: int = _MAX_FOLDERS, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Rewrite the periods that appends have split into too many folders, through ``combine`` if given."""
@@ -227,9 +236,31 @@ class Table:
     def _files_in(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in self._folder.names(folder)]
 
-    def _add(self, kept: dict[str, list[str]], rows: DataFrame, notes: Mapping[str, Any] | None) -> None:
-        staged = self._stage(rows, several_periods=True)
-        self._commit(kept | {label: kept.get(label, []) + new for label, new in staged.items()}, notes)
+    def _without(self, files: set[str]) -> dict[str, list[str]]:
+        split = set(map(_folder_of, files))
+
+        def untouched(part: str) -> list[str]:
+            return [file for file in (self._files_in(part) if part in split else [part]) if file not in files]
+
+        stored = self._state["folders"]
+        return {label: [file for part in parts for file in untouched(part)] for label, parts in stored.items()}
+
+    def _rewrite_groups(self, losses: Mapping[str, int]) -> Iterator[tuple[list[str], str | None]]:
+        """The files to rewrite together. Spark sorts a write to several periods, so large ones go period by period."""
+        apart = self.spec.period and sum(map(self._folder.size, losses)) > _MAX_SORTED_BYTES
+        by_period: dict[str | None, dict[str, int]] = {}
+        for file, lost in losses.items():
+            by_period.setdefault(file.split("/")[1] if apart else None, {})[file] = lost
+        for period_folder, theirs in by_period.items():
+            yield from ((files, period_folder) for files in _in_groups(theirs, _MAX_BROADCAST_KEYS))
+
+    def _add(
+        self, kept: dict[str, list[str]], loads: list[tuple[DataFrame, str | None]], notes: Mapping[str, Any] | None
+    ) -> None:
+        for rows, period_folder in loads:
+            staged = self._store(rows, period_folder)
+            kept = kept | {label: kept.get(label, []) + new for label, new in staged.items()}
+        self._commit(kept, notes)
 
     def _check_loaded(self, period: Period) -> None:
         if _label(period) not in self._state["folders"]:
@@ -278,13 +309,23 @@ class Table:
         self._commit(self._state["folders"] | {target: [folder]}, notes)
 
     def _stage(self, rows: DataFrame, several_periods: bool) -> dict[str, list[str]]:
+        return self._store(self._arranged(rows) if several_periods else rows)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = _conform(rows, self.spec.columns)
         # Without a rebalance every task leaves a sliver in every period. A cumulative table needs none,
         # because a task repeats all its keys in each snapshot. Spark splits a period that is too large.
-        if self.spec.period and several_periods and not self.spec.bucket_by:
-            rows = rows.hint("rebalance", self.spec.period)
-        load = self._new_load()
-        rows.write.parquet(f"{self._folder.path}/{load}", partitionBy=self.spec.period)
+        if self.spec.period and not (self.spec.bucket_by or self.spec.few_periods):
+            return rows.hint("rebalance", self.spec.period)
+        return rows
+
+    def _store(self, rows: DataFrame, period_folder: str | None = None) -> dict[str, list[str]]:
+        rows, load = _conform(rows, self.spec.columns), self._new_load()
+        path = f"{self._folder.path}/{load}"
+        if period_folder:
+            rows.drop(self.spec.period).write.parquet(f"{path}/{period_folder}", compression=_COMPRESSION)
+        else:
+            rows.write.parquet(path, partitionBy=self.spec.period, compression=_COMPRESSION)
         staged = self._folders_of(load)
         self._written_here.update(folder for (folder,) in staged.values())
         return staged
@@ -338,6 +379,18 @@ def _conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*[f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in columns.items()])
 
 
+def _in_groups(sizes: Mapping[str, int], limit: int) -> Iterator[list[str]]:
+    """The names in groups. A group's sizes add up to more than ``limit`` only if it has one name."""
+    group, total = [], 0
+    for name, size in sorted(sizes.items()):
+        if group and total + size > limit:
+            yield group
+            group, total = [], 0
+        group.append(name)
+        total += size
+    yield group
+
+
 def _folder_of(part: str) -> str:
     return part.rpartition("/")[0] if part.endswith(".parquet") else part
 
