@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.sparse import ENTRIES_PER_TASK, SparseMatrix, laid_out, strip_count
+from tallyhouse.operators.tiles import ENTRIES_PER_TILE, TiledMatrix, block_count, place_of, tiled, with_places
 from tallyhouse.session import Iterate, materialize
 
 log = logging.getLogger(__name__)
@@ -21,7 +21,7 @@ _SUMS = {
 }
 
 
-def sparse_ridge(entries: DataFrame, penalty: float, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
+def sparse_ridge(entries: DataFrame, penalty: float, entries_per_task: int = ENTRIES_PER_TILE) -> DataFrame:
     """Fit one coefficient per distinct ``term``, however many there are.
 
     ``entries`` has one row per ``example`` and ``term``, with the term's ``value`` and the example's
@@ -29,36 +29,37 @@ def sparse_ridge(entries: DataFrame, penalty: float, entries_per_task: int = ENT
     Returns each ``term`` with its ``coefficient`` and the common ``intercept``, which is not penalised.
 
     The normal equations are solved by conjugate gradients until their residual is small, which bounds
-    the error of every coefficient. An iteration shuffles vectors only, never the matrix.
+    the error of every coefficient. An iteration shuffles packed vectors only, never the matrix.
     """
+    entries = entries.where("example IS NOT NULL")
     # The intercept becomes a term of every example. It is the struct of a null, which unlike a null can be joined.
     ones = entries.select("example", "label").distinct().withColumn("value", F.lit(1.0))
     cells = materialize(entries.unionByName(ones, allowMissingColumns=True).withColumn("term", F.struct("term")))
-    examples = materialize(cells.groupBy("example").agg(strip_count("example", entries_per_task)))
+    blocks = block_count(cells, entries_per_task)
+    examples = materialize(with_places(cells.select("example").distinct(), "example", blocks))
     terms = cells.groupBy("term").agg(
-        strip_count("term", entries_per_task),
         F.expr(f"IF(term.term IS NULL, 0, double({penalty})) AS penalty"),
         F.expr("sum(value * value) AS squares"),
         F.expr("sum(value * label) AS residual"),
     )
-    terms = materialize(terms.withColumn("diagonal", F.col("squares") + F.col("penalty")).drop("squares"))
-    sized = lookup_join(cells.drop("label"), terms.select("term", "term_strips"), "term")
-    with laid_out(materialize(lookup_join(sized, examples, "example")), "term", "example", entries_per_task) as matrix:
+    terms = terms.withColumn("diagonal", F.col("squares") + F.col("penalty")).drop("squares")
+    terms = materialize(with_places(terms, "term", blocks))
+    placed = lookup_join(lookup_join(cells, terms.select("term", *place_of("term")), "term"), examples, "example")
+    placed = materialize(placed.select(*place_of("term"), *place_of("example"), "value"))
+    with tiled(placed, "term", "example", blocks) as matrix:
         solution, intercept = _solve(matrix, terms, _TOLERANCE * min(penalty, examples.count()))
     fitted = solution.where("term.term IS NOT NULL").select("term.term", "coefficient")
     return fitted.withColumn("intercept", F.lit(intercept).cast("double"))
 
 
-def _with_image(matrix: SparseMatrix, state: DataFrame) -> DataFrame:
+def _with_image(matrix: TiledMatrix, state: DataFrame) -> DataFrame:
     """Set ``image`` to the left side of the normal equations, applied to the scaled residual."""
-    weights = state.selectExpr("term", "term_strips", "residual / diagonal AS weight")
-    fitted = matrix.meet(weights, "term").groupBy("example", "example_strips")
-    pulls = matrix.meet(fitted.agg(F.expr("sum(value * weight) AS fitted")), "example").groupBy("term")
-    pulled = state.join(pulls.agg(F.expr("sum(value * fitted) AS pull")), "term")
+    fitted = matrix.times(state.selectExpr(*place_of("term"), "residual / diagonal AS value"), "term")
+    pulled = state.join(matrix.times(fitted, "example").withColumnRenamed("value", "pull"), place_of("term"))
     return pulled.withColumn("image", F.expr("pull + penalty * residual / diagonal")).drop("pull")
 
 
-def _solve(matrix: SparseMatrix, terms: DataFrame, max_residual: float) -> tuple[DataFrame, float | None]:
+def _solve(matrix: TiledMatrix, terms: DataFrame, max_residual: float) -> tuple[DataFrame, float | None]:
     """Conjugate gradients, with every vector a column of one distributed table. Also returns the intercept.
 
     This is the form of Chronopoulos and Gear (1989), which needs one pass and one set of sums per

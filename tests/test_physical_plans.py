@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse import plans
+from tallyhouse.operators import ridge
 from tallyhouse.operators.joins import lookup_join, salted_join
 from tallyhouse.operators.overlaps import repeated_meetings
 from tallyhouse.operators.sparse import laid_out
@@ -134,3 +135,19 @@ def test_a_product_with_a_laid_out_matrix_shuffles_only_vectors(spark):
         # The largest shuffle has one partial vector from each of ten tasks.
         assert 0 < rows_made(product, "Exchange", "shuffleRecordsWritten") <= 10 * 200
         assert_same_rows(product, [(a, 20_000) for a in range(200)])
+
+
+@pytest.mark.alone
+def test_a_ridge_iteration_makes_no_row_for_each_entry(spark, monkeypatch):
+    made, with_image = [], ridge._with_image
+
+    def measuring(matrix, state):
+        if not made:
+            made.extend(rows_made(with_image(matrix, state), operator) for operator in ("Join", "Generate"))
+        return with_image(matrix, state)
+
+    monkeypatch.setattr(ridge, "_with_image", measuring)
+    entries = spark.range(20_000).selectExpr("id % 200 AS example", "id DIV 200 AS term", "1D AS value", "3D AS label")
+    assert_same_rows(ridge.sparse_ridge(entries, 20, 6000), [(term, 0.0, 3.0) for term in range(100)])
+    # Each of two blocks of terms gives a partial sum for every example.
+    assert 0 < max(made) <= 2 * 200
