@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import materialize
+
 _WORDS = 1 << 19
 # Each six bits of a hash, from these positions on, choose a bit of its word.
 _BIT_CHOICES = (40, 46, 52)
@@ -21,6 +23,7 @@ class Sieve:
     """The filter of the values in the column ``_hash`` of ``hashes``. ``key_hash`` computes that of a row."""
 
     def __init__(self, hashes: DataFrame, key_hash: Column):
+        self._hashes, self._key_hash = hashes, key_hash
         word, bits = _place(F.col("_hash"))
         self._words = F.broadcast(hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
         word, bits = _place(key_hash)
@@ -38,6 +41,17 @@ class Sieve:
         key_hash = _key_hash(rows, rows, on)
         return cls(rows.groupBy(key_hash.alias("_hash")).count().where("count > 1"), key_hash)
 
+    @classmethod
+    def of_shared(cls, one: DataFrame, other: DataFrame, on: Sequence[str]) -> "Sieve":
+        """For both tables, which may both be large: catches the rows that equal a row of the opposite one."""
+        key_hash = _key_hash(one, other, on)
+        ours, theirs = (side.select(key_hash.alias("_hash")) for side in (one, other))
+        return cls(theirs.join(ours, "_hash", "left_semi"), key_hash)
+
+    def materialized(self) -> "Sieve":
+        """The same sieve with its keys found once, for use in several actions."""
+        return Sieve(materialize(self._hashes), self._key_hash)
+
     def suspects(self, rows: DataFrame) -> DataFrame:
         """All rows that have one of the keys, and a few that do not."""
         return rows.join(self._words, self._is_caught, "left_semi")

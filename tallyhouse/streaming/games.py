@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.plans.amendments import source_table
 from tallyhouse.plans.common import distinct_periods
 from tallyhouse.plans.games.fact import ANALYST_COLUMNS, COPIED_FROM_LINE, fact_rows, unloadable_lines
@@ -21,7 +22,8 @@ def stream_box_scores(
 ) -> StreamingQuery:
     """Start upserting a stream of lines into the fact. Only files in which a stored row loses are rewritten.
 
-    A line replaces the stored one if it ranks higher, so the fact ends as a batch load would build it.
+    A line replaces the stored one if it ranks higher, so the fact ends as a batch load would build it. Only
+    lines whose key may be both stored and in the batch are shuffled to be ranked.
     """
     table, quarantine = warehouse[GAME_FACT], warehouse[GAME_FACT_QUARANTINE]
     refuse_batch_filled(quarantine)
@@ -32,10 +34,13 @@ def stream_box_scores(
             if batch.is_new_to(table):
                 incoming = materialize(fact_rows(batch.rows, games))
                 seasons = distinct_periods(incoming, "dim_season")
-                challenged = table.read(seasons).join(incoming.select(key), key, "left_semi")
-                contests = incoming.join(challenged.select(*key, rank.alias("stored")), key, "left")
+                stored = table.read(seasons)
+                contested = Sieve.of_shared(incoming, stored, key).materialized()
+                challenged = contested.suspects(stored).select(*key, rank.alias("stored"))
+                contests = contested.suspects(incoming).join(challenged, key, "left")
                 winners = materialize(contests.where(F.isnull("stored") | (rank > F.col("stored"))).drop("stored"))
-                table.replace(winners.select(key), winners, seasons, batch.receipt)
+                added = winners.unionByName(contested.others(incoming))
+                table.replace(winners.select(key), added, seasons, batch.receipt)
 
         left_out = unloadable_lines(batch.rows, games)
         side_by_side(warehouse.spark, [store_lines, lambda: batch.append_once(quarantine, left_out)])

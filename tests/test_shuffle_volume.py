@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tallyhouse import plans
+from tallyhouse import plans, streaming
 from tallyhouse.operators import sieve
 from tallyhouse.operators.dimensions import backfill_from_items, dimension_as_of
 from tallyhouse.operators.facts import dedupe_rows, dedupe_wide_rows, upsert_rows
@@ -14,7 +14,7 @@ from tallyhouse.plans import model
 from tallyhouse.plans.actors.dimension import ACTOR_DIMENSION, actor_changes
 from tallyhouse.sources import tables
 from tallyhouse.sources.raw import load_table
-from tests.support import assert_same_rows, frame, rows_of, settings, write_source
+from tests.support import assert_same_rows, frame, rows_of, settings, write_rows, write_source
 
 pytestmark = pytest.mark.alone
 
@@ -117,3 +117,13 @@ def test_a_sieve_changes_no_result_however_full_it_is(spark, monkeypatch, words)
     for id_type in ("bigint", "int"):
         merged = upsert_rows(state, frame(spark, f"id {id_type}, value int", new_rows), ["id"])
         assert_same_rows(merged, [row for row in stored_rows if row[0] is None or row[0] % 3] + new_rows)
+
+
+def test_a_stream_of_lines_ranks_only_those_whose_key_is_stored(spark, tmp_path, target, shuffled):
+    source, inbox = write_source(tmp_path, games=GAMES), tmp_path / "inbox"
+    inbox.mkdir()
+    write_rows(inbox / "a.parquet", "game_details", [*map(line, range(0, ROWS, 2)), line(1, pts=6)])
+    write_rows(inbox / "b.parquet", "game_details", [*map(line, range(1, ROWS, 2)), line(0, pts=7)])
+    fact = streaming.stream_game_fact(spark, source, target, str(inbox), batch_bytes=1)
+    assert rows_of(fact.groupBy("m_pts").count()) == [(5, 388), (6, 1), (7, 1)]
+    assert sum(shuffled) < 1.3 * ALL_TEXT
