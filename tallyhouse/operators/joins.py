@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.session import materialize
 
 _MORE_THAN_ANY_SHUFFLE = 1 << 24
@@ -63,11 +64,12 @@ def salted_join(
 
 
 def without_matches(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The ``rows`` that no row of the much larger ``known`` equals in the columns ``on``. Null equals null.
+    """The ``rows`` that no row of ``known`` equals in the columns ``on``. Null equals null.
 
-    A plain anti join can only broadcast ``known``. Finding the matches first lets Spark broadcast
-    ``rows`` while they are few, and then ``known`` is scanned but never shuffled.
+    The sides first meet by a hash of those columns. Only the rows that may have a match are then shuffled
+    and compared exactly. Both sides are read more than once.
     """
-    known = known.selectExpr(*[f"`{name}` AS `_known_{name}`" for name in on])
+    shared = Sieve.of_shared(rows, known, on)
+    known = shared.suspects(known).selectExpr(*[f"`{name}` AS `_known_{name}`" for name in on])
     equal = F.expr(" AND ".join(f"`{name}` <=> `_known_{name}`" for name in on))
-    return rows.join(known.join(rows, equal, "left_semi"), equal, "left_anti")
+    return shared.suspects(rows).join(known, equal, "left_anti").union(shared.others(rows))

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.joins import without_matches
 from tallyhouse.operators.reduced import add_days
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.periods import month_of
 from tallyhouse.plans.common import distinct_periods, loaded_through, progress_note
 from tallyhouse.plans.model import (
@@ -34,7 +35,9 @@ def stream_hits(events: DataFrame, warehouse: Warehouse, every: str | None = Non
     def ingest(batch: Batch) -> None:
         def store_hits() -> None:
             if batch.is_new_to(table):
-                hits = materialize(batch.rows.where("event_time IS NOT NULL").select(*WEB_HITS.columns).distinct())
+                dated = batch.rows.where("event_time IS NOT NULL").select(*WEB_HITS.columns)
+                resent = Sieve.of_repeats(dated, WEB_HITS.key)
+                hits = materialize(resent.suspects(dated).distinct().union(resent.others(dated)))
                 same_days = table.read(distinct_periods(hits, "event_date"))
                 table.append(without_matches(hits, same_days, WEB_HITS.key), batch.receipt)
 

@@ -14,7 +14,7 @@ from tallyhouse.plans import model
 from tallyhouse.plans.actors.dimension import ACTOR_DIMENSION, actor_changes
 from tallyhouse.sources import tables
 from tallyhouse.sources.raw import load_table
-from tests.support import assert_same_rows, frame, rows_of, settings, write_rows, write_source
+from tests.support import assert_same_rows, frame, hit, rows_of, settings, write_rows, write_source
 
 pytestmark = pytest.mark.alone
 
@@ -127,3 +127,14 @@ def test_a_stream_of_lines_ranks_only_those_whose_key_is_stored(spark, tmp_path,
     fact = streaming.stream_game_fact(spark, source, target, str(inbox), batch_bytes=1)
     assert rows_of(fact.groupBy("m_pts").count()) == [(5, 388), (6, 1), (7, 1)]
     assert sum(shuffled) < 1.3 * ALL_TEXT
+
+
+def test_a_stream_of_hits_shuffles_a_new_one_only_to_store_it_by_day(spark, tmp_path, target, shuffled):
+    hits = [hit(date(2023, 1, 1 + n % 3), user_id=n % 5 or None, url=text(n)) for n in range(ROWS)]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    write_rows(inbox / "a.parquet", "web_events", hits[::2] + hits[:4])
+    write_rows(inbox / "b.parquet", "web_events", hits[1::2] + hits[:4])
+    table = streaming.stream_event_dedupe(spark, str(tmp_path), target, str(inbox), batch_bytes=1)
+    assert_same_rows(table.select("user_id", "url"), [(row["user_id"], row["url"]) for row in hits])
+    assert sum(shuffled) < 1.3 * ALL_TEXT
