@@ -7,7 +7,7 @@ newest replaces or adds the whole row. The warehouse keeps the lines, so later l
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
@@ -94,11 +94,14 @@ def actors_snapshot_restatement(
 
     before = table.read()
     accept_delivery(warehouse, load_table(spark, source_dir, "dump_lines"), "actor_films")
-    affected = restate_actors(warehouse, source_dir)
+    affected = materialize(restate_actors(warehouse, source_dir))
 
     def contents(snapshots: DataFrame, name: str) -> DataFrame:
-        content = F.struct("actor", "films", *TRACKED).alias(name)
-        return snapshots.join(affected, "actorid", "left_semi").select(*ACTORS.key, content)
+        films = F.col("films")
+        content = F.struct("actor", F.array_size(films).alias("films"), _digest(films).alias("digest"), *TRACKED)
+        suspects = Sieve.of_keys(snapshots, affected, ["actorid"]).suspects(snapshots)
+        # Spark would move a semi join in front of the digest, and so shuffle the lists after all.
+        return suspects.select(*ACTORS.key, content.alias(name)).join(affected, "actorid")
 
     return (
         contents(before, "old")
@@ -109,7 +112,13 @@ def actors_snapshot_restatement(
             "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END AS change_type",
             "old.quality_class AS old_quality_class",
             "new.quality_class AS new_quality_class",
-            "array_size(old.films) AS old_films",
-            "array_size(new.films) AS new_films",
+            "old.films AS old_films",
+            "new.films AS new_films",
         )
     )
+
+
+def _digest(films: Column) -> Column:
+    """The SHA-256 that stands for a film list in a comparison. Adding 0.0 gives both zeros the same text."""
+    canonical = F.transform(films, lambda film: film.withField("rating", film["rating"] + 0.0))
+    return F.unhex(F.sha2(F.to_json(canonical), 256))

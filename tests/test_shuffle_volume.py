@@ -14,6 +14,7 @@ from tallyhouse.plans import model
 from tallyhouse.plans.actors.dimension import ACTOR_DIMENSION, actor_changes
 from tallyhouse.sources import tables
 from tallyhouse.sources.raw import load_table
+from tallyhouse.sources.schemas import RAW_TABLES
 from tests.support import assert_same_rows, frame, hit, rows_of, settings, write_rows, write_source
 
 pytestmark = pytest.mark.alone
@@ -138,3 +139,16 @@ def test_a_stream_of_hits_shuffles_a_new_one_only_to_store_it_by_day(spark, tmp_
     table = streaming.stream_event_dedupe(spark, str(tmp_path), target, str(inbox), batch_bytes=1)
     assert_same_rows(table.select("user_id", "url"), [(row["user_id"], row["url"]) for row in hits])
     assert sum(shuffled) < 1.3 * ALL_TEXT
+
+
+def test_restated_snapshots_are_compared_without_shuffling_their_films(spark, tmp_path, target, shuffled):
+    stored_films = films(4)
+    stored_films[1] |= {"rating": 0.0}
+    corrections = [stored_films[0], stored_films[1] | {"rating": -0.0}, stored_films[2] | {"votes": 0}]
+    lines = ["\t".join(str(row.get(name, r"\N")) for name in RAW_TABLES["actor_films"]) for row in corrections]
+    delivery = [{"line_id": n, "target_table": "actor_films", "line_text": sent} for n, sent in enumerate(lines)]
+    source = write_source(tmp_path, actor_films=stored_films, dump_lines=delivery)
+    changes = plans.actors_snapshot_restatement(spark, source, target)
+    expected = [("a2", year, "updated", "average", "average", 100, 100) for year in range(1972, 1990)]
+    assert_same_rows(changes, expected)
+    assert shuffled_bytes(changes) < 0.1 * ALL_TEXT
