@@ -24,6 +24,7 @@ ACTORS = TableSpec(
     not_null=("actorid", "actor", "current_year"),
     checks={"unknown_tier": _UNKNOWN_TIER},
     bucket_by="actorid",
+    compression="zstd",
 )
 
 _HISTORY_NOT_NULL = ("actor_name", "start_date", "current_year")
@@ -86,6 +87,7 @@ GAME_FACT = TableSpec(
     key=("game_id", "dim_team_id", "dim_player_id"),
     not_null=("game_id", "dim_game_date", "dim_team_id", "dim_player_id"),
     few_periods=True,
+    compression="zstd",
 )
 GAME_FACT_QUARANTINE = TableSpec("fct_game_details_quarantine", {**SOURCE_TABLES["game_details"], "reason": "string"})
 GAME_FACT_REPEATED_KEYS = TableSpec(
@@ -112,7 +114,9 @@ PLAYERS = TableSpec(
 
 HIT_COLUMNS = {name: data_type for name, data_type in SOURCE_TABLES["web_events"].items() if name != "received_at"}
 
-WEB_HITS = TableSpec("web_hits", {**HIT_COLUMNS, "event_date": "date"}, period="event_date", key=tuple(HIT_COLUMNS))
+WEB_HITS = TableSpec(
+    "web_hits", {**HIT_COLUMNS, "event_date": "date"}, period="event_date", key=tuple(HIT_COLUMNS), compression="zstd"
+)
 WEB_HITS_QUARANTINE = TableSpec("web_hits_quarantine", SOURCE_TABLES["web_events"])
 
 EVENT_FACT = TableSpec(

@@ -27,7 +27,6 @@ Period = date | int | None
 # What Spark calls the partition of a null value.
 _NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
-_COMPRESSION = "zstd"
 _MAX_FOLDERS = 64
 _MAX_BROADCAST_KEYS = 1_000_000
 _MAX_SORTED_BYTES = 64 * 1024**2
@@ -46,6 +45,7 @@ class TableSpec:
     and a SQL condition that describes the fault) are what an audit of the table counts.
     ``bucket_by`` is the column on which a cumulative table is joined to its new data. A table with
     ``few_periods`` lets every task write a file to each of them, which saves a shuffle of all rows.
+    ``compression`` is a Parquet codec that replaces the session's in all loads but cumulative steps.
     """
 
     name: str
@@ -56,6 +56,7 @@ class TableSpec:
     checks: Mapping[str, str] = field(default_factory=dict)
     bucket_by: str | None = None
     few_periods: bool = False
+    compression: str | None = None
 
     @property
     def rules(self) -> dict[str, str]:
@@ -323,9 +324,9 @@ class Table:
         rows, load = _conform(rows, self.spec.columns), self._new_load()
         path = f"{self._folder.path}/{load}"
         if period_folder:
-            rows.drop(self.spec.period).write.parquet(f"{path}/{period_folder}", compression=_COMPRESSION)
+            rows.drop(self.spec.period).write.parquet(f"{path}/{period_folder}", compression=self.spec.compression)
         else:
-            rows.write.parquet(path, partitionBy=self.spec.period, compression=_COMPRESSION)
+            rows.write.parquet(path, partitionBy=self.spec.period, compression=self.spec.compression)
         staged = self._folders_of(load)
         self._written_here.update(folder for (folder,) in staged.values())
         return staged

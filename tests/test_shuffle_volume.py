@@ -82,8 +82,8 @@ def test_only_an_actor_with_very_many_films_is_spread_over_tasks(spark, tmp_path
     few = [row | {"actorid": "few", "actor": name} for row, name in zip(films(1), [None, "Named", None])]
     items = load_table(spark, write_source(tmp_path, actor_films=films(1) + few), "actor_films")
     changes, snapshots = actor_changes(items), backfill_from_items(items, actor_changes, ACTOR_DIMENSION, 1979, 100)
-    tasks = snapshots.selectExpr("actorid", "spark_partition_id()").distinct().groupBy("actorid").count()
-    (_, of_many), (_, of_few) = rows_of(tasks)
+    built = snapshots.selectExpr("actorid", "spark_partition_id() AS task", "films").toArrow().to_pylist()
+    of_many, of_few = (len({row["task"] for row in built if row["actorid"] == actor}) for actor in ("a0", "few"))
     assert of_many > 1 and of_few == 1 and snapshots.count() == 20
     for year in (1970, 1972, 1979):
         assert_same_rows(snapshots.where(f"current_year = {year}"), dimension_as_of(changes, ACTOR_DIMENSION, year))
