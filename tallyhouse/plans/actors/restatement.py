@@ -5,7 +5,7 @@ newest replaces or adds the whole row. The warehouse keeps the lines, so later l
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,43 +16,71 @@ from tallyhouse.operators.sieve import Sieve
 from tallyhouse.periods import LATEST_YEAR
 from tallyhouse.plans.actors.dimension import actor_snapshots, actor_years, store_all_actors
 from tallyhouse.plans.actors.history import TRACKED, history_of
-from tallyhouse.plans.amendments import accept_delivery, delivery_receipt, pending_rows, source_table
+from tallyhouse.plans.amendments import accept_delivery, await_same_rows, delivery_receipt, pending_rows, source_table
 from tallyhouse.plans.model import ACTORS, ACTORS_HISTORY
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, side_by_side
 from tallyhouse.sources.raw import load_table
 from tallyhouse.sources.tables import Table, Warehouse
 
 
-def restate_actors(warehouse: Warehouse, source_dir: str) -> DataFrame:
-    """Rebuild the actors with pending films in every stored snapshot, and return their ids."""
+def restate_actor_tables(warehouse: Warehouse, source_dir: str) -> None:
+    """Restate the snapshots and the history. Unless one is ahead of the other, the films are searched once for both."""
+    tables, careers = [warehouse[ACTORS], warehouse[ACTORS_HISTORY]], None
+    if await_same_rows(warehouse, tables, "actor_films"):
+        careers = _careers(warehouse, source_dir, _pending_actors(warehouse, tables[0]))
+    steps = [partial(restate, warehouse, source_dir, careers) for restate in (restate_actors, restate_history)]
+    side_by_side(warehouse.spark, steps)
+
+
+def restate_actors(warehouse: Warehouse, source_dir: str, careers: DataFrame | None = None) -> DataFrame:
+    """Rebuild the actors with pending films in every stored snapshot, and return their ids.
+
+    ``careers`` are all films of just those actors, if they have been found already.
+    """
 
     def snapshots(films: DataFrame, years: list[int]) -> DataFrame:
         return actor_snapshots(films, years[-1]).where(F.col("current_year").isin(years))
 
-    return _restate(warehouse, warehouse[ACTORS], source_dir, snapshots)
+    return _restate(warehouse, warehouse[ACTORS], source_dir, snapshots, careers)
+
 
+def restate_history(warehouse: Warehouse, source_dir: str, careers: DataFrame | None = None) -> DataFrame:
+    """Rebuild the history of the actors with pending films in every stored load year, and return their ids.
 
-def restate_history(warehouse: Warehouse, source_dir: str) -> DataFrame:
-    """Rebuild the history of the actors with pending films in every stored load year, and return their ids."""
+    ``careers`` are as for ``restate_actors``.
+    """
 
     def histories(films: DataFrame, years: list[int]) -> DataFrame:
         return reduce(DataFrame.union, [history_of(actor_years(films, year), year) for year in years])
 
-    return _restate(warehouse, warehouse[ACTORS_HISTORY], source_dir, histories)
+    return _restate(warehouse, warehouse[ACTORS_HISTORY], source_dir, histories, careers)
 
 
 def _restate(
-    warehouse: Warehouse, table: Table, source_dir: str, build: Callable[[DataFrame, list[int]], DataFrame]
+    warehouse: Warehouse,
+    table: Table,
+    source_dir: str,
+    build: Callable[[DataFrame, list[int]], DataFrame],
+    careers: DataFrame | None,
 ) -> DataFrame:
-    affected = pending_rows(warehouse, table, "actor_films").select("actorid").distinct()
+    affected = _pending_actors(warehouse, table)
     if receipt := delivery_receipt(warehouse, table, "actor_films"):
-        films = source_table(warehouse, source_dir, "actor_films")
-        suspects = Sieve.of_keys(films, affected, ["actorid"]).suspects(films)
-        careers = lookup_join(suspects, affected, "actorid", "left_semi")
-        table.replace(affected, build(materialize(careers), table.periods), notes=receipt)
+        if careers is None:
+            careers = _careers(warehouse, source_dir, affected)
+        table.replace(affected, build(careers, table.periods), notes=receipt)
     return affected
 
 
+def _pending_actors(warehouse: Warehouse, table: Table) -> DataFrame:
+    return pending_rows(warehouse, table, "actor_films").select("actorid").distinct()
+
+
+def _careers(warehouse: Warehouse, source_dir: str, affected: DataFrame) -> DataFrame:
+    films = source_table(warehouse, source_dir, "actor_films")
+    suspects = Sieve.of_keys(films, affected, ["actorid"]).suspects(films)
+    return materialize(lookup_join(suspects, affected, "actorid", "left_semi"))
+
+
 def actors_history_restatement(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, year: int = LATEST_YEAR
 ) -> DataFrame:

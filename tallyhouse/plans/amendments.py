@@ -4,6 +4,8 @@ Every load reads its sources through this module, so no reload can undo a delive
 tables themselves are never changed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,6 +96,12 @@ def pending_rows(warehouse: Warehouse, table: Table, name: str) -> DataFrame:
     return effective_rows(delivered.where(F.col("delivery") > table.notes.get(f"{_DELIVERIES} of {name}", 0)), name)
 
 
+def await_same_rows(warehouse: Warehouse, tables: Sequence[Table], name: str) -> bool:
+    """Whether all ``tables`` have yet to take deliveries for source ``name``, and the same ones."""
+    taken = {table.notes.get(f"{_DELIVERIES} of {name}", 0) for table in tables}
+    return len(taken) == 1 and all(delivery_receipt(warehouse, table, name) for table in tables)
+
+
 def delivery_receipt(warehouse: Warehouse, table: Table, *names: str) -> dict[str, int]:
     """The note to store once ``table`` has taken the pending rows of some sources. It is empty if there are none."""
     latest = {f"{_DELIVERIES} of {name}": warehouse[DELIVERED_ROWS[name]].notes.get(_DELIVERIES, 0) for name in names}

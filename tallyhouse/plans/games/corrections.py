@@ -56,8 +56,9 @@ def restate_game_fact(warehouse: Warehouse, source_dir: str) -> None:
 
     loaded = fact.read().select(*[F.col(name).alias(source) for name, source in COPIED_FROM_LINE.items()])
     stored = loaded.unionByName(quarantine.read().drop("reason")).join(affected, "game_id", "left_semi")
-    lines = materialize(upsert_rows(stored, corrections, LINE_KEY))
-    games = source_table(warehouse, source_dir, "games").join(affected, "game_id", "left_semi")
+    # An upsert reads its state twice, so the affected games are first cut out of the whole fact.
+    lines = materialize(upsert_rows(materialize(stored), corrections, LINE_KEY))
+    games = materialize(source_table(warehouse, source_dir, "games").join(affected, "game_id", "left_semi"))
     fact.replace(affected, fact_rows(lines, games))
     if warehouse[GAME_FACT_REPEATED_KEYS].exists:
         report_repeated_keys(warehouse)

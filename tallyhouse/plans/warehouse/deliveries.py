@@ -1,5 +1,6 @@
 """Carrying a delivery of late and corrected source rows into the whole warehouse."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tallyhouse.operators.activity_maps import ACTIVITY_MAP, browser_days, colle
 from tallyhouse.operators.date_lists import HOST_DATES, USER_DATES, DateList
 from tallyhouse.operators.reduced import METRIC_ARRAYS
 from tallyhouse.periods import LATEST_DAY, LATEST_YEAR
-from tallyhouse.plans.actors.restatement import restate_actors, restate_history
+from tallyhouse.plans.actors.restatement import restate_actor_tables
 from tallyhouse.plans.amendments import (
     accept_delivery,
     delivery_receipt,
@@ -39,12 +40,14 @@ from tallyhouse.plans.model import (
 )
 from tallyhouse.plans.users.devices import merge_maps
 from tallyhouse.plans.warehouse.build import build_tables, latest_rows
-from tallyhouse.session import side_by_side
+from tallyhouse.session import materialize, side_by_side, temporary_stages
 from tallyhouse.sources.deliveries import LOADED, misaddressed_lines, parse_lines
 from tallyhouse.sources.raw import load_table, with_event_date
 from tallyhouse.sources.schemas import SOURCE_TABLES
 from tallyhouse.sources.tables import Table, Warehouse
 
+_NO_TABLE = "unknown"
+
 
 def apply_delivery(warehouse: Warehouse, source_dir: str, lines: DataFrame) -> None:
     """Keep a delivery's acceptable lines, quarantine the others, and restate every table that exists.
@@ -53,13 +56,15 @@ def apply_delivery(warehouse: Warehouse, source_dir: str, lines: DataFrame) -> N
     next one, even if that brings another delivery, and a table is never restated twice for the same lines.
     """
     spark = warehouse.spark
-    set_aside = partial(quarantine_once, warehouse[DELIVERY_QUARANTINE], _unaccepted(lines))
-    side_by_side(spark, [set_aside, *[partial(accept_delivery, warehouse, lines, name) for name in DELIVERED_ROWS]])
+    with temporary_stages(spark):
+        addressed = _by_table(lines)
+        set_aside = partial(quarantine_once, warehouse[DELIVERY_QUARANTINE], _unaccepted(addressed))
+        accept = [partial(accept_delivery, warehouse, addressed[name], name) for name in DELIVERED_ROWS]
+        side_by_side(spark, [set_aside, *accept])
     side_by_side(
         spark,
         [
-            partial(restate_actors, warehouse, source_dir),
-            partial(restate_history, warehouse, source_dir),
+            partial(restate_actor_tables, warehouse, source_dir),
             partial(restate_game_lines, warehouse),
             partial(restate_game_fact, warehouse, source_dir),
             partial(_restate_date_lists, warehouse, warehouse[USERS], USER_DATES),
@@ -93,16 +98,25 @@ def warehouse_apply_deliveries(
     return _entity_totals(warehouse)
 
 
-def _unaccepted(lines: DataFrame) -> DataFrame:
+def _by_table(lines: DataFrame) -> dict[str, DataFrame]:
+    """The lines for each source table and for ``_NO_TABLE``, dealt out in one pass so that each reads only its own."""
+    # The delivery may name anything as a table, and only known names are fit to be folders.
+    known = F.when(F.col("target_table").isin(*SOURCE_TABLES), F.col("target_table")).otherwise(_NO_TABLE)
+    dealt = materialize(lines.withColumn("_table", known), partition_by="_table")
+    return {name: dealt.where(F.col("_table") == name).drop("_table") for name in (*SOURCE_TABLES, _NO_TABLE)}
+
+
+def _unaccepted(addressed: Mapping[str, DataFrame]) -> DataFrame:
     """The lines that cannot be read, and the readable ones that no table has a use for."""
 
     def of_table(name: str) -> DataFrame:
+        lines = addressed[name]
         ignored = F.when(~is_acceptable(name), "incomplete") if name in DELIVERED_ROWS else F.lit("unused_table")
         status = F.when(F.col("status") == LOADED, ignored).otherwise(F.col("status"))
         judged = parse_lines(lines, name).select(*lines.columns, status.alias("status"), "bad_column")
         return judged.where("status IS NOT NULL")
 
-    return reduce(DataFrame.unionByName, map(of_table, SOURCE_TABLES), misaddressed_lines(lines))
+    return reduce(DataFrame.unionByName, map(of_table, SOURCE_TABLES), misaddressed_lines(addressed[_NO_TABLE]))
 
 
 def _pending_hits(warehouse: Warehouse, table: Table) -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,12 +182,13 @@ class Table:
             lost = materialize(located.withColumn("_file", name).join(keys, keys.columns, "left_semi").distinct())
             losses = dict(lost.groupBy("_file").count().collect())
 
-            def survivors(files: list[str]) -> DataFrame:
-                theirs = lost.where(F.col("_file").isin(files)).drop("_file").distinct()
+            def survivors(files: list[str], theirs: DataFrame) -> DataFrame:
                 fit = sum(losses[file] for file in files) <= _MAX_BROADCAST_KEYS
                 return self._scan(files).join(F.broadcast(theirs) if fit else theirs, keys.columns, "left_anti")
 
-            loads = [(survivors(files), period_folder) for files, period_folder in self._rewrite_groups(losses)]
+            groups = list(self._rewrite_groups(losses))
+            lost_keys = _keys_by_group(lost, [files for files, _ in groups])
+            loads = [(survivors(files, theirs), folder) for (files, folder), theirs in zip(groups, lost_keys)]
             if rows is not None:
                 loads.append((self._arranged(rows), None))
             self._add(self._without(set(losses)), loads, notes)
@@ -392,6 +394,16 @@ def _in_groups(sizes: Mapping[str, int], limit: int) -> Iterator[list[str]]:
     yield group
 
 
+def _keys_by_group(lost: DataFrame, groups: list[list[str]]) -> list[DataFrame]:
+    """The distinct keys that each group of files loses. They are dealt out once, so a group reads only its own."""
+    if len(groups) < 2:
+        return [lost.drop("_file").distinct() for _ in groups]
+    members = [{"_file": file, "_group": number} for number, files in enumerate(groups) for file in files]
+    grouped = lost.join(lost.sparkSession.createDataFrame(pa.Table.from_pylist(members)), "_file").drop("_file")
+    dealt = materialize(grouped.repartition("_group").distinct(), partition_by="_group")
+    return [dealt.where(F.col("_group") == number).drop("_group") for number in range(len(groups))]
+
+
 def _folder_of(part: str) -> str:
     return part.rpartition("/")[0] if part.endswith(".parquet") else part
 
