@@ -63,13 +63,15 @@ def salted_join(
     return salted(left, one_strip).join(salted(right, every_strip), [*on, "_salt"]).drop("_salt")
 
 
-def without_matches(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
+def without_matches(rows: DataFrame, known: DataFrame, on: Sequence[str], distinct: bool = False) -> DataFrame:
     """The ``rows`` that no row of ``known`` equals in the columns ``on``. Null equals null.
 
     The sides first meet by a hash of those columns. Only the rows that may have a match are then shuffled
-    and compared exactly. Both sides are read more than once.
+    and compared exactly. Both sides are read more than once. With ``distinct``, the same passes also
+    reduce equal ``rows`` to one.
     """
-    shared = Sieve.of_shared(rows, known, on)
+    shared = Sieve.of_shared(rows, known, on, with_repeats=distinct)
+    suspects = shared.suspects(rows).distinct() if distinct else shared.suspects(rows)
     known = shared.suspects(known).selectExpr(*[f"`{name}` AS `_known_{name}`" for name in on])
     equal = F.expr(" AND ".join(f"`{name}` <=> `_known_{name}`" for name in on))
-    return shared.suspects(rows).join(known, equal, "left_anti").union(shared.others(rows))
+    return suspects.join(known, equal, "left_anti").union(shared.others(rows))

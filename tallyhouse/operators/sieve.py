@@ -36,17 +36,25 @@ class Sieve:
         return cls(keys.select(key_hash.alias("_hash")), key_hash)
 
     @classmethod
-    def of_repeats(cls, rows: DataFrame, on: Sequence[str]) -> "Sieve":
-        """For ``rows``: catches those that equal another in the columns ``on``."""
+    def of_repeats(cls, rows: DataFrame, on: Sequence[str], at_least: int = 2) -> "Sieve":
+        """For ``rows``: catches those of which ``at_least`` so many are equal in the columns ``on``."""
         key_hash = _key_hash(rows, rows, on)
-        return cls(rows.groupBy(key_hash.alias("_hash")).count().where("count > 1"), key_hash)
+        return cls(rows.groupBy(key_hash.alias("_hash")).count().where(F.col("count") >= at_least), key_hash)
 
     @classmethod
-    def of_shared(cls, one: DataFrame, other: DataFrame, on: Sequence[str]) -> "Sieve":
-        """For both tables, which may both be large: catches the rows that equal a row of the opposite one."""
+    def of_shared(cls, one: DataFrame, other: DataFrame, on: Sequence[str], with_repeats: bool = False) -> "Sieve":
+        """For both tables, which may both be large: catches the rows that equal a row of the opposite one.
+
+        ``with_repeats``, it also catches the rows of ``one`` that equal each other, without another pass.
+        """
         key_hash = _key_hash(one, other, on)
         ours, theirs = (side.select(key_hash.alias("_hash")) for side in (one, other))
-        return cls(theirs.join(ours, "_hash", "left_semi"), key_hash)
+        if not with_repeats:
+            return cls(theirs.join(ours, "_hash", "left_semi"), key_hash)
+        counted = cls.of_repeats(one, _alike(one, other, on), at_least=1)._hashes
+        # The rebalance keeps the count's hash table out of the tasks that sort for the join.
+        both = counted.hint("rebalance", "_hash").join(theirs.toDF("_theirs"), F.expr("_hash = _theirs"), "left")
+        return cls(both.where("count > 1 OR _theirs IS NOT NULL"), key_hash)
 
     def materialized(self) -> "Sieve":
         """The same sieve with its keys found once, for use in several actions."""
@@ -63,9 +71,12 @@ class Sieve:
 
 def _key_hash(one: DataFrame, other: DataFrame, on: Sequence[str]) -> Column:
     """A hash that is equal for equal keys. So it skips columns in which equal values can have different bytes."""
+    return F.xxhash64(F.lit(0), *_alike(one, other, on))
+
+
+def _alike(one: DataFrame, other: DataFrame, on: Sequence[str]) -> list[str]:
     types = zip(on, one.select(*on).dtypes, other.select(*on).dtypes)
-    alike = [name for name, (_, ours), (_, theirs) in types if ours == theirs and "collate" not in ours]
-    return F.xxhash64(F.lit(0), *alike)
+    return [name for name, (_, ours), (_, theirs) in types if ours == theirs and "collate" not in ours]
 
 
 def _place(key_hash: Column) -> tuple[Column, Column]:

@@ -1,12 +1,13 @@
 """Streams of web events into the hit log and the hosts' tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.joins import without_matches
 from tallyhouse.operators.reduced import add_days
-from tallyhouse.operators.sieve import Sieve
 from tallyhouse.periods import month_of
 from tallyhouse.plans.common import distinct_periods, loaded_through, progress_note
 from tallyhouse.plans.model import (
@@ -28,20 +29,31 @@ def _host_events(events: DataFrame) -> DataFrame:
     return dated.withColumns({"host_name": F.col("host"), "visit_date": F.col("event_date")})
 
 
+def _days_and_undated(events: DataFrame) -> tuple[list[date], DataFrame]:
+    """The days of the events that have a time, and all events that have none, from one pass.
+
+    The dated events are blanked, so that they shrink to a row a day. Equal undated ones are counted per
+    task, so restoring them never expands a row to more than one task has read.
+    """
+    undated = F.col("event_time").isNull()
+    kept = [F.when(undated, F.col(name)).alias(name) for name in (*WEB_HITS_QUARANTINE.columns, "_task")]
+    outline = materialize(events.withColumn("_task", F.spark_partition_id()).groupBy("event_date", *kept).count())
+    restored = outline.where("_task IS NOT NULL").withColumn("_copy", F.expr("explode(sequence(1, count))"))
+    return distinct_periods(outline.where("_task IS NULL"), "event_date"), restored.select(*WEB_HITS_QUARANTINE.columns)
+
+
 def stream_hits(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Start appending each distinct hit once. A copy has its original's date, so only those days are searched."""
     table, quarantine = warehouse[WEB_HITS], warehouse[WEB_HITS_QUARANTINE]
 
     def ingest(batch: Batch) -> None:
+        days, undated = _days_and_undated(batch.rows)
+
         def store_hits() -> None:
             if batch.is_new_to(table):
                 dated = batch.rows.where("event_time IS NOT NULL").select(*WEB_HITS.columns)
-                resent = Sieve.of_repeats(dated, WEB_HITS.key)
-                hits = materialize(resent.suspects(dated).distinct().union(resent.others(dated)))
-                same_days = table.read(distinct_periods(hits, "event_date"))
-                table.append(without_matches(hits, same_days, WEB_HITS.key), batch.receipt)
+                table.append(without_matches(dated, table.read(days), WEB_HITS.key, distinct=True), batch.receipt)
 
-        undated = batch.rows.where("event_time IS NULL")
         side_by_side(warehouse.spark, [store_hits, lambda: batch.append_once(quarantine, undated)])
 
     return start_stream(with_event_date(events), warehouse, table.spec.name, ingest, every)

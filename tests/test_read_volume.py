@@ -4,14 +4,17 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from tallyhouse import plans
+from tallyhouse import plans, streaming
+from tallyhouse.operators import sieve
+from tallyhouse.operators.joins import without_matches
 from tallyhouse.plans import model
 from tallyhouse.plans.games.fact import store_game_fact
 from tallyhouse.plans.warehouse.deliveries import apply_delivery
 from tallyhouse.sources import tables
 from tallyhouse.sources.raw import load_table
-from tests.support import assert_same_rows, frame, hit, jan, rows_of, write_source
+from tests.support import assert_same_rows, frame, hit, jan, rows_of, write_rows, write_source
 from tests.test_amendments import dump, film, game, line
 
 NOTES = tables.TableSpec("notes", {"id": "bigint", "year": "int"}, period="year")
@@ -105,3 +108,40 @@ def test_a_history_that_is_a_delivery_behind_the_snapshots_catches_up(spark, tmp
     corrected = write_source(tmp_path / "corrected", actor_films=[first, second])
     assert_same_rows(stored(model.ACTORS).read(), plans.actors_snapshot_backfill(spark, corrected))
     assert_same_rows(stored(model.ACTORS_HISTORY).read(), plans.actors_history_backfill(spark, corrected))
+
+
+def stream_batches(spark, tmp_path, target, *batches):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number, events in enumerate(batches):
+        write_rows(inbox / f"{number}.parquet", "web_events", events)
+    return streaming.stream_event_dedupe(spark, str(tmp_path), target, str(inbox), batch_bytes=1)
+
+
+@pytest.mark.alone
+def test_a_stream_finds_resent_and_stored_hits_in_the_same_passes(spark, tmp_path, target, monkeypatch):
+    hits = [hit(jan(1 + n % 3), user_id=n) for n in range(200)]
+    batches = [hits[:100] + hits[:5], hits[95:] + hits[-5:]]
+    read = watch_reads(monkeypatch)
+    assert stream_batches(spark, tmp_path, target, *batches).count() == len(hits)
+    assert read() - read("/web_hits/") <= 4 * sum(map(len, batches))
+
+
+def test_a_stream_keeps_one_copy_of_a_hit_and_every_copy_of_an_undated_row(spark, tmp_path, target, stored):
+    blank, undated = dict.fromkeys(model.WEB_HITS_QUARANTINE.columns), hit(jan(1), event_time=None, url="")
+    hits = [hit(jan(1), url=None), hit(jan(1), url=""), hit(jan(2), None, None, device_id=None, url=None)]
+    batches = [[*hits, *hits, blank, blank, undated], [], [undated, undated], [hits[0], hits[2], hits[2], blank]]
+    table = stream_batches(spark, tmp_path, target, *batches)
+    assert_same_rows(table.drop("event_date"), [tuple(map(row.get, model.HIT_COLUMNS)) for row in hits])
+    set_aside = [tuple(map(row.get, blank)) for row in [blank, undated] * 3]
+    assert_same_rows(stored(model.WEB_HITS_QUARANTINE).read(), set_aside)
+
+
+@pytest.mark.alone
+@pytest.mark.parametrize(("id_type", "collide"), [("bigint", False), ("int", False), ("bigint", True)])
+def test_distinct_new_rows_do_not_depend_on_their_hashes(spark, monkeypatch, id_type, collide):
+    if collide:
+        monkeypatch.setattr(sieve, "_key_hash", lambda *_: F.xxhash64("text"))
+    rows = frame(spark, "id bigint, text string", [(key, "a") for key in (None, None, 1, 2, 2, 3, 3)] + [(4, None)])
+    known = frame(spark, f"id {id_type}, text string", [(None, "a"), (2, "a"), (2, "a"), (4, None), (5, "b")])
+    assert_same_rows(without_matches(rows, known, ["id", "text"], distinct=True), [(1, "a"), (3, "a")])
