warehouse_user_erasure: recount the hosts once

Symptom: Loading 3 million hits and erasing 47,559 users read 37.3 million rows in 49 scans and 87 stages.
Evidence: The hosts' lists and their monthly arrays each ran the same recount, two passes over the event log apiece. The report then shuffled every user snapshot row, before and after (123 MB), to compare lists that an erasure never alters.
Fix: Tables that have taken the same erasures share one recount. The report counts the user snapshots' rows instead of pairing them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1003 -> 855 s, shuffle 3.36 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 2.86 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 219 MB; at 6 GB of input CPU 4156 -> 3008 s, shuffle 21.97 -> 12.32 GB, spill 2.90 -> 3.00 GB, read 26.99 -> 17.06 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1088 -> 920 s, shuffle 3.54 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 2.84 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -61,20 +61,24 @@ def erase_users(warehouse: Warehouse, source_dir: str, users: DataFrame) -> list
         number += 1
         register.append(new.withColumn("erasure", F.lit(number)), {_ERASURES: number})
 
-    def erase(table: Table, how: Callable[[Table, DataFrame], None]) -> None:
-        taken = table.notes.get(_ERASURES, 0)
-        if table.exists and taken < number:
-            how(table, register.read().where(F.col("erasure") > taken).select("user_id"))
-            table.annotate({_ERASURES: number})
-
-    recount = partial(_recount, warehouse, source_dir)
-    of_hosts = {
-        warehouse[model.HOSTS]: lambda table, ids: _remove_idle_days(table, recount(ids)),
-        warehouse[model.HOST_MONTHS]: lambda table, ids: _replace_slots(table, recount(ids)),
-    }
+    def ids_since(taken: int) -> DataFrame:
+        return register.read().where(F.col("erasure") > taken).select("user_id")
+
+    def recount_since(taken: int) -> DataFrame:
+        return _recount(warehouse, source_dir, ids_since(taken))
+
+    def erase(table: Table, how: Callable[[Table, DataFrame], None], pending: DataFrame) -> None:
+        how(table, pending)
+        table.annotate({_ERASURES: number})
+
+    of_hosts = {warehouse[model.HOSTS]: _remove_idle_days, warehouse[model.HOST_MONTHS]: _replace_slots}
     of_users = {warehouse[spec]: Table.replace for spec in _USER_TABLES}
-    for steps in (of_hosts, of_users):
-        side_by_side(warehouse.spark, [partial(erase, table, how) for table, how in steps.items()])
+    for steps, pending_since in ((of_hosts, recount_since), (of_users, ids_since)):
+        taken = {table: table.notes.get(_ERASURES, 0) for table in steps if table.exists}
+        behind = {table: last for table, last in taken.items() if last < number}
+        # Tables that have taken the same erasures share what is pending. They differ only after a stop or a new load.
+        pending = {last: pending_since(last) for last in set(behind.values())}
+        side_by_side(warehouse.spark, [partial(erase, table, steps[table], pending[behind[table]]) for table in behind])
     return [table for table in of_hosts | of_users if table.exists]
 
 
@@ -105,15 +109,16 @@ def warehouse_user_erasure(
         _load_activity(warehouse, source_dir, start, day)
 
     measures = {
-        warehouse[model.USERS]: (F.col(USER_DATES.dates), F.size(USER_DATES.dates)),
         warehouse[model.HOSTS]: (F.col(HOST_DATES.dates), F.size(HOST_DATES.dates)),
         warehouse[model.USER_DEVICES]: (sorted_entries(ACTIVITY_MAP), F.size(F.flatten(F.map_values(ACTIVITY_MAP)))),
         warehouse[model.HOST_MONTHS]: (F.struct(*METRIC_ARRAYS), array_total(F.col("hit_array"))),
     }
-    before = {table: table.read() for table in measures}
+    snapshots = warehouse[model.USERS]
+    before = {table: table.read() for table in (snapshots, *measures)}
     erased = erase_users(warehouse, source_dir, users)
     changes = [_changes(table, before[table], *measures[table], loaded_through(table) or day) for table in measures]
-    report = materialize(reduce(DataFrame.union, changes))
+    deletions = _deletions(snapshots, before[snapshots], F.size(USER_DATES.dates))
+    report = materialize(reduce(DataFrame.unionByName, changes, deletions))
     report_superseded(warehouse, erased)
     return report
 
@@ -169,3 +174,20 @@ def _changes(table: Table, before: DataFrame, content: Column, measure: Column,
             total("measure").alias("total_left"),
         )
     )
+
+
+def _deletions(table: Table, before: DataFrame, measure: Column) -> DataFrame:
+    """``_changes`` for snapshots that can only lose whole rows, which need to be counted but not paired."""
+    period = F.col(table.spec.period).alias("period_date")
+    after = table.read().select(period, F.lit(True).alias("is_left"), measure.alias("measure"))
+    return (
+        before.select(period, F.lit(False).alias("is_left"))
+        .unionByName(after, allowMissingColumns=True)
+        .groupBy(F.lit(table.spec.name).alias("table_name"), "period_date")
+        .agg(
+            F.expr("count_if(NOT is_left) - count_if(is_left) AS rows_deleted"),
+            F.expr("count_if(is_left) AS rows_left"),
+            F.expr("bigint(0) AS rows_changed"),
+            total("measure").alias("total_left"),
+        )
+    )

@@ -11,11 +11,12 @@ from tallyhouse.operators import sieve
 from tallyhouse.operators.joins import without_matches
 from tallyhouse.plans import model
 from tallyhouse.plans.games.fact import store_game_fact
+from tallyhouse.plans.warehouse import erasure, sql
 from tallyhouse.plans.warehouse.deliveries import apply_delivery
 from tallyhouse.sources import tables
 from tallyhouse.sources.raw import load_table
-from tests.support import assert_same_rows, frame, hit, jan, rows_of, write_rows, write_source
-from tests.test_amendments import dump, film, game, line
+from tests.support import assert_same_rows, duckdb_over, frame, hit, jan, rows_of, write_rows, write_source
+from tests.test_amendments import QUILL, dump, film, game, line
 
 NOTES = tables.TableSpec("notes", {"id": "bigint", "year": "int"}, period="year")
 
@@ -145,3 +146,39 @@ def test_distinct_new_rows_do_not_depend_on_their_hashes(spark, monkeypatch, id_
     rows = frame(spark, "id bigint, text string", [(key, "a") for key in (None, None, 1, 2, 2, 3, 3)] + [(4, None)])
     known = frame(spark, f"id {id_type}, text string", [(None, "a"), (2, "a"), (2, "a"), (4, None), (5, "b")])
     assert_same_rows(without_matches(rows, known, ["id", "text"], distinct=True), [(1, "a"), (3, "a")])
+
+
+def load_hosts(spark, source, target):
+    plans.hosts_cumulated_backfill(spark, source, target, jan(3), jan(3))
+    plans.host_activity_reduced_backfill(spark, source, target, jan(3))
+
+
+@pytest.mark.alone
+def test_an_erasure_recounts_once_for_both_tables_of_the_hosts(spark, tmp_path, target, monkeypatch):
+    hits = [hit(jan(1 + n % 3), user_id=n % 4) for n in range(24)]
+    source = write_source(tmp_path, web_events=hits)
+    load_hosts(spark, source, target)
+    read = watch_reads(monkeypatch)
+    plans.warehouse_user_erasure(spark, source, target, keys=1)
+    assert read("/web_events.") == 2 * len(hits)
+
+
+@pytest.mark.alone
+def test_arrays_that_are_an_erasure_behind_the_lists_catch_up(spark, tmp_path, target, stored, monkeypatch):
+    source = write_source(tmp_path, web_events=[hit(jan(n), user_id=n) for n in (1, 2, 3)])
+    load_hosts(spark, source, target)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(erasure, "_replace_slots", lambda *_: 1 / 0)
+        plans.warehouse_user_erasure(spark, source, target, keys=1)
+    plans.warehouse_user_erasure(spark, source, target, keys=2)
+    assert rows_of(stored(model.HOSTS).read()) == [("h", [jan(3)], jan(3))]
+    assert rows_of(stored(model.HOST_MONTHS).read()) == [("h", jan(1), [0, 0, 1], [0, 0, 1])]
+
+
+def test_an_erasure_reports_emptied_snapshots_and_ignores_null_and_repeated_ids(spark, tmp_path):
+    hits = [hit(jan(29)), hit(jan(29)), hit(jan(30), None), hit(jan(31), 2, None), hit(jan(1), 3, event_time=None)]
+    ids = [{"user_id": user_id} for user_id in (1, 1, None, 9)]
+    source = write_source(tmp_path, web_events=hits, devices=[QUILL], device_activity_import=ids)
+    report = plans.warehouse_user_erasure(spark, source)
+    assert ("users_cumulated", jan(29), 1, 0, 0, 0) in rows_of(report)
+    assert_same_rows(report, duckdb_over(source).sql(sql.WAREHOUSE_USER_ERASURE).to_arrow_table())
